@@ -1,0 +1,76 @@
+"""Joins against a table with one row per key, when a few keys may dominate the other side."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
+
+from panelcast.session import broadcast_limit, slice_rows
+from panelcast.sources.storage import materialize
+
+_WORD = 8
+
+
+class Lookup:
+    """A keyed table that is computed once and measured, ready to be joined any number of times.
+
+    It is broadcast if its measured size is within the session's limit. Otherwise the join is
+    shuffled, and the rows of hot keys are salted over as many tasks as they need.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        size = Observation()
+        self.keys = list(keys)
+        self.rows = materialize(rows.observe(size, F.sum(_row_bytes(rows)).alias("n")), "lookup")
+        self.fits_in_memory = (size.get["n"] or 0) <= broadcast_limit(rows.sparkSession)
+
+    def join_to(self, facts: DataFrame, row_id: str, how: str = "left") -> DataFrame:
+        """Add the lookup's columns to ``facts``, whose ``row_id`` varies within a key.
+
+        ``how`` is ``left`` to keep the facts without a match, or ``inner`` to drop them.
+        """
+        if self.fits_in_memory:
+            return facts.join(F.broadcast(self.rows), self.keys, how)
+
+        hot = F.broadcast(self._hot_keys(facts))
+        is_hot = F.xxhash64(*self.keys) == F.col("_key_hash")
+        salts = F.coalesce("_salts", F.lit(1))
+        salted = facts.join(hot, is_hot, "left").select(
+            *facts.columns, F.pmod(F.xxhash64(row_id), salts).alias("_salt")
+        )
+        copied = self.rows.join(hot, is_hot, "left").select(
+            *self.rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        )
+        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _hot_keys(self, facts: DataFrame) -> DataFrame:
+        """Two numbers for each key that fills more than a slice; ``slice_rows`` bounds them."""
+        limit = slice_rows(facts.sparkSession, facts.count())
+        salts = F.ceil(F.count("*") / limit).alias("_salts")
+        counted = facts.groupBy(F.xxhash64(*self.keys).alias("_key_hash")).agg(salts)
+        return counted.where(F.col("_salts") > 1)
+
+
+def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, during the scan, rows of a large ``table`` whose integer keys are not ``wanted``.
+
+    This only saves work ahead of an exact join. If ``wanted`` has too many rows to broadcast,
+    the table is returned whole.
+    """
+    if wanted.count() * _WORD * (len(keys) + 1) > broadcast_limit(table.sparkSession):
+        return table
+    return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi").select(
+        *table.columns
+    )
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """A row's uncompressed size: a word per column, plus the text of variable-length values."""
+    size = F.lit(_WORD * (len(rows.columns) + 1)).cast("bigint")
+    for field in rows.schema:
+        if not isinstance(field.dataType, (NumericType, DateType, BooleanType)):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
