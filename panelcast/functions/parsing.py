@@ -9,6 +9,7 @@ _BLANKS = r"\p{IsWhite_Space}*+"
 _INTEGER = rf"{_BLANKS}([+-]?[0-9]++){_BLANKS}"
 _DECIMAL = rf"{_BLANKS}([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){_BLANKS}"
 _CLOCK = rf"\A{_INTEGER}:{_INTEGER}(?::|\z)"
+_USUAL_CLOCK = r"\A[0-9]{2}:[0-9]{2}\z"
 _ISO_DATE = r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})\z"
 
 
@@ -34,4 +35,6 @@ def parse_date(text: Column) -> Column:
 def clock_seconds(clock: Column) -> Column:
     """The seconds in ``MM:SS``. Neither field has an upper limit and further ones are ignored."""
     minutes, seconds = (_captured(clock, _CLOCK, group).try_cast("bigint") for group in (1, 2))
-    return F.try_add(F.try_multiply(minutes, F.lit(60)), seconds)
+    in_any_form = F.try_add(F.try_multiply(minutes, F.lit(60)), seconds)
+    in_usual_form = clock.substr(1, 2).try_cast("bigint") * 60 + clock.substr(4, 2).try_cast("bigint")
+    return F.when(clock.rlike(_USUAL_CLOCK), in_usual_form).otherwise(in_any_form)

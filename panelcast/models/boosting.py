@@ -16,11 +16,10 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from panelcast.models.binning import bin_edges
 from panelcast.models.boosted_model import BoostedModel
 from panelcast.models.training_set import TrainingSet, binned_cells
 from panelcast.models.trees import MAX_BINS, MAX_DEPTH, NO_SPLIT
+from panelcast.session import side_by_side
 from panelcast.sources.storage import Location
 
 _TREES_PER_SAVE = 50
@@ -131,10 +131,7 @@ def train_each(
         *_, finished = start, *_grow(start, cells, params, params.n_trees)
         return finished.model
 
-    in_this_session = inheritable_thread_target(rows.sparkSession)
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        fits = [pool.submit(in_this_session(fit), params) for params in grid]
-        return [future.result() for future in fits]
+    return side_by_side(rows.sparkSession, *(partial(fit, params) for params in grid))
 
 
 def _summarise(rows: DataFrame, inputs: Sequence[str], label: str) -> Row:

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.operators.slicing import OWN_SLICE, SLICE, Cuts, History, find_cuts, number_copies
-from panelcast.session import slice_rows
+from panelcast.session import side_by_side, slice_rows
 from panelcast.sources.storage import materialize
 
 _TURN = "_turn"
@@ -85,15 +86,17 @@ def _plan_cuts(
     size = slice_rows(rows.sparkSession, total)
     if total <= 2 * size:
         return rows, {}
-    reaches = {history: max(m.reach for m in wanted[history].values()) for history in wanted}
-    cuts = {history: find_cuts(rows, history, reach, size) for history, reach in reaches.items()}
+    reaches = [max(measure.reach for measure in measures.values()) for measures in wanted.values()]
+
+    def cut(source: DataFrame, histories: list[History]) -> dict[History, Cuts | None]:
+        steps = (partial(find_cuts, source, *pair, size) for pair in zip(histories, reaches))
+        return dict(zip(wanted, side_by_side(rows.sparkSession, *steps)))
+
+    cuts = cut(rows, list(wanted))
     if not any(found and found.too_many_ties for found in cuts.values()):
         return rows, cuts
     numbered = materialize(number_copies(rows), "numbered-copies")
-    return numbered, {
-        history: find_cuts(numbered, history.then_by(numbered.columns), reach, size)
-        for history, reach in reaches.items()
-    }
+    return numbered, cut(numbered, [history.then_by(numbered.columns) for history in wanted])
 
 
 def _measure_slices(

@@ -22,6 +22,7 @@ from panelcast.functions.scalars import (
     to_minutes,
 )
 from panelcast.league import FORWARD_POSITIONS, HOME, LONG_FORM, PRIOR_SEASON, SHORT_FORM
+from panelcast.operators.joins import join_details
 from panelcast.operators.keys import top_rows
 from panelcast.operators.slicing import History
 from panelcast.operators.trailing import POSITION, Measures, preceding, with_trailing
@@ -69,7 +70,7 @@ def build_features(
     described = measured.withColumns(
         {**_ice_time(), "is_home": flag_equals(F.col("home_road_flag"), HOME)}
     )
-    joined = with_prior_season(described, totals, season_map)
+    joined = _with_prior_season(described, games, totals, season_map)
     return joined.withColumnRenamed("season", "season_x").select(*FEATURE_COLUMNS)
 
 
@@ -87,38 +88,12 @@ def features_since(
     return build_features(materialize(needed, "recent-games"), totals, season_map).where(~is_older)
 
 
-def with_prior_season(
-    rows: DataFrame, totals: DataFrame, season_map: Mapping[str, int] = PRIOR_SEASON
-) -> DataFrame:
-    """Attach the totals of the season before ``season``, their per-game rates and ``is_forward``.
-
-    A row without such totals stays, with null rates; repeated totals repeat it. The season is
-    matched as a one-value range, which leaves the player as the only join key, so rows that are
-    already grouped by player are not shuffled again.
-    """
-    prior = totals.where(F.col("season").isin(list(season_map.values()))).select(
-        "playerid",
-        F.col("season").alias("season_y"),
-        "position",
-        "games_played",
-        *(nan_to_null(F.col(name)).alias(name) for name in (*PRIOR_RATES.values(), "icetime")),
-    )
-    same_player = F.col("player_id") == F.col("playerid")
-    season_before = F.col("season_y").between(F.col("prev_season"), F.col("prev_season"))
-    mapped = rows.withColumn("prev_season", map_period(F.col("season"), season_map))
-    joined = mapped.join(prior, same_player & season_before, "left")
-
-    games_played = F.col("games_played")
-    rates = {rate: per_game(F.col(total), games_played) for rate, total in PRIOR_RATES.items()}
-    return joined.withColumns({**rates, "is_forward": flag_in(F.col("position"), FORWARD_POSITIONS)})
-
-
 def prior_season_rates(
     games: DataFrame, totals: DataFrame, season_map: Mapping[str, int] = PRIOR_SEASON
 ) -> DataFrame:
     """Last season's per-game rates and position for every player-season that has games."""
     played = games.select("player_id", "season").distinct()
-    return with_prior_season(played, totals, season_map).select(
+    return _with_prior_season(played, played, totals, season_map).select(
         "player_id", "season", "prev_season", *PRIOR_RATES, "is_forward"
     )
 
@@ -161,6 +136,32 @@ def opponent_rolling_games(games: DataFrame) -> DataFrame:
     return with_trailing(materialize(whole_games, "whole-games"), {schedule: form})
 
 
+def _with_prior_season(
+    rows: DataFrame, games: DataFrame, totals: DataFrame, season_map: Mapping[str, int]
+) -> DataFrame:
+    """Attach last season's totals, rates and ``is_forward`` to ``rows`` derived from ``games``.
+
+    A row without such totals stays, with null rates; repeated totals repeat it.
+    """
+    keys = {"player_id": F.col("player_id"), "prev_season": map_period(F.col("season"), season_map)}
+    matchable = F.col("playerid").isNotNull() & F.col("season").isin(list(season_map.values()))
+    prior = totals.where(matchable).select(
+        F.col("playerid").alias("player_id"),
+        F.col("season").alias("prev_season"),
+        "playerid",
+        F.col("season").alias("season_y"),
+        "position",
+        "games_played",
+        *(nan_to_null(F.col(name)).alias(name) for name in (*PRIOR_RATES.values(), "icetime")),
+    )
+    joined = join_details(rows.withColumns(keys), prior, list(keys), games.withColumns(keys))
+
+    games_played = F.col("games_played")
+    rates = {rate: per_game(F.col(total), games_played) for rate, total in PRIOR_RATES.items()}
+    is_forward = flag_in(F.col("position"), FORWARD_POSITIONS)
+    return joined.withColumns({**rates, "is_forward": is_forward})
+
+
 def _ice_time() -> dict[str, Column]:
     seconds = clock_seconds(F.col("toi"))
     return {"toi_seconds": seconds, "toi_minutes": to_minutes(seconds)}

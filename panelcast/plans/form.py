@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.scalars import default_zero
 from panelcast.league import LOGO_ADDRESS, LONG_FORM, SHORT_FORM
 from panelcast.operators.keys import top_rows
-from panelcast.operators.lookup import narrow_to
+from panelcast.operators.joins import narrow_to
 
 RECENCY_ORDER = ("game_date", "game_id", "shots")
 

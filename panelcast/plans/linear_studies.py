@@ -9,10 +9,9 @@ from panelcast.functions.scalars import rmse
 from panelcast.league import LABEL, MODEL_INPUTS, SPARE_FEATURES
 from panelcast.models.linear import LinearModel, Moments, moments_by
 from panelcast.operators.layout import row_per_case
-from panelcast.operators.lookup import Lookup
+from panelcast.operators.joins import Lookup
 from panelcast.plans.serving import opponent_means, stand_ins
 from panelcast.plans.training import TEST, TRAIN, holdout_split
-from panelcast.sources.storage import materialize
 from panelcast.sources.tables import small_table
 
 MODELLED = (*MODEL_INPUTS, LABEL)
@@ -95,8 +94,7 @@ def opponent_feature_comparison(rows: DataFrame, opponent_games: DataFrame) -> D
     by_rows, by_games = "opponent_shots_allowed_10", "shots_allowed_10_games"
     game = ("opponent_abbrev", "game_id")
     leak_free = Lookup(opponent_games.select(*game, by_games).dropna(), *game)
-    numbered = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "numbered")
-    both = leak_free.join_to(numbered, "serial", "inner")
+    both = leak_free.join_to(rows, F.spark_partition_id(), "inner")
 
     split = moments_by(both, "split", (*MODELLED, by_games))
     train, test, results = split[TRAIN], split[TEST], []
@@ -117,7 +115,7 @@ def train_serve_gap(rows: DataFrame, games: DataFrame) -> DataFrame:
     """How far each serving stand-in is from its training value, and the test error with it."""
     model = fit_linear(rows)
     test = holdout_split(rows)[1].where(F.lit(model is not None))
-    served = Lookup(opponent_means(games), "opponent_abbrev").join_to(test, "player_id")
+    served = Lookup(opponent_means(games), "opponent_abbrev").join_to(test, F.spark_partition_id())
 
     model = model or LinearModel(0.0, {})
     gaps = {

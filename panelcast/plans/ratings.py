@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import default_zero
-from panelcast.operators.lookup import Lookup
+from panelcast.operators.joins import Lookup
 
 
 def opponent_strength_ratings(games: DataFrame, iterations: int = 10) -> DataFrame:

@@ -9,12 +9,13 @@ from panelcast.functions.scalars import round_prediction
 from panelcast.models.predictor import Predictor
 from panelcast.operators.as_of import state_before
 from panelcast.operators.keys import top_rows
-from panelcast.operators.lookup import Lookup
+from panelcast.operators.joins import Lookup, narrow_to
 from panelcast.operators.slicing import History
 from panelcast.operators.trailing import POSITION, Measure, ending_here, with_trailing
 from panelcast.plans.features import FORM_COLUMNS, shot_form
 from panelcast.plans.form import RECENCY_ORDER, mean_shots_against, shots_against
 from panelcast.plans.serving import accepted_requests, with_model_inputs
+from panelcast.session import side_by_side
 
 # A request is about a game on its own day or at most this many days later.
 DAYS_AHEAD = 3
@@ -29,10 +30,16 @@ def inputs_as_of(requests: DataFrame, games: DataFrame) -> DataFrame:
     asked = accepted_requests(requests).withColumn("day", F.to_date("requested_at"))
     dated = games.where(F.col("game_date").isNotNull())
 
-    form = state_before(asked, _form_by_day(dated), "player_id", "day", then=["n_games"])
-    record = state_before(asked, _opponent_mean_by_day(dated), "opponent_abbrev", "day")
-    against = Lookup(record, "opponent_abbrev", "day").join_to(asked, "request_id")
-    return with_model_inputs(Lookup(form, "player_id", "day").join_to(against, "request_id", "inner"))
+    def as_of(states: DataFrame, key: str, *then: str) -> Lookup:
+        return Lookup(state_before(asked, states, key, "day", then), key, "day")
+
+    form, record = side_by_side(
+        games.sparkSession,
+        lambda: as_of(_form_by_day(narrow_to(dated, asked, ["player_id"])), "player_id", "n_games"),
+        lambda: as_of(_opponent_mean_by_day(dated), "opponent_abbrev"),
+    )
+    against = record.join_to(asked, "request_id")
+    return with_model_inputs(form.join_to(against, "request_id", "inner"))
 
 
 def request_outcomes(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import array_mean, full_name, name_matches
 from panelcast.league import REGULAR_SEASON, SEARCH_HITS, SEARCH_SEASON
-from panelcast.operators.lookup import Lookup
+from panelcast.operators.joins import Lookup
 from panelcast.plans.form import recent_games
 from panelcast.sources.feeds import LEADERS
 

@@ -1,9 +1,11 @@
-"""Creating a session, and the few settings that the library reads from it."""
+"""Creating a session, running jobs in it, and the few settings that the library reads."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.panelcast.broadcastBytes"
@@ -20,6 +22,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks read a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -27,7 +36,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most uncompressed bytes that the library sends to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
 def slice_rows(spark: SparkSession, total_rows: int) -> int:

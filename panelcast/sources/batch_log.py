@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.keys import top_rows
-from panelcast.operators.lookup import narrow_to
+from panelcast.operators.joins import narrow_to
 from panelcast.sources.storage import Location
 from panelcast.sources.tables import draft_of, finish_swap, read_table, swap_in
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,12 @@ class Feed:
     arrays: tuple[str, ...]
     item_schema: str
 
+    @cached_property
     def outline(self) -> Column:
         """A body's required arrays without their items' contents, which is cheaper to decode."""
         return parse_arrays(F.col("body"), self.arrays, "struct<>")
 
+    @cached_property
     def rejection(self) -> Column:
         """Why a reply cannot be loaded, or null if it can. Faults inside items reject nothing."""
 
@@ -43,24 +46,28 @@ class Feed:
             return F.when(document.isNull(), "bad_json").when(incomplete, "missing_array")
 
         answered = F.col("http_status") == HTTP_OK
-        return F.when(answered, evaluate_once(self.outline(), judge)).otherwise("bad_status")
+        return F.when(answered, evaluate_once(self.outline, judge)).otherwise("bad_status")
 
     def rejected(self, docs: DataFrame) -> DataFrame:
         """The unusable replies, whole, with their ``feed`` and ``reason``."""
-        judged = docs.select(F.lit(self.name).alias("feed"), "*", self.rejection().alias("reason"))
+        judged = docs.select(F.lit(self.name).alias("feed"), "*", self.rejection.alias("reason"))
         return judged.where(F.col("reason").isNotNull())
 
     def latest(self, docs: DataFrame) -> DataFrame:
         """The usable reply that was fetched last, if there is one."""
-        usable = docs.where(self.rejection().isNull())
+        usable = docs.where(self.rejection.isNull())
         return usable.orderBy(F.desc("fetched_at"), F.desc("doc_id")).limit(1)
 
     def items(self, docs: DataFrame) -> DataFrame:
         """One row per ``item`` of every usable reply, numbered from 1 in ``item_no``."""
+        exploded = docs.select("*", F.posexplode(self._usable_items).alias("item_no", "item"))
+        return exploded.drop("body").withColumn("item_no", F.col("item_no") + 1)
+
+    @cached_property
+    def _usable_items(self) -> Column:
+        """Null for a rejected reply, so that judging and decoding share one parse."""
         document = parse_arrays(F.col("body"), self.arrays, self.item_schema)
-        items = F.when(F.col("http_status") == HTTP_OK, evaluate_once(document, self._all_items))
-        exploded = docs.select("*", F.posexplode(items).alias("item_no", "item")).drop("body")
-        return exploded.withColumn("item_no", F.col("item_no") + 1)
+        return F.when(F.col("http_status") == HTTP_OK, evaluate_once(document, self._all_items))
 
     def _all_items(self, document: Column) -> Column:
         """The required arrays joined together; null if any of them is missing."""

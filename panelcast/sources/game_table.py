@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.keys import first_unseen
-from panelcast.operators.lookup import narrow_to
+from panelcast.operators.joins import narrow_to
 from panelcast.sources.schemas import GAME_COLUMNS, GAME_KEY, GAME_LOGS
 from panelcast.sources.storage import Location, unique_name
 from panelcast.sources.tables import draft_of, finish_swap, swap_in, work_folder

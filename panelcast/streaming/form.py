@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.league import LONG_FORM
-from panelcast.operators.lookup import narrow_to
+from panelcast.operators.joins import narrow_to
 from panelcast.operators.trailing import ending_here, with_trailing
 from panelcast.plans import form
 from panelcast.plans.features import BY_PLAYER, FORM_COLUMNS, shot_form

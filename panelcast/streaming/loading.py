@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.operators.keys import first_unseen
-from panelcast.operators.lookup import Lookup, narrow_to
+from panelcast.operators.joins import Lookup, narrow_to
 from panelcast.plans.arrivals import ARRIVAL_ORDER, offers
 from panelcast.plans.crawl import offered_games
 from panelcast.sources import feeds
