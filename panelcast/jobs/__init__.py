@@ -1 +1 @@
-"""Batch jobs: each takes input and output locations and is safe to run again."""
+"""Entry points: each job takes input and output locations and is safe to run again."""

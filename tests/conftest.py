@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from panelcast.session import BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
+from tests.awkward import write_awkward_tables
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +41,13 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(small_data, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(small_data, folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
