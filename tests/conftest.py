@@ -58,7 +58,7 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(key, str(value))
 
     yield change
-    for key, value in previous.items():
+    for key, value in reversed(previous.items()):
         if value is None:
             spark.conf.unset(key)
         else:
