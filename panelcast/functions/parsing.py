@@ -36,5 +36,5 @@ def clock_seconds(clock: Column) -> Column:
     """The seconds in ``MM:SS``. Neither field has an upper limit and further ones are ignored."""
     minutes, seconds = (_captured(clock, _CLOCK, group).try_cast("bigint") for group in (1, 2))
     in_any_form = F.try_add(F.try_multiply(minutes, F.lit(60)), seconds)
-    in_usual_form = clock.substr(1, 2).try_cast("bigint") * 60 + clock.substr(4, 2).try_cast("bigint")
-    return F.when(clock.rlike(_USUAL_CLOCK), in_usual_form).otherwise(in_any_form)
+    mm, ss = (clock.substr(start, 2).try_cast("bigint") for start in (1, 4))
+    return F.when(clock.rlike(_USUAL_CLOCK), mm * 60 + ss).otherwise(in_any_form)

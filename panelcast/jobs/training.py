@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import rmse
 from panelcast.jobs.features import read_features
 from panelcast.league import CURRENT_SEASON, LABEL, MODEL_INPUTS
 from panelcast.models import boosting
+from panelcast.models.boosted_model import BoostedModel
 from panelcast.models.boosting import BoostingParams
 from panelcast.models.linear import LinearModel, moments_by
 from panelcast.plans.linear_studies import MODELLED, mean_and_linear_errors
@@ -49,16 +51,18 @@ def train_and_compare(
     Progress is stored beside MODEL_DIR, so a run that fails, or ends at STOP_AFTER trees, is
     continued by the next. The saved model is replaced only when all its trees are done.
     """
-    rows = training_rows(read_features(spark, features), holdout)
+    saved, table = Location(spark, model_dir), read_features(spark, features)
+    rows = training_rows(table, holdout)
     moments = moments_by(rows, "split", MODELLED)
     simple = mean_and_linear_errors(moments[TRAIN], moments[TEST])
     linear_model = moments[TRAIN].fit(MODEL_INPUTS, LABEL)
     if linear_model is None:
-        log.warning("%s has no complete rows outside season %s; no model saved", features, holdout)
+        log.warning("%s has no complete rows outside season %s to train on", features, holdout)
+        if not saved.exists():
+            _starting_model(table).save(spark, model_dir)
         return Comparison(*simple)
 
     train, test = holdout_split(rows)
-    saved = Location(spark, model_dir)
     progress = work_folder(saved) / "progress"
     training = boosting.train(train, MODEL_INPUTS, LABEL, params, progress, stop_after)
     model = training.model
@@ -70,3 +74,9 @@ def train_and_compare(
     comparison = Comparison(*simple, error, linear_model, len(model.trees), training.trees_fitted)
     log.info("%s", comparison)
     return comparison
+
+
+def _starting_model(features: DataFrame) -> BoostedModel:
+    """A model without trees, the mean of all shots, to answer with until there is a history."""
+    mean = features.where(F.col(LABEL) >= 0).agg(F.avg(LABEL)).first()[0]
+    return BoostedModel(MODEL_INPUTS, [[] for _ in MODEL_INPUTS], mean or boosting.SMALLEST_MEAN)

@@ -30,7 +30,8 @@ def bin_edges(rows: DataFrame, inputs: Sequence[str], max_bins: int) -> list[lis
     ascending = whole.orderBy("low")
     rank = (F.sum("n").over(ascending) - F.col("n") / 2) / F.sum("n").over(whole)
     has_few_values = F.count("*").over(whole) <= max_bins
-    bin_no = F.when(has_few_values, F.row_number().over(ascending)).otherwise(F.floor(rank * max_bins))
+    own_bin = F.row_number().over(ascending)
+    bin_no = F.when(has_few_values, own_bin).otherwise(F.floor(rank * max_bins))
     bins = grid.withColumn("bin", bin_no).groupBy("input", "bin")
     ranges = bins.agg(F.min("low").alias("low"), F.max("high").alias("high"))
     midway = (F.col("high") / 2 + F.lead("low").over(ascending) / 2).alias("edge")

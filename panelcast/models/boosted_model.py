@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models.trees import Tree, staged_predictions
+from panelcast.models.trees import Tree, reachable_leaves, tree_factors
 from panelcast.sources.storage import Location
 from panelcast.sources.tables import draft_of, swap_in
 
@@ -31,34 +31,45 @@ class BoostedModel:
     mean: float
     trees: tuple[Tree, ...] = ()
 
+    @property
+    def bins_per_input(self) -> list[int]:
+        return [len(edges) + 1 for edges in self.edges]
+
     def prediction(self, replaced: Mapping[str, Column] | None = None) -> Column:
         """The expected count for each row, with other values for the inputs in ``replaced``.
 
         Thousands of branches are too many for generated code, so rows are scored in Arrow batches.
         """
-        ensemble = (self.edges, self.mean, self.trees)
+        tables = self._scoring_tables
 
         @F.pandas_udf("double")
-        def expected_count(*columns: pd.Series) -> pd.Series:
-            stages = staged_predictions(np.array(columns, float), *ensemble)
-            return pd.Series(deque(stages, maxlen=1).pop())
+        def overall_factor(*columns: pd.Series) -> pd.Series:
+            product = np.empty(len(columns[0]))
+            for chunk, factors in tree_factors(np.array(columns, float), *tables):
+                product[chunk] = factors.prod(axis=1)
+            return pd.Series(product)
 
         replaced = replaced or {}
-        return expected_count(*(replaced.get(c, F.col(c)).cast("double") for c in self.inputs))
+        values = (replaced.get(name, F.col(name)).cast("double") for name in self.inputs)
+        return overall_factor(*values) * self.mean
 
     def losses_by_size(self, rows: DataFrame, label: str) -> DataFrame:
-        """Mean Poisson ``deviance`` and ``rmse`` of the first ``n_trees`` trees, all in one pass."""
-        inputs, ensemble = list(self.inputs), (self.edges, self.mean, self.trees)
+        """Mean Poisson ``deviance`` and ``rmse`` of the first ``n_trees`` trees, in one pass."""
+        inputs, mean, tables = list(self.inputs), self.mean, self._scoring_tables
+        sizes = np.arange(len(self.trees) + 1)
 
         def sum_losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            n_rows, deviance, squared_error = 0, 0.0, 0.0
             for batch in batches:
-                y = batch[label].to_numpy(float)
-                saturated = np.sum(y[y > 0] * np.log(y[y > 0])) - y.sum()
-                stages = staged_predictions(batch[inputs].to_numpy(float).T, *ensemble)
-                yield pd.DataFrame(
-                    (n, len(y), 2 * (saturated + np.sum(p - y * np.log(p))), np.sum((y - p) ** 2))
-                    for n, p in enumerate(stages)
-                )
+                counts = batch[[label]].to_numpy(float)
+                n_rows += len(counts)
+                for chunk, factors in tree_factors(batch[inputs].to_numpy(float).T, *tables):
+                    y, p = counts[chunk], np.insert(factors, 0, mean, axis=1).cumprod(axis=1)
+                    deviance += 2 * (y * np.log(np.where(y > 0, y, 1) / p) - y + p).sum(axis=0)
+                    squared_error += ((y - p) ** 2).sum(axis=0)
+            if n_rows:
+                losses = {"deviance": deviance, "squared_error": squared_error}
+                yield pd.DataFrame({"n_trees": sizes, "n_rows": n_rows, **losses})
 
         sums = rows.select(*inputs, label).mapInPandas(
             sum_losses, "n_trees int, n_rows bigint, deviance double, squared_error double"
@@ -75,7 +86,7 @@ class BoostedModel:
 
     @classmethod
     def from_json(cls, data: dict) -> BoostedModel:
-        trees = tuple((np.array(tree["splits"]), np.array(tree["factors"])) for tree in data["trees"])
+        trees = tuple((np.array(t["splits"]), np.array(t["factors"])) for t in data["trees"])
         return cls(tuple(data["inputs"]), data["edges"], data["mean"], trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -89,3 +100,8 @@ class BoostedModel:
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
         """Read a saved model. It is data only, so loading runs no code from the file."""
         return cls.from_json((Location(spark, folder) / _MODEL_FILE).read_json())
+
+    @cached_property
+    def _scoring_tables(self) -> tuple:
+        masks = reachable_leaves(self.trees, len(self.inputs), max(self.bins_per_input))
+        return self.edges, masks, np.array([factors for _, factors in self.trees])

@@ -30,9 +30,11 @@ from panelcast.models.trees import MAX_BINS, MAX_DEPTH, NO_SPLIT
 from panelcast.session import side_by_side
 from panelcast.sources.storage import Location
 
-_TREES_PER_SAVE = 50
-_SMALLEST_MEAN = 1e-9
+# Stands in for a mean of 0, so that predictions stay positive.
+SMALLEST_MEAN = 1e-9
+
 _SMALLEST_GAIN = 1e-6
+_TREES_PER_SAVE = 50
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,8 @@ class BoostingParams:
     """Settings of a training. No rows or inputs are sampled; the seed orders equally good splits.
 
     A leaf's step is its Newton step with the curvature inflated by ``exp(max_step)``, limited to
-    ``max_step``: the usual safeguard for Poisson loss. Each side of a split needs ``min_curvature``.
-    Without ``overlap``, a tree is finished before the next one starts.
+    ``max_step``: the usual safeguard for Poisson loss. Each side of a split needs
+    ``min_curvature``. Without ``overlap``, a tree is finished before the next one starts.
     """
 
     n_trees: int = 300
@@ -124,7 +126,8 @@ def train_each(
     """One model per entry of ``grid``. The rows are binned once and the fits run side by side."""
     if len({params.max_bins for params in grid}) != 1:
         raise ValueError("all entries of a grid must have the same max_bins")
-    start = Training(_without_trees(rows, inputs, _summarise(rows, inputs, label), grid[0].max_bins))
+    summary = _summarise(rows, inputs, label)
+    start = Training(_without_trees(rows, inputs, summary, grid[0].max_bins))
     cells = binned_cells(rows, start.model, label)
 
     def fit(params: BoostingParams) -> BoostedModel:
@@ -152,11 +155,13 @@ def _summarise(rows: DataFrame, inputs: Sequence[str], label: str) -> Row:
 
 
 def _without_trees(rows: DataFrame, inputs: Sequence[str], summary: Row, bins: int) -> BoostedModel:
-    mean = max(summary.mean, _SMALLEST_MEAN)
+    mean = max(summary.mean, SMALLEST_MEAN)
     return BoostedModel(tuple(inputs), bin_edges(rows, inputs, bins), mean)
 
 
-def _grow(state: Training, cells: DataFrame, params: BoostingParams, goal: int) -> Iterator[Training]:
+def _grow(
+    state: Training, cells: DataFrame, params: BoostingParams, goal: int
+) -> Iterator[Training]:
     """Make passes over the cells until ``goal`` trees are finished; yield the state after each."""
     model, growing = state.model, list(state.growing)
     with TrainingSet(cells, model) as data:
@@ -174,8 +179,8 @@ def _grow(state: Training, cells: DataFrame, params: BoostingParams, goal: int)
 def _next_level(histogram: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
     """The best split of each leaf, and the observed and expected sums of the leaves that result."""
     _, n_leaves, n_inputs, n_bins = histogram.shape
-    preference = np.random.default_rng(params.seed).permutation(n_inputs)
-    left = histogram[:, :, preference].cumsum(axis=-1)
+    input_order = np.random.default_rng(params.seed).permutation(n_inputs)
+    left = histogram[:, :, input_order].cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left
 
@@ -188,7 +193,7 @@ def _next_level(histogram: np.ndarray, params: BoostingParams) -> tuple[np.ndarr
     choice, last_left = np.divmod(np.where(worthwhile, gains.argmax(axis=1), n_bins - 1), n_bins)
 
     to_left, to_right = (side[:, np.arange(n_leaves), choice, last_left] for side in (left, right))
-    splits = np.column_stack([preference[choice], last_left, to_right[1] > to_left[1]])
+    splits = np.column_stack([input_order[choice], last_left, to_right[1] > to_left[1]])
     splits[~worthwhile] = NO_SPLIT
     return splits, np.stack([to_left, to_right], axis=-1).reshape(2, -1)
 

@@ -56,7 +56,7 @@ class TrainingSet(AbstractContextManager):
     """
 
     def __init__(self, cells: DataFrame, model: BoostedModel):
-        self._n_bins = 1 + max(map(len, model.edges))
+        self._widths = model.bins_per_input
         self._blocks = _as_blocks(cells, model.mean).persist(StorageLevel.MEMORY_AND_DISK)
         self._folded_trees = self._folds = 0
 
@@ -64,13 +64,20 @@ class TrainingSet(AbstractContextManager):
         self._blocks.unpersist()
 
     def histograms(self, trees: Sequence[Tree], growing: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """One pass over all rows: a histogram per ``growing`` tree, given the finished ``trees``."""
+        """One pass over all rows, as they stand after the finished ``trees``.
+
+        Each ``growing`` tree gets its observed and expected sums by leaf, input and bin.
+        """
         if len(trees) - self._folded_trees >= _TREES_PER_FOLD:
             self._fold(trees)
-        recent, n_bins = trees[self._folded_trees :], self._n_bins
-        partial = self._blocks.map(lambda block: histograms(advance(block, recent), growing, n_bins))
-        levels = math.ceil(math.log(partial.getNumPartitions(), _HISTOGRAMS_PER_REDUCER))
-        total = partial.treeReduce(add, max(levels, 1))
+        recent, widths = trees[self._folded_trees :], self._widths
+        parts = self._blocks.map(lambda block: histograms(advance(block, recent), growing, widths))
+        levels = math.ceil(math.log(self._blocks.getNumPartitions(), _HISTOGRAMS_PER_REDUCER))
+        packed = parts.treeReduce(add, max(levels, 1))
+
+        exists = np.arange(max(widths)) < np.reshape(widths, (-1, 1))
+        total = np.zeros(packed.shape[:2] + exists.shape)
+        total[:, :, exists] = packed
         return np.split(total, np.cumsum([len(splits) + 1 for splits in growing])[:-1], axis=1)
 
     def _fold(self, trees: Sequence[Tree]) -> None:

@@ -13,7 +13,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from pyspark import cloudpickle
 
-MAX_DEPTH = 8
+# A tree's leaves must fit the bits of one word, and a bin number must fit a byte.
+MAX_DEPTH = 6
 MAX_BINS = 256
 NO_SPLIT = (0, MAX_BINS - 1, 0)
 
@@ -26,40 +27,27 @@ Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Expected counts are summed as multiples of this, which makes sums independent of their order.
 _QUANTUM = 2.0**-24
 
+# Records scored at a time, so that their bit masks for all trees stay in the processor's cache.
+_CHUNK = 64
+
 # Tasks carry these few functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def leaves(splits: np.ndarray, codes: np.ndarray, codes_high: np.ndarray | None = None):
-    """The leaf that each record reaches. ``codes_high`` has missing inputs in the top bin."""
-    nodes, tables = splits.tolist(), (codes, codes if codes_high is None else codes_high)
+def leaves(splits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The leaf that each record reaches in one tree."""
+    nodes = splits.tolist()
 
     def descend(node: int):
         if node >= len(nodes):
             return np.uint8(node - len(nodes))
-        column, last_left, missing_right = nodes[node]
-        left = descend(2 * node + 1)
-        if last_left == MAX_BINS - 1:
-            return left
-        goes_right = tables[missing_right][column] > last_left
-        return left + goes_right.view(np.uint8) * (descend(2 * node + 2) - left)
+        column, last_left, _ = nodes[node]
+        left, right = descend(2 * node + 1), descend(2 * node + 2)
+        return left + (codes[column] > last_left).view(np.uint8) * (right - left)
 
     return np.broadcast_to(descend(0), codes.shape[1])
 
 
-def staged_predictions(
-    values: np.ndarray, edges: Sequence[Sequence[float]], mean: float, trees: Sequence[Tree]
-) -> Iterator[np.ndarray]:
-    """The expected counts for raw ``values`` before the first tree and after each one."""
-    codes = np.array([np.searchsorted(e, v) for e, v in zip(edges, values)], np.uint8)
-    low, high = (np.where(np.isnan(values), np.uint8(fill), codes) for fill in (0, MAX_BINS - 1))
-    expected = np.full(codes.shape[1], mean)
-    yield expected
-    for splits, factors in trees:
-        expected = expected * factors.take(leaves(splits, low, high))
-        yield expected
-
-
 def advance(block: Block, trees: Sequence[Tree]) -> Block:
     """The block with its expected counts corrected by further trees."""
     codes, observed, expected = block
@@ -68,22 +56,58 @@ def advance(block: Block, trees: Sequence[Tree]) -> Block:
     return codes, observed, expected
 
 
-def histograms(block: Block, growing: Sequence[np.ndarray], n_bins: int) -> np.ndarray:
-    """Observed and expected sums per leaf of the ``growing`` trees, per input and per bin.
+def histograms(block: Block, growing: Sequence[np.ndarray], widths: Sequence[int]) -> np.ndarray:
+    """Observed and expected sums per leaf of the ``growing`` trees and per bin of each input.
 
-    The shape is ``(2, leaves of all trees, inputs, n_bins)``. Blocks' histograms add up.
+    ``widths`` are the inputs' numbers of bins. The shape is ``(2, leaves of all trees, bins of all
+    inputs)``, and the histograms of blocks add up.
     """
     codes, observed, expected = block
     counts = (observed, np.rint(expected / _QUANTUM) * _QUANTUM)
     per_tree = []
     for splits in growing:
-        n_leaves = len(splits) + 1
-        first_slot = leaves(splits, codes).astype(np.intp) * n_bins
-        sums = np.empty((2, n_leaves, len(codes), n_bins))
-        for column, bins in enumerate(codes):
-            slots = first_slot + bins
-            for kind, weights in enumerate(counts):
-                totals = np.bincount(slots, weights, n_leaves * n_bins)
-                sums[kind, :, column] = totals.reshape(n_leaves, n_bins)
-        per_tree.append(sums)
+        n_leaves, leaf = len(splits) + 1, leaves(splits, codes).astype(np.uint16)
+        per_input = []
+        for bins, width in zip(codes, widths):
+            slots = (leaf * width + bins).astype(np.intp)
+            sums = [np.bincount(slots, weights, n_leaves * width) for weights in counts]
+            per_input.append(np.reshape(sums, (2, n_leaves, width)))
+        per_tree.append(np.concatenate(per_input, axis=2))
     return np.concatenate(per_tree, axis=1)
+
+
+def reachable_leaves(trees: Sequence[Tree], n_inputs: int, n_bins: int) -> np.ndarray:
+    """Per input, bin and tree, a bit for each leaf that a record in that bin may still reach.
+
+    One more bin, the last, stands for a missing input. The trees must be equally deep.
+    """
+    n_leaves = len(trees[0][1]) if trees else 1
+    word = np.min_scalar_type(2**n_leaves - 1).type
+    masks = np.full((n_inputs, n_bins + 1, len(trees)), word(2**n_leaves - 1))
+    all_splits, bins = np.array([splits for splits, _ in trees]), np.arange(n_bins + 1)
+    for node in range(n_leaves - 1):
+        level = (node + 1).bit_length() - 1
+        half = n_leaves >> (level + 1)
+        left = word((2**half - 1) << ((node + 1 - 2**level) * 2 * half))
+        column, last_left, missing_right = all_splits[:, node].T
+        goes_right = np.where(bins == n_bins, missing_right[:, None], bins > last_left[:, None])
+        masks[column, :, np.arange(len(trees))] &= ~np.where(goes_right, left, left << word(half))
+    return masks
+
+
+def tree_factors(
+    values: np.ndarray, edges: Sequence[Sequence[float]], masks: np.ndarray, factors: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For successive chunks of records with raw ``values``, each record's factor from each tree.
+
+    Intersecting a record's ``reachable_leaves`` leaves one bit per tree, so all trees are
+    evaluated at once without a branch (Lucchese et al., "QuickScorer", 2015).
+    """
+    codes = [np.where(np.isnan(v), -1, np.searchsorted(e, v)) for e, v in zip(edges, values)]
+    first_leaf = np.arange(len(factors)) * factors.shape[-1]
+    for start in range(0, values.shape[1], _CHUNK):
+        chunk = slice(start, start + _CHUNK)
+        reached = masks[0][codes[0][chunk]]
+        for by_bin, bins in zip(masks[1:], codes[1:]):
+            reached &= by_bin[bins[chunk]]
+        yield chunk, factors.take(first_leaf + np.bitwise_count(reached - 1))

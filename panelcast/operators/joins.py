@@ -16,7 +16,7 @@ _WORD = 8
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once to be joined any number of times."""
+    """A table with one row or a few per key, computed and measured once to be joined often."""
 
     def __init__(self, rows: DataFrame, *keys: str):
         size = Observation()

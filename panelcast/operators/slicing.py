@@ -97,7 +97,9 @@ def find_cuts(rows: DataFrame, history: History, reach: int, slice_size: int) ->
 
     per_key = Window.partitionBy("_hot_key")
     in_order = per_key.orderBy("start")
-    ranked = sample.withColumns({"n": F.row_number().over(in_order), "rank": F.rank().over(in_order)})
+    ranked = sample.withColumns(
+        {"n": F.row_number().over(in_order), "rank": F.rank().over(in_order)}
+    )
     far_enough_back = per_key.orderBy("rank").rangeBetween(Window.unboundedPreceding, -reach)
     cuts = ranked.withColumn("lead_in", F.last("start").over(far_enough_back)).where(
         F.col("n") % per_slice == 0

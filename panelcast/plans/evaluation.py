@@ -73,7 +73,8 @@ def calibration(predictions: DataFrame, groups: int = 10) -> DataFrame:
 
     This is ``ntile`` without its single task: all rows form one history, which is ranked in slices.
     """
-    scored = materialize(predictions.select(F.lit(0).alias("all"), "predicted_shots", LABEL), "scored")
+    one_history = predictions.select(F.lit(0).alias("all"), "predicted_shots", LABEL)
+    scored = materialize(one_history, "scored")
     ranked = with_trailing(scored, {History("all", ("predicted_shots",)): {"rank": POSITION}})
 
     size, larger = divmod(scored.count(), groups)

@@ -136,6 +136,12 @@ def opponent_rolling_games(games: DataFrame) -> DataFrame:
     return with_trailing(materialize(whole_games, "whole-games"), {schedule: form})
 
 
+def history_ends(games: DataFrame, history: History) -> DataFrame:
+    """The last rows of each history: all that the features of one further row would look at."""
+    backwards = [F.desc_nulls_first(column) for column in history.then_by(games.columns).order]
+    return top_rows(games, [history.key], backwards, LONG_FORM, "recency").drop("recency")
+
+
 def _with_prior_season(
     rows: DataFrame, games: DataFrame, totals: DataFrame, season_map: Mapping[str, int]
 ) -> DataFrame:
@@ -178,10 +184,5 @@ def _opponent_form() -> Measures:
 
 def _last_games(games: DataFrame) -> DataFrame:
     """The rows that end a player's or an opponent's history; once each if they end both."""
-
-    def tail(history: History) -> DataFrame:
-        backwards = [F.desc_nulls_first(c) for c in history.then_by(games.columns).order]
-        return top_rows(games, [history.key], backwards, LONG_FORM, "recency").drop("recency")
-
-    of_opponents = tail(BY_OPPONENT)
-    return tail(BY_PLAYER).exceptAll(of_opponents).unionByName(of_opponents)
+    of_opponents = history_ends(games, BY_OPPONENT)
+    return history_ends(games, BY_PLAYER).exceptAll(of_opponents).unionByName(of_opponents)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from panelcast.functions.scalars import rmse
 from panelcast.league import LABEL, MODEL_INPUTS, SPARE_FEATURES
 from panelcast.models.linear import LinearModel, Moments, moments_by
-from panelcast.operators.layout import row_per_case
 from panelcast.operators.joins import Lookup
+from panelcast.operators.layout import row_per_case
 from panelcast.plans.serving import opponent_means, stand_ins
 from panelcast.plans.training import TEST, TRAIN, holdout_split
 from panelcast.sources.tables import small_table
@@ -39,11 +39,12 @@ def baseline_errors(rows: DataFrame) -> DataFrame:
     baselines = {"train_mean": (train.fit((), LABEL), train.mean(LABEL) if test.n_rows else None)}
     for name in NAIVE_PREDICTORS:
         baselines[name] = (LinearModel(0.0, {name: 1.0}), test.mean(name))
-    return small_table(
-        rows.sparkSession,
-        [(name, test.n_rows, mean, test.rmse(model, LABEL)) for name, (model, mean) in baselines.items()],
-        "predictor string, test_rows bigint, mean_prediction double, rmse double",
-    )
+    results = [
+        (name, test.n_rows, mean, test.rmse(model, LABEL))
+        for name, (model, mean) in baselines.items()
+    ]
+    schema = "predictor string, test_rows bigint, mean_prediction double, rmse double"
+    return small_table(rows.sparkSession, results, schema)
 
 
 def season_cross_validation(rows: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def season_cross_validation(rows: DataFrame) -> DataFrame:
     folds = []
     for held_out, test in seasons.items():
         others = (moments for season, moments in seasons.items() if season != held_out)
-        folds.append((held_out, *mean_and_linear_errors(sum(others, Moments.empty(MODELLED)), test)))
+        train = sum(others, Moments.empty(MODELLED))
+        folds.append((held_out, *mean_and_linear_errors(train, test)))
     return small_table(rows.sparkSession, folds, f"held_out string, {ERRORS_SCHEMA}")
 
 

@@ -14,6 +14,7 @@ from panelcast.league import LABEL, LONG_FORM, MODEL_INPUTS, SPARE_FEATURES
 from panelcast.operators.layout import row_per_case
 from panelcast.operators.trailing import lagged, preceding, with_trailing
 from panelcast.plans.features import BY_OPPONENT, BY_PLAYER, through_shots
+from panelcast.sources.tables import small_table
 
 PROFILED = (*MODEL_INPUTS, *SPARE_FEATURES, LABEL)
 
@@ -37,20 +38,30 @@ def feature_profile(features: DataFrame, columns: Sequence[str] = PROFILED) -> D
 
 
 def feature_correlations(features: DataFrame, columns: Sequence[str] = PROFILED) -> DataFrame:
-    """The Pearson correlation of every two columns, over the rows that have both."""
-    names = sorted(columns)
-    pairs = list(combinations(range(len(names)), 2))
-    values = features.select(F.array(*(F.col(name).cast("double") for name in names)).alias("row"))
-    paired = values.select("row", F.explode(F.lit([a * len(names) + b for a, b in pairs])).alias("pair"))
-    first, second = (F.col("pair") / len(names)).cast("int"), F.col("pair") % len(names)
-    a, b = F.col("row")[first], F.col("row")[second]
-    spreads = F.sqrt(F.regr_sxx(b, a)) * F.sqrt(F.regr_syy(b, a))
-    measured = paired.groupBy("pair").agg(
-        F.regr_count(b, a).alias("n_rows"), F.try_divide(F.regr_sxy(b, a), spreads).alias("correlation")
-    )
-    return measured.select(
-        F.lit(names)[first].alias("feature_a"), F.lit(names)[second].alias("feature_b"), "n_rows", "correlation"
+    """The Pearson correlation of every two columns, over the rows that have both.
+
+    It is null if either column is constant there. Each task reduces its rows to one partial
+    result per pair of columns.
+    """
+    pairs = list(combinations(sorted(columns), 2))
+    values = {name: F.col(name).cast("double") for name in columns}
+    cases = {n: {"a": values[a], "b": values[b]} for n, (a, b) in enumerate(pairs)}
+
+    def varies(side: str, other: str) -> Column:
+        value = F.when(F.col(other).isNotNull(), F.col(side))
+        return F.min(value) < F.max(value)
+
+    spreads = F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b"))
+    pearson = F.try_divide(F.regr_sxy("a", "b"), spreads)
+    per_pair = features.select(row_per_case("pair", cases)).groupBy("pair")
+    measured = per_pair.agg(
+        F.regr_count("a", "b").alias("n_rows"),
+        F.when(varies("a", "b") & varies("b", "a"), pearson).alias("correlation"),
     )
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    schema = "pair int, feature_a string, feature_b string"
+    names = small_table(features.sparkSession, numbered, schema)
+    return names.join(measured, "pair", "left").drop("pair").fillna(0, ["n_rows"])
 
 
 def window_length_sweep(games: DataFrame, longest: int = 20) -> DataFrame:

@@ -53,7 +53,7 @@ def season_summary(games: DataFrame) -> DataFrame:
 def repeated_season_keys(
     totals: DataFrame, games: DataFrame, season_map: Mapping[str, int] = PRIOR_SEASON
 ) -> DataFrame:
-    """The player-seasons that the totals hold more than once, and the feature rows that they add."""
+    """The player-seasons that the totals hold more than once, and the feature rows they add."""
     key = ["playerid", "season"]
     counted = totals.dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"))
     joined_to = games.groupBy(

@@ -36,10 +36,11 @@ def opponent_strength_ratings(games: DataFrame, iterations: int = 10) -> DataFra
 
 
 def _rescale(cells: DataFrame) -> Lookup:
-    """Set the players' rates from the cells' current ``factor``, then the factors from the rates."""
+    """Set the players' rates from the cells' ``factor``, then the factors from the rates."""
     player = Window.partitionBy("player_id")
     exposure = F.sum(F.col("games") * F.col("factor")).over(player)
-    rated = cells.withColumn("rate", default_zero(F.try_divide(F.sum("shots").over(player), exposure)))
+    rate = F.try_divide(F.sum("shots").over(player), exposure)
+    rated = cells.withColumn("rate", default_zero(rate))
 
     expected = F.sum(F.col("games") * F.col("rate"))
     ratings = rated.groupBy("opponent_abbrev").agg(

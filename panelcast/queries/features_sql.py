@@ -7,14 +7,14 @@ from panelcast.queries.tables_sql import GAMES_WITH_ARRIVALS, PREV_SEASON, TOI_S
 MODEL_INPUTS = """shots_rolling_5, shots_rolling_10, shots_rolling_5_std, is_home,
     opponent_shots_allowed_10, prev_shots_per_game, prev_high_danger_per_game, is_forward"""
 
-_TOTALS = """
+TOTALS = """
 SELECT playerid, season AS season_y, position, games_played,
        nullif(i_f_shotsongoal, 'NaN') AS i_f_shotsongoal,
        nullif(i_f_highdangershots, 'NaN') AS i_f_highdangershots,
        nullif(i_f_xgoals, 'NaN') AS i_f_xgoals, nullif(icetime, 'NaN') AS icetime
 FROM skaters_season"""
 
-_RATES = """
+RATES = """
     i_f_shotsongoal / nullif(games_played, 0) AS prev_shots_per_game,
     i_f_highdangershots / nullif(games_played, 0) AS prev_high_danger_per_game,
     i_f_xgoals / nullif(games_played, 0) AS prev_xgoals_per_game,
@@ -47,9 +47,9 @@ def _features(games: str) -> str:
     SELECT player_id, season AS season_x, game_id, game_date, team_abbrev, opponent_abbrev,
            home_road_flag, goals, assists, shots, toi, pim, shots_rolling_5, shots_rolling_10,
            shots_rolling_5_std, toi_seconds, toi_minutes, toi_rolling_5, is_home,
-           opponent_shots_allowed_10, prev_season, totals.*, {_RATES}
+           opponent_shots_allowed_10, prev_season, totals.*, {RATES}
     FROM ({_rolled(games)})
-    LEFT JOIN ({_TOTALS}) totals ON playerid = player_id AND season_y = prev_season"""
+    LEFT JOIN ({TOTALS}) totals ON playerid = player_id AND season_y = prev_season"""
 
 
 _ROLLED = _rolled("game_logs")
@@ -83,9 +83,9 @@ FROM (SELECT opponent_abbrev, game_id, min(game_date) AS game_date, count(*) AS
       FROM game_logs WHERE opponent_abbrev IS NOT NULL AND game_id IS NOT NULL GROUP BY ALL)"""
 
 PRIOR_SEASON_RATES = f"""
-SELECT player_id, season, prev_season, {_RATES}
+SELECT player_id, season, prev_season, {RATES}
 FROM (SELECT DISTINCT player_id, season, {PREV_SEASON} AS prev_season FROM game_logs)
-LEFT JOIN ({_TOTALS}) ON playerid = player_id AND season_y = prev_season"""
+LEFT JOIN ({TOTALS}) ON playerid = player_id AND season_y = prev_season"""
 
 TRAINING_ROWS = f"""
 SELECT CASE WHEN season_x = '20252026' THEN 'test' ELSE 'train' END AS split, season_x, player_id,

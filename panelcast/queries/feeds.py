@@ -56,6 +56,13 @@ def read_landing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.roster_sizes(read_landing(spark, area, ROSTERS))
 
 
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, how many landed games a load would add, and why it would skip the others."""
+    docs, games = inputs(spark, data_dir, "game_log_docs", "game_logs")
+    rostered = rostered_players(spark, data_dir)
+    return crawl.load_preview(use_all_cores(docs, "doc_id"), rostered, games)
+
+
 def ingest_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game table after the landed feeds have been loaded into a copy of it."""
     rejects = scratch(spark, "rejects").path

@@ -122,3 +122,19 @@ SELECT * FROM game_logs
 UNION ALL SELECT * FROM ({_FIRST_ITEMS}) ANTI JOIN game_logs USING (player_id, game_id)"""
 
 GAMES_OF_FIRST_LOAD = f"SELECT * FROM ({_FIRST_ITEMS}) WHERE game_id IS NOT NULL"
+
+LANDED_GAMES_BY_FATE = f"""
+SELECT season, count(*) AS n_items, count(*) FILTER (fate = 1) AS other_game_type,
+       count(*) FILTER (fate = 2) AS not_rostered, count(*) FILTER (fate = 3) AS stored_or_repeated,
+       count(*) FILTER (fate = 4) AS added
+FROM (SELECT season,
+             CASE WHEN game_type <> 2 THEN 1 WHEN n_teams IS NULL THEN 2 WHEN game_id IS NULL THEN 4
+                  WHEN is_stored OR row_number() OVER (
+                      PARTITION BY game_type, n_teams IS NULL, player_id, game_id
+                      ORDER BY season, doc_id, item_no) > 1 THEN 3
+                  ELSE 4 END AS fate
+      FROM ({GAME_LOG_ITEMS})
+      LEFT JOIN ({ROSTERED_PLAYERS}) USING (season, player_id)
+      LEFT JOIN (SELECT DISTINCT player_id, game_id, true AS is_stored FROM game_logs)
+           USING (player_id, game_id))
+GROUP BY season"""

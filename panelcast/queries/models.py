@@ -1,4 +1,4 @@
-"""Queries that fit the predictors and judge them."""
+"""Queries that fit the predictors and test them."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from panelcast.models import boosting
 from panelcast.models.boosted_model import BoostedModel
 from panelcast.models.linear import weight_table
 from panelcast.models.poisson import fit_log_linear
-from panelcast.models.predictor import UNFITTED
+from panelcast.models.predictor import UNFITTED, Predictor
 from panelcast.plans import evaluation, linear_studies
 from panelcast.plans.features import opponent_rolling_games
 from panelcast.plans.training import holdout_split
@@ -111,20 +111,25 @@ def boosting_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's predictions against actual shots, in ten groups of held-out games."""
-    model = saved_model(spark, data_dir) or UNFITTED
-    return evaluation.calibration(evaluation.holdout_predictions(model_rows(spark, data_dir), model))
+    model, rows = _saved_fit(spark, data_dir), model_rows(spark, data_dir)
+    return evaluation.calibration(evaluation.holdout_predictions(rows, model))
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the saved model depends on each of its inputs."""
-    model = saved_model(spark, data_dir) or UNFITTED
+    model = _saved_fit(spark, data_dir)
     return evaluation.feature_importance(stored_model_rows(spark, data_dir), model)
 
 
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three predictors' held-out errors by opponent, venue, position and month."""
     rows = stored_model_rows(spark, data_dir, ["opponent_abbrev"])
-    return evaluation.errors_by_segment(rows, saved_model(spark, data_dir) or UNFITTED)
+    return evaluation.errors_by_segment(rows, _saved_fit(spark, data_dir))
+
+
+def _saved_fit(spark: SparkSession, data_dir: str) -> Predictor:
+    model = saved_model(spark, data_dir)
+    return model if model.trees else UNFITTED
 
 
 def _fit_boosted(rows: DataFrame) -> BoostedModel | None:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs import answers, full_refresh
 from panelcast.league import MODEL_INPUTS
-from panelcast.models.boosted_model import BoostedModel
 from panelcast.plans import form, replay, search, serving, sketches
 from panelcast.queries.common import copy_of_games, feature_table, inputs
-from panelcast.queries.saved_model import serving_model_dir
+from panelcast.queries.saved_model import saved_model, saved_model_dir
 from panelcast.sources.schemas import REPLIES
 from panelcast.sources.storage import scratch
 from panelcast.sources.tables import input_path, read_input, read_table
@@ -69,6 +68,12 @@ def serving_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed.select("request_id", "player_id", "opponent_abbrev", "n_games", *MODEL_INPUTS)
 
 
+def serving_features_as_trained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answerable request's inputs as training defines them, without serving's stand-ins."""
+    tables = inputs(spark, data_dir, "prediction_requests", "game_logs", "skaters_season")
+    return serving.inputs_as_trained(*tables)
+
+
 def approx_most_requested_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who draw the most requests, whose answers are worth precomputing."""
     return sketches.most_requested_players(read_input(spark, data_dir, "prediction_requests"))
@@ -77,28 +82,28 @@ def approx_most_requested_players(spark: SparkSession, data_dir: str) -> DataFra
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's reply to every request: expected shots, or an error."""
     requests, games = (input_path(data_dir, name) for name in ("prediction_requests", "game_logs"))
-    model_dir, target = serving_model_dir(spark, data_dir), scratch(spark, "replies").path
+    model_dir, target = saved_model_dir(spark, data_dir), scratch(spark, "replies").path
     replies = answers.predict_requests(spark, requests, games, model_dir, target)
     return replies.select(*serving.REPLY_COLUMNS)
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past requests answered with what was known at the time, beside the games that followed."""
-    model = BoostedModel.load(spark, serving_model_dir(spark, data_dir))
+    model = saved_model(spark, data_dir)
     requests, games = inputs(spark, data_dir, "prediction_requests", "game_logs")
     return replay.request_outcomes(requests, games, model)
 
 
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's prediction for every game in the feature table."""
-    model_dir, target = serving_model_dir(spark, data_dir), scratch(spark, "predictions").path
+    model_dir, target = saved_model_dir(spark, data_dir), scratch(spark, "predictions").path
     return answers.backfill_predictions(spark, feature_table(spark, data_dir), model_dir, target)
 
 
 def matchup_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted shots of every active player against every club, at home and on the road."""
     games, teams = (input_path(data_dir, name) for name in ("game_logs", "teams"))
-    model_dir, target = serving_model_dir(spark, data_dir), scratch(spark, "matchups").path
+    model_dir, target = saved_model_dir(spark, data_dir), scratch(spark, "matchups").path
     return answers.predict_matchups(spark, games, teams, model_dir, target)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from panelcast.queries.features_sql import RATES, TOTALS
 from panelcast.queries.feeds_sql import JUDGED_LEADERS, LEADER_ITEMS
 from panelcast.queries.tables_sql import integer_in
 
@@ -98,3 +99,23 @@ opponents AS (
     WHERE game_date < day GROUP BY ALL)
 SELECT request_id, player_id, opponent_abbrev, n_games, {_MODEL_INPUTS}
 FROM asked JOIN players USING (request_id) LEFT JOIN opponents USING (opponent_abbrev, day)"""
+
+SERVING_INPUTS_AS_TRAINED = f"""
+WITH opponents AS (
+    SELECT opponent_abbrev, list_avg(list_reverse(list(shots ORDER BY
+               game_date, player_id, game_id, season, team_abbrev, home_road_flag, goals, assists,
+               shots))[1:10]) AS recent_mean
+    FROM game_logs WHERE game_date IS NOT NULL GROUP BY opponent_abbrev),
+last_season AS (
+    SELECT playerid AS player_id, {RATES}
+    FROM ({TOTALS}) WHERE season_y = 2024
+    QUALIFY row_number() OVER (PARTITION BY playerid ORDER BY games_played DESC,
+        prev_shots_per_game DESC, prev_high_danger_per_game DESC, prev_xgoals_per_game DESC,
+        position DESC) = 1)
+SELECT served.* REPLACE (
+    recent_mean AS opponent_shots_allowed_10, prior.prev_shots_per_game AS prev_shots_per_game,
+    prior.prev_high_danger_per_game AS prev_high_danger_per_game,
+    coalesce(prior.is_forward, 0) AS is_forward)
+FROM ({SERVING_INPUTS}) served
+LEFT JOIN opponents USING (opponent_abbrev)
+LEFT JOIN last_season prior USING (player_id)"""

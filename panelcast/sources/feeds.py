@@ -41,12 +41,12 @@ class Feed:
     def rejection(self) -> Column:
         """Why a reply cannot be loaded, or null if it can. Faults inside items reject nothing."""
 
-        def judge(document: Column) -> Column:
+        def fault(document: Column) -> Column:
             incomplete = self._all_items(document).isNull()
             return F.when(document.isNull(), "bad_json").when(incomplete, "missing_array")
 
         answered = F.col("http_status") == HTTP_OK
-        return F.when(answered, evaluate_once(self.outline, judge)).otherwise("bad_status")
+        return F.when(answered, evaluate_once(self.outline, fault)).otherwise("bad_status")
 
     def rejected(self, docs: DataFrame) -> DataFrame:
         """The unusable replies, whole, with their ``feed`` and ``reason``."""

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.keys import first_unseen
 from panelcast.operators.joins import narrow_to
+from panelcast.operators.keys import first_unseen
 from panelcast.sources.schemas import GAME_COLUMNS, GAME_KEY, GAME_LOGS
 from panelcast.sources.storage import Location, unique_name
 from panelcast.sources.tables import draft_of, finish_swap, swap_in, work_folder
@@ -25,7 +25,9 @@ class GameTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        self._accepted = work_folder(self.location) / "loads"
+        self._pending = work_folder(self.location) / "pending"
+        self._receipts = work_folder(self.location) / "loaded"
+        self._layout_checked = False
 
     def read(self, parts: Sequence[str] = ()) -> DataFrame:
         """All stored rows, or those in some of the ``parts``. Any Parquet layout can be read."""
@@ -42,13 +44,14 @@ class GameTable:
     def open_for_writing(self) -> None:
         """Create the table if it is absent, and complete whatever an earlier writer left."""
         finish_swap(self.location)
-        self._require_load_folders()
+        if not self._layout_checked:
+            self._require_load_folders()
         self.location.make_folder()
-        self._publish_accepted()
+        self._publish_pending()
 
     def has_load(self, load_id: str) -> bool:
         """Whether the rows of that load have been written."""
-        return (self._accepted / load_id).exists()
+        return (self._pending / load_id).exists() or (self._receipts / load_id).exists()
 
     def unseen(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
         """The ``offered`` rows that the table would accept; see ``first_unseen``.
@@ -66,12 +69,12 @@ class GameTable:
         With ``stop_after``, seasons later than that one are left for the next writer to move in.
         """
         self.open_for_writing()
-        load = self._accepted / (load_id or unique_name("load"))
-        if not load.exists():
+        load_id = load_id or unique_name("load")
+        if not self.has_load(load_id):
             draft = draft_of(self.location)
             rows.select(*GAME_COLUMNS).write.partitionBy("season").parquet(draft.path)
-            draft.move_to(load)
-            _move_seasons(load, self.location, load.name, stop_after)
+            draft.move_to(self._pending / load_id)
+            self._publish_pending(stop_after)
 
     def compact(self) -> None:
         """Rewrite the table as one load whose files are sorted by player, date and game.
@@ -80,7 +83,7 @@ class GameTable:
         The old table stays in place until the new one is complete.
         """
         finish_swap(self.location)
-        self._publish_accepted()
+        self._publish_pending()
         order = ["season", *map(F.asc_nulls_last, ("player_id", "game_date", "game_id"))]
         seasons, compacted = draft_of(self.location), draft_of(self.location)
         (
@@ -108,9 +111,12 @@ class GameTable:
             {"season": F.coalesce("season", F.lit("")), "row_in_file": F.col("_metadata.row_index")}
         )
 
-    def _publish_accepted(self) -> None:
-        for load in self._accepted.children():
-            _move_seasons(load, self.location, load.name)
+    def _publish_pending(self, stop_after: str | None = None) -> None:
+        """Move written loads in. The emptied folder of a load is kept as its receipt."""
+        for load in self._pending.children():
+            _move_seasons(load, self.location, load.name, stop_after)
+            if not load.children("season="):
+                load.move_to(self._receipts / load.name)
 
     def _require_load_folders(self) -> None:
         """Spark would overlook files that lie beside partition folders, so refuse to mix them."""
@@ -119,6 +125,7 @@ class GameTable:
             entries += season.children()
         if any(not entry.name.startswith(("season=", "load=", "_", ".")) for entry in entries):
             raise ValueError(f"{self.location.path} has another layout; compact it before loading")
+        self._layout_checked = True
 
 
 def _move_seasons(

@@ -50,7 +50,7 @@ class _NewGamesJob(StreamJob):
 
 
 class CurrentForm(_NewGamesJob):
-    """Keeps ``form.current_form``. A row carries the ten games behind it, all that an update needs."""
+    """Keeps ``form.current_form``. A row carries its ten games, all that an update needs."""
 
     table_keys = ("player_id",)
     table_schema = (
@@ -90,7 +90,8 @@ class OpponentAverage(_NewGamesJob):
             *(F.sum(name).alias(name) for name in ("n_rows", "n_values", "total_shots")),
             F.bool_or("changed").alias("changed"),
         )
-        return totals.where("changed").drop("changed").withColumn("avg_shots", form.mean_shots_against())
+        changed = totals.where("changed").drop("changed")
+        return changed.withColumn("avg_shots", form.mean_shots_against())
 
 
 class RollingFeatures(_NewGamesJob):

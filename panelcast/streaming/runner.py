@@ -43,10 +43,11 @@ class StreamJob(ABC):
         writer = self.writer(stream).foreachBatch(self.process)
         if until_caught_up:
             writer = writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=(work_folder(self.table.location) / "checkpoint").path)
+        checkpoint = work_folder(self.table.location) / "checkpoint"
+        return writer.start(checkpointLocation=checkpoint.path)
 
     def replay(self, rows: DataFrame, order: str, batches: int = 3) -> DataFrame:
-        """Run a new job over a stored table, in batches ascending by ``order``; return its table."""
+        """Run a new job over stored rows, in batches ascending by ``order``; return its table."""
         shares = [n / batches for n in range(1, batches + 1)]
         ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
         turn = sum(((F.col(order) > end).cast("int") for end in ends), F.lit(0))

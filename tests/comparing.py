@@ -53,7 +53,8 @@ def _plain(kind: pa.DataType) -> str:
 
 
 def _sort_key(row: tuple) -> str:
-    return repr([round(value + 1.234e-8, 6) if isinstance(value, float) else value for value in row])
+    """Floats are nudged off the simple fractions at which rounding could go either way."""
+    return repr([round(v + 1.234e-8, 6) if isinstance(v, float) else v for v in row])
 
 
 def _equal(a, b, tolerance: float) -> bool:

@@ -42,7 +42,8 @@ def walk_trees(spark, medium_data, comparison):
             node = np.zeros(len(x), int)
             while node[0] < len(splits):
                 value = x[np.arange(len(x)), splits[node, 0]]
-                node = 2 * node + 1 + np.where(np.isnan(value), splits[node, 2], value > limits[node])
+                goes_right = np.where(np.isnan(value), splits[node, 2], value > limits[node])
+                node = 2 * node + 1 + goes_right
             expected *= factors[node - len(splits)]
         return np.array([round(float(np.float32(p)), 2) for p in expected]) if rounded else expected
 
@@ -53,7 +54,7 @@ def rmse(actual, predicted) -> float:
     return float(np.sqrt(np.nanmean((actual - predicted) ** 2)))
 
 
-def test_the_boosted_model_beats_the_mean_and_keeps_up_with_least_squares(spark, medium_data, comparison):
+def test_boosting_beats_the_mean_and_keeps_up_with_least_squares(spark, medium_data, comparison):
     assert comparison.train_rows > 20_000
     assert comparison.rmse_boosted < min(comparison.rmse_mean, 1.03 * comparison.rmse_linear)
     assert [len(factors) for _, factors in saved_model(spark, medium_data).trees] == [32] * 300
@@ -71,7 +72,8 @@ def test_the_curve_runs_from_the_mean_to_the_full_model(run, comparison):
     curve = run(models.boosting_curve).set_index("n_trees").sort_index()
     assert list(curve.index) == list(range(301))
     assert curve.train_deviance.is_monotonic_decreasing
-    assert list(curve.test_rmse[[0, 300]]) == pytest.approx([comparison.rmse_mean, comparison.rmse_boosted])
+    assert curve.test_rmse[0] == pytest.approx(comparison.rmse_mean)
+    assert curve.test_rmse[300] == pytest.approx(comparison.rmse_boosted)
 
 
 def test_two_half_trainings_equal_one_whole(run, comparison):
@@ -159,10 +161,12 @@ def test_outcomes_pair_replayed_predictions_with_the_next_game(run, walk_trees):
     pairs = run(f"""
         SELECT inputs.*, game_id, game_date, shots
         FROM ({serving_sql.SERVING_INPUTS_AS_OF}) inputs
-        JOIN (SELECT request_id, requested_at::DATE AS day FROM prediction_requests) USING (request_id)
+        JOIN (SELECT request_id, requested_at::DATE AS day FROM prediction_requests)
+             USING (request_id)
         JOIN game_logs USING (player_id, opponent_abbrev)
         WHERE game_date BETWEEN day AND day + 3
-        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY game_date, game_id, shots) = 1""")
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY game_date, game_id, shots) = 1
+    """)
     expected = pairs[["request_id", "player_id", "game_id", "game_date", "shots"]].assign(
         predicted=walk_trees(pairs, rounded=True)
     )
@@ -170,7 +174,8 @@ def test_outcomes_pair_replayed_predictions_with_the_next_game(run, walk_trees):
 
     assert_same_rows(*(rows.fillna(-1).itertuples(index=False) for rows in (outcomes, expected)))
     train_mean = run(features_sql.TRAINING_ROWS).query("split == 'train'").shots.mean()
-    assert rmse(outcomes.actual_shots, outcomes.predicted_shots) < rmse(outcomes.actual_shots, train_mean)
+    actual = outcomes.actual_shots
+    assert rmse(actual, outcomes.predicted_shots) < rmse(actual, train_mean)
 
 
 def test_matchups_and_their_top_shooters(run, walk_trees):

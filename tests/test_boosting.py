@@ -58,9 +58,12 @@ def brute_force(frame: pd.DataFrame, params: BoostingParams) -> np.ndarray:
     def leaves(node: np.ndarray, depth: int) -> list[np.ndarray]:
         options = [[node]]
         for column in x.T if depth else ():
-            options += [[node & (column <= v), node & (column > v)] for v in np.unique(column[node])[:-1]]
+            for threshold in np.unique(column[node])[:-1]:
+                options.append([node & (column <= threshold), node & (column > threshold)])
         best = max(options, key=lambda sides: sum(math.prod(pull_and_step(s)) for s in sides))
-        return best if len(best) == 1 else [leaf for side in best for leaf in leaves(side, depth - 1)]
+        if len(best) == 1:
+            return best
+        return [leaf for side in best for leaf in leaves(side, depth - 1)]
 
     for _ in range(params.n_trees):
         for leaf in leaves(np.full(len(y), True), params.max_depth):

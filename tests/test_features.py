@@ -27,7 +27,8 @@ def totals(player: int, games: int, shots: float, position: str = "C", season: i
 
 
 def features(spark, games: list[dict], season_totals: list[dict] = ()):
-    return build_features(table(spark, GAME_LOGS, games), table(spark, SEASON_TOTALS, season_totals))
+    prior = table(spark, SEASON_TOTALS, season_totals)
+    return build_features(table(spark, GAME_LOGS, games), prior)
 
 
 def test_form_looks_back_across_seasons_and_nulls_take_a_place(spark):

@@ -48,7 +48,8 @@ def test_a_refresh_continues_after_its_last_finished_stage(spark, small_data, tm
     assert refresh() == ["features", "model", "replies"]
     assert refresh() == []
 
-    assert_matches_sql(GameTable(spark, places.games).read(), feeds_sql.GAMES_AFTER_LOAD, small_data)
+    games = GameTable(spark, places.games).read()
+    assert_matches_sql(games, feeds_sql.GAMES_AFTER_LOAD, small_data)
     assert spark.read.parquet(places.replies).count() == spark.read.parquet(places.requests).count()
     report = json.loads((tmp_path / "receipts" / "model.json").read_text())
     assert report["rmse_boosted"] < report["rmse_mean"]

@@ -36,8 +36,9 @@ def nothing_broadcast(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
-def test_features_shuffle_the_games_twice_even_when_totals_are_large(spark, small_data, nothing_broadcast):
-    assert shuffles(feature_rows(spark, small_data)) == ["player_id", "opponent_abbrev", "_their_player_id"]
+def test_large_totals_do_not_shuffle_the_games_a_third_time(spark, small_data, nothing_broadcast):
+    of_games, of_totals = ["player_id", "opponent_abbrev"], ["_their_player_id"]
+    assert shuffles(feature_rows(spark, small_data)) == of_games + of_totals
 
 
 def test_all_measures_of_a_history_share_one_window(spark, small_data):
@@ -45,7 +46,8 @@ def test_all_measures_of_a_history_share_one_window(spark, small_data):
 
 
 def test_slicing_a_hot_opponent_adds_no_shuffle(spark, small_data, as_if_huge):
-    assert shuffles(features.opponent_rolling_rows(spark, small_data)) == ["opponent_abbrev, _slice"]
+    rolled = features.opponent_rolling_rows(spark, small_data)
+    assert shuffles(rolled) == ["opponent_abbrev, _slice"]
 
 
 def test_a_load_shuffles_each_side_once(spark, small_data, nothing_broadcast):
@@ -56,7 +58,8 @@ def test_a_load_shuffles_each_side_once(spark, small_data, nothing_broadcast):
 
 
 def test_recent_games_are_limited_before_the_shuffle(spark, small_data):
-    assert re.search(r"WindowGroupLimit .*, 10, Partial", plan(serving.current_form(spark, small_data)))
+    form = serving.current_form(spark, small_data)
+    assert re.search(r"WindowGroupLimit .*, 10, Partial", plan(form))
 
 
 def test_one_players_history_is_filtered_in_the_scan(spark, small_data):
@@ -76,4 +79,5 @@ def test_one_players_history_is_filtered_in_the_scan(spark, small_data):
     ],
 )
 def test_no_python_no_pairing_and_no_single_task(spark, small_data, as_if_huge, query):
-    assert not re.search(r"Python|Cartesian|NestedLoop|SinglePartition", plan(query(spark, small_data)))
+    steps = plan(query(spark, small_data))
+    assert not re.search(r"Python|Cartesian|NestedLoop|SinglePartition", steps)

@@ -28,6 +28,7 @@ STATED = {
     feeds.flatten_leaders: feeds_sql.LEADER_ITEMS,
     feeds.game_logs_to_refetch: feeds_sql.GAME_LOGS_TO_REFETCH,
     feeds.read_landing_folders: feeds_sql.ROSTER_FILES,
+    feeds.load_preview: feeds_sql.LANDED_GAMES_BY_FATE,
     feeds.ingest_game_logs: feeds_sql.GAMES_AFTER_LOAD,
     feeds.ingest_game_logs_resume: feeds_sql.GAMES_OF_FIRST_LOAD,
     tables.first_arrivals: tables_sql.FIRST_ARRIVALS,
@@ -64,6 +65,7 @@ STATED = {
     serving.validate_requests: serving_sql.VALIDATED_REQUESTS,
     serving.serving_features: serving_sql.SERVING_INPUTS,
     serving.serving_features_as_of: serving_sql.SERVING_INPUTS_AS_OF,
+    serving.serving_features_as_trained: serving_sql.SERVING_INPUTS_AS_TRAINED,
     streams.stream_ingest_game_logs: streams_sql.ADDED_ITEMS,
     streams.stream_first_arrivals: streams_sql.PASSED_ARRIVALS,
     streams.stream_current_form: streams_sql.FORM_WITH_ARRIVALS,

@@ -14,7 +14,9 @@ from panelcast.sources import schemas
 from tests.building import game, reply, request, table
 from tests.comparing import assert_same_rows
 
-MODEL = LinearModel(0.125, {"shots_rolling_5": 1.0, "is_home": 10.0, "opponent_shots_allowed_10": 100.0})
+# Weights of different magnitudes let a prediction show which inputs went into it.
+WEIGHTS = {"shots_rolling_5": 1.0, "is_home": 10.0, "opponent_shots_allowed_10": 100.0}
+MODEL = LinearModel(0.125, WEIGHTS)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +54,12 @@ def test_matchups_cover_active_players_against_every_club(spark, games):
     matchups = serving.matchup_predictions(games, teams, MODEL)
     assert_same_rows(
         matchups.select("player_id", "opponent_abbrev", "home_road_flag", "predicted_shots"),
-        [(2, "BBB", "H", 563.12), (2, "BBB", "R", 553.12), (2, "NEW", "H", 13.12), (2, "NEW", "R", 3.12)],
+        [
+            (2, "BBB", "H", 563.12),
+            (2, "BBB", "R", 553.12),
+            (2, "NEW", "H", 13.12),
+            (2, "NEW", "R", 3.12),
+        ],
     )
 
 
@@ -87,4 +94,5 @@ def test_a_search_returns_the_first_five_matches_in_feed_order(spark):
     found = search.search_players(table(spark, schemas.SEARCH_QUERIES, queries), leaders)
 
     first_five = [(0, n + 1, n) for n in range(5)]
-    assert_same_rows(found.select("query_id", "match_no", "player_id"), [*first_five, (1, 1, 6), (3, 1, 7)])
+    expected = [*first_five, (1, 1, 6), (3, 1, 7)]
+    assert_same_rows(found.select("query_id", "match_no", "player_id"), expected)

@@ -30,7 +30,8 @@ def messy_arrivals() -> list[dict]:
     for n in range(120):
         row = arrival(n, chance.randint(1, 3), chance.randrange(40), chance.randrange(6))
         row["received_at"] = NOON - timedelta(days=chance.randrange(900))
-        row[chance.choice(["game_id", "game_date", "shots", "opponent_abbrev", *["pim"] * 12])] = None
+        gap = chance.choice(["game_id", "game_date", "shots", "opponent_abbrev", *["pim"] * 12])
+        row[gap] = None
         rows.append(row)
     return rows
 
@@ -104,7 +105,8 @@ def test_streamed_games_are_appended_exactly_once_despite_a_crash(spark, tmp_pat
     restarted = job()
     catch_up(restarted, tmp_path / "inbox")
 
-    assert_same_rows(restarted.games.read().select("game_id", "shots"), [(10, 1), (None, 1), (11, 3)])
+    games = restarted.games.read()
+    assert_same_rows(games.select("game_id", "shots"), [(10, 1), (None, 1), (11, 3)])
     assert rows_of(restarted.quarantine.read().select("doc_id", "reason")) == [(2, "bad_status")]
 
 
