@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelcast.sources.tables import small_table
 
 # Variation below this share of a column's size is rounding noise, not information.
-_NOISE = 1e-10
+_NOISE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class Moments:
         """
         if not self.n_rows:
             return None
-        correlation, spread = self._correlation([*inputs, label])
+        correlation, spread = self._standardised([*inputs, label])
         scaled = np.linalg.lstsq(correlation[:-1, :-1], correlation[:-1, -1], rcond=_NOISE)[0]
         weights = dict(zip(inputs, (scaled * spread[-1] / spread[:-1]).tolist()))
         explained = sum(weight * self.mean(name) for name, weight in weights.items())
@@ -89,11 +89,18 @@ class Moments:
             residual[self._index(name)] += weight
         return math.sqrt(max(residual @ self.sums @ residual, 0.0) / self.n_rows)
 
+    def correlation(self, a: str, b: str) -> float | None:
+        """The Pearson correlation of two columns; None unless both vary."""
+        if self.n_rows < 2:
+            return None
+        correlation, _ = self._standardised([a, b])
+        return float(correlation[0, 1].clip(-1, 1)) if correlation.diagonal().all() else None
+
     def independent(self, inputs: Sequence[str]) -> list[str]:
         """The inputs that are neither constant nor a linear mix of earlier ones."""
         kept: list[str] = []
         for name in inputs:
-            correlation, _ = self._correlation([*kept, name])
+            correlation, _ = self._standardised([*kept, name])
             if np.linalg.matrix_rank(correlation, tol=_NOISE) > len(kept):
                 kept.append(name)
         return kept
@@ -101,7 +108,7 @@ class Moments:
     def _index(self, column: str) -> int:
         return self.columns.index(column) + 1
 
-    def _correlation(self, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _standardised(self, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The correlation matrix, zero for constant columns, and the spreads that scaled it."""
         at = [self._index(column) for column in columns]
         raw, totals = self.sums[np.ix_(at, at)], self.sums[0, at]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from panelcast.operators.salting import Salts
+from panelcast.operators.salting import Salts, key_hash
 from panelcast.session import broadcast_limit
 from panelcast.sources.storage import materialize
 
@@ -31,10 +31,10 @@ class Lookup:
         """
         if self.can_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        salts = Salts.find(facts, self.keys, "_salt")
+        rows, salts = narrow_to(self.rows, facts, self.keys), Salts.find(facts, self.keys, "_salt")
         if salts is None:
-            return facts.join(self.rows, self.keys, how)
-        scattered, replicated = salts.scatter(facts, spread_by), salts.replicate(self.rows)
+            return facts.join(rows, self.keys, how)
+        scattered, replicated = salts.scatter(facts, spread_by), salts.replicate(rows)
         return scattered.join(replicated, [*self.keys, salts.column], how).drop(salts.column)
 
 
@@ -68,15 +68,16 @@ def join_details(
 
 
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, during the scan, rows of a large ``table`` whose integer keys are not ``wanted``.
+    """Drop, during the scan, rows of a large ``table`` whose keys are surely not ``wanted``.
 
-    This only saves work ahead of an exact join. If ``wanted`` has too many rows to broadcast,
-    the table is returned whole.
+    This only saves work ahead of an exact join. The wanted keys are broadcast as one hash per row;
+    if there are too many for that, the table is returned whole.
     """
-    if wanted.count() * _WORD * (len(keys) + 1) > broadcast_limit(table.sparkSession):
+    if wanted.count() * 2 * _WORD > broadcast_limit(table.sparkSession):
         return table
-    narrowed = table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
-    return narrowed.select(*table.columns)
+    hashed = key_hash(table, keys)
+    hashes = F.broadcast(wanted.select(hashed.alias("_wanted")))
+    return table.join(hashes, hashed == F.col("_wanted"), "left_semi")
 
 
 def _join_within_first_key(facts: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,11 @@ from panelcast.session import slice_rows
 _SAMPLES_PER_SLICE = 100
 
 
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys as ``rows`` types them, so that it fits both sides of a join."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
 @dataclass(frozen=True)
 class Salts:
     """How many tasks each hot key of one side of a join needs.
@@ -21,7 +26,7 @@ class Salts:
     joins them along with the keys. Rows of all other keys get salt 0 and are not copied.
     """
 
-    keys: Sequence[str]
+    key_hash: Column
     column: str
     per_key: DataFrame
 
@@ -34,10 +39,11 @@ class Salts:
         """
         size = slice_rows(rows.sparkSession, rows.count())
         per_slice = min(_SAMPLES_PER_SLICE, size)
-        sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(per_slice / size, seed=0)
+        hashed = key_hash(rows, keys)
+        sample = rows.select(hashed.alias("_key_hash")).sample(per_slice / size, seed=0)
         needed = F.ceil(F.count("*") / per_slice).alias("_salts")
         hot = sample.groupBy("_key_hash").agg(needed).where(F.col("_salts") > 1).toArrow()
-        return cls(keys, column, rows.sparkSession.createDataFrame(hot)) if len(hot) else None
+        return cls(hashed, column, rows.sparkSession.createDataFrame(hot)) if len(hot) else None
 
     def scatter(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Give each row one of its key's salts. ``spread_by`` must survive a task's retry."""
@@ -54,6 +60,6 @@ class Salts:
         return F.col(self.column) > 0
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        same_key = F.xxhash64(*self.keys) == F.col("_key_hash")
+        same_key = self.key_hash == F.col("_key_hash")
         marked = rows.join(F.broadcast(self.per_key), same_key, "left")
         return marked.select(*rows.columns, salt.alias(self.column))

@@ -53,12 +53,19 @@ class History:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the histories of hot keys are cut. Their number is bounded by ``slice_rows``."""
+    """Where the histories of hot keys are cut. Their number is bounded by ``slice_rows``.
+
+    ``crowded`` has the hashes of places that more than a slice of rows share, so no cut parts them.
+    """
 
     history: History
     per_key: DataFrame
     most_per_key: int
-    too_many_ties: bool
+    crowded: list[int]
+
+    def is_crowded(self) -> Column:
+        """Whether a row stands at one of the ``crowded`` places."""
+        return F.xxhash64(self.history.key, self.history.place()).isin(self.crowded)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``OWN_SLICE``, and list a row once per ``SLICE`` that it is in or leads into."""
@@ -76,8 +83,9 @@ class Cuts:
     def _locate(self, rows: DataFrame, searches: dict[str, str]) -> DataFrame:
         """Count, by binary search, the places in each sorted array that are not after the row."""
         same_key = F.col(self.history.key).eqNullSafe(F.col("_hot_key"))
+        place = F.when(F.col("_starts").isNotNull(), self.history.place())
         located = rows.join(F.broadcast(self.per_key), same_key, "left").withColumns(
-            {"_place": self.history.place(), **dict.fromkeys(searches, F.lit(0))}
+            {"_place": place, **dict.fromkeys(searches, F.lit(0))}
         )
         for bit in reversed(range(self.most_per_key.bit_length())):
             steps = {}
@@ -105,18 +113,20 @@ def find_cuts(rows: DataFrame, history: History, reach: int, slice_size: int) ->
         F.col("n") % per_slice == 0
     )
     start = F.when(F.col("lead_in").isNotNull(), F.col("start"))
+    is_crowded = F.col("n") - F.col("rank") >= per_slice
     summary = cuts.groupBy("_hot_key").agg(
         F.sort_array(F.collect_list(start)).alias("_starts"),
         F.sort_array(F.collect_list("lead_in")).alias("_lead_ins"),
         F.count("*").alias("cuts"),
-        F.bool_or(F.col("n") - F.col("rank") >= per_slice).alias("tied"),
+        F.collect_set(F.when(is_crowded, F.xxhash64("_hot_key", "start"))).alias("crowded"),
     )
 
     hot = summary.toArrow()
     if hot.num_rows == 0:
         return None
-    fixed = rows.sparkSession.createDataFrame(hot, summary.schema).drop("cuts", "tied")
-    return Cuts(history, fixed, max(hot["cuts"].to_pylist()), any(hot["tied"].to_pylist()))
+    fixed = rows.sparkSession.createDataFrame(hot, summary.schema).drop("cuts", "crowded")
+    crowded = [place for places in hot["crowded"].to_pylist() for place in places]
+    return Cuts(history, fixed, max(hot["cuts"].to_pylist()), crowded)
 
 
 def number_copies(rows: DataFrame) -> DataFrame:

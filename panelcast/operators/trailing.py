@@ -15,12 +15,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.operators.slicing import OWN_SLICE, SLICE, Cuts, History, find_cuts, number_copies
+from panelcast.operators.slicing import (
+    COPY_NO,
+    OWN_SLICE,
+    SLICE,
+    Cuts,
+    History,
+    find_cuts,
+    number_copies,
+)
 from panelcast.session import side_by_side, slice_rows
 from panelcast.sources.storage import materialize
 
@@ -93,9 +102,12 @@ def _plan_cuts(
         return dict(zip(wanted, side_by_side(rows.sparkSession, *steps)))
 
     cuts = cut(rows, list(wanted))
-    if not any(found and found.too_many_ties for found in cuts.values()):
+    crowded = [found.is_crowded() for found in cuts.values() if found and found.crowded]
+    if not crowded:
         return rows, cuts
-    numbered = materialize(number_copies(rows), "numbered-copies")
+    in_a_crowd = reduce(or_, crowded)
+    copies = materialize(number_copies(rows.where(in_a_crowd)), "numbered-copies")
+    numbered = rows.where(~in_a_crowd).withColumn(COPY_NO, F.lit(1)).unionByName(copies)
     return numbered, cut(numbered, [history.then_by(numbered.columns) for history in wanted])
 
 

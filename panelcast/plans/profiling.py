@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import default_zero, rmse
 from panelcast.league import LABEL, LONG_FORM, MODEL_INPUTS, SPARE_FEATURES
+from panelcast.models.linear import Moments, moments_by
 from panelcast.operators.layout import row_per_case
-from panelcast.operators.trailing import lagged, preceding, with_trailing
+from panelcast.operators.trailing import lagged, with_trailing
 from panelcast.plans.features import BY_OPPONENT, BY_PLAYER, through_shots
 from panelcast.sources.tables import small_table
 
@@ -40,28 +41,19 @@ def feature_profile(features: DataFrame, columns: Sequence[str] = PROFILED) -> D
 def feature_correlations(features: DataFrame, columns: Sequence[str] = PROFILED) -> DataFrame:
     """The Pearson correlation of every two columns, over the rows that have both.
 
-    It is null if either column is constant there. Each task reduces its rows to one partial
-    result per pair of columns.
+    Rows are summed once per pattern of gaps, and a pair adds up the patterns in which it is whole.
     """
-    pairs = list(combinations(sorted(columns), 2))
-    values = {name: F.col(name).cast("double") for name in columns}
-    cases = {n: {"a": values[a], "b": values[b]} for n, (a, b) in enumerate(pairs)}
-
-    def varies(side: str, other: str) -> Column:
-        value = F.when(F.col(other).isNotNull(), F.col(side))
-        return F.min(value) < F.max(value)
-
-    spreads = F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b"))
-    pearson = F.try_divide(F.regr_sxy("a", "b"), spreads)
-    per_pair = features.select(row_per_case("pair", cases)).groupBy("pair")
-    measured = per_pair.agg(
-        F.regr_count("a", "b").alias("n_rows"),
-        F.when(varies("a", "b") & varies("b", "a"), pearson).alias("correlation"),
-    )
-    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
-    schema = "pair int, feature_a string, feature_b string"
-    names = small_table(features.sparkSession, numbered, schema)
-    return names.join(measured, "pair", "left").drop("pair").fillna(0, ["n_rows"])
+    known = F.struct(*(F.col(name).isNotNull().alias(name) for name in columns))
+    filled = features.withColumn("known", known).fillna(0, list(columns))
+    patterns = moments_by(filled, "known", columns)
+
+    results = []
+    for a, b in combinations(sorted(columns), 2):
+        whole = (moments for has, moments in patterns.items() if has[a] and has[b])
+        both = sum(whole, Moments.empty(columns))
+        results.append((a, b, both.n_rows, both.correlation(a, b)))
+    schema = "feature_a string, feature_b string, n_rows bigint, correlation double"
+    return small_table(features.sparkSession, results, schema)
 
 
 def window_length_sweep(games: DataFrame, longest: int = 20) -> DataFrame:
@@ -69,11 +61,14 @@ def window_length_sweep(games: DataFrame, longest: int = 20) -> DataFrame:
 
     Every length is scored on the same rows: those where even a one-game mean exists.
     """
-    lengths = range(1, longest + 1)
-    means = {f"mean_{n}": preceding(F.avg("shots"), n) for n in lengths}
-    rolled = with_trailing(through_shots(games), {BY_PLAYER: means})
-    errors = {n: {"n_rows": F.count("*"), "rmse": rmse("shots", f"mean_{n}")} for n in lengths}
-    scored = rolled.dropna(subset=["shots", "mean_1"])
+    earlier = {f"shots_{n}": lagged("shots", n) for n in range(1, longest + 1)}
+    rolled = with_trailing(through_shots(games), {BY_PLAYER: earlier})
+
+    errors, total, values = {}, F.lit(0.0), F.lit(0)
+    for length, name in enumerate(earlier, start=1):
+        total, values = total + default_zero(name), values + F.col(name).isNotNull().cast("int")
+        errors[length] = {"n_rows": F.count("*"), "rmse": rmse("shots", total / values)}
+    scored = rolled.dropna(subset=["shots", "shots_1"])
     return scored.groupBy("season").agg(row_per_case("window_length", errors))
 
 

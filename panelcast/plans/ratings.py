@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import default_zero
 from panelcast.operators.joins import Lookup
+from panelcast.session import shuffle_partitions, slice_rows
 
 
 def opponent_strength_ratings(games: DataFrame, iterations: int = 10) -> DataFrame:
@@ -19,10 +20,12 @@ def opponent_strength_ratings(games: DataFrame, iterations: int = 10) -> DataFra
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     used = games.where(F.col("opponent_abbrev").isNotNull() & (F.col("shots") >= 0))
+    spark, n_games = games.sparkSession, games.count()
+    tasks = min(shuffle_partitions(spark), 1 + n_games // slice_rows(spark, n_games))
     cells = (
         used.groupBy("player_id", "opponent_abbrev")
         .agg(F.count("*").alias("games"), F.sum(F.col("shots").cast("double")).alias("shots"))
-        .repartition("player_id")
+        .repartition(tasks, "player_id")
         .sortWithinPartitions("player_id")
         .persist()
     )

@@ -79,7 +79,7 @@ class UpsertLog(BatchLog):
         return is_new
 
     def read(self, at_least: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or at least of the integer keys in ``at_least``."""
+        """The current row of every key, or at least of the keys in ``at_least``."""
         entries = self.entries()
         if at_least is not None:
             entries = narrow_to(entries, at_least, self.keys)

@@ -76,17 +76,21 @@ class LoadMonitor(StreamJob):
     """Keeps, per day of receipt, the arrivals' volume, lateness and gaps.
 
     This is a plain streaming aggregation. Its state is one row per day, so it needs no watermark
-    and counts every row however late it is.
+    and counts every row however late it is. The stream runs in a session of its own, where that
+    small state is kept in a few stores instead of one per shuffle partition of the cluster.
     """
 
     input_schema = ARRIVALS
+    state_stores = 4
 
     def __init__(self, spark: SparkSession, target: str, late_after_days: int = 7):
         schema = (
             "received_date date, n_rows bigint, null_game_id bigint, null_shots bigint, "
             "late_rows bigint, max_delay_days int"
         )
-        super().__init__(UpsertLog(Location(spark, target), schema, ["received_date"]))
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", self.state_stores)
+        super().__init__(UpsertLog(Location(session, target), schema, ["received_date"]))
         self._late_after_days = late_after_days
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -10,9 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.models import training_set
 from panelcast.models.binning import bin_edges
 from panelcast.models.boosted_model import BoostedModel
 from panelcast.models.boosting import BoostingParams, train, train_each
+from panelcast.models.training_set import TrainingSet
+from panelcast.models.trees import MAX_DEPTH, advance
 from panelcast.sources.storage import Location
 from panelcast.sources.tables import small_table
 
@@ -108,6 +111,35 @@ def test_the_model_does_not_depend_on_row_order_or_partitions(spark, data, model
     assert {len(factors) for _, factors in shallow.trees} == {2}
 
 
+def test_losing_every_cached_block_changes_nothing(spark, rows, monkeypatch):
+    params = replace(PARAMS, n_trees=90, max_depth=1)
+    undisturbed = train(rows, INPUTS, "y", params).model
+    make_pass = TrainingSet.histograms
+
+    def lose_blocks_first(data, trees, growing):
+        if len(trees) in (30, 85):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return make_pass(data, trees, growing)
+
+    monkeypatch.setattr(TrainingSet, "histograms", lose_blocks_first)
+    assert train(rows, INPUTS, "y", params).model.to_json() == undisturbed.to_json()
+
+
+def test_many_tasks_and_several_reduction_levels_give_the_same_model(rows, model, monkeypatch):
+    monkeypatch.setattr(training_set, "_CELLS_PER_TASK", range(100, 400))
+    monkeypatch.setattr(training_set, "_HISTOGRAMS_PER_REDUCER", 3)
+    spread = train(rows, INPUTS, "y", PARAMS, stop_after=3).model
+    assert spread.to_json() == replace(model, trees=model.trees[:3]).to_json()
+
+
+def test_the_deepest_trees_score_as_they_were_trained(spark, data, rows):
+    deep = train(rows, INPUTS, "y", replace(PARAMS, n_trees=2, max_depth=MAX_DEPTH)).model
+    codes = np.array([np.searchsorted(e, data[name]) for e, name in zip(deep.edges, INPUTS)])
+    *_, expected = advance((codes, None, deep.mean), deep.trees)
+    assert predict(spark, deep, data) == pytest.approx(expected, rel=1e-12)
+
+
 def test_a_resumed_training_ends_with_the_same_model(spark, rows, model, tmp_path):
     progress = Location(spark, str(tmp_path))
     first = train(rows, INPUTS, "y", PARAMS, progress, stop_after=10)

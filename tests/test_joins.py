@@ -9,7 +9,7 @@ from panelcast.operators.as_of import state_before
 from panelcast.operators.joins import Lookup, join_details, narrow_to
 from panelcast.operators.keys import first_unseen, keep_first
 from panelcast.operators.salting import Salts
-from panelcast.session import BROADCAST_BYTES
+from panelcast.session import BROADCAST_BYTES, MIN_SLICE_ROWS
 from panelcast.sources.tables import small_table
 from tests.comparing import assert_same_rows
 
@@ -59,6 +59,16 @@ def test_narrowing_gives_way_when_the_keys_are_too_many(spark, configure):
     assert narrow_to(rows, wanted, ["id"]).count() == 100
 
 
+def test_keys_of_different_widths_still_meet(spark, configure):
+    facts = keyed(spark, 3000, 5, "fact")
+    names = keyed(spark, 150, None, "name").select(F.col("a").cast("int"), "name")
+    assert narrow_to(names, facts, ["a"]).dropna().count() == 149
+
+    configure(MIN_SLICE_ROWS, 1)
+    configure(BROADCAST_BYTES, 0)
+    assert_same_rows(Lookup(names, "a").join_to(facts, "fact"), facts.join(names, "a", "left"))
+
+
 def test_a_probe_sees_only_states_from_earlier_days(spark):
     states = [("a", 1, 1, "old"), ("a", 3, 2, "noon"), ("a", 3, 3, None), ("b", None, 1, "undated")]
     probes = [("a", 1), ("a", 3), ("a", 3), ("a", 9), ("a", None), ("b", 5), (None, 5)]

@@ -48,6 +48,12 @@ def test_redundant_inputs_do_not_change_the_fit(parts):
     assert parts[0].independent(inputs) == ["a", "b"]
 
 
+def test_correlations_match_and_are_undefined_for_a_constant(data, parts):
+    everything = parts[0] + parts[1] + parts[2]
+    assert everything.correlation("a", "mix") == pytest.approx(data.a.corr(data.mix), rel=1e-12)
+    assert everything.correlation("a", "constant") is None
+
+
 def test_no_rows_give_no_model_and_no_error(parts):
     assert parts["absent"].fit(["a"], "count") is None
     assert parts["absent"].rmse(parts[0].fit(["a"], "count"), "count") is None

@@ -102,7 +102,7 @@ def test_a_hot_key_is_cut_evenly_with_little_overlap(spark):
     cuts = find_cuts(rows, History("who", ("day",)), reach=10, slice_size=10_000)
     sizes = [row["count"] for row in cuts.assign(rows).groupBy("who", SLICE).count().collect()]
 
-    assert cuts.per_key.count() == 1 and not cuts.too_many_ties
+    assert cuts.per_key.count() == 1 and not cuts.crowded
     assert max(sizes) < 15_000
     assert sum(sizes) < 1.03 * 300_000
 
