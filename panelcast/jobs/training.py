@@ -36,6 +36,17 @@ class Comparison:
     n_trees: int = 0
     trees_fitted: int = 0
 
+    def __str__(self) -> str:
+        figures = {
+            "RMSE of the training mean": self.rmse_mean,
+            "RMSE of the linear model": self.rmse_linear,
+            f"RMSE of {self.n_trees} boosted trees": self.rmse_boosted,
+        }
+        if self.linear_model:
+            figures |= {f"weight of {name}": w for name, w in self.linear_model.weights.items()}
+        lines = [f"{label:<40}{x:8.3f}" for label, x in figures.items() if x is not None]
+        return "\n".join([f"{self.train_rows} train rows, {self.test_rows} test rows", *lines])
+
 
 def train_and_compare(
     spark: SparkSession,

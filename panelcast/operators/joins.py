@@ -32,10 +32,10 @@ class Lookup:
         if self.can_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         rows, salts = narrow_to(self.rows, facts, self.keys), Salts.find(facts, self.keys, "_salt")
-        if salts is None:
-            return facts.join(rows, self.keys, how)
-        scattered, replicated = salts.scatter(facts, spread_by), salts.replicate(rows)
-        return scattered.join(replicated, [*self.keys, salts.column], how).drop(salts.column)
+        if salts:
+            facts, rows = salts.scatter(facts, spread_by), salts.replicate(rows)
+        on = [*self.keys, salts.column] if salts else self.keys
+        return facts.join(_never_broadcast(rows), on, how).drop("_salt")
 
 
 def join_details(
@@ -61,7 +61,8 @@ def join_details(
     if hot_details:
         facts, details = hot_details.replicate(facts), hot_details.scatter(details, task)
     salts = [found.column for found in (hot_facts, hot_details) if found]
-    joined = facts.join(details.withColumn("_matched", F.lit(True)), [*keys, *salts], "left")
+    marked = _never_broadcast(details.withColumn("_matched", F.lit(True)))
+    joined = facts.join(marked, [*keys, *salts], "left")
     if hot_details:
         joined = joined.where(F.col("_matched").isNotNull() | ~hot_details.is_hot())
     return joined.drop("_matched", *salts)
@@ -85,7 +86,13 @@ def _join_within_first_key(facts: DataFrame, details: DataFrame, keys: Sequence[
     theirs = {key: f"_their_{key}" for key in keys}
     same = [F.col(keys[0]) == F.col(theirs[keys[0]])]
     same += [F.col(theirs[key]).between(F.col(key), F.col(key)) for key in keys[1:]]
-    return facts.join(details.withColumnsRenamed(theirs), same, "left").drop(*theirs.values())
+    renamed = _never_broadcast(details.withColumnsRenamed(theirs))
+    return facts.join(renamed, same, "left").drop(*theirs.values())
+
+
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Spark goes by the compressed size, and could still broadcast what was measured too large."""
+    return rows.hint("merge")
 
 
 def _bytes(rows: DataFrame) -> Column:

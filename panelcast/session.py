@@ -11,6 +11,18 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.panelcast.broadcastBytes"
 MIN_SLICE_ROWS = "spark.panelcast.minSliceRows"
 
+# Settings that cut the fixed cost of a job, which is most of the time on small local tables.
+SMALL_DATA_SETTINGS = {
+    "spark.broadcast.blockSize": "256k",
+    "spark.buffer.pageSize": "4m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.rdd.compress": "false",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None

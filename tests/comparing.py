@@ -52,9 +52,10 @@ def _plain(kind: pa.DataType) -> str:
     return str(kind).removeprefix("large_").removesuffix("_view")
 
 
-def _sort_key(row: tuple) -> str:
-    """Floats are nudged off the simple fractions at which rounding could go either way."""
-    return repr([round(v + 1.234e-8, 6) if isinstance(v, float) else v for v in row])
+def _sort_key(row: tuple) -> tuple:
+    """Floats count rounded first, nudged off simple fractions that could go either way."""
+    roughly = [round(v + 1.234e-8, 6) if isinstance(v, float) else v for v in row]
+    return repr(roughly), [v for v in row if isinstance(v, float)]
 
 
 def _equal(a, b, tolerance: float) -> bool:

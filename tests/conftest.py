@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from panelcast.session import BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
+from panelcast.session import BROADCAST_BYTES, MIN_SLICE_ROWS, SMALL_DATA_SETTINGS, build_session
 from tests.awkward import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -16,15 +16,8 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "panelcast-tests",
-        master="local[*]",
-        settings={
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {**SMALL_DATA_SETTINGS, "spark.driver.memory": "4g"}
+    session = build_session("panelcast-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
