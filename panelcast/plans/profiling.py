@@ -59,16 +59,25 @@ def feature_correlations(features: DataFrame, columns: Sequence[str] = PROFILED)
 def window_length_sweep(games: DataFrame, longest: int = 20) -> DataFrame:
     """Per season, the error of predicting shots by the mean of the last 1 to ``longest`` games.
 
-    Every length is scored on the same rows: those where even a one-game mean exists.
+    Every length is scored on the same rows: those where even a one-game mean exists. Each length's
+    tallies extend those of the one before, instead of summing its whole frame again.
     """
-    earlier = {f"shots_{n}": lagged("shots", n) for n in range(1, longest + 1)}
+    lengths = range(1, longest + 1)
+    earlier = {f"shots_{n}": lagged("shots", n) for n in lengths}
     rolled = with_trailing(through_shots(games), {BY_PLAYER: earlier})
 
-    errors, total, values = {}, F.lit(0.0), F.lit(0)
-    for length, name in enumerate(earlier, start=1):
-        total, values = total + default_zero(name), values + F.col(name).isNotNull().cast("int")
-        errors[length] = {"n_rows": F.count("*"), "rmse": rmse("shots", total / values)}
     scored = rolled.dropna(subset=["shots", "shots_1"])
+    scored = scored.selectExpr("*", "0D AS total_0", "0 AS known_0")
+    for n in lengths:
+        scored = scored.selectExpr(
+            "*",
+            f"total_{n - 1} + coalesce(shots_{n}, 0) AS total_{n}",
+            f"known_{n - 1} + int(shots_{n} IS NOT NULL) AS known_{n}",
+        )
+    errors = {
+        n: {"n_rows": F.count("*"), "rmse": rmse("shots", F.expr(f"total_{n} / known_{n}"))}
+        for n in lengths
+    }
     return scored.groupBy("season").agg(row_per_case("window_length", errors))
 
 
