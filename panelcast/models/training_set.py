@@ -19,7 +19,7 @@ from panelcast.models.trees import Block, Tree, advance, histograms
 from panelcast.sources.storage import materialize
 
 _CELLS_PER_BLOCK = 50_000
-_CELLS_PER_TASK = range(15_000, 4_000_000)
+_MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 15_000, 4_000_000
 _HISTOGRAMS_PER_REDUCER = 64
 
 # Trees are folded into the cached blocks this often, and every so many folds cut the lineage.
@@ -34,6 +34,7 @@ def binned_cells(rows: DataFrame, model: BoostedModel, label: str) -> DataFrame:
     also dissolves any hot group of equal rows.
     """
     bins = [f"bin_{i}" for i in range(len(model.inputs))]
+    # Bucketizer wants two bins even for a constant input, so an always empty one is added on top.
     bucketizer = Bucketizer(
         splitsArray=[[-math.inf, *edges, np.finfo(float).max, math.inf] for edges in model.edges],
         inputCols=list(model.inputs),
@@ -119,7 +120,7 @@ def _as_blocks(cells: DataFrame, mean: float) -> RDD:
         return codes, np.frombuffer(record.observed), np.frombuffer(record.expected)
 
     n_cells, cores = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_cells / _CELLS_PER_TASK.start))
-    tasks = max(worthwhile, math.ceil(n_cells / _CELLS_PER_TASK.stop))
+    worthwhile = min(cores, math.ceil(n_cells / _MIN_CELLS_PER_TASK))
+    tasks = max(worthwhile, math.ceil(n_cells / _MAX_CELLS_PER_TASK))
     spread = cells.repartition(tasks, *bins)
     return spread.mapInArrow(pack, "codes binary, observed binary, expected binary").rdd.map(unpack)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
@@ -19,10 +19,9 @@ class Lookup:
     """A table with one row or a few per key, computed and measured once to be joined often."""
 
     def __init__(self, rows: DataFrame, *keys: str):
-        size = Observation()
         self.keys = list(keys)
-        self.rows = materialize(rows.observe(size, _bytes(rows).alias("bytes")), "lookup")
-        self.can_broadcast = size.get["bytes"] <= broadcast_limit(rows.sparkSession)
+        self.rows = materialize(rows, "lookup")
+        self.can_broadcast = _can_broadcast(self.rows)
 
     def join_to(self, facts: DataFrame, spread_by: Column | str, how: str = "left") -> DataFrame:
         """Add the lookup's columns to ``facts``; ``spread_by`` varies among the rows of a key.
@@ -47,7 +46,7 @@ def join_details(
     task that they are in, which also parts identical ones. Without hot keys, only the first key
     partitions the join, so facts that are already grouped by it are not shuffled again.
     """
-    if details.agg(_bytes(details)).first()[0] <= broadcast_limit(facts.sparkSession):
+    if _can_broadcast(details):
         return facts.join(F.broadcast(details), list(keys), "left")
 
     hot_facts = Salts.find(fact_keys, keys, "_fact_salt")
@@ -95,10 +94,11 @@ def _never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _bytes(rows: DataFrame) -> Column:
-    """Aggregate: the uncompressed size, as a word per value plus the text of longer values."""
+def _can_broadcast(rows: DataFrame) -> bool:
+    """Measure the uncompressed size, as a word per value plus the text of longer values."""
     fixed = (NumericType, DateType, BooleanType)
     longer = [field.name for field in rows.schema if not isinstance(field.dataType, fixed)]
     parts = [f"{_WORD * (len(rows.columns) + 1)}L"]
     parts += [f"coalesce(octet_length(string(`{name}`)), 0)" for name in longer]
-    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
+    size = rows.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
+    return size <= broadcast_limit(rows.sparkSession)

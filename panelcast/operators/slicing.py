@@ -74,7 +74,7 @@ class Cuts:
         return located.select(*rows.columns, OWN_SLICE, slices)
 
     def rows_before(self, rows: DataFrame) -> DataFrame:
-        """For each later slice of a hot key, how many of its ``rows`` lie in earlier slices."""
+        """For each slice of a hot key, how many of its ``rows`` lie in earlier slices."""
         located = self._locate(rows, {"_hot_slice": "_starts"}).where(F.col("_starts").isNotNull())
         sizes = located.groupBy("_hot_key", "_hot_slice").count()
         so_far = F.sum("count").over(Window.partitionBy("_hot_key").orderBy("_hot_slice"))

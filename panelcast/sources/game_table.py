@@ -79,8 +79,9 @@ class GameTable:
     def compact(self) -> None:
         """Rewrite the table as one load whose files are sorted by player, date and game.
 
-        Files cover disjoint ranges of players, so a scan for a few players skips most of them.
-        The old table stays in place until the new one is complete.
+        Files cover narrow ranges of players, so a scan for a few players skips most of them. A
+        row's place in its old file lets even identical rows be parted. The old table stays in
+        place until the new one is complete.
         """
         finish_swap(self.location)
         self._publish_pending()
@@ -88,6 +89,7 @@ class GameTable:
         seasons, compacted = draft_of(self.location), draft_of(self.location)
         (
             self._scan()
+            .withColumn("row_in_file", F.col("_metadata.row_index"))
             .repartitionByRange(*order, "row_in_file")
             .select(*GAME_COLUMNS)
             .sortWithinPartitions(*order)
@@ -99,17 +101,12 @@ class GameTable:
         swap_in(compacted, self.location)
 
     def _scan(self, parts: Sequence[str] = ()) -> DataFrame:
-        """The rows, with a ``row_in_file`` that tells identical rows apart.
-
-        Every row has a season, but Spark reads the folder of the empty text back as null.
-        """
+        """Every row has a season, but Spark reads the folder of the empty text back as null."""
         reader = self.spark.read.schema(GAME_LOGS)
         if parts:
             reader = reader.option("basePath", self.location.path)
         rows = reader.parquet(*([(self.location / p).path for p in parts] or [self.location.path]))
-        return rows.withColumns(
-            {"season": F.coalesce("season", F.lit("")), "row_in_file": F.col("_metadata.row_index")}
-        )
+        return rows.withColumn("season", F.coalesce("season", F.lit("")))
 
     def _publish_pending(self, stop_after: str | None = None) -> None:
         """Move written loads in. The emptied folder of a load is kept as its receipt."""
