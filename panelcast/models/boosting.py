@@ -50,7 +50,7 @@ class BoostingParams:
     learning_rate: float = 0.05
     max_depth: int = 5
     seed: int = 42
-    max_bins: int = 64
+    max_bins: int = 256
     l2_penalty: float = 1.0
     min_curvature: float = 1.0
     max_step: float = 0.7

@@ -14,7 +14,8 @@ from panelcast.operators.slicing import History
 from panelcast.operators.trailing import POSITION, Measure, ending_here, with_trailing
 from panelcast.plans.features import FORM_COLUMNS, shot_form
 from panelcast.plans.form import RECENCY_ORDER, mean_shots_against, shots_against
-from panelcast.plans.serving import accepted_requests, with_model_inputs
+from panelcast.plans.requests import accepted_requests
+from panelcast.plans.serving import with_model_inputs
 from panelcast.session import side_by_side
 
 # A request is about a game on its own day or at most this many days later.

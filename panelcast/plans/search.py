@@ -49,7 +49,7 @@ def search_players(queries: DataFrame, leaders: DataFrame, hits: int = SEARCH_HI
     """
     piece = F.substring(F.lower("query_text"), 1, _INDEXED_LENGTH)
     probes = queries.select("query_id", "query_text", piece.alias("piece"))
-    found = Lookup(_name_index(leaders), "piece").join_to(probes, "query_id", "inner")
+    found = Lookup(_name_index(leaders, hits), "piece").join_to(probes, "query_id", "inner")
 
     matches = F.filter("candidates", lambda card: name_matches(card["name"], F.col("query_text")))
     listed = found.select("query_id", F.posexplode(F.slice(matches, 1, hits)).alias("i", "card"))
@@ -80,8 +80,12 @@ def search_with_form(
     return search_players(queries, cards, hits=1).drop("match_no")
 
 
-def _name_index(leaders: DataFrame) -> DataFrame:
-    """Per short piece of a lower-cased name, the leaders of one reply that have it, in order."""
+def _name_index(leaders: DataFrame, hits: int) -> DataFrame:
+    """Per short piece of a lower-cased name, the leaders of one reply that have it, in order.
+
+    A piece below the full length is only ever found by a query that equals it. All its leaders
+    match that query, so the first ``hits`` of them are enough.
+    """
     name = F.lower("name")
     pieces = F.transform(
         F.sequence(F.lit(1), F.length(name)),
@@ -91,4 +95,6 @@ def _name_index(leaders: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.flatten(pieces))).alias("piece"),
         F.struct("item_no", *leaders.drop("item_no").columns).alias("card"),
     )
-    return entries.groupBy("piece").agg(F.sort_array(F.collect_list("card")).alias("candidates"))
+    cards = F.sort_array(F.collect_list("card"))
+    needed = F.when(F.length("piece") < _INDEXED_LENGTH, F.slice(cards, 1, hits)).otherwise(cards)
+    return entries.groupBy("piece").agg(needed.alias("candidates"))

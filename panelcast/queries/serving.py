@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs import answers, full_refresh
 from panelcast.league import MODEL_INPUTS
-from panelcast.plans import form, replay, search, serving, sketches
+from panelcast.plans import form, matchups, replay, search, serving, sketches
+from panelcast.plans import requests as request_checks
 from panelcast.queries.common import copy_of_games, feature_table, inputs
 from panelcast.queries.saved_model import saved_model, saved_model_dir
 from panelcast.sources.schemas import REPLIES
@@ -35,7 +36,7 @@ def search_with_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest ten games of every player who was asked about."""
     requests, games = inputs(spark, data_dir, "prediction_requests", "game_logs")
-    return form.player_history(games, serving.requested_players(requests))
+    return form.player_history(games, request_checks.requested_players(requests))
 
 
 def current_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad requests, and list every request with its verdict."""
     requests = input_path(data_dir, "prediction_requests")
     answers.quarantine_requests(spark, requests, scratch(spark, "bad-requests").path)
-    judged = serving.validate_requests(read_input(spark, data_dir, "prediction_requests"))
+    judged = request_checks.validate_requests(read_input(spark, data_dir, "prediction_requests"))
     return judged.drop("requested_at")
 
 
@@ -109,7 +110,7 @@ def matchup_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_predicted_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players expected to shoot most against each club, at home and on the road."""
-    return serving.top_predicted_shooters(matchup_predictions(spark, data_dir))
+    return matchups.top_predicted_shooters(matchup_predictions(spark, data_dir))
 
 
 def feeds_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ SMALL_DATA_SETTINGS = {
     "spark.broadcast.blockSize": "256k",
     "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.rdd.compress": "false",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.shuffle.partitions": "8",

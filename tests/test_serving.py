@@ -10,6 +10,7 @@ import pytest
 from panelcast.league import MODEL_INPUTS
 from panelcast.models.linear import LinearModel
 from panelcast.plans import form, replay, search, serving
+from panelcast.plans.matchups import matchup_predictions
 from panelcast.sources import schemas
 from tests.building import game, reply, request, table
 from tests.comparing import assert_same_rows
@@ -51,7 +52,7 @@ def test_every_request_gets_a_prediction_or_an_error(spark, games):
 
 def test_matchups_cover_active_players_against_every_club(spark, games):
     teams = table(spark, schemas.TEAMS, [{"abbrev": "BBB"}, {"abbrev": "NEW"}])
-    matchups = serving.matchup_predictions(games, teams, MODEL)
+    matchups = matchup_predictions(games, teams, MODEL)
     assert_same_rows(
         matchups.select("player_id", "opponent_abbrev", "home_road_flag", "predicted_shots"),
         [
