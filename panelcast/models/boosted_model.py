@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,22 +36,10 @@ class BoostedModel:
         return [len(edges) + 1 for edges in self.edges]
 
     def prediction(self, replaced: Mapping[str, Column] | None = None) -> Column:
-        """The expected count for each row, with other values for the inputs in ``replaced``.
-
-        Thousands of branches are too many for generated code, so rows are scored in Arrow batches.
-        """
-        tables = self._scoring_tables
-
-        @F.pandas_udf("double")
-        def overall_factor(*columns: pd.Series) -> pd.Series:
-            product = np.empty(len(columns[0]))
-            for chunk, factors in tree_factors(np.array(columns, float), *tables):
-                product[chunk] = factors.prod(axis=1)
-            return pd.Series(product)
-
+        """The expected count for each row, with other values for the inputs in ``replaced``."""
         replaced = replaced or {}
         values = (replaced.get(name, F.col(name)).cast("double") for name in self.inputs)
-        return overall_factor(*values) * self.mean
+        return self._overall_factor(*values) * self.mean
 
     def losses_by_size(self, rows: DataFrame, label: str) -> DataFrame:
         """Mean Poisson ``deviance`` and ``rmse`` of the first ``n_trees`` trees, in one pass."""
@@ -105,3 +93,17 @@ class BoostedModel:
     def _scoring_tables(self) -> tuple:
         masks = reachable_leaves(self.trees, len(self.inputs), max(self.bins_per_input))
         return self.edges, masks, np.array([factors for _, factors in self.trees])
+
+    @cached_property
+    def _overall_factor(self) -> Callable[..., Column]:
+        """Thousands of branches are too many for generated code, so Arrow batches are scored."""
+        tables = self._scoring_tables
+
+        @F.pandas_udf("double")
+        def overall_factor(*columns: pd.Series) -> pd.Series:
+            product = np.empty(len(columns[0]))
+            for chunk, factors in tree_factors(np.array(columns, float), *tables):
+                product[chunk] = factors.prod(axis=1)
+            return pd.Series(product)
+
+        return overall_factor

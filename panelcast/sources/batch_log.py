@@ -81,6 +81,6 @@ class UpsertLog(BatchLog):
     def read(self, at_least: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or at least of the keys in ``at_least``."""
         entries = self.entries()
-        if at_least is not None:
+        if at_least is not None and self._batch_ids():
             entries = narrow_to(entries, at_least, self.keys)
         return top_rows(entries, self.keys, [F.desc("batch")], 1, "age").drop("batch", "age")

@@ -76,8 +76,7 @@ class LoadMonitor(StreamJob):
     """Keeps, per day of receipt, the arrivals' volume, lateness and gaps.
 
     This is a plain streaming aggregation. Its state is one row per day, so it needs no watermark
-    and counts every row however late it is. The stream runs in a session of its own, where that
-    small state is kept in a few stores instead of one per shuffle partition of the cluster.
+    and counts every row however late it is.
     """
 
     input_schema = ARRIVALS
@@ -88,11 +87,19 @@ class LoadMonitor(StreamJob):
             "received_date date, n_rows bigint, null_game_id bigint, null_shots bigint, "
             "late_rows bigint, max_delay_days int"
         )
-        session = spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", self.state_stores)
-        super().__init__(UpsertLog(Location(session, target), schema, ["received_date"]))
+        super().__init__(UpsertLog(Location(spark, target), schema, ["received_date"]))
         self._late_after_days = late_after_days
 
+    def start(self, inbox: str, until_caught_up: bool = False) -> StreamingQuery:
+        """A stream keeps one state store per shuffle partition at its start; a few will do here."""
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, self.state_stores)
+        try:
+            return super().start(inbox, until_caught_up)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         received = F.to_date("received_at")
         delay = F.datediff(received, "game_date")
