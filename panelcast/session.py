@@ -17,6 +17,7 @@ SMALL_DATA_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.rdd.compress": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
