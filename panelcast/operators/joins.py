@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
+from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType
 
 from panelcast.operators.salting import Salts, key_hash
 from panelcast.session import broadcast_limit
@@ -70,10 +70,17 @@ def join_details(
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, during the scan, rows of a large ``table`` whose keys are surely not ``wanted``.
 
-    This only saves work ahead of an exact join. The wanted keys are broadcast as one hash per row;
-    if there are too many for that, the table is returned whole.
+    This only saves work ahead of an exact join. The ranges of integer keys reach the scan, which
+    skips the files outside them. If ``wanted`` is small enough, a hash of each of its keys is
+    broadcast as well.
     """
-    if wanted.count() * 2 * _WORD > broadcast_limit(table.sparkSession):
+    ranged = [key for key in keys if isinstance(wanted.schema[key].dataType, IntegralType)]
+    n_wanted, *ranges = wanted.agg(
+        F.count("*"), *(F.array(F.min(key), F.max(key)) for key in ranged)
+    ).first()
+    for key, (lowest, highest) in zip(ranged, ranges):
+        table = table.where(F.col(key).between(lowest, highest))
+    if n_wanted * 2 * _WORD > broadcast_limit(table.sparkSession):
         return table
     hashed = key_hash(table, keys)
     hashes = F.broadcast(wanted.select(hashed.alias("_wanted")))

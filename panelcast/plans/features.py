@@ -82,7 +82,7 @@ def features_since(
     Features look only backwards, so of all older games just the last few of each player and each
     opponent matter. The rest are dropped inside the scan's tasks and never shuffled.
     """
-    is_older = F.coalesce(F.col("game_date") < F.lit(since), F.lit(False))
+    is_older = F.col("game_date").isNotNull() & (F.col("game_date") < F.lit(since))
     games = games.select(*GAME_COLUMNS)
     needed = _last_games(games.where(is_older)).unionByName(games.where(~is_older))
     return build_features(materialize(needed, "recent-games"), totals, season_map).where(~is_older)

@@ -56,7 +56,7 @@ class GameTable:
     def unseen(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
         """The ``offered`` rows that the table would accept; see ``first_unseen``.
 
-        A load of ordinary size only scans the stored keys and shuffles just those that it offers.
+        Only stored keys near the offered ones are read, so a load of recent games skips old files.
         """
         self.open_for_writing()
         return first_unseen(offered, narrow_to(self.read(), offered, GAME_KEY), GAME_KEY, order)

@@ -52,11 +52,12 @@ def test_salting_leaves_no_large_group(spark, as_if_huge):
     assert scattered.groupBy("a", "salt").count().agg(F.max("count")).first()[0] < 4_000
 
 
-def test_narrowing_gives_way_when_the_keys_are_too_many(spark, configure):
-    rows, wanted = spark.range(100), spark.range(10)
-    assert narrow_to(rows, wanted, ["id"]).count() == 10
+def test_narrowing_falls_back_to_the_range_when_the_keys_are_too_many(spark, configure):
+    rows, wanted = spark.range(100), spark.range(20, 40, 2)
+    assert_same_rows(narrow_to(rows, wanted, ["id"]), wanted)
+    assert narrow_to(rows, wanted.limit(0), ["id"]).isEmpty()
     configure(BROADCAST_BYTES, 100)
-    assert narrow_to(rows, wanted, ["id"]).count() == 100
+    assert_same_rows(narrow_to(rows, wanted, ["id"]), spark.range(20, 39))
 
 
 def test_keys_of_different_widths_still_meet(spark, configure):

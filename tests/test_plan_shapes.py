@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from panelcast.operators.joins import narrow_to
 from panelcast.operators.keys import first_unseen
 from panelcast.plans.arrivals import offers
 from panelcast.plans.form import history_of
@@ -57,6 +58,11 @@ def test_a_load_shuffles_each_side_once(spark, small_data, nothing_broadcast):
     assert "ReadSchema: struct<player_id:bigint,game_id:bigint>" in plan(unseen)
 
 
+def test_the_range_of_offered_games_reaches_the_scan_of_stored_ones(spark, small_data):
+    arrivals, games = inputs(spark, small_data, "game_log_arrivals", "game_logs")
+    assert "GreaterThanOrEqual(game_id," in plan(narrow_to(games, arrivals, ["game_id"]))
+
+
 def test_recent_games_are_limited_before_the_shuffle(spark, small_data):
     form = serving.current_form(spark, small_data)
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan(form))
