@@ -15,6 +15,7 @@ predictions AS (
     FROM (VALUES ('train_mean'), ('shots_rolling_5'), ('shots_rolling_10'),
                  ('prev_shots_per_game')) predictors(predictor)
     LEFT JOIN split_rows ON split = 'test')
-SELECT predictor, count(shots) AS test_rows, avg(prediction) AS mean_prediction,
+SELECT predictor, count(shots) AS test_rows,
+       avg(prediction) FILTER (shots IS NOT NULL) AS mean_prediction,
        sqrt(avg((shots - prediction) ** 2)) AS rmse
 FROM predictions GROUP BY predictor"""
