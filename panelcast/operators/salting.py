@@ -63,3 +63,17 @@ class Salts:
         same_key = self.key_hash == F.col("_key_hash")
         marked = rows.join(F.broadcast(self.per_key), same_key, "left")
         return marked.select(*rows.columns, salt.alias(self.column))
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Column | str
+) -> DataFrame:
+    """Left join of stored ``rows``, whose keys may be hot, to a table with one row per key.
+
+    ``spread_by`` varies among the rows of a key. ``rows`` is scanned to find the hot keys.
+    """
+    salts = Salts.find(rows, keys, "_salt")
+    if not salts:
+        return rows.join(per_key, list(keys), "left")
+    scattered, replicated = salts.scatter(rows, spread_by), salts.replicate(per_key)
+    return scattered.join(replicated, [*keys, salts.column], "left").drop(salts.column)

@@ -1,7 +1,8 @@
 """Folders on whatever file system Spark uses, and scratch space that every executor can reach.
 
-Nothing here deletes data. Output is written under a fresh name and made visible by a rename, so
-the file system must rename atomically, as it must for Spark's own streaming checkpoints.
+Output is written under a fresh name and made visible by a rename, so the file system must rename
+atomically, as it must for Spark's own streaming checkpoints. The only folders ever deleted are
+those that a ``Workspace`` made for itself.
 """
 
 from __future__ import annotations
@@ -72,26 +73,32 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
         if not self.exists():
             raise FileNotFoundError(self.path)
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, value: Any) -> None:
-        """Create a small JSON file, which appears whole or not at all."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         folder = Location(self.spark, self._hadoop_path.getParent().toString())
         draft = folder / unique_name("_draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(bytearray(json.dumps(value).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
     @cached_property
     def _hadoop_path(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -125,7 +132,30 @@ def scratch(spark: SparkSession, purpose: str) -> Location:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor, and read it back."""
-    spark = rows.sparkSession
-    path = scratch(spark, purpose).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """Scratch tables that are needed only inside a ``with`` block.
+
+    The workspace makes a folder of its own under a fresh name, and deletes it when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = scratch(spark, purpose)
+
+    def __enter__(self) -> Workspace:
+        self._folder.make_folder()
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self._folder._file_system.delete(self._folder._hadoop_path, True)
+
+    def save(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like ``materialize``, for as long as the workspace lasts."""
+        return _write_and_read(rows, self._folder / unique_name(purpose))
+
+
+def _write_and_read(rows: DataFrame, table: Location) -> DataFrame:
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
