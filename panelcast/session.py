@@ -10,18 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.panelcast.broadcastBytes"
 MIN_SLICE_ROWS = "spark.panelcast.minSliceRows"
-
-# Settings that cut the fixed cost of a job, which is most of the time on small local tables.
-SMALL_DATA_SETTINGS = {
-    "spark.broadcast.blockSize": "256k",
-    "spark.buffer.pageSize": "4m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.rdd.compress": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.shuffle.partitions": "8",
-    "spark.ui.showConsoleProgress": "false",
-}
+STREAM_BATCH_BYTES = "spark.panelcast.streamBatchBytes"
 
 
 def build_session(
@@ -51,6 +40,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def stream_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files in one micro-batch, unless a single file has more."""
+    return int(spark.conf.get(STREAM_BATCH_BYTES, str(256 * 1024 * 1024)))
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """How many of ``total_rows`` one key may hold before its rows are spread over tasks.
 

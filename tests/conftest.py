@@ -8,16 +8,16 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from panelcast.session import BROADCAST_BYTES, MIN_SLICE_ROWS, SMALL_DATA_SETTINGS, build_session
+from panelcast.session import BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
 from tests.awkward import write_awkward_tables
+from tests.local_spark import SMALL_DATA_SETTINGS
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {**SMALL_DATA_SETTINGS, "spark.driver.memory": "4g"}
-    session = build_session("panelcast-tests", "local[*]", settings)
+    session = build_session("panelcast-tests", "local[*]", SMALL_DATA_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -25,13 +25,13 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """Tables with enough games for the models to learn something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +64,9 @@ def as_if_huge(configure) -> None:
     configure(MIN_SLICE_ROWS, 1)
     configure(BROADCAST_BYTES, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
