@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from panelcast.sources.tables import small_table
 
-# Variation below this share of a column's size is rounding noise, not information.
-_NOISE = 1e-9
+_EPSILON = np.finfo(float).eps
 
 
 @dataclass(frozen=True)
@@ -46,17 +45,24 @@ def weight_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Moments:
-    """The sums of products over a group of rows. Index 0 is the constant 1, then ``columns``."""
+    """The sums of products over a group of rows. Index 0 is the constant 1, then ``columns``.
+
+    The ``lowest`` and ``highest`` values tell a constant column exactly, which rounded sums cannot.
+    """
 
     columns: tuple[str, ...]
     sums: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
 
     @classmethod
     def empty(cls, columns: Sequence[str]) -> Moments:
-        return cls(tuple(columns), np.zeros((len(columns) + 1, len(columns) + 1)))
+        n = len(columns) + 1
+        return cls(tuple(columns), np.zeros((n, n)), np.full(n, math.inf), np.full(n, -math.inf))
 
     def __add__(self, other: Moments) -> Moments:
-        return Moments(self.columns, self.sums + other.sums)
+        extremes = np.minimum(self.lowest, other.lowest), np.maximum(self.highest, other.highest)
+        return Moments(self.columns, self.sums + other.sums, *extremes)
 
     @property
     def n_rows(self) -> int:
@@ -69,12 +75,14 @@ class Moments:
     def fit(self, inputs: Sequence[str], label: str) -> LinearModel | None:
         """Unpenalised least squares with an intercept; None without rows.
 
-        Without inputs this is the label's mean. Collinear inputs share their weight.
+        Without inputs this is the label's mean. Inputs that are collinear to machine precision share
+        their weight. Infinite or NaN values are an error.
         """
         if not self.n_rows:
             return None
+        self._require_finite([*inputs, label])
         correlation, spread = self._standardised([*inputs, label])
-        scaled = np.linalg.lstsq(correlation[:-1, :-1], correlation[:-1, -1], rcond=_NOISE)[0]
+        scaled = np.linalg.lstsq(correlation[:-1, :-1], correlation[:-1, -1])[0]
         weights = dict(zip(inputs, (scaled * spread[-1] / spread[:-1]).tolist()))
         explained = sum(weight * self.mean(name) for name, weight in weights.items())
         return LinearModel(self.mean(label) - explained, weights)
@@ -90,30 +98,39 @@ class Moments:
         return math.sqrt(max(residual @ self.sums @ residual, 0.0) / self.n_rows)
 
     def correlation(self, a: str, b: str) -> float | None:
-        """The Pearson correlation of two columns; None unless both vary."""
-        if self.n_rows < 2:
+        """The Pearson correlation of two columns; None unless both are finite and vary."""
+        if self.n_rows < 2 or self._not_finite([a, b]):
             return None
         correlation, _ = self._standardised([a, b])
         return float(correlation[0, 1].clip(-1, 1)) if correlation.diagonal().all() else None
 
     def independent(self, inputs: Sequence[str]) -> list[str]:
-        """The inputs that are neither constant nor a linear mix of earlier ones."""
+        """The inputs that are neither constant nor, within rounding, a linear mix of earlier ones."""
+        self._require_finite(inputs)
+        rounding = len(inputs) * math.sqrt(self.n_rows) * _EPSILON
         kept: list[str] = []
         for name in inputs:
             correlation, _ = self._standardised([*kept, name])
-            if np.linalg.matrix_rank(correlation, tol=_NOISE) > len(kept):
+            if np.linalg.matrix_rank(correlation, tol=rounding) > len(kept):
                 kept.append(name)
         return kept
 
     def _index(self, column: str) -> int:
         return self.columns.index(column) + 1
 
+    def _not_finite(self, columns: Sequence[str]) -> list[str]:
+        return [name for name in columns if not math.isfinite(self.sums.diagonal()[self._index(name)])]
+
+    def _require_finite(self, columns: Sequence[str]) -> None:
+        if unusable := self._not_finite(columns):
+            raise ValueError(f"cannot fit on values that are not finite: {', '.join(unusable)}")
+
     def _standardised(self, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The correlation matrix, zero for constant columns, and the spreads that scaled it."""
         at = [self._index(column) for column in columns]
         raw, totals = self.sums[np.ix_(at, at)], self.sums[0, at]
         centred = raw - np.outer(totals, totals) / self.n_rows
-        varies = centred.diagonal() > _NOISE * raw.diagonal()
+        varies = (self.lowest[at] < self.highest[at]) & (centred.diagonal() > 0)
         spread = np.sqrt(np.where(varies, centred.diagonal(), 1.0))
         return centred * np.outer(varies / spread, varies / spread), spread
 
@@ -126,9 +143,15 @@ def moments_by(rows: DataFrame, group: Column | str, columns: Sequence[str]) ->
     """
     factors = ["1D", *(f"double(`{column}`)" for column in columns)]
     upper = np.triu_indices(len(factors))
-    products = ", ".join(f"sum({factors[i]} * {factors[j]})" for i, j in zip(*upper))
+    measures = [
+        [f"sum({factors[i]} * {factors[j]})" for i, j in zip(*upper)],
+        [f"min({factor})" for factor in factors],
+        [f"max({factor})" for factor in factors],
+    ]
+    arrays = (F.expr(f"array({', '.join(parts)})") for parts in measures)
 
     moments: dict[Any, Moments] = defaultdict(lambda: Moments.empty(columns))
-    for key, totals in rows.groupBy(group).agg(F.expr(f"array({products})")).collect():
+    for key, totals, lowest, highest in rows.groupBy(group).agg(*arrays).collect():
         moments[key].sums[upper] = moments[key].sums.T[upper] = totals
+        moments[key].lowest[:], moments[key].highest[:] = lowest, highest
     return moments

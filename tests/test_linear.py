@@ -68,3 +68,23 @@ def test_poisson_regression_reaches_the_maximum_despite_redundant_inputs(spark,
 
 def test_poisson_regression_has_no_maximum_without_a_count(spark, data):
     assert fit_log_linear(spark.createDataFrame(data.assign(count=0)), ["a"], "count") is None
+
+
+def test_one_huge_value_does_not_cost_the_fit_a_direction(spark, data):
+    spiked = data.assign(c=data.a + 0.3 * data.noise, y=data.a + data.noise)
+    spiked.loc[:4, ["a", "c"]] += 2e6
+    moments = moments_by(spark.createDataFrame(spiked), F.lit("all"), ["a", "c", "y"])["all"]
+    model = moments.fit(["a", "c"], "y")
+
+    design = np.column_stack([np.ones(len(spiked)), spiked.a, spiked.c])
+    (least,) = np.linalg.lstsq(design, spiked.y)[1]
+    achieved = ((design @ [model.intercept, *model.weights.values()] - spiked.y) ** 2).sum()
+    assert achieved == pytest.approx(least, rel=1e-3)
+
+
+def test_inputs_that_are_not_finite_are_named(spark, data):
+    spoiled = data.assign(b=data.b.mask(data.index == 3, np.inf))
+    moments = moments_by(spark.createDataFrame(spoiled), F.lit("all"), ["a", "b", "count"])["all"]
+    with pytest.raises(ValueError, match="not finite: b$"):
+        moments.fit(["a", "b"], "count")
+    assert moments.correlation("a", "b") is None and moments.fit(["a"], "count") is not None
