@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models.binning import bin_edges
 from panelcast.models.boosted_model import BoostedModel
-from panelcast.models.training_set import TrainingSet, binned_cells
+from panelcast.models.training_set import TrainingSet
 from panelcast.models.trees import MAX_BINS, MAX_DEPTH, NO_SPLIT
 from panelcast.session import side_by_side
 from panelcast.sources.storage import Location
@@ -113,7 +113,8 @@ def train(
     state = state or Training(_without_trees(rows, inputs, summary, params.max_bins))
 
     goal = params.n_trees if stop_after is None else min(stop_after, params.n_trees)
-    for state in _grow(state, binned_cells(rows, state.model, label), params, goal):
+    data = TrainingSet(rows, summary.n_rows, label, state.model)
+    for state in _grow(state, data, params, goal):
         size = len(state.model.trees)
         if progress is not None and (size % _TREES_PER_SAVE == 0 or size == goal):
             state.store(progress)
@@ -123,15 +124,15 @@ def train(
 def train_each(
     rows: DataFrame, inputs: Sequence[str], label: str, grid: Sequence[BoostingParams]
 ) -> list[BoostedModel]:
-    """One model per entry of ``grid``. The rows are binned once and the fits run side by side."""
+    """One model per entry of ``grid``. The bins are chosen once and the fits run side by side."""
     if len({params.max_bins for params in grid}) != 1:
         raise ValueError("all entries of a grid must have the same max_bins")
     summary = _summarise(rows, inputs, label)
     start = Training(_without_trees(rows, inputs, summary, grid[0].max_bins))
-    cells = binned_cells(rows, start.model, label)
 
     def fit(params: BoostingParams) -> BoostedModel:
-        *_, finished = start, *_grow(start, cells, params, params.n_trees)
+        data = TrainingSet(rows, summary.n_rows, label, start.model)
+        *_, finished = start, *_grow(start, data, params, params.n_trees)
         return finished.model
 
     return side_by_side(rows.sparkSession, *(partial(fit, params) for params in grid))
@@ -160,11 +161,11 @@ def _without_trees(rows: DataFrame, inputs: Sequence[str], summary: Row, bins: i
 
 
 def _grow(
-    state: Training, cells: DataFrame, params: BoostingParams, goal: int
+    state: Training, data: TrainingSet, params: BoostingParams, goal: int
 ) -> Iterator[Training]:
-    """Make passes over the cells until ``goal`` trees are finished; yield the state after each."""
+    """Make passes over ``data`` until ``goal`` trees are finished; yield the state after each."""
     model, growing = state.model, list(state.growing)
-    with TrainingSet(cells, model) as data:
+    with data:
         while len(model.trees) < goal:
             if len(model.trees) + len(growing) < params.n_trees and (params.overlap or not growing):
                 growing.append(np.empty((0, len(NO_SPLIT)), int))

@@ -16,49 +16,27 @@ from pyspark.sql import functions as F
 
 from panelcast.models.boosted_model import BoostedModel
 from panelcast.models.trees import Block, Tree, advance, histograms
-from panelcast.sources.storage import materialize
 
-_CELLS_PER_BLOCK = 50_000
-_MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 15_000, 4_000_000
+_ROWS_PER_BLOCK = 50_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 15_000, 4_000_000
 _HISTOGRAMS_PER_REDUCER = 64
 
 # Trees are folded into the cached blocks this often, and every so many folds cut the lineage.
-_TREES_PER_FOLD = 20
-_FOLDS_PER_CHECKPOINT = 4
-
-
-def binned_cells(rows: DataFrame, model: BoostedModel, label: str) -> DataFrame:
-    """One row per combination of the model's bins, with its number of rows and their total count.
-
-    Rows in the same bins reach the same leaves of every tree, so merging them loses nothing. It
-    also dissolves any hot group of equal rows.
-    """
-    bins = [f"bin_{i}" for i in range(len(model.inputs))]
-    # Bucketizer wants two bins even for a constant input, so an always empty one is added on top.
-    bucketizer = Bucketizer(
-        splitsArray=[[-math.inf, *edges, np.finfo(float).max, math.inf] for edges in model.edges],
-        inputCols=list(model.inputs),
-        outputCols=bins,
-    )
-    cells = (
-        bucketizer.transform(rows.select(*model.inputs, label))
-        .groupBy(*(F.col(name).cast("smallint").alias(name) for name in bins))
-        .agg(F.count("*").alias("n_rows"), F.sum(F.col(label).cast("double")).alias("observed"))
-    )
-    return materialize(cells, "binned-cells")
+_TREES_PER_FOLD = 8
+_FOLDS_PER_CHECKPOINT = 5
 
 
 class TrainingSet(AbstractContextManager):
-    """``binned_cells`` as blocks of arrays on the executors, with the counts a model expects.
+    """Binned rows as blocks of arrays on the executors, with the counts that a model expects.
 
     This is the library's one RDD. A pass is a single job that needs no planning or conversion,
     and returns only a histogram whose size is fixed by the depth, the inputs and the bins. Lost
-    blocks are rebuilt from the last checkpoint, or from the cells, in the shared folder.
+    blocks are rebuilt from the last checkpoint in the shared folder, or from the rows.
     """
 
-    def __init__(self, cells: DataFrame, model: BoostedModel):
+    def __init__(self, rows: DataFrame, n_rows: int, label: str, model: BoostedModel):
         self._widths = model.bins_per_input
-        self._blocks = _as_blocks(cells, model.mean).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = _as_blocks(rows, n_rows, label, model).persist(StorageLevel.MEMORY_AND_DISK)
         self._folded_trees = self._folds = 0
 
     def __exit__(self, *_) -> None:
@@ -69,12 +47,15 @@ class TrainingSet(AbstractContextManager):
 
         Each ``growing`` tree gets its observed and expected sums by leaf, input and bin.
         """
+        cached = self._blocks
         if len(trees) - self._folded_trees >= _TREES_PER_FOLD:
             self._fold(trees)
         recent, widths = trees[self._folded_trees :], self._widths
         parts = self._blocks.map(lambda block: histograms(advance(block, recent), growing, widths))
         levels = math.ceil(math.log(self._blocks.getNumPartitions(), _HISTOGRAMS_PER_REDUCER))
         packed = parts.treeReduce(add, max(levels, 1))
+        if cached is not self._blocks:
+            cached.unpersist()
 
         exists = np.arange(max(widths)) < np.reshape(widths, (-1, 1))
         total = np.zeros(packed.shape[:2] + exists.shape)
@@ -82,34 +63,30 @@ class TrainingSet(AbstractContextManager):
         return np.split(total, np.cumsum([len(splits) + 1 for splits in growing])[:-1], axis=1)
 
     def _fold(self, trees: Sequence[Tree]) -> None:
+        """The next pass computes and caches the new blocks on its way, so this takes no job."""
         recent = trees[self._folded_trees :]
         blocks = self._blocks.map(lambda block: advance(block, recent))
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks, self._folded_trees = blocks.persist(StorageLevel.MEMORY_AND_DISK), len(trees)
         self._folds += 1
         if self._folds % _FOLDS_PER_CHECKPOINT == 0:
             blocks.checkpoint()
-        blocks.count()
-        self._blocks.unpersist()
-        self._blocks, self._folded_trees = blocks, len(trees)
 
 
-def _as_blocks(cells: DataFrame, mean: float) -> RDD:
-    bins = [name for name in cells.columns if name.startswith("bin_")]
+def _as_blocks(rows: DataFrame, n_rows: int, label: str, model: BoostedModel) -> RDD:
+    """Bin the rows and deal them out evenly, equal ones included, in one shuffle."""
+    bins, mean = [f"bin_{i}" for i in range(len(model.inputs))], model.mean
 
     def as_record(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
-        arrays = {
-            "codes": np.array([table[name].to_numpy() for name in bins]).astype(np.uint8),
-            "observed": table["observed"].to_numpy(),
-            "expected": table["n_rows"].to_numpy() * mean,
-        }
-        return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+        codes = np.array([table[name].to_numpy() for name in bins]).astype(np.uint8)
+        observed = table["observed"].to_numpy()
+        return pa.record_batch({"codes": [codes.tobytes()], "observed": [observed.tobytes()]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= _CELLS_PER_BLOCK:
+            if sum(map(len, held)) >= _ROWS_PER_BLOCK:
                 yield as_record(held)
                 held = []
         if held:
@@ -117,10 +94,18 @@ def _as_blocks(cells: DataFrame, mean: float) -> RDD:
 
     def unpack(record) -> Block:
         codes = np.frombuffer(record.codes, np.uint8).reshape(len(bins), -1)
-        return codes, np.frombuffer(record.observed), np.frombuffer(record.expected)
+        return codes, np.frombuffer(record.observed), np.full(codes.shape[1], mean)
 
-    n_cells, cores = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_cells / _MIN_CELLS_PER_TASK))
-    tasks = max(worthwhile, math.ceil(n_cells / _MAX_CELLS_PER_TASK))
-    spread = cells.repartition(tasks, *bins)
-    return spread.mapInArrow(pack, "codes binary, observed binary, expected binary").rdd.map(unpack)
+    # Bucketizer wants two bins even for a constant input, so an always empty one is added on top.
+    bucketizer = Bucketizer(
+        splitsArray=[[-math.inf, *edges, np.finfo(float).max, math.inf] for edges in model.edges],
+        inputCols=list(model.inputs),
+        outputCols=bins,
+    )
+    binned = bucketizer.transform(rows.select(*model.inputs, label)).select(
+        *(F.col(name).cast("smallint") for name in bins), F.col(label).cast("double").alias("observed")
+    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    spread = binned.repartition(max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK)))
+    return spread.mapInArrow(pack, "codes binary, observed binary").rdd.map(unpack)

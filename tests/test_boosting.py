@@ -127,7 +127,7 @@ def test_losing_every_cached_block_changes_nothing(spark, rows, monkeypatch):
 
 
 def test_many_tasks_and_several_reduction_levels_give_the_same_model(rows, model, monkeypatch):
-    monkeypatch.setattr(training_set, "_MAX_CELLS_PER_TASK", 400)
+    monkeypatch.setattr(training_set, "_MAX_ROWS_PER_TASK", 400)
     monkeypatch.setattr(training_set, "_HISTOGRAMS_PER_REDUCER", 3)
     spread = train(rows, INPUTS, "y", PARAMS, stop_after=3).model
     assert spread.to_json() == replace(model, trees=model.trees[:3]).to_json()
