@@ -12,6 +12,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_fault",
 }
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -42,13 +43,33 @@ def parse_arrays(body: Column, arrays: Sequence[str], item_schema: str) -> Colum
     """A struct of the named arrays of typed items; null unless the body is one JSON object.
 
     A member that is absent or not an array is null. Well-typed bodies are parsed once. Only a body
-    with a fault is parsed again item by item, so that a bad value nulls just its own field.
+    with a fault is parsed again item by item, so that a bad value nulls just its own field, and an
+    item that is no object is null.
     """
     well_typed = parse_object(body, [f"{name}: array<{item_schema}>" for name in arrays])
 
-    def item_by_item(name: str) -> Column:
-        texts = F.from_json(body, f"{name} array<string>")[name]
-        return F.transform(texts, lambda text: F.from_json(text, item_schema)).alias(name)
+    def decode(text: Column, shape: Column) -> Column:
+        return F.when(shape.startswith("{"), F.from_json(text, item_schema))
 
-    salvaged = F.struct(*map(item_by_item, arrays), F.lit(None).cast("string").alias("_end"))
-    return F.coalesce(well_typed, F.when(parse_object(body, []).isNotNull(), salvaged))
+    def salvage(readable: Column) -> Column:
+        members = []
+        for name in arrays:
+            texts, shapes = (
+                F.from_json(version, f"{name} array<string>")[name]
+                for version in (readable, _with_empty_strings(readable))
+            )
+            members.append(F.zip_with(texts, shapes, decode).alias(name))
+        salvaged = F.struct(*members, F.lit(None).cast("string").alias("_end"))
+        return F.when(parse_object(readable, []).isNotNull(), salvaged)
+
+    return F.coalesce(well_typed, evaluate_once(_with_shorter_numbers(body), salvage))
+
+
+def _with_shorter_numbers(body: Column) -> Column:
+    """The parser refuses numbers of over 1,000 characters. Runs of 300 digits fit no column either."""
+    return F.regexp_replace(body, rf'("{_STRING_CONTENT}"?)|([0-9]{{300}})[0-9]++', "$1$2")
+
+
+def _with_empty_strings(body: Column) -> Column:
+    """Items are handed over as text, in which a string could pass for an object. Keys are kept."""
+    return F.regexp_replace(body, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}("?)', "$1$2$3")

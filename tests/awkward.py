@@ -86,6 +86,7 @@ def _game_log_docs(rows: Rows, chance: random.Random) -> None:
         {"gameId": 1, "gameDate": "2026-2-7", "shots": "3", "goals": 1.0, "toi": "10:00"},
         {"gameId": 2**63, "gameDate": "2026-02-07T00:00", "shots": True, "pim": [2]},
         {"gameid": 3, "shots": {"all": 2}},
+        '{"gameId": 5}',
         7,
         None,
         [],
