@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType
 
@@ -14,6 +16,9 @@ from panelcast.sources.storage import materialize
 
 _WORD = 8
 
+# A scan is given at most this many ranges per key, parted by gaps of more than this many values.
+_MOST_RANGES, _LEAST_GAP = 64, 16
+
 
 class Lookup:
     """A table with one row or a few per key, computed and measured once to be joined often."""
@@ -21,16 +26,26 @@ class Lookup:
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = list(keys)
         self.rows = materialize(rows, "lookup")
-        self.can_broadcast = _can_broadcast(self.rows)
-
-    def join_to(self, facts: DataFrame, spread_by: Column | str, how: str = "left") -> DataFrame:
+        self.can_broadcast = _measure(self.rows).can_broadcast
+
+    def join_to(
+        self,
+        facts: DataFrame,
+        spread_by: Column | str,
+        how: str = "left",
+        keys_of: DataFrame | None = None,
+    ) -> DataFrame:
         """Add the lookup's columns to ``facts``; ``spread_by`` varies among the rows of a key.
 
-        ``how`` is ``left`` to keep the facts without a match, or ``inner`` to drop them.
+        ``how`` is ``left`` to keep the facts without a match, or ``inner`` to drop them. A large
+        lookup is narrowed and salted by the facts' keys. They are read from ``keys_of`` if a stored
+        table has them, and are otherwise copied out of ``facts`` in one pass.
         """
         if self.can_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        rows, salts = narrow_to(self.rows, facts, self.keys), Salts.find(facts, self.keys, "_salt")
+        keys_of = keys_of or materialize(facts.select(*self.keys), "fact-keys")
+        rows = narrow_to(self.rows, keys_of, self.keys)
+        salts = Salts.find(keys_of, self.keys, "_salt")
         if salts:
             facts, rows = salts.scatter(facts, spread_by), salts.replicate(rows)
         on = [*self.keys, salts.column] if salts else self.keys
@@ -46,11 +61,12 @@ def join_details(
     task that they are in, which also parts identical ones. Without hot keys, only the first key
     partitions the join, so facts that are already grouped by it are not shuffled again.
     """
-    if _can_broadcast(details):
+    size = _measure(details)
+    if size.can_broadcast:
         return facts.join(F.broadcast(details), list(keys), "left")
 
     hot_facts = Salts.find(fact_keys, keys, "_fact_salt")
-    hot_details = Salts.find(details, keys, "_detail_salt")
+    hot_details = Salts.find(details, keys, "_detail_salt", size.n_rows)
     if not hot_facts and not hot_details:
         return _join_within_first_key(facts, details, keys)
 
@@ -70,21 +86,37 @@ def join_details(
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, during the scan, rows of a large ``table`` whose keys are surely not ``wanted``.
 
-    This only saves work ahead of an exact join. The ranges of integer keys reach the scan, which
-    skips the files outside them. If ``wanted`` is small enough, a hash of each of its keys is
-    broadcast as well.
+    This only saves work ahead of an exact join. If the distinct keys fit the broadcast limit, a hash
+    of each is broadcast, and the ranges in which integer keys cluster reach the scan, which skips
+    the files and pages outside them. If there are more, just the overall ranges do.
     """
+    spark, hashed = table.sparkSession, key_hash(table, keys)
     ranged = [key for key in keys if isinstance(wanted.schema[key].dataType, IntegralType)]
-    n_wanted, *ranges = wanted.agg(
-        F.count("*"), *(F.array(F.min(key), F.max(key)) for key in ranged)
-    ).first()
-    for key, (lowest, highest) in zip(ranged, ranges):
-        table = table.where(F.col(key).between(lowest, highest))
-    if n_wanted * 2 * _WORD > broadcast_limit(table.sparkSession):
+    wanted = wanted.dropna(subset=list(keys)).select(hashed.alias("_wanted"), *ranged)
+    most = broadcast_limit(spark) // (2 * _WORD)
+    found = wanted.distinct().limit(most + 1).toArrow()
+    if len(found) > most:
+        if ranged:
+            extents = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in ranged)).first()
+            for key, extent in zip(ranged, extents):
+                table = table.where(F.col(key).between(*extent))
         return table
-    hashed = key_hash(table, keys)
-    hashes = F.broadcast(wanted.select(hashed.alias("_wanted")))
-    return table.join(hashes, hashed == F.col("_wanted"), "left_semi")
+
+    for key in ranged:
+        table = table.where(_near(key, np.unique(found[key].to_numpy())))
+    packed = spark.createDataFrame(pa.table({"all": [found["_wanted"].to_numpy()]}))
+    hashes = packed.select(F.explode("all").alias("_wanted"))
+    return table.join(F.broadcast(hashes), hashed == F.col("_wanted"), "left_semi")
+
+
+def _near(key: str, values: np.ndarray) -> Column:
+    """Whether ``key`` lies among the ascending ``values`` rather than in one of their widest gaps."""
+    if not len(values):
+        return F.lit(False)
+    gaps = np.diff(values.astype(float))
+    widest = np.sort(np.argsort(-gaps, kind="stable")[: _MOST_RANGES - 1])
+    runs = np.split(values, widest[gaps[widest] > _LEAST_GAP] + 1)
+    return F.expr(" OR ".join(f"`{key}` >= {run[0]} AND `{key}` <= {run[-1]}" for run in runs))
 
 
 def _join_within_first_key(facts: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,11 +133,11 @@ def _never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _can_broadcast(rows: DataFrame) -> bool:
-    """Measure the uncompressed size, as a word per value plus the text of longer values."""
+def _measure(rows: DataFrame) -> Row:
+    """``n_rows`` and ``can_broadcast``, at a word per value plus the text of longer values."""
     fixed = (NumericType, DateType, BooleanType)
     longer = [field.name for field in rows.schema if not isinstance(field.dataType, fixed)]
     parts = [f"{_WORD * (len(rows.columns) + 1)}L"]
     parts += [f"coalesce(octet_length(string(`{name}`)), 0)" for name in longer]
-    size = rows.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
-    return size <= broadcast_limit(rows.sparkSession)
+    fits = f"zeroifnull(sum({' + '.join(parts)})) <= {broadcast_limit(rows.sparkSession)}"
+    return rows.selectExpr("count(*) AS n_rows", f"{fits} AS can_broadcast").first()

@@ -31,13 +31,18 @@ class Salts:
     per_key: DataFrame
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], column: str) -> Salts | None:
-        """The salts for ``rows``, or None if no key fills more than a slice.
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], column: str, n_rows: int | None = None
+    ) -> Salts | None:
+        """The salts for ``rows``, or None if no key fills more than a slice. Pass their number if known.
 
         Keys are counted on a sample, which affects only the balance. ``slice_rows`` bounds their
         number, and each is held as a hash, so their table is small however long the keys are.
         """
-        size = slice_rows(rows.sparkSession, rows.count())
+        n_rows = rows.count() if n_rows is None else n_rows
+        size = slice_rows(rows.sparkSession, n_rows)
+        if n_rows <= size:
+            return None
         per_slice = min(_SAMPLES_PER_SLICE, size)
         hashed = key_hash(rows, keys)
         sample = rows.select(hashed.alias("_key_hash")).sample(per_slice / size, seed=0)

@@ -60,6 +60,18 @@ def test_narrowing_falls_back_to_the_range_when_the_keys_are_too_many(spark, con
     assert_same_rows(narrow_to(rows, wanted, ["id"]), spark.range(20, 39))
 
 
+def test_narrowing_goes_by_distinct_keys_not_by_rows(spark, configure):
+    configure(BROADCAST_BYTES, 100)
+    wanted = spark.range(5000).select((F.col("id") % 2 * 5).alias("id"))
+    assert_same_rows(narrow_to(spark.range(100), wanted, ["id"]), [(0,), (5,)])
+
+
+def test_narrowing_keeps_scattered_and_extreme_keys(spark):
+    keys = [(-(2**63),), (2**63 - 1,), *((n**3,) for n in range(200))]
+    rows = small_table(spark, [*keys, (5,), (None,)], "id bigint")
+    assert_same_rows(narrow_to(rows, small_table(spark, [*keys, (None,)], "id bigint"), ["id"]), keys)
+
+
 def test_keys_of_different_widths_still_meet(spark, configure):
     facts = keyed(spark, 3000, 5, "fact")
     names = keyed(spark, 150, None, "name").select(F.col("a").cast("int"), "name")
