@@ -19,20 +19,17 @@ def matchup_predictions(
 ) -> DataFrame:
     """What a request would be told for each player of ``season``, club and venue.
 
-    The result has a row per player and club by definition. Each player's row fans out over the
-    clubs' hash slots in the task that computed its form, and picks the clubs up by equality.
+    The result has a row per player and fixture by definition, so this is a cross join. The fixtures,
+    two per club, are broadcast if they are measured to be small.
     """
     active = games.where(F.col("season") == season).select("player_id").distinct()
     players = latest_form(games).join(active, "player_id", "left_semi")
 
-    n_slots = max(teams.count(), 1)
-    slot = F.pmod(F.hash("abbrev"), F.lit(n_slots)).alias("slot")
     venue = F.explode(F.lit([HOME, ROAD])).alias("home_road_flag")
-    fixtures = teams.select(slot, F.col("abbrev").alias("opponent_abbrev"), venue)
-    opponents = Lookup(fixtures.join(opponent_means(games), "opponent_abbrev", "left"), "slot")
-
-    every_slot = F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1)))
-    matchups = opponents.join_to(players.withColumn("slot", every_slot), "player_id", "inner")
+    venues = teams.select(F.col("abbrev").alias("opponent_abbrev"), venue)
+    fixtures = Lookup(venues.join(opponent_means(games), "opponent_abbrev", "left"))
+    strategy = "broadcast" if fixtures.can_broadcast else "shuffle_replicate_nl"
+    matchups = players.crossJoin(fixtures.rows.hint(strategy))
     return with_model_inputs(matchups).select(
         "player_id",
         "opponent_abbrev",

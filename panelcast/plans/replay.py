@@ -17,6 +17,7 @@ from panelcast.plans.form import RECENCY_ORDER, mean_shots_against, shots_agains
 from panelcast.plans.requests import accepted_requests
 from panelcast.plans.serving import with_model_inputs
 from panelcast.session import side_by_side
+from panelcast.sources.storage import materialize
 
 # A request is about a game on its own day or at most this many days later.
 DAYS_AHEAD = 3
@@ -29,18 +30,21 @@ def inputs_as_of(requests: DataFrame, games: DataFrame) -> DataFrame:
     days per player and per opponent, so a star's many requests are worked out once.
     """
     asked = accepted_requests(requests).withColumn("day", F.to_date("requested_at"))
+    asked = materialize(asked, "asked")
     dated = games.where(F.col("game_date").isNotNull())
 
-    def as_of(states: DataFrame, key: str, *then: str) -> Lookup:
-        return Lookup(state_before(asked, states, key, "day", then), key, "day")
+    def form() -> Lookup:
+        histories = narrow_to(dated, asked, ["player_id"]).select("player_id", *RECENCY_ORDER)
+        states = _form_by_day(materialize(histories, "histories"))
+        return Lookup(state_before(asked, states, "player_id", "day", ["n_games"]), "player_id", "day")
 
-    form, record = side_by_side(
-        games.sparkSession,
-        lambda: as_of(_form_by_day(narrow_to(dated, asked, ["player_id"])), "player_id", "n_games"),
-        lambda: as_of(_opponent_mean_by_day(dated), "opponent_abbrev"),
-    )
-    against = record.join_to(asked, "request_id")
-    return with_model_inputs(form.join_to(against, "request_id", "inner"))
+    def record() -> Lookup:
+        states = _opponent_mean_by_day(dated)
+        return Lookup(state_before(asked, states, "opponent_abbrev", "day"), "opponent_abbrev", "day")
+
+    players, opponents = side_by_side(games.sparkSession, form, record)
+    against = opponents.join_to(asked, "request_id", keys_of=asked)
+    return with_model_inputs(players.join_to(against, "request_id", "inner", keys_of=asked))
 
 
 def request_outcomes(
@@ -48,7 +52,7 @@ def request_outcomes(
 ) -> DataFrame:
     """Each replayed prediction beside the player's first game against that opponent soon after."""
     question = ["player_id", "opponent_abbrev", "day"]
-    replayed = inputs_as_of(requests, games)
+    replayed = materialize(inputs_as_of(requests, games), "replayed")
 
     game_days = F.explode(F.sequence("day", F.date_add("day", days_ahead)))
     possible = replayed.select(*question).distinct().withColumn("game_date", game_days)
@@ -56,7 +60,7 @@ def request_outcomes(
     played = _earliest_game(games.select(*fixture, "game_id", "shots"), fixture)
     outcomes = Lookup(_earliest_game(possible.join(played, fixture), question), *question)
 
-    return outcomes.join_to(replayed, "request_id", "inner").select(
+    return outcomes.join_to(replayed, "request_id", "inner", keys_of=replayed).select(
         "request_id",
         "player_id",
         "game_id",
