@@ -13,7 +13,7 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.jobs import answers, features, full_refresh, loading, streams, training
+from panelcast.jobs import answers, club_loading, features, full_refresh, loading, streams, training
 from panelcast.queries.catalog import all_queries
 from panelcast.session import build_session
 from panelcast.sources.tables import replace_table
@@ -30,10 +30,12 @@ def query(spark: SparkSession, name: str, data_dir: str, target: str | None = No
 
 COMMANDS = (
     loading.ingest_game_logs,
+    club_loading.ingest_by_club,
     loading.import_game_logs,
     loading.append_new_games,
     loading.compact_game_logs,
     loading.ingest_season_totals,
+    loading.ingest_season_files,
     loading.quarantine_documents,
     features.build_features,
     features.refresh_features,
@@ -41,6 +43,7 @@ COMMANDS = (
     answers.predict_requests,
     answers.quarantine_requests,
     answers.backfill_predictions,
+    answers.predict_shot_chances,
     answers.predict_matchups,
     answers.search_players,
     answers.player_history,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A number in plain or exponent notation. Placeholders such as ``NaN`` or ``-`` are null."""
-    return _captured(text, rf"\A{_DECIMAL}\z").try_cast("double")
+    """A finite number in plain or exponent notation. ``NaN``, ``-`` and ``1e999`` are null."""
+    number = _captured(text, rf"\A{_DECIMAL}\z").try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_date(text: Column) -> Column:

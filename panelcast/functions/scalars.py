@@ -55,8 +55,8 @@ def name_matches(name: Column, query: Column) -> Column:
 
 
 def round_prediction(value: Column) -> Column:
-    """A prediction as it is published: single precision, two decimals, ties to even."""
-    return F.bround(value.cast("float").cast("double"), 2)
+    """A prediction as it is published: two decimals, ties to even."""
+    return F.bround(value, 2)
 
 
 def array_mean(values: Column) -> Column:

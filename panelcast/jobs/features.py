@@ -8,17 +8,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.league import PRIOR_SEASON
 from panelcast.plans import features
+from panelcast.plans.refreshing import ROWS_IN_REACH, Revision
 from panelcast.sources import schemas
 from panelcast.sources.game_table import GameTable
 from panelcast.sources.storage import Location
-from panelcast.sources.tables import draft_of, finish_swap, read_table, retire, swap_in
+from panelcast.sources.tables import (
+    current_version,
+    draft_of,
+    finish_swap,
+    patch_in,
+    read_table,
+    swap_in,
+)
 
 log = logging.getLogger(__name__)
 
@@ -58,27 +65,29 @@ def refresh_features(
 ) -> DataFrame:
     """Bring the feature table TARGET up to date with the loads that GAMES has had since.
 
-    A game changes only its own and later features, so just the quarters from the oldest new game
-    onwards are recomputed. The table is rebuilt if anything but new loads has changed, and left
-    alone if nothing has. The note is updated last, so an interrupted refresh is simply run again.
+    Only the rows within reach of a new game are recomputed, however old it is, and the quarters
+    that hold them are replaced in one step. The table is rebuilt if the new games could reach every
+    row, or if anything but new loads has changed. It is left alone if nothing has.
     """
     table, game_table = Location(spark, target), GameTable(spark, games)
     finish_swap(table)
     note, sources = table / _NOTE, _sources(spark, games, totals, season_map)
     new_parts = _parts_added(note.read_json(), sources) if note.exists() else None
-    if new_parts is None:
+    if new_parts == []:
+        return read_features(spark, target)
+    all_games, new_games = game_table.read(), game_table.read_parts(new_parts or [])
+    if new_parts is None or new_games.count() * ROWS_IN_REACH >= all_games.count():
         return build_features(spark, games, totals, target, season_map)
 
-    if new_parts:
-        since = game_table.read(new_parts).agg(F.min(_quarter())).first()[0] or date.max
-        log.info("recomputing the features from %s onwards", since)
-        season_totals = read_table(spark, totals, schemas.SEASON_TOTALS)
-        rows = features.features_since(game_table.read(), season_totals, since, season_map)
-        for quarter in _write_quarters(rows, table).children("quarter="):
-            retire(table / quarter.name, table)
-            quarter.move_to(table / quarter.name)
-        retire(note, table)
-        note.write_json(sources)
+    season_totals = read_table(spark, totals, schemas.SEASON_TOTALS)
+    revision = Revision(all_games, new_games, season_totals, season_map)
+    stored = read_table(spark, target, f"{schemas.FEATURES}, quarter date")
+    quarters = [row[0] for row in revision.rows.select(_quarter_name(_quarter())).distinct().collect()]
+    log.info("rewriting %d quarters of %s", len(quarters), target)
+    reached = stored.where(_quarter_name(F.col("quarter")).isin(quarters)).drop("quarter")
+    draft = _write_quarters(revision.unaffected(reached).union(revision.rows), table)
+    (draft / _NOTE).write_json(sources)
+    patch_in(draft, table)
     return read_features(spark, target)
 
 
@@ -86,6 +95,10 @@ def _quarter() -> Column:
     return F.trunc("game_date", "quarter")
 
 
+def _quarter_name(quarter: Column) -> Column:
+    return F.coalesce(quarter.cast("string"), F.lit("undated"))
+
+
 def _write_quarters(rows: DataFrame, table: Location) -> Location:
     """Write a draft whose files are ordered by player and date. This needs no further shuffle."""
     draft = draft_of(table)
@@ -99,7 +112,7 @@ def _write_quarters(rows: DataFrame, table: Location) -> Location:
 def _sources(spark: SparkSession, games: str, totals: str, season_map: Mapping[str, int]) -> dict:
     return {
         "games": GameTable(spark, games).parts() or [Location(spark, games).fingerprint()],
-        "totals": Location(spark, totals).fingerprint(),
+        "totals": current_version(Location(spark, totals)).fingerprint(),
         "season_map": dict(season_map),
     }
 

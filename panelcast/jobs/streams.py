@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.jobs.answers import serving_model
 from panelcast.league import SEASONS
-from panelcast.models.boosted_model import BoostedModel
 from panelcast.plans.crawl import roster_lookup
 from panelcast.sources import feeds
 from panelcast.sources.game_table import GameTable
@@ -47,14 +47,14 @@ def stream_first_arrivals(
 def stream_current_form(
     spark: SparkSession, inbox: str, games: str, target: str, until_caught_up: bool = False
 ) -> StreamingQuery:
-    """Keep every player's form in TARGET, from a snapshot GAMES and the arrivals in INBOX."""
+    """Keep every player's form in TARGET, from GAMES as at the first start and arrivals in INBOX."""
     return CurrentForm(spark, target, GameTable(spark, games).read()).start(inbox, until_caught_up)
 
 
 def stream_opponent_average(
     spark: SparkSession, inbox: str, games: str, target: str, until_caught_up: bool = False
 ) -> StreamingQuery:
-    """Keep every opponent's mean in TARGET, from a snapshot GAMES and the arrivals in INBOX."""
+    """Keep every opponent's mean in TARGET, from GAMES as at the first start and arrivals in INBOX."""
     job = OpponentAverage(spark, target, GameTable(spark, games).read())
     return job.start(inbox, until_caught_up)
 
@@ -82,6 +82,6 @@ def stream_predictions(
     until_caught_up: bool = False,
 ) -> StreamingQuery:
     """Answer the requests in INBOX from GAMES and the saved model, appending to TARGET."""
-    model = BoostedModel.load(spark, model_dir)
-    job = PredictionReplies(spark, target, GameTable(spark, games).read(), model)
+    played = GameTable(spark, games).read()
+    job = PredictionReplies(spark, target, played, serving_model(spark, model_dir, played))
     return job.start(inbox, until_caught_up)

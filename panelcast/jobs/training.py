@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from panelcast.functions.scalars import rmse
 from panelcast.jobs.features import read_features
@@ -60,17 +59,18 @@ def train_and_compare(
 
     All three are tested on the HOLDOUT season, and the boosted model is saved whatever its error.
     Progress is stored beside MODEL_DIR, so a run that fails, or ends at STOP_AFTER trees, is
-    continued by the next. The saved model is replaced only when all its trees are done.
+    continued by the next. The saved model is replaced only when all its trees are done. Without
+    train rows there is no model, and MODEL_DIR says so.
     """
-    saved, table = Location(spark, model_dir), read_features(spark, features)
-    rows = training_rows(table, holdout)
+    saved = Location(spark, model_dir)
+    rows = training_rows(read_features(spark, features), holdout)
     moments = moments_by(rows, "split", MODELLED)
     simple = mean_and_linear_errors(moments[TRAIN], moments[TEST])
     linear_model = moments[TRAIN].fit(MODEL_INPUTS, LABEL)
     if linear_model is None:
-        log.warning("%s has no complete rows outside season %s to train on", features, holdout)
-        if not saved.exists():
-            _starting_model(table).save(spark, model_dir)
+        reason = f"{features} has no complete rows outside season {holdout} to train on"
+        log.warning(reason)
+        BoostedModel.withdraw(spark, model_dir, reason)
         return Comparison(*simple)
 
     train, test = holdout_split(rows)
@@ -85,9 +85,3 @@ def train_and_compare(
     comparison = Comparison(*simple, error, linear_model, len(model.trees), training.trees_fitted)
     log.info("%s", comparison)
     return comparison
-
-
-def _starting_model(features: DataFrame) -> BoostedModel:
-    """A model without trees, the mean of all shots, to answer with until there is a history."""
-    mean = features.where(F.col(LABEL) >= 0).agg(F.avg(LABEL)).first()[0]
-    return BoostedModel(MODEL_INPUTS, [[] for _ in MODEL_INPUTS], mean or boosting.SMALLEST_MEAN)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from panelcast.models.trees import Tree, reachable_leaves, tree_factors
 from panelcast.sources.storage import Location
-from panelcast.sources.tables import draft_of, swap_in
+from panelcast.sources.tables import current_version, draft_of, swap_in
 
-_MODEL_FILE = "model.json"
+_MODEL_FILE, _NO_MODEL_FILE = "model.json", "no-model.json"
 
 
 @dataclass(frozen=True)
@@ -79,15 +79,20 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model, taking the place of any earlier one once it is written."""
-        target = Location(spark, folder)
-        draft = draft_of(target)
-        (draft / _MODEL_FILE).write_json(self.to_json())
-        swap_in(draft, target)
+        _publish(Location(spark, folder), _MODEL_FILE, self.to_json())
+
+    @staticmethod
+    def withdraw(spark: SparkSession, folder: str, reason: str) -> None:
+        """Record that a training had no model to save, so that no outdated one stays in use."""
+        _publish(Location(spark, folder), _NO_MODEL_FILE, {"reason": reason})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
-        """Read a saved model. It is data only, so loading runs no code from the file."""
-        return cls.from_json((Location(spark, folder) / _MODEL_FILE).read_json())
+    def load(cls, spark: SparkSession, folder: str) -> BoostedModel | None:
+        """The saved model, or None if it was withdrawn. It is data only, so loading runs no code."""
+        saved = current_version(Location(spark, folder))
+        if (saved / _NO_MODEL_FILE).exists():
+            return None
+        return cls.from_json((saved / _MODEL_FILE).read_json())
 
     @cached_property
     def _scoring_tables(self) -> tuple:
@@ -107,3 +112,9 @@ class BoostedModel:
             return pd.Series(product)
 
         return overall_factor
+
+
+def _publish(folder: Location, file_name: str, content: dict) -> None:
+    draft = draft_of(folder)
+    (draft / file_name).write_json(content)
+    swap_in(draft, folder)

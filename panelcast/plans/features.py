@@ -7,7 +7,6 @@ a value, and a row's own result never enters its features.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,25 +73,11 @@ def build_features(
     return joined.withColumnRenamed("season", "season_x").select(*FEATURE_COLUMNS)
 
 
-def features_since(
-    games: DataFrame, totals: DataFrame, since: date, season_map: Mapping[str, int] = PRIOR_SEASON
-) -> DataFrame:
-    """The rows of ``build_features`` that are dated ``since`` or later, or have no date.
-
-    Features look only backwards, so of all older games just the last few of each player and each
-    opponent matter. The rest are dropped inside the scan's tasks and never shuffled.
-    """
-    is_older = F.col("game_date").isNotNull() & (F.col("game_date") < F.lit(since))
-    games = games.select(*GAME_COLUMNS)
-    needed = _last_games(games.where(is_older)).unionByName(games.where(~is_older))
-    return build_features(materialize(needed, "recent-games"), totals, season_map).where(~is_older)
-
-
 def prior_season_rates(
     games: DataFrame, totals: DataFrame, season_map: Mapping[str, int] = PRIOR_SEASON
 ) -> DataFrame:
     """Last season's per-game rates and position for every player-season that has games."""
-    played = games.select("player_id", "season").distinct()
+    played = materialize(games.select("player_id", "season").distinct(), "player-seasons")
     return _with_prior_season(played, played, totals, season_map).select(
         "player_id", "season", "prev_season", *PRIOR_RATES, "is_forward"
     )
@@ -137,9 +122,9 @@ def opponent_rolling_games(games: DataFrame) -> DataFrame:
 
 
 def history_ends(games: DataFrame, history: History) -> DataFrame:
-    """The last rows of each history: all that the features of one further row would look at."""
+    """The last rows of each history, by ``recency`` from 1: all that one further row would see."""
     backwards = [F.desc_nulls_first(column) for column in history.then_by(games.columns).order]
-    return top_rows(games, [history.key], backwards, LONG_FORM, "recency").drop("recency")
+    return top_rows(games, [history.key], backwards, LONG_FORM, "recency")
 
 
 def _with_prior_season(
@@ -180,9 +165,3 @@ def _ice_time_form() -> Measures:
 def _opponent_form() -> Measures:
     against_a_known_club = F.when(F.col("opponent_abbrev").isNotNull(), F.col("shots"))
     return {"opponent_shots_allowed_10": preceding(F.avg(against_a_known_club), LONG_FORM)}
-
-
-def _last_games(games: DataFrame) -> DataFrame:
-    """The rows that end a player's or an opponent's history; once each if they end both."""
-    of_opponents = history_ends(games, BY_OPPONENT)
-    return history_ends(games, BY_PLAYER).exceptAll(of_opponents).unionByName(of_opponents)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import clock_seconds
-from panelcast.functions.scalars import default_zero, flag_in, map_period
+from panelcast.functions.scalars import default_zero, flag_in, map_period, nan_to_null
 from panelcast.league import ALL_SITUATIONS, HOME, PRIOR_SEASON, ROAD
-from panelcast.sources.schemas import GAME_COLUMNS
+from panelcast.sources.schemas import GAME_COLUMNS, SEASON_TOTAL_COLUMNS
 
 # The seasons that both the game logs and the season exports cover in full, with their start years.
 FINISHED_SEASONS = {"20232024": 2023, "20242025": 2024}
 
+_TOTALS_KEY = ["playerid", "season"]
+
 
 def game_log_quality(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Per season, how many rows have each kind of fault. A row may have several."""
@@ -54,16 +56,33 @@ def repeated_season_keys(
     totals: DataFrame, games: DataFrame, season_map: Mapping[str, int] = PRIOR_SEASON
 ) -> DataFrame:
     """The player-seasons that the totals hold more than once, and the feature rows they add."""
-    key = ["playerid", "season"]
-    counted = totals.dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"))
-    joined_to = games.groupBy(
-        F.col("player_id").alias("playerid"),
-        map_period(F.col("season"), season_map).alias("season"),
-    ).agg(F.count("*").alias("log_rows"))
-    repeated = counted.where(F.col("n_rows") > 1).join(joined_to, key, "left")
-    return repeated.fillna(0, ["log_rows"]).withColumn(
-        "extra_feature_rows", F.col("log_rows") * (F.col("n_rows") - 1)
+    counted = totals.dropna(subset=_TOTALS_KEY).groupBy(_TOTALS_KEY).agg(F.count("*").alias("n_rows"))
+    repeated = _with_log_rows(counted.where(F.col("n_rows") > 1), games, season_map)
+    return repeated.withColumn("extra_feature_rows", F.col("log_rows") * (F.col("n_rows") - 1))
+
+
+def season_totals_changes(
+    old: DataFrame, new: DataFrame, games: DataFrame, season_map: Mapping[str, int] = PRIOR_SEASON
+) -> DataFrame:
+    """The player-seasons whose rows differ between two versions of the totals, repeats included."""
+
+    def comparable(totals: DataFrame, is_new: bool) -> DataFrame:
+        rows = totals.select(*SEASON_TOTAL_COLUMNS).dropna(subset=_TOTALS_KEY)
+        known = {name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+        return rows.withColumns({**known, "is_new": F.lit(is_new)})
+
+    versions = comparable(old, False).union(comparable(new, True)).groupBy(*SEASON_TOTAL_COLUMNS)
+    counted = versions.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    per_key = counted.groupBy(_TOTALS_KEY).agg(
+        F.sum("old").alias("old_rows"),
+        F.sum("new").alias("new_rows"),
+        F.bool_or(F.col("old") != F.col("new")).alias("differs"),
+    )
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed")
+    changed = per_key.where("differs").select(
+        *_TOTALS_KEY, change.otherwise("changed").alias("change"), "old_rows", "new_rows"
     )
+    return _with_log_rows(changed, games, season_map)
 
 
 def reconcile_season_totals(
@@ -91,3 +110,12 @@ def reconcile_season_totals(
     marked = in_export.withColumn("exported", F.lit(True))
     both = in_logs.join(marked, ["player_id", "start_year"], "full")
     return both.withColumn("status", status).drop("exported")
+
+
+def _with_log_rows(per_key: DataFrame, games: DataFrame, season_map: Mapping[str, int]) -> DataFrame:
+    """Add ``log_rows``, the number of games whose features look up each player-season."""
+    joined_to = games.groupBy(
+        F.col("player_id").alias("playerid"),
+        map_period(F.col("season"), season_map).alias("season"),
+    ).agg(F.count("*").alias("log_rows"))
+    return per_key.join(joined_to, _TOTALS_KEY, "left").fillna(0, ["log_rows"])

@@ -20,13 +20,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_features_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table that was stored, outdated by a load of the arrivals, and refreshed."""
-    games = copy_of_games(spark, data_dir)
-    places = (games, input_path(data_dir, "skaters_season"), scratch(spark, "features").path)
-    feature_jobs.build_features(spark, *places)
-    loading.append_new_games(spark, input_path(data_dir, "game_log_arrivals"), games)
-    game = ("player_id", "season_x", "game_id", "game_date", "opponent_abbrev", "shots")
-    refreshed = feature_jobs.refresh_features(spark, *places)
-    return refreshed.select(*game, *MODEL_INPUTS, "toi_rolling_5")
+    return _refreshed_after(spark, data_dir, "game_log_arrivals")
+
+
+def refresh_features_after_recent_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same after one day's load, which leaves most of the stored table untouched."""
+    return _refreshed_after(spark, data_dir, "recent_game_arrivals")
 
 
 def player_rolling_shots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +101,13 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_opponent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated numbers of players and games behind each opponent's average."""
     return sketches.opponent_coverage(read_input(spark, data_dir, "game_logs"))
+
+
+def _refreshed_after(spark: SparkSession, data_dir: str, arrivals: str) -> DataFrame:
+    games = copy_of_games(spark, data_dir)
+    places = (games, input_path(data_dir, "skaters_season"), scratch(spark, "features").path)
+    feature_jobs.build_features(spark, *places)
+    loading.append_new_games(spark, input_path(data_dir, arrivals), games)
+    game = ("player_id", "season_x", "game_id", "game_date", "opponent_abbrev", "shots")
+    refreshed = feature_jobs.refresh_features(spark, *places)
+    return refreshed.select(*game, *MODEL_INPUTS, "toi_rolling_5")

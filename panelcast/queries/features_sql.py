@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelcast.queries.tables_sql import GAMES_WITH_ARRIVALS, PREV_SEASON, TOI_SECONDS
+from panelcast.queries.tables_sql import PREV_SEASON, TOI_SECONDS, games_with
 
 MODEL_INPUTS = """shots_rolling_5, shots_rolling_10, shots_rolling_5_std, is_home,
     opponent_shots_allowed_10, prev_shots_per_game, prev_high_danger_per_game, is_forward"""
@@ -52,14 +52,20 @@ def _features(games: str) -> str:
     LEFT JOIN ({TOTALS}) totals ON playerid = player_id AND season_y = prev_season"""
 
 
+def _features_with(arrivals: str) -> str:
+    return f"""
+    SELECT player_id, season_x, game_id, game_date, opponent_abbrev, shots, {MODEL_INPUTS},
+           toi_rolling_5
+    FROM ({_features(f"({games_with(arrivals)})")})"""
+
+
 _ROLLED = _rolled("game_logs")
 
 FEATURES = _features("game_logs")
 
-FEATURES_WITH_ARRIVALS = f"""
-SELECT player_id, season_x, game_id, game_date, opponent_abbrev, shots, {MODEL_INPUTS},
-       toi_rolling_5
-FROM ({_features(f"({GAMES_WITH_ARRIVALS})")})"""
+FEATURES_WITH_ARRIVALS = _features_with("game_log_arrivals")
+
+FEATURES_WITH_RECENT_ARRIVALS = _features_with("recent_game_arrivals")
 
 PLAYER_ROLLING_SHOTS = f"""
 SELECT player_id, game_no, game_id, game_date, shots, shots_rolling_5, shots_rolling_10,

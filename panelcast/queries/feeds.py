@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.jobs import loading
+from panelcast.jobs import club_loading, loading
 from panelcast.league import SEASONS
 from panelcast.operators.layout import use_all_cores
 from panelcast.plans import crawl, search
@@ -75,3 +75,12 @@ def ingest_game_logs_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     loading.ingest_game_logs(spark, *places, load_id="first", stop_after=SEASONS[0])
     games = loading.ingest_game_logs(spark, *places, load_id="first")
     return games.where(F.col("game_id").isNotNull())
+
+
+def ingest_progress_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The progress of a club-by-club load that stops halfway and is finished by a second run."""
+    rejects, progress = scratch(spark, "rejects").path, scratch(spark, "progress").path
+    places = (data_dir, copy_of_games(spark, data_dir), rejects, progress)
+    n_units = crawl.load_units(read_input(spark, data_dir, "standings_docs")).count()
+    club_loading.ingest_by_club(spark, *places, stop_after=n_units // 2)
+    return club_loading.ingest_by_club(spark, *places)

@@ -64,12 +64,14 @@ SELECT team_abbrev, season, count(doc_id) - count(reason) AS usable_docs,
 FROM ({_WANTED_ROSTERS}) LEFT JOIN ({_ROSTERS}) USING (team_abbrev, season)
 GROUP BY team_abbrev, season"""
 
+_LISTED_SKATERS = f"""
+SELECT season, team_abbrev, {_integer("id")} AS player_id
+FROM ({_items(_ROSTERS, "forwards")} UNION ALL {_items(_ROSTERS, "defensemen")})
+WHERE player_id IS NOT NULL"""
+
 ROSTERED_PLAYERS = f"""
 SELECT season, player_id, count(DISTINCT team_abbrev) AS n_teams
-FROM (SELECT season, team_abbrev, {_integer("id")} AS player_id
-      FROM ({_items(_ROSTERS, "forwards")} UNION ALL {_items(_ROSTERS, "defensemen")}))
-JOIN ({_WANTED_ROSTERS}) USING (team_abbrev, season)
-WHERE player_id IS NOT NULL
+FROM ({_LISTED_SKATERS}) JOIN ({_WANTED_ROSTERS}) USING (team_abbrev, season)
 GROUP BY season, player_id"""
 
 ROSTER_FILES = rf"""
@@ -123,6 +125,29 @@ UNION ALL SELECT * FROM ({_FIRST_ITEMS}) ANTI JOIN game_logs USING (player_id, g
 
 GAMES_OF_FIRST_LOAD = f"SELECT * FROM ({_FIRST_ITEMS}) WHERE game_id IS NOT NULL"
 
+LOADED_GAMES_BY_CLUB = f"""
+WITH clubs AS (
+    SELECT {_text("teamAbbrev.default")} AS team_abbrev, min(item_no) AS place
+    FROM ({_items(_LATEST_STANDINGS, "standings")}) GROUP BY ALL),
+units AS (
+    SELECT row_number() OVER (ORDER BY season, place)::INT AS unit_no, season, team_abbrev
+    FROM ({_WANTED_ROSTERS}) JOIN clubs USING (team_abbrev)),
+players AS (
+    SELECT season, player_id, min(unit_no) AS unit_no
+    FROM ({_LISTED_SKATERS}) JOIN units USING (season, team_abbrev) GROUP BY ALL),
+offered AS (SELECT season, player_id, count(*) AS offered FROM ({OFFERED_ITEMS}) GROUP BY ALL),
+added AS (
+    SELECT season, player_id, count(*) AS added
+    FROM ({_FIRST_ITEMS}) ANTI JOIN game_logs USING (player_id, game_id) GROUP BY ALL)
+SELECT units.*, count(player_id) AS n_players, coalesce(sum(offered), 0)::BIGINT AS offered_rows,
+       coalesce(sum(added), 0)::BIGINT AS added_rows,
+       CASE WHEN 2 * units.unit_no <= (SELECT count(*) FROM units) THEN 1 ELSE 2 END AS run_no
+FROM units LEFT JOIN (
+    SELECT unit_no, player_id, offered, added FROM players
+    LEFT JOIN offered USING (season, player_id) LEFT JOIN added USING (season, player_id)
+) USING (unit_no)
+GROUP BY units.unit_no, season, team_abbrev"""
+
 LANDED_GAMES_BY_FATE = f"""
 SELECT season, count(*) AS n_items, count(*) FILTER (fate = 1) AS other_game_type,
        count(*) FILTER (fate = 2) AS not_rostered, count(*) FILTER (fate = 3) AS stored_or_repeated,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.jobs import answers
 from panelcast.jobs import training as training_job
 from panelcast.league import LABEL, MODEL_INPUTS, SPARE_FEATURES
 from panelcast.models import boosting
@@ -15,7 +16,7 @@ from panelcast.plans import evaluation, linear_studies
 from panelcast.plans.features import opponent_rolling_games
 from panelcast.plans.training import holdout_split
 from panelcast.queries.common import feature_table, model_rows, stored_model_rows
-from panelcast.queries.saved_model import saved_model, train_and_save
+from panelcast.queries.saved_model import saved_model, saved_model_dir, train_and_save
 from panelcast.sources.schemas import column_names
 from panelcast.sources.storage import scratch
 from panelcast.sources.tables import read_input, small_table
@@ -127,9 +128,14 @@ def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_segment(rows, _saved_fit(spark, data_dir))
 
 
+def shot_threshold_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's chances of one to five shots in held-out games, against what happened."""
+    model_dir, target = saved_model_dir(spark, data_dir), scratch(spark, "chances").path
+    return answers.predict_shot_chances(spark, feature_table(spark, data_dir), model_dir, target)
+
+
 def _saved_fit(spark: SparkSession, data_dir: str) -> Predictor:
-    model = saved_model(spark, data_dir)
-    return model if model.trees else UNFITTED
+    return saved_model(spark, data_dir) or UNFITTED
 
 
 def _fit_boosted(rows: DataFrame) -> BoostedModel | None:

@@ -9,7 +9,7 @@ from panelcast.league import MODEL_INPUTS
 from panelcast.plans import form, matchups, replay, search, serving, sketches
 from panelcast.plans import requests as request_checks
 from panelcast.queries.common import copy_of_games, feature_table, inputs
-from panelcast.queries.saved_model import saved_model, saved_model_dir
+from panelcast.queries.saved_model import saved_model_dir, serving_model
 from panelcast.sources.schemas import REPLIES
 from panelcast.sources.storage import scratch
 from panelcast.sources.tables import input_path, read_input, read_table
@@ -90,7 +90,7 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past requests answered with what was known at the time, beside the games that followed."""
-    model = saved_model(spark, data_dir)
+    model = serving_model(spark, data_dir)
     requests, games = inputs(spark, data_dir, "prediction_requests", "game_logs")
     return replay.request_outcomes(requests, games, model)
 
@@ -110,7 +110,9 @@ def matchup_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_predicted_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players expected to shoot most against each club, at home and on the road."""
-    return matchups.top_predicted_shooters(matchup_predictions(spark, data_dir))
+    model = serving_model(spark, data_dir)
+    games, teams = inputs(spark, data_dir, "game_logs", "teams")
+    return matchups.top_predicted_shooters(matchups.matchup_predictions(games, teams, model))
 
 
 def feeds_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,11 @@ WITH opponents AS (
                game_date, player_id, game_id, season, team_abbrev, home_road_flag, goals, assists,
                shots))[1:10]) AS recent_mean
     FROM game_logs WHERE game_date IS NOT NULL GROUP BY opponent_abbrev),
+form AS (
+    SELECT player_id, {_FORM}
+    FROM (SELECT player_id, list_reverse(list(shots ORDER BY game_date, game_id, season,
+                 team_abbrev, opponent_abbrev, home_road_flag, goals, assists, shots)) AS latest
+          FROM game_logs WHERE game_date IS NOT NULL GROUP BY player_id)),
 last_season AS (
     SELECT playerid AS player_id, {RATES}
     FROM ({TOTALS}) WHERE season_y = 2024
@@ -113,9 +118,12 @@ last_season AS (
         prev_shots_per_game DESC, prev_high_danger_per_game DESC, prev_xgoals_per_game DESC,
         position DESC) = 1)
 SELECT served.* REPLACE (
+    form.shots_rolling_5 AS shots_rolling_5, form.shots_rolling_10 AS shots_rolling_10,
+    form.shots_rolling_5_std AS shots_rolling_5_std,
     recent_mean AS opponent_shots_allowed_10, prior.prev_shots_per_game AS prev_shots_per_game,
     prior.prev_high_danger_per_game AS prev_high_danger_per_game,
     coalesce(prior.is_forward, 0) AS is_forward)
 FROM ({SERVING_INPUTS}) served
 LEFT JOIN opponents USING (opponent_abbrev)
+LEFT JOIN form USING (player_id)
 LEFT JOIN last_season prior USING (player_id)"""

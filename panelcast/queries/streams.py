@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.crawl import roster_lookup
 from panelcast.queries.common import copy_of_games, inputs
-from panelcast.queries.saved_model import saved_model
+from panelcast.queries.saved_model import serving_model
 from panelcast.sources.storage import scratch
 from panelcast.sources.tables import read_input
 from panelcast.streaming.form import CurrentForm, OpponentAverage, RollingFeatures
@@ -57,6 +57,6 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's replies to a stream of requests."""
     requests, games = inputs(spark, data_dir, "prediction_requests", "game_logs")
-    model = saved_model(spark, data_dir)
+    model = serving_model(spark, data_dir)
     job = PredictionReplies(spark, scratch(spark, "replies").path, games, model)
     return job.replay(requests, "request_id")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.functions.parsing import parse_decimal
 from panelcast.jobs import loading
+from panelcast.league import FIVE_ON_FIVE
+from panelcast.operators.layout import use_all_cores
 from panelcast.plans import arrivals, quality
 from panelcast.queries.common import copy_of_games, inputs
-from panelcast.sources.csv_files import CsvFiles
+from panelcast.sources.csv_files import CsvFiles, WholeFiles
 from panelcast.sources.schemas import SEASON_TOTAL_COLUMNS, SEASON_TOTALS
 from panelcast.sources.storage import scratch
 from panelcast.sources.tables import input_path, read_input, replace_table
+from panelcast.sources.text_files import write_files
 
 
 def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,18 +46,49 @@ def game_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_season_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season CSV files as one typed table, for all game situations."""
-    export = CsvFiles(read_input(spark, data_dir, "season_csv_lines"))
-    return export.read(SEASON_TOTALS, keep=("file_name", "line_no"))
+    export = CsvFiles(read_input(spark, data_dir, "season_csv_lines"), SEASON_TOTALS)
+    return export.read(keep=("file_name", "line_no"))
 
 
 def ingest_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the season totals after the export's five-on-five records have replaced it."""
-    lines, stored = inputs(spark, data_dir, "season_csv_lines", "skaters_season")
-    target = scratch(spark, "totals").path
-    replace_table(stored, target)
+    lines, target = read_input(spark, data_dir, "season_csv_lines"), _copy_of_totals(spark, data_dir)
     return loading.store_season_totals(lines, target).select(*SEASON_TOTAL_COLUMNS)
 
 
+def infer_season_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that all its values give each further column of the downloaded CSV files."""
+    files = WholeFiles(_downloads(spark, data_dir).withColumnRenamed("file_id", "file_name"))
+    return CsvFiles(files.lines(), SEASON_TOTALS).further_columns()
+
+
+def ingest_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the downloads out as CSV files, load them over a copy of the totals, and list the result."""
+    folder, quarantine = scratch(spark, "exports"), scratch(spark, "broken-files").path
+    write_files(_downloads(spark, data_dir), folder, lambda file: f"{file['file_id']}.csv")
+    target = _copy_of_totals(spark, data_dir)
+    saved = loading.ingest_season_files(spark, folder.path, target, quarantine)
+
+    def text_of(further: str) -> Column:
+        return (F.col(further) if further in saved.columns else F.lit(None)).cast("string")
+
+    file, record_no = saved[0], saved[1]
+    return saved.select(
+        F.regexp_extract(file, r"([^/]+)\.csv\z", 1).cast("bigint").alias("file_id"),
+        record_no.alias("record_no"),
+        *SEASON_TOTAL_COLUMNS,
+        text_of("name").alias("name"),
+        parse_decimal(text_of("shifts")).alias("shifts"),
+    )
+
+
+def season_totals_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player-seasons that loading the export would add, remove or change, and their games."""
+    stored, games = inputs(spark, data_dir, "skaters_season", "game_logs")
+    exported = read_season_csv(spark, data_dir).where(F.col("situation") == FIVE_ON_FIVE)
+    return quality.season_totals_changes(stored, exported, games)
+
+
 def repeated_season_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated player-seasons of the totals, and the feature rows that they multiply."""
     return quality.repeated_season_keys(*inputs(spark, data_dir, "skaters_season", "game_logs"))
@@ -62,3 +98,14 @@ def reconcile_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored games and shots against the export's totals, to find incomplete loads."""
     games = read_input(spark, data_dir, "game_logs")
     return quality.reconcile_season_totals(games, read_season_csv(spark, data_dir))
+
+
+def _copy_of_totals(spark: SparkSession, data_dir: str) -> str:
+    target = scratch(spark, "totals").path
+    replace_table(read_input(spark, data_dir, "skaters_season"), target)
+    return target
+
+
+def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_input(spark, data_dir, "season_csv_files").select("file_id", "content")
+    return use_all_cores(files.dropna(), "file_id")

@@ -16,19 +16,32 @@ TOI_SECONDS = f"""TRY_CAST({integer_in("split_part(toi, ':', 1)")}::HUGEINT * 60
 PREV_SEASON = """CASE season WHEN '20232024' THEN 2022 WHEN '20242025' THEN 2023
                              WHEN '20252026' THEN 2024 END::BIGINT"""
 
-FIRST_ARRIVALS = f"""
-SELECT arrival_id, {GAME_COLUMNS},
-       CASE WHEN game_id IS NULL THEN 1 ELSE count(*) OVER pair END AS n_arrivals
-FROM game_log_arrivals
-WINDOW pair AS (PARTITION BY player_id, game_id)
-QUALIFY game_id IS NULL OR arrival_id = min(arrival_id) OVER pair"""
 
-ADDED_ARRIVALS = f"""
-SELECT arrival_id, {GAME_COLUMNS}
-FROM ({FIRST_ARRIVALS}) ANTI JOIN game_logs USING (player_id, game_id)"""
+def _first(arrivals: str) -> str:
+    return f"""
+    SELECT arrival_id, {GAME_COLUMNS},
+           CASE WHEN game_id IS NULL THEN 1 ELSE count(*) OVER pair END AS n_arrivals
+    FROM {arrivals}
+    WINDOW pair AS (PARTITION BY player_id, game_id)
+    QUALIFY game_id IS NULL OR arrival_id = min(arrival_id) OVER pair"""
 
-GAMES_WITH_ARRIVALS = f"""
-SELECT * FROM game_logs UNION ALL SELECT {GAME_COLUMNS} FROM ({ADDED_ARRIVALS})"""
+
+def _added(arrivals: str) -> str:
+    return f"""
+    SELECT arrival_id, {GAME_COLUMNS}
+    FROM ({_first(arrivals)}) ANTI JOIN game_logs USING (player_id, game_id)"""
+
+
+def games_with(arrivals: str) -> str:
+    """The game table after a table of arrivals has been offered to it."""
+    return f"SELECT * FROM game_logs UNION ALL SELECT {GAME_COLUMNS} FROM ({_added(arrivals)})"
+
+
+FIRST_ARRIVALS = _first("game_log_arrivals")
+
+ADDED_ARRIVALS = _added("game_log_arrivals")
+
+GAMES_WITH_ARRIVALS = games_with("game_log_arrivals")
 
 IGNORED_CORRECTIONS = f"""
 WITH kept AS (SELECT 'stored' AS kept_from, * FROM game_logs
@@ -95,6 +108,25 @@ WHERE line_no > 1"""
 FIVE_ON_FIVE_TOTALS = f"""
 SELECT * EXCLUDE (file_name, line_no) FROM ({SEASON_CSV_RECORDS}) WHERE situation = '5on5'"""
 
+CHANGED_TOTALS = f"""
+WITH old AS (
+    SELECT playerid, season, situation, position, games_played, nullif(i_f_shotsongoal, 'NaN'),
+           nullif(i_f_highdangershots, 'NaN'), nullif(i_f_xgoals, 'NaN'), nullif(icetime, 'NaN')
+    FROM skaters_season),
+new AS ({FIVE_ON_FIVE_TOTALS}),
+changed AS (
+    SELECT DISTINCT playerid, season
+    FROM ((FROM old EXCEPT ALL FROM new) UNION ALL (FROM new EXCEPT ALL FROM old))
+    WHERE playerid IS NOT NULL AND season IS NOT NULL)
+SELECT playerid, season,
+       CASE WHEN o IS NULL THEN 'added' WHEN n IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(o, 0) AS old_rows, coalesce(n, 0) AS new_rows, coalesce(g, 0) AS log_rows
+FROM changed
+LEFT JOIN (SELECT playerid, season, count(*) AS o FROM old GROUP BY ALL) USING (playerid, season)
+LEFT JOIN (SELECT playerid, season, count(*) AS n FROM new GROUP BY ALL) USING (playerid, season)
+LEFT JOIN (SELECT player_id, {PREV_SEASON} AS prev_season, count(*) AS g FROM game_logs GROUP BY ALL)
+       ON player_id = playerid AND prev_season = season"""
+
 RECONCILED_TOTALS = f"""
 WITH logs AS (
     SELECT player_id, CASE season WHEN '20232024' THEN 2023 ELSE 2024 END::BIGINT AS start_year,

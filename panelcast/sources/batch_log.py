@@ -1,7 +1,11 @@
-"""Tables that a stream writes, as plain Parquet in one ``batch=N`` folder per micro-batch.
+"""Tables that a stream writes, as plain Parquet in ``batch=N`` folders.
 
 A batch appears with a single rename, and one that Spark delivers again after a failure is
-recognised by its number. That turns at-least-once delivery into exactly-once tables.
+recognised by its number. That turns at-least-once delivery into exactly-once tables. Numbers only
+mean something within one stream, so a table belongs to the first stream that claims it.
+
+Every eight batches are merged into one folder, every eight of those again, and so on. Files are
+sorted and have small pages, so looking up a batch's keys reads little of a long history.
 """
 
 from __future__ import annotations
@@ -14,73 +18,92 @@ from pyspark.sql import functions as F
 from panelcast.operators.joins import narrow_to
 from panelcast.operators.keys import top_rows
 from panelcast.sources.storage import Location
-from panelcast.sources.tables import draft_of, finish_swap, read_table, swap_in
+from panelcast.sources.tables import draft_of, finish_swap, patch_in, read_folders, read_table
 
 # The batch number of the rows that a table starts with.
 SEED_BATCH = -1
 
+_OWNER = "_stream.json"
+_ROWS_PER_PAGE = 2048
+
 
 class BatchLog:
-    """An append-only table."""
+    """An append-only table, sorted by ``sort_by`` within each folder."""
 
-    def __init__(self, location: Location, schema: str):
-        self.location, self.schema = location, schema
+    def __init__(self, location: Location, schema: str, sort_by: Sequence[str], fan_in: int = 8):
+        self.location, self.schema, self.sort_by, self.fan_in = location, schema, sort_by, fan_in
 
-    def open_for_writing(self) -> None:
-        """Create the table if it is absent, and complete a merge that was interrupted."""
+    def claim(self, stream_id: str) -> None:
+        """Reserve the table for a stream, and refuse one that another stream has written to."""
         finish_swap(self.location)
-        self.location.make_folder()
+        owner = self.location / _OWNER
+        if not owner.exists() and not self._batch_ids():
+            owner.write_json(stream_id)
+        if not owner.exists() or owner.read_json() != stream_id:
+            raise ValueError(f"{self.location.path} belongs to another stream or checkpoint")
 
     def commit(self, batch_id: int, compute: Callable[[], DataFrame]) -> bool:
         """Store the rows that ``compute`` returns. False means that the batch was stored before."""
-        self.open_for_writing()
+        finish_swap(self.location)
         if any(stored >= batch_id for stored in self._batch_ids()):
             return False
+        self._merge_before(batch_id)
         draft = draft_of(self.location)
-        compute().write.parquet(draft.path)
-        draft.move_to(self.location / f"batch={batch_id}")
+        self._write(compute(), draft, in_ranges=batch_id == SEED_BATCH)
+        draft.move_to(self.location / _folder(batch_id))
         return True
 
-    def entries(self) -> DataFrame:
-        """All stored rows, each with its ``batch``."""
-        return read_table(self.location.spark, self.location.path, f"{self.schema}, batch bigint")
-
     def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one stored batch."""
-        folder = self.location / f"batch={batch_id}"
-        return read_table(self.location.spark, folder.path, self.schema)
+        """The rows of the seed or of the latest batch. Others may have been merged."""
+        return read_folders(self.location / _folder(batch_id), [], self.schema)
+
+    def read(self, at_least: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or at least those that match a row of ``at_least`` in its columns."""
+        entries = read_table(self.location.spark, self.location.path, self._entry_schema)
+        if at_least is not None and self._batch_ids():
+            entries = narrow_to(entries, at_least, at_least.columns)
+        return self._rows(entries)
+
+    @property
+    def _entry_schema(self) -> str:
+        return f"{self.schema}, batch bigint"
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self.entries().drop("batch")
+    def _rows(self, entries: DataFrame) -> DataFrame:
+        return entries.drop("batch")
 
     def _batch_ids(self) -> list[int]:
         return [int(f.name.removeprefix("batch=")) for f in self.location.children("batch=")]
 
+    def _merge_before(self, batch_id: int) -> None:
+        """Merge as many batches as the highest power of ``fan_in`` that divides ``batch_id``."""
+        span = 1
+        while batch_id > 0 and batch_id % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        due = sorted(stored for stored in self._batch_ids() if stored >= batch_id - span)
+        if len(due) > 1:
+            folders, merged = list(map(_folder, due)), draft_of(self.location)
+            entries = read_folders(self.location, folders, self._entry_schema)
+            self._write(self._rows(entries), merged / folders[-1], in_ranges=True)
+            patch_in(merged, self.location, drop=folders)
+
+    def _write(self, rows: DataFrame, folder: Location, in_ranges: bool) -> None:
+        """The task that a row comes from lets ranges part even the rows of one key."""
+        if in_ranges:
+            rows = rows.withColumn("_task", F.spark_partition_id())
+            rows = rows.repartitionByRange(*self.sort_by, "_task").drop("_task")
+        writer = rows.sortWithinPartitions(*self.sort_by).write
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder.path)
+
 
 class UpsertLog(BatchLog):
-    """A keyed table. A batch holds only the rows that changed, and the latest row of a key counts.
+    """A table keyed by ``sort_by``. A batch holds the rows that changed, and a key's latest counts.
 
-    Writing thus costs as much as the change, not the table. Once ``max_batches`` have piled up
-    they are merged into one, which keeps reading cheap as well.
+    Writing thus costs as much as the change, not the table.
     """
 
-    def __init__(self, location: Location, schema: str, keys: Sequence[str], max_batches: int = 50):
-        super().__init__(location, schema)
-        self.keys, self.max_batches = keys, max_batches
+    def _rows(self, entries: DataFrame) -> DataFrame:
+        return top_rows(entries, self.sort_by, [F.desc("batch")], 1, "age").drop("batch", "age")
 
-    def commit(self, batch_id: int, compute: Callable[[], DataFrame]) -> bool:
-        is_new = super().commit(batch_id, compute)
-        batch_ids = self._batch_ids()
-        if len(batch_ids) > self.max_batches:
-            merged = draft_of(self.location)
-            self.read().write.parquet((merged / f"batch={max(batch_ids)}").path)
-            swap_in(merged, self.location)
-        return is_new
 
-    def read(self, at_least: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or at least of the keys in ``at_least``."""
-        entries = self.entries()
-        if at_least is not None and self._batch_ids():
-            entries = narrow_to(entries, at_least, self.keys)
-        return top_rows(entries, self.keys, [F.desc("batch")], 1, "age").drop("batch", "age")
+def _folder(batch_id: int) -> str:
+    return f"batch={batch_id}"

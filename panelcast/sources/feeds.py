@@ -48,6 +48,12 @@ class Feed:
         answered = F.col("http_status") == HTTP_OK
         return F.when(answered, evaluate_once(self.outline, fault)).otherwise("bad_status")
 
+    @cached_property
+    def n_items(self) -> Column:
+        """How many rows ``items`` gives for a reply, without decoding them."""
+        items = F.when(F.col("http_status") == HTTP_OK, evaluate_once(self.outline, self._all_items))
+        return F.zeroifnull(F.array_size(items))
+
     def rejected(self, docs: DataFrame) -> DataFrame:
         """The unusable replies, whole, with their ``feed`` and ``reason``."""
         judged = docs.select(F.lit(self.name).alias("feed"), "*", self.rejection.alias("reason"))

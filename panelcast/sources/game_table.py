@@ -1,8 +1,8 @@
 """The append-only game table: plain Parquet in ``season=.../load=...`` folders.
 
-A load is written in full beside the table and then moved in, one rename per season. Readers
-never see part of a season's load, and a load that was stopped between two renames is completed
-by the next writer. One writer at a time is assumed.
+A load is written in full beside the table and decided by one rename, after which its seasons are
+moved in. Readers see a decided load whole, wherever its seasons lie, and the next writer completes
+the moves of one that was stopped. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.joins import narrow_to
 from panelcast.operators.keys import first_unseen
+from panelcast.operators.layout import stack
 from panelcast.sources.schemas import GAME_COLUMNS, GAME_KEY, GAME_LOGS
 from panelcast.sources.storage import Location, unique_name
-from panelcast.sources.tables import draft_of, finish_swap, swap_in, work_folder
+from panelcast.sources.tables import (
+    current_version,
+    draft_of,
+    finish_swap,
+    read_folders,
+    small_table,
+    swap_in,
+    work_folder,
+)
 
 
 class GameTable:
@@ -29,17 +38,29 @@ class GameTable:
         self._receipts = work_folder(self.location) / "loaded"
         self._layout_checked = False
 
-    def read(self, parts: Sequence[str] = ()) -> DataFrame:
-        """All stored rows, or those in some of the ``parts``. Any Parquet layout can be read."""
-        return self._scan(parts).select(*GAME_COLUMNS)
+    def read(self) -> DataFrame:
+        """All stored rows. Any Parquet layout can be read."""
+        roots = [current_version(self.location), *self._pending.children()]
+        return stack(_scan(root).select(*GAME_COLUMNS) for root in roots)
 
     def parts(self) -> list[str]:
         """The ``season=.../load=...`` folders that make up the table. None of them ever changes."""
-        return [
-            f"{season.name}/{load.name}"
-            for season in self.location.children("season=")
-            for load in season.children("load=")
+        return sorted(part for _, held in self._parts_by_root() for part in held)
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows in some of the ``parts``."""
+        scans = [
+            _scan(root, folders).select(*GAME_COLUMNS)
+            for root, held in self._parts_by_root()
+            if (folders := [held[part] for part in parts if part in held])
         ]
+        return stack(scans or [small_table(self.spark, [], GAME_LOGS)])
+
+    def rows_in_load(self, load_id: str) -> int:
+        """How many rows a finished load added, as long as the table has not been compacted."""
+        folders = [f"{season.name}/load={load_id}" for season in self.location.children("season=")]
+        folders = [folder for folder in folders if (self.location / folder).exists()]
+        return _scan(self.location, folders).count() if folders else 0
 
     def open_for_writing(self) -> None:
         """Create the table if it is absent, and complete whatever an earlier writer left."""
@@ -56,25 +77,21 @@ class GameTable:
     def unseen(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
         """The ``offered`` rows that the table would accept; see ``first_unseen``.
 
-        Only stored keys near the offered ones are read, so a load of recent games skips old files.
+        Files are sorted by player, and only their pages near the offered keys are read.
         """
         self.open_for_writing()
         return first_unseen(offered, narrow_to(self.read(), offered, GAME_KEY), GAME_KEY, order)
 
-    def append(
-        self, rows: DataFrame, load_id: str | None = None, stop_after: str | None = None
-    ) -> None:
-        """Add ``rows`` as they are. Repeating a ``load_id`` never adds its rows twice.
-
-        With ``stop_after``, seasons later than that one are left for the next writer to move in.
-        """
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add ``rows`` as they are. Repeating a ``load_id`` never adds its rows twice."""
         self.open_for_writing()
         load_id = load_id or unique_name("load")
         if not self.has_load(load_id):
             draft = draft_of(self.location)
-            rows.select(*GAME_COLUMNS).write.partitionBy("season").parquet(draft.path)
+            in_order = rows.select(*GAME_COLUMNS).sortWithinPartitions("season", *GAME_KEY)
+            in_order.write.partitionBy("season").parquet(draft.path)
             draft.move_to(self._pending / load_id)
-            self._publish_pending(stop_after)
+            self._publish_pending()
 
     def compact(self) -> None:
         """Rewrite the table as one load whose files are sorted by player, date and game.
@@ -88,7 +105,7 @@ class GameTable:
         order = ["season", *map(F.asc_nulls_last, ("player_id", "game_date", "game_id"))]
         seasons, compacted = draft_of(self.location), draft_of(self.location)
         (
-            self._scan()
+            _scan(self.location)
             .withColumn("row_in_file", F.col("_metadata.row_index"))
             .repartitionByRange(*order, "row_in_file")
             .select(*GAME_COLUMNS)
@@ -100,20 +117,24 @@ class GameTable:
         _move_seasons(seasons, compacted, unique_name("compacted"))
         swap_in(compacted, self.location)
 
-    def _scan(self, parts: Sequence[str] = ()) -> DataFrame:
-        """Every row has a season, but Spark reads the folder of the empty text back as null."""
-        reader = self.spark.read.schema(GAME_LOGS)
-        if parts:
-            reader = reader.option("basePath", self.location.path)
-        rows = reader.parquet(*([(self.location / p).path for p in parts] or [self.location.path]))
-        return rows.withColumn("season", F.coalesce("season", F.lit("")))
+    def _parts_by_root(self) -> list[tuple[Location, dict[str, str]]]:
+        """The table and each pending load, with the folder in it of each part that it holds."""
+        table = current_version(self.location)
+        moved_in = [
+            f"{season.name}/{load.name}"
+            for season in table.children("season=")
+            for load in season.children("load=")
+        ]
+        return [(table, dict(zip(moved_in, moved_in)))] + [
+            (load, {f"{s.name}/load={load.name}": s.name for s in load.children("season=")})
+            for load in self._pending.children()
+        ]
 
-    def _publish_pending(self, stop_after: str | None = None) -> None:
+    def _publish_pending(self) -> None:
         """Move written loads in. The emptied folder of a load is kept as its receipt."""
         for load in self._pending.children():
-            _move_seasons(load, self.location, load.name, stop_after)
-            if not load.children("season="):
-                load.move_to(self._receipts / load.name)
+            _move_seasons(load, self.location, load.name)
+            load.move_to(self._receipts / load.name)
 
     def _require_load_folders(self) -> None:
         """Spark would overlook files that lie beside partition folders, so refuse to mix them."""
@@ -125,9 +146,12 @@ class GameTable:
         self._layout_checked = True
 
 
-def _move_seasons(
-    source: Location, table: Location, load_id: str, stop_after: str | None = None
-) -> None:
+def _scan(root: Location, folders: Sequence[str] = ()) -> DataFrame:
+    """Every row has a season, but Spark reads the folder of the empty text back as null."""
+    rows = read_folders(root, folders, GAME_LOGS)
+    return rows.withColumn("season", F.coalesce("season", F.lit("")))
+
+
+def _move_seasons(source: Location, table: Location, load_id: str) -> None:
     for season in source.children("season="):
-        if stop_after is None or season.name <= f"season={stop_after}":
-            season.move_to(table / season.name / f"load={load_id}")
+        season.move_to(table / season.name / f"load={load_id}")

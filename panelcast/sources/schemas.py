@@ -46,6 +46,7 @@ GAME_LOG_DOCS = f"doc_id bigint, player_id bigint, season string, game_type int,
 LEADERS_DOCS = f"doc_id bigint, season string, game_type int, {_REPLY}"
 
 CSV_LINES = "file_name string, line_no bigint, line_text string"
+CSV_FILES = "file_id bigint, file_name string, content string"
 
 REQUESTS = (
     "request_id bigint, requested_at timestamp_ntz, player_id string, opponent_abbrev string, "
@@ -61,11 +62,13 @@ TEAMS = "abbrev string, name string"
 INPUT_TABLES = {
     "game_logs": GAME_LOGS,
     "game_log_arrivals": ARRIVALS,
+    "recent_game_arrivals": ARRIVALS,
     "game_log_docs": GAME_LOG_DOCS,
     "roster_docs": ROSTER_DOCS,
     "standings_docs": STANDINGS_DOCS,
     "leaders_docs": LEADERS_DOCS,
     "season_csv_lines": CSV_LINES,
+    "season_csv_files": CSV_FILES,
     "skaters_season": SEASON_TOTALS,
     "prediction_requests": REQUESTS,
     "search_queries": SEARCH_QUERIES,

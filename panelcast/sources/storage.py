@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -151,11 +152,11 @@ class Workspace:
     def __exit__(self, *_failure: object) -> None:
         self._folder._file_system.delete(self._folder._hadoop_path, True)
 
-    def save(self, rows: DataFrame, purpose: str) -> DataFrame:
+    def save(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Like ``materialize``, for as long as the workspace lasts."""
-        return _write_and_read(rows, self._folder / unique_name(purpose))
+        return _write_and_read(rows, self._folder / unique_name(purpose), partition_by)
 
 
-def _write_and_read(rows: DataFrame, table: Location) -> DataFrame:
-    rows.write.parquet(table.path)
+def _write_and_read(rows: DataFrame, table: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(table.path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

@@ -1,12 +1,15 @@
-"""Reading Parquet tables by a declared schema, and replacing them safely.
+"""Reading Parquet tables by a declared schema, and changing them in one step.
 
-A table at ``PATH`` has a companion folder ``PATH.work``. New versions are written there before
-they are moved into place, and replaced versions are kept in its ``retired`` folder.
+A table at ``PATH`` has a companion folder ``PATH.work``. A change is written there in full and then
+*decided* by a single rename: to ``next`` if it replaces the table, or to ``patch`` if it replaces
+some of its folders. Readers see a decided change at once, even if the writer dies before the
+remaining renames have carried it out. What is replaced is kept in ``retired``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +19,24 @@ from pyspark.sql.types import StructType
 from panelcast.sources.schemas import INPUT_TABLES
 from panelcast.sources.storage import Location, unique_name
 
+_DROPPED = "_dropped.json"
+
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Scan a Parquet table, with its columns in the order of ``schema``."""
+    table = Location(spark, path)
+    if _patch(table).exists():
+        return _read_patched(table, schema)
+    return read_folders(current_version(table), [], schema)
+
+
+def read_folders(root: Location, folders: Sequence[str], schema: str | StructType) -> DataFrame:
+    """Scan the partition ``folders`` under ``root``, or all of it if none are named."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = spark.read.schema(declared).parquet(path)
+    reader = root.spark.read.schema(declared)
+    if folders:
+        reader = reader.option("basePath", root.path)
+    rows = reader.parquet(*([(root / folder).path for folder in folders] or [root.path]))
     return rows if rows.columns == declared.names else rows.select(declared.names)
 
 
@@ -31,7 +47,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the input table ``name`` of a data folder."""
-    return read_table(spark, input_path(data_dir, name), INPUT_TABLES[name])
+    return read_folders(Location(spark, input_path(data_dir, name)), [], INPUT_TABLES[name])
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -51,6 +67,12 @@ def draft_of(table: Location) -> Location:
     return work_folder(table) / unique_name("draft")
 
 
+def current_version(table: Location) -> Location:
+    """The table's folder, or its replacement if that is decided but not yet in place."""
+    successor = _successor(table)
+    return successor if successor.exists() else table
+
+
 def retire(part: Location, table: Location) -> None:
     """Set aside ``table``, or a ``part`` of it, so that a newer version can take its place."""
     if part.exists():
@@ -58,21 +80,35 @@ def retire(part: Location, table: Location) -> None:
 
 
 def swap_in(draft: Location, table: Location) -> None:
-    """Make the complete ``draft`` the new ``table``.
+    """Make the complete ``draft`` the new ``table``."""
+    finish_swap(table)
+    draft.move_to(_successor(table))
+    finish_swap(table)
 
-    The first rename decides the swap. If the process dies after it, ``finish_swap`` does the rest.
-    """
+
+def patch_in(draft: Location, table: Location, drop: Sequence[str] = ()) -> None:
+    """Put the entries of ``draft`` in place of their namesakes in ``table``, and ``drop`` others."""
     finish_swap(table)
-    draft.move_to(work_folder(table) / "next")
+    renewed = {entry.name for entry in draft.children()}
+    (draft / _DROPPED).write_json(sorted(set(drop) - renewed))
+    draft.move_to(_patch(table))
     finish_swap(table)
 
 
 def finish_swap(table: Location) -> None:
-    """Carry out a swap that was decided but not completed, if there is one."""
-    successor = work_folder(table) / "next"
+    """Carry out a change that was decided but not completed, if there is one."""
+    successor, patch = _successor(table), _patch(table)
     if successor.exists():
         retire(table, table)
         successor.move_to(table)
+    if patch.exists():
+        for name in (patch / _DROPPED).read_json():
+            retire(table / name, table)
+        for entry in patch.children():
+            if entry.name != _DROPPED:
+                retire(table / entry.name, table)
+                entry.move_to(table / entry.name)
+        retire(patch, table)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -84,4 +120,22 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     draft = draft_of(table)
     rows.write.parquet(draft.path)
     swap_in(draft, table)
-    return read_table(rows.sparkSession, path, rows.schema)
+    return read_folders(table, [], rows.schema)
+
+
+def _successor(table: Location) -> Location:
+    return work_folder(table) / "next"
+
+
+def _patch(table: Location) -> Location:
+    return work_folder(table) / "patch"
+
+
+def _read_patched(table: Location, schema: str | StructType) -> DataFrame:
+    """The folders that still wait in the patch, with those of the table that it leaves alone."""
+    patch = _patch(table)
+    waiting, in_place = ({e.name for e in root.children() if "=" in e.name} for root in (patch, table))
+    in_place -= waiting | set((patch / _DROPPED).read_json())
+    scans = [read_folders(patch, sorted(waiting), schema)]
+    scans += [read_folders(table, sorted(in_place), schema)] if in_place else []
+    return reduce(DataFrame.union, scans)

@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.league import LONG_FORM
-from panelcast.operators.joins import narrow_to
 from panelcast.operators.trailing import ending_here, with_trailing
 from panelcast.plans import form
 from panelcast.plans.features import BY_PLAYER, FORM_COLUMNS, shot_form
 from panelcast.sources.batch_log import SEED_BATCH, UpsertLog
 from panelcast.sources.schemas import ARRIVALS, GAME_KEY
-from panelcast.sources.storage import Location
+from panelcast.sources.storage import Location, materialize
 from panelcast.sources.tables import work_folder
-from panelcast.streaming.loading import FirstArrivals
+from panelcast.streaming.loading import Admissions
 from panelcast.streaming.runner import StreamJob
 
 _FORM_SCHEMA = ", ".join(f"{name} double" for name in FORM_COLUMNS)
+_SEED_COLUMNS = (*GAME_KEY, "game_date", "opponent_abbrev", "shots")
 
 
 class _NewGamesJob(StreamJob):
-    """Upserts the ``changes`` that each batch's new games cause, starting from ``stored`` games."""
+    """Upserts the ``changes`` that each batch's new games cause, starting from ``stored`` games.
+
+    The stream copies what it needs of those when it is first created. Later runs go by that copy,
+    so a game that is loaded in between still counts when it arrives here.
+    """
 
     input_schema = ARRIVALS
     table_schema: str
@@ -34,19 +38,19 @@ class _NewGamesJob(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, stored: DataFrame | None = None):
         super().__init__(UpsertLog(Location(spark, target), self.table_schema, self.table_keys))
-        journal = work_folder(self.table.location) / "admitted"
-        self._admissions = FirstArrivals(spark, journal.path, stored)
+        self._admissions = Admissions(work_folder(self.table.location) / "admitted")
+        self._admissions.claim(self.stream_id)
         if stored is not None:
-            self.table.commit(SEED_BATCH, lambda: self.changes(stored, SEED_BATCH))
+            self._admissions.commit(SEED_BATCH, lambda: stored.select(*_SEED_COLUMNS))
+            self.table.commit(SEED_BATCH, lambda: self.changes(self._admissions.batch(SEED_BATCH)))
 
     @abstractmethod
-    def changes(self, added: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, added: DataFrame) -> DataFrame:
         """The table's new or revised rows, given the games that a batch ``added``."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._admissions.process(batch, batch_id)
-        added = self._admissions.table.batch(batch_id)
-        self.table.commit(batch_id, lambda: self.changes(added, batch_id))
+        added = self._admissions.admit(batch, batch_id)
+        self.table.commit(batch_id, lambda: self.changes(added))
 
 
 class CurrentForm(_NewGamesJob):
@@ -58,8 +62,8 @@ class CurrentForm(_NewGamesJob):
         "recent array<struct<game_date: date, game_id: bigint, shots: bigint>>"
     )
 
-    def changes(self, added: DataFrame, batch_id: int) -> DataFrame:
-        before = self.table.read(at_least=added)
+    def changes(self, added: DataFrame) -> DataFrame:
+        before = self.table.read(at_least=added.select("player_id"))
         earlier_counts = before.select("player_id", F.col("n_games").alias("n_earlier"))
         counts = form.games_played(added).join(earlier_counts, "player_id", "left")
         n_games = (F.col("n_games") + F.coalesce("n_earlier", F.lit(0))).alias("n_games")
@@ -83,7 +87,7 @@ class OpponentAverage(_NewGamesJob):
         "avg_shots double"
     )
 
-    def changes(self, added: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, added: DataFrame) -> DataFrame:
         before = self.table.read().drop("avg_shots").withColumn("changed", F.lit(False))
         tallies = form.shots_against(added).withColumn("changed", F.lit(True)).unionByName(before)
         totals = tallies.groupBy("opponent_abbrev").agg(
@@ -107,11 +111,11 @@ class RollingFeatures(_NewGamesJob):
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
 
-    def changes(self, added: DataFrame, batch_id: int) -> DataFrame:
-        admitted = self._admissions.table.entries().where(F.col("game_id").isNotNull())
-        histories = narrow_to(admitted, added, ["player_id"]).select(
-            *GAME_KEY, "game_date", "shots", (F.col("batch") == batch_id).alias("is_new")
-        )
+    def changes(self, added: DataFrame) -> DataFrame:
+        game = (*GAME_KEY, "game_date", "shots")
+        new = added.where(F.col("game_id").isNotNull()).select(*game, F.lit(True).alias("is_new"))
+        earlier = self.table.read(at_least=new.select("player_id")).select(*game, F.lit(False))
+        histories = materialize(new.union(earlier), "histories")
         measures = {**shot_form(), "revised": ending_here(F.bool_or("is_new"), LONG_FORM + 1)}
         rolled = with_trailing(histories, {BY_PLAYER: measures})
         return rolled.where("revised").drop("is_new", "revised")

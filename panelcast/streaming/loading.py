@@ -1,17 +1,17 @@
 """Streams that admit each player-game once, and one that watches what arrives.
 
 A repeat may come years after the first row, so no watermark could ever expire a key. The admitted
-rows themselves serve as the memory, which needs no state store as large as the table. Input must
-land in the order of its ids for "first" to be independent of where batches are cut.
+rows themselves serve as the memory. They are sorted by game, so a batch reads only the pages that
+hold its own games. Input must land in the order of its ids for "first" to be independent of where
+batches are cut.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.operators.joins import Lookup, narrow_to
+from panelcast.operators.joins import Lookup
 from panelcast.operators.keys import first_unseen
 from panelcast.plans.arrivals import ARRIVAL_ORDER, offers
 from panelcast.plans.crawl import offered_games
@@ -24,23 +24,34 @@ from panelcast.sources.tables import work_folder
 from panelcast.streaming.runner import StreamJob
 
 
+class Admissions(BatchLog):
+    """The first arrival of every player-game."""
+
+    def __init__(self, location: Location):
+        super().__init__(location, f"arrival_id bigint, {GAME_LOGS}", ["game_id", "player_id"])
+
+    def admit(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return those of a batch's ``arrivals`` that are the first of their key."""
+
+        def first_seen() -> DataFrame:
+            known = self.read(at_least=arrivals.select(*GAME_KEY))
+            return first_unseen(offers(arrivals), known, GAME_KEY, ARRIVAL_ORDER)
+
+        self.commit(batch_id, first_seen)
+        return self.batch(batch_id)
+
+
 class FirstArrivals(StreamJob):
-    """Appends the first arrival of every player-game that is not among the ``stored`` games."""
+    """Appends the first arrival of every player-game."""
 
     input_schema = ARRIVALS
+    table: Admissions
 
-    def __init__(self, spark: SparkSession, target: str, stored: DataFrame | None = None):
-        super().__init__(BatchLog(Location(spark, target), f"arrival_id bigint, {GAME_LOGS}"))
-        self._stored = stored
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(Admissions(Location(spark, target)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.commit(batch_id, lambda: self._first_seen(offers(batch)))
-
-    def _first_seen(self, offered: DataFrame) -> DataFrame:
-        known = self.table.read().select(*GAME_KEY)
-        if self._stored is not None:
-            known = known.union(self._stored.select(*GAME_KEY))
-        return first_unseen(offered, narrow_to(known, offered, GAME_KEY), GAME_KEY, ARRIVAL_ORDER)
+        self.table.admit(batch, batch_id)
 
 
 class GameLogIngest(StreamJob):
@@ -55,12 +66,13 @@ class GameLogIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, quarantine: str, rostered: Lookup):
         self.games = GameTable(spark, target)
+        journal = work_folder(self.games.location) / "streamed"
+        super().__init__(BatchLog(journal, f"doc_id bigint, item_no int, {GAME_LOGS}", ["doc_id"]))
         self.quarantine = BatchLog(
-            Location(spark, quarantine), f"feed string, {GAME_LOG_DOCS}, reason string"
+            Location(spark, quarantine), f"feed string, {GAME_LOG_DOCS}, reason string", ["doc_id"]
         )
+        self.quarantine.claim(self.stream_id)
         self._rostered = rostered
-        journal = work_folder(self.games.location) / "streamed"
-        super().__init__(BatchLog(journal, f"doc_id bigint, item_no int, {GAME_LOGS}"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.commit(batch_id, lambda: feeds.GAME_LOGS.rejected(batch))
@@ -69,18 +81,16 @@ class GameLogIngest(StreamJob):
             self.table.commit(batch_id, lambda: self.games.unseen(offered, ("doc_id", "item_no")))
         finally:
             offered.unpersist()
-        self.games.append(self.table.batch(batch_id), load_id=f"stream-{batch_id}")
+        self.games.append(self.table.batch(batch_id), load_id=f"{self.stream_id}-{batch_id}")
 
 
 class LoadMonitor(StreamJob):
     """Keeps, per day of receipt, the arrivals' volume, lateness and gaps.
 
-    This is a plain streaming aggregation. Its state is one row per day, so it needs no watermark
-    and counts every row however late it is.
+    A batch's tallies are added to those of its days, so every row counts however late it is.
     """
 
     input_schema = ARRIVALS
-    state_stores = 4
 
     def __init__(self, spark: SparkSession, target: str, late_after_days: int = 7):
         schema = (
@@ -90,29 +100,26 @@ class LoadMonitor(StreamJob):
         super().__init__(UpsertLog(Location(spark, target), schema, ["received_date"]))
         self._late_after_days = late_after_days
 
-    def start(self, inbox: str, until_caught_up: bool = False) -> StreamingQuery:
-        """A stream keeps one state store per shuffle partition at its start; a few will do here."""
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, self.state_stores)
-        try:
-            return super().start(inbox, until_caught_up)
-        finally:
-            self.spark.conf.set(setting, usual)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.commit(batch_id, lambda: self._revised_days(batch))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _revised_days(self, batch: DataFrame) -> DataFrame:
         received = F.to_date("received_at")
         delay = F.datediff(received, "game_date")
-        days = stream.groupBy(received.alias("received_date")).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("game_id").isNull()).alias("null_game_id"),
-            F.count_if(F.col("shots").isNull()).alias("null_shots"),
-            F.count_if(delay > self._late_after_days).alias("late_rows"),
+        counted = {
+            "n_rows": F.lit(True),
+            "null_game_id": F.col("game_id").isNull(),
+            "null_shots": F.col("shots").isNull(),
+            "late_rows": delay > self._late_after_days,
+        }
+        tallies = batch.groupBy(received.alias("received_date")).agg(
+            *(F.count_if(applies).alias(name) for name, applies in counted.items()),
             F.max(delay).alias("max_delay_days"),
+            F.lit(True).alias("revised"),
         )
-        return days.writeStream.outputMode("update")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.commit(batch_id, lambda: batch):
-            # The state store only moves on if the batch is computed, also when it is a repeat.
-            batch.write.format("noop").mode("append").save()
+        days = tallies.unionByName(self.table.read(), allowMissingColumns=True)
+        totals = days.groupBy("received_date").agg(
+            *(F.sum(name).alias(name) for name in counted),
+            *(F.max(name).alias(name) for name in ("max_delay_days", "revised")),
+        )
+        return totals.where("revised").drop("revised")

@@ -6,12 +6,15 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.session import stream_batch_bytes
 from panelcast.sources.batch_log import BatchLog
-from panelcast.sources.storage import scratch
+from panelcast.sources.storage import scratch, unique_name
 from panelcast.sources.tables import work_folder
 
+_REPLAYED_ROWS_PER_BATCH = 2_000_000
+
 
 class StreamJob(ABC):
     """Keeps a ``table`` up to date with the Parquet files that appear in an inbox folder.
@@ -25,44 +28,49 @@ class StreamJob(ABC):
     def __init__(self, table: BatchLog):
         self.table = table
         self.spark = table.location.spark
-        table.open_for_writing()
+        self._checkpoint = work_folder(table.location) / "checkpoint"
+        identity = self._checkpoint / "stream.json"
+        if not identity.exists():
+            identity.write_json(unique_name("stream"))
+        self.stream_id = identity.read_json()
+        table.claim(self.stream_id)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. Doing so again with the same ``batch_id`` must change nothing."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """What Spark computes from the input before each micro-batch reaches ``process``."""
-        return stream.writeStream
-
     def start(self, inbox: str, until_caught_up: bool = False) -> StreamingQuery:
-        """Watch ``inbox`` and its subfolders, for good or until the files now there are done."""
-        stream = self.spark.readStream.schema(self.input_schema).parquet(
-            inbox, recursiveFileLookup=True
-        )
-        writer = self.writer(stream).foreachBatch(self.process)
-        if until_caught_up:
-            writer = writer.trigger(availableNow=True)
-        checkpoint = work_folder(self.table.location) / "checkpoint"
-        return writer.start(checkpointLocation=checkpoint.path)
+        """Watch ``inbox`` and its subfolders, for good or until the files now there are done.
 
-    def replay(self, rows: DataFrame, order: str, batches: int = 3) -> DataFrame:
+        Files are taken oldest first, in batches of a bounded number of bytes.
+        """
+        return self._start(inbox, until_caught_up, maxBytesPerTrigger=stream_batch_bytes(self.spark))
+
+    def replay(self, rows: DataFrame, order: str, least_batches: int = 3) -> DataFrame:
         """Run a new job over stored rows, in batches ascending by ``order``; return its table."""
-        shares = [n / batches for n in range(1, batches + 1)]
-        ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-        turn = sum(((F.col(order) > end).cast("int") for end in ends), F.lit(0))
+        batches = max(least_batches, rows.count() // _REPLAYED_ROWS_PER_BATCH + 1)
+        shares = [n / batches for n in range(1, batches)]
+        ends = rows.agg(F.percentile_approx(order, shares, 40 * batches)).first()[0] or []
+        turn = F.size(F.filter(F.lit(ends).cast("array<bigint>"), lambda end: F.col(order) > end))
 
         folder = scratch(self.spark, "replay")
         waiting, inbox = folder / "waiting", folder / "inbox"
         rows.withColumn("turn", turn).write.partitionBy("turn").parquet(waiting.path)
         inbox.make_folder()
 
-        query = self.start(inbox.path)
+        query = self._start(inbox.path, until_caught_up=False)
         try:
-            for number in range(batches + 1):
+            for number in range(batches):
                 if (waiting / f"turn={number}").exists():
                     (waiting / f"turn={number}").move_to(inbox / str(number))
                     query.processAllAvailable()
         finally:
             query.stop()
         return self.table.read()
+
+    def _start(self, inbox: str, until_caught_up: bool, **limits: int) -> StreamingQuery:
+        reader = self.spark.readStream.schema(self.input_schema).options(**limits)
+        writer = reader.parquet(inbox, recursiveFileLookup=True).writeStream
+        if until_caught_up:
+            writer = writer.trigger(availableNow=True)
+        return writer.foreachBatch(self.process).start(checkpointLocation=self._checkpoint.path)

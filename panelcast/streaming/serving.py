@@ -22,7 +22,7 @@ class PredictionReplies(StreamJob):
     input_schema = REQUESTS
 
     def __init__(self, spark: SparkSession, target: str, games: DataFrame, model: Predictor):
-        super().__init__(BatchLog(Location(spark, target), REPLIES))
+        super().__init__(BatchLog(Location(spark, target), REPLIES, ["request_id"]))
         self._book, self._model = FormBook(games), model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

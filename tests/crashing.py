@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -24,3 +24,20 @@ def crash_before_move_to(ending: str) -> Iterator[None]:
     with patch.object(Location, "move_to", move_or_crash):
         with pytest.raises(Exception, match="simulated crash"):
             yield
+
+
+def survives(job: Callable[[], object], renames: int) -> bool:
+    """Run ``job`` with a crash after that many renames, and tell whether it had finished before."""
+    move, allowed = Location.move_to, iter(range(renames))
+
+    def move_or_crash(source: Location, target: Location) -> None:
+        if next(allowed, None) is None:
+            raise InterruptedError("simulated crash")
+        move(source, target)
+
+    with patch.object(Location, "move_to", move_or_crash):
+        try:
+            job()
+        except InterruptedError:
+            return False
+    return True

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -45,7 +47,7 @@ def walk_trees(spark, medium_data, comparison):
                 goes_right = np.where(np.isnan(value), splits[node, 2], value > limits[node])
                 node = 2 * node + 1 + goes_right
             expected *= factors[node - len(splits)]
-        return np.array([round(float(np.float32(p)), 2) for p in expected]) if rounded else expected
+        return np.array([round(float(p), 2) for p in expected]) if rounded else expected
 
     return predict
 
@@ -216,3 +218,18 @@ def test_the_whole_refresh_answers_from_the_newly_loaded_games(run):
     assert_same_rows(*(rows.fillna(-1).itertuples(index=False) for rows in both))
     players = answered.groupby("player_id")[["predicted_shots", "shots_rolling_10"]].median()
     assert players.dropna().rank().corr().iloc[0, 1] > 0.8
+
+
+def test_shot_chances_are_poisson_tails_that_beat_the_base_rates(run, walk_trees):
+    rows = run(features_sql.TRAINING_ROWS)
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    mean, expected = walk_trees(test), []
+    for least in range(1, 6):
+        chance = 1 - sum(np.exp(-mean) * mean**n / math.factorial(n) for n in range(least))
+        outcome, base = test.shots >= least, (train.shots >= least).mean()
+        scores = rmse(outcome, base) ** 2, rmse(outcome, chance) ** 2
+        expected.append((least, len(test), base, outcome.mean(), chance.mean(), *scores))
+
+    found = run(models.shot_threshold_chances).sort_values("min_shots")
+    assert found.to_numpy() == pytest.approx(np.array(expected), rel=1e-9)
+    assert (found.brier_model < found.brier_base).all()

@@ -8,6 +8,7 @@ import pytest
 
 from panelcast.jobs import features as jobs
 from panelcast.plans.features import build_features
+from panelcast.plans.refreshing import Revision
 from panelcast.sources.game_table import GameTable
 from panelcast.sources.schemas import FEATURE_COLUMNS, GAME_LOGS, SEASON_TOTALS
 from panelcast.sources.tables import read_table, replace_table
@@ -100,13 +101,15 @@ class Warehouse:
     def load(self, *games: dict) -> None:
         self.games.append(table(self.spark, GAME_LOGS, games).coalesce(1))
 
+    def rebuilt(self):
+        return build_features(self.games.read(), read_table(self.spark, self.totals, SEASON_TOTALS))
+
     def refresh(self) -> set[str]:
         """Refresh, check the table against a full build, and name the folders that were written."""
         before = set(self.folder.rglob("*.parquet"))
         places = (self.games.location.path, self.totals, str(self.folder))
         refreshed = jobs.refresh_features(self.spark, *places)
-        season_totals = read_table(self.spark, self.totals, SEASON_TOTALS)
-        assert_same_rows(refreshed, build_features(self.games.read(), season_totals))
+        assert_same_rows(refreshed, self.rebuilt())
         written = set(self.folder.rglob("*.parquet")) - before
         return {file.parent.name.removeprefix("quarter=") for file in written}
 
@@ -121,18 +124,31 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 def test_a_refresh_rewrites_only_what_a_load_can_have_changed(warehouse):
     warehouse.load(game(3, 184, 9, opponent_abbrev="O1"), game(4, 300, 1, opponent_abbrev="O2"))
-    assert warehouse.refresh() == {"2025-04-01", "2025-07-01", UNDATED}
+    assert warehouse.refresh() == {"2025-04-01", "2025-07-01"}
     assert warehouse.refresh() == set()
 
     warehouse.load(game(1, 999, 4, game_date=None))
     assert warehouse.refresh() == {UNDATED}
+    warehouse.load(game(2, 268, 4, opponent_abbrev=None))
+    assert warehouse.refresh() == {"2025-04-01", UNDATED}
+
+
+def test_a_game_that_is_years_late_revises_only_the_rows_within_its_reach(spark):
+    history = [game(p, n, n % 5, opponent_abbrev=f"O{p}") for p in (1, 2, 3) for n in range(0, 900, 3)]
+    late = game(1, 61, 9, opponent_abbrev="O2")
+    games, no_totals = table(spark, GAME_LOGS, [*history, late]), table(spark, SEASON_TOTALS, [])
+    revision = Revision(games, table(spark, GAME_LOGS, [late]), no_totals)
+    reached = build_features(games, no_totals).where("player_id < 3 AND game_id BETWEEN 61 AND 90")
+    assert reached.count() == 21
+    assert_same_rows(revision.rows, reached)
 
 
-def test_an_interrupted_refresh_for_a_very_late_game_is_simply_repeated(warehouse):
+def test_a_refresh_that_died_partway_is_read_whole_and_finished_by_the_next(spark, warehouse):
     warehouse.load(game(2, -400, 9, opponent_abbrev="O1"))
-    with crash_before_move_to("features/quarter=2025-01-01"):
+    with crash_before_move_to("features/quarter=2024-10-01"):
         warehouse.refresh()
-    assert len(warehouse.refresh()) == 5
+    assert_same_rows(jobs.read_features(spark, str(warehouse.folder)), warehouse.rebuilt())
+    assert warehouse.refresh() == {"2024-10-01", "2025-01-01"}
 
 
 def test_new_totals_rebuild_the_whole_table(spark, warehouse):

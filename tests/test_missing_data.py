@@ -6,7 +6,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from panelcast.jobs import training
+from panelcast.models.boosted_model import BoostedModel
 from panelcast.queries import features, feeds, models, serving, streams, tables
+from panelcast.queries.common import feature_table
 from panelcast.sources.schemas import INPUT_TABLES
 
 
@@ -35,7 +38,10 @@ def only_the_held_out_season(small_data, tmp_path_factory) -> str:
     [
         feeds.roster_coverage,
         feeds.read_landing_folders,
+        feeds.ingest_progress_by_club,
         tables.compact_game_logs,
+        tables.infer_season_columns,
+        tables.ingest_season_files,
         features.refresh_features_after_load,
         serving.search_players,
         serving.feeds_to_predictions,
@@ -71,14 +77,25 @@ def test_without_train_rows_errors_and_predictions_are_null(spark, only_the_held
         models.boosting_resume,
         models.boosting_parameter_search,
         models.boosted_feature_importance,
+        models.shot_threshold_chances,
     ],
 )
 def test_without_train_rows_there_is_nothing_to_report(spark, only_the_held_out_season, query):
     assert query(spark, only_the_held_out_season).isEmpty()
 
 
-def test_without_train_rows_requests_get_the_mean(spark, only_the_held_out_season):
-    shots = pq.read_table(f"{only_the_held_out_season}/game_logs.parquet")["shots"]
+def test_without_train_rows_requests_get_the_mean_and_a_warning(spark, only_the_held_out_season, caplog):
+    games = pq.read_table(f"{only_the_held_out_season}/game_logs.parquet", filters=pc.field("shots") >= 0)
     replies = serving.predict_requests(spark, only_the_held_out_season).where("error IS NULL")
     (answer,) = {reply.predicted_shots for reply in replies.collect()}
-    assert answer == pytest.approx(pc.mean(shots).as_py(), abs=0.05)
+    assert answer == round(pc.mean(games["shots"]).as_py(), 2)
+    assert "stands in" in caplog.text
+
+
+def test_without_train_rows_no_model_is_saved_or_left(spark, only_the_held_out_season, tmp_path):
+    folder = str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError):
+        BoostedModel.load(spark, folder)
+    BoostedModel(("x",), [[]], 1.0).save(spark, folder)
+    training.train_and_compare(spark, feature_table(spark, only_the_held_out_season), folder)
+    assert BoostedModel.load(spark, folder) is None

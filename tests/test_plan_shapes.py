@@ -9,14 +9,17 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from panelcast.models.predictor import Constant
 from panelcast.operators.joins import narrow_to
 from panelcast.operators.keys import first_unseen
 from panelcast.plans.arrivals import offers
 from panelcast.plans.form import history_of
+from panelcast.plans.replay import request_outcomes
 from panelcast.queries import features, feeds, serving
 from panelcast.queries.common import feature_rows, inputs
 from panelcast.session import BROADCAST_BYTES
 from panelcast.sources.schemas import GAME_KEY
+from tests.measuring import measured_reading
 
 
 def plan(rows: DataFrame) -> str:
@@ -87,3 +90,14 @@ def test_one_players_history_is_filtered_in_the_scan(spark, small_data):
 def test_no_python_no_pairing_and_no_single_task(spark, small_data, as_if_huge, query):
     steps = plan(query(spark, small_data))
     assert not re.search(r"Python|Cartesian|NestedLoop|SinglePartition", steps)
+
+
+def test_chained_large_lookups_do_not_scan_their_inputs_again_and_again(spark, small_data, as_if_huge):
+    requests, games = inputs(spark, small_data, "prediction_requests", "game_logs")
+    with measured_reading(spark) as reading:
+        request_outcomes(requests, games, Constant(1.0)).collect()
+    assert (reading.scans_of("prediction_requests"), reading.scans_of("game_logs")) == (1, 3)
+
+    with measured_reading(spark) as reading:
+        features.prior_season_rates(spark, small_data).collect()
+    assert (reading.scans_of("game_logs"), reading.scans_of("skaters_season")) == (1, 3)

@@ -31,6 +31,7 @@ STATED = {
     feeds.load_preview: feeds_sql.LANDED_GAMES_BY_FATE,
     feeds.ingest_game_logs: feeds_sql.GAMES_AFTER_LOAD,
     feeds.ingest_game_logs_resume: feeds_sql.GAMES_OF_FIRST_LOAD,
+    feeds.ingest_progress_by_club: feeds_sql.LOADED_GAMES_BY_CLUB,
     tables.first_arrivals: tables_sql.FIRST_ARRIVALS,
     tables.append_new_games: tables_sql.ADDED_ARRIVALS,
     tables.ignored_corrections: tables_sql.IGNORED_CORRECTIONS,
@@ -38,10 +39,12 @@ STATED = {
     tables.game_log_quality: tables_sql.GAME_LOG_QUALITY,
     tables.read_season_csv: tables_sql.SEASON_CSV_RECORDS,
     tables.ingest_season_totals: tables_sql.FIVE_ON_FIVE_TOTALS,
+    tables.season_totals_changes: tables_sql.CHANGED_TOTALS,
     tables.repeated_season_keys: tables_sql.REPEATED_SEASON_KEYS,
     tables.reconcile_season_totals: tables_sql.RECONCILED_TOTALS,
     features.build_features: features_sql.FEATURES,
     features.refresh_features_after_load: features_sql.FEATURES_WITH_ARRIVALS,
+    features.refresh_features_after_recent_load: features_sql.FEATURES_WITH_RECENT_ARRIVALS,
     features.player_rolling_shots: features_sql.PLAYER_ROLLING_SHOTS,
     features.player_rolling_ice_time: features_sql.PLAYER_ROLLING_ICE_TIME,
     features.opponent_rolling_rows: features_sql.OPPONENT_ROLLING_ROWS,

@@ -7,12 +7,14 @@ from datetime import date, datetime
 
 import pytest
 
+from panelcast.jobs.answers import quarantine_requests
 from panelcast.league import MODEL_INPUTS
 from panelcast.models.linear import LinearModel
 from panelcast.plans import form, replay, search, serving
+from panelcast.plans.features import build_features
 from panelcast.plans.matchups import matchup_predictions
 from panelcast.sources import schemas
-from tests.building import game, reply, request, table
+from tests.building import game, reply, request, stored, table
 from tests.comparing import assert_same_rows
 
 # Weights of different magnitudes let a prediction show which inputs went into it.
@@ -36,6 +38,31 @@ def test_inputs_include_the_latest_game_and_use_stand_ins(spark, games):
     )
 
 
+def test_inputs_as_trained_are_the_features_that_the_next_game_would_get(spark):
+    played = [game(1, n, n % 4) for n in range(11)] + [game(1, 1, 9, game_id=None)]
+    played += [game(2, 1, 2), game(2, 2, 2), game(2, 3, 8, game_date=None), game(3, 1, 5, game_date=None)]
+    known = {"playerid": 1, "season": 2024, "position": "C", "games_played": 4, "i_f_shotsongoal": 6.0}
+    totals, games = table(spark, schemas.SEASON_TOTALS, [known]), table(spark, schemas.GAME_LOGS, played)
+
+    expected = []
+    for player in (1, 2, 3):
+        with_next = table(spark, schemas.GAME_LOGS, [*played, game(player, 400, 0, season="20252026")])
+        expected += build_features(with_next, totals).where("game_id = 400").select(*MODEL_INPUTS).collect()
+    asked = table(spark, schemas.REQUESTS, [request(n, str(n)) for n in (1, 2, 3, 4)])
+    assert [row.shots_rolling_5 for row in expected] == [1.6, 2.0, None]
+    assert_same_rows(serving.inputs_as_trained(asked, games, totals).select(*MODEL_INPUTS), expected)
+
+
+def test_bad_requests_are_quarantined_as_they_were_sent(spark, tmp_path):
+    rows = [request(1, "7"), request(2, " 1.5"), request(3, "7", None), request(4, "7", flag=None)]
+    asked, target = stored(spark, tmp_path / "asked", schemas.REQUESTS, rows), str(tmp_path / "bad")
+    quarantine_requests(spark, asked, target)
+    assert_same_rows(
+        spark.read.parquet(target).select("request_id", "player_id", "reason"),
+        [(2, " 1.5", "bad_player_id"), (3, "7", "missing_opponent"), (4, "7", "missing_flag")],
+    )
+
+
 def test_every_request_gets_a_prediction_or_an_error(spark, games):
     rows = [request(1, "2", "XXX", ""), request(2, "99"), request(3, "x"), request(4, "1", None)]
     asked = table(spark, schemas.REQUESTS, rows)

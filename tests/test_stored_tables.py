@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import count
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.sources.batch_log import UpsertLog
+from panelcast.models.boosted_model import BoostedModel
+from panelcast.sources.batch_log import BatchLog, UpsertLog
 from panelcast.sources.game_table import GameTable
 from panelcast.sources.schemas import GAME_LOGS
-from panelcast.sources.storage import Location, materialize, shared_folder
-from panelcast.sources.tables import replace_table, small_table
+from panelcast.sources.storage import Location, Workspace, materialize, shared_folder
+from panelcast.sources.tables import read_table, replace_table, small_table
 from tests.building import game, stored, table
 from tests.comparing import assert_same_rows
-from tests.crashing import crash_before_move_to
+from tests.crashing import crash_before_move_to, survives
 
 TWO_SEASONS = [game(1, 1, 2, season="20232024"), game(1, 2, 3), game(2, 2, 0, game_id=None)]
 
@@ -58,11 +61,12 @@ def test_a_failed_load_adds_nothing(spark, tmp_path):
     assert games.read().isEmpty()
 
 
-def test_a_load_that_died_between_seasons_is_completed_exactly_once(spark, tmp_path):
+def test_a_load_that_died_between_seasons_is_seen_whole_and_added_once(spark, tmp_path):
     games, rows = GameTable(spark, str(tmp_path / "games")), table(spark, GAME_LOGS, TWO_SEASONS)
     with crash_before_move_to("season=20242025/load=night"):
         games.append(rows, "night")
-    assert_same_rows(games.read(), rows.where("season = '20232024'"))
+    assert_same_rows(games.read(), rows)
+    assert_same_rows(games.read_parts(games.parts()), rows)
 
     games.append(rows, "night")
     assert_same_rows(games.read(), rows)
@@ -91,6 +95,7 @@ def test_a_compaction_that_died_while_swapping_loses_nothing(spark, tmp_path):
     games.append(rows)
     with crash_before_move_to("/games"):
         games.compact()
+    assert_same_rows(games.read(), rows)
 
     games.append(rows)
     assert_same_rows(games.read(), rows.union(rows))
@@ -109,14 +114,50 @@ def test_a_table_in_another_layout_is_adopted_by_compacting_it(spark, tmp_path):
 
 def test_upserts_keep_the_latest_row_through_merges_and_repeats(spark, tmp_path):
     schema = "key bigint, value bigint"
-    log = UpsertLog(Location(spark, str(tmp_path / "log")), schema, ["key"], max_batches=2)
+    log = UpsertLog(Location(spark, str(tmp_path / "log")), schema, ["key"], fan_in=2)
 
     def commit(batch_id: int, *rows: tuple) -> bool:
         return log.commit(batch_id, lambda: small_table(spark, rows, schema))
 
     assert commit(0, (1, 10), (2, 20)) and commit(1, (1, None)) and commit(2, (3, 30))
     assert not commit(1, (1, 99))
-    assert commit(3, (2, 21))
-
-    assert_same_rows(log.read(), [(1, None), (2, 21), (3, 30)])
-    assert [folder.name for folder in log.location.children("batch=")] == ["batch=2", "batch=3"]
+    assert commit(3, (2, 21)) and commit(4, (3, 31))
+
+    assert_same_rows(log.read(), [(1, None), (2, 21), (3, 31)])
+    assert [folder.name for folder in log.location.children("batch=")] == ["batch=3", "batch=4"]
+
+
+def test_a_merge_that_dies_at_any_rename_neither_loses_nor_repeats_a_row(spark, tmp_path):
+    for renames in count():
+        log = BatchLog(Location(spark, str(tmp_path / f"log-{renames}")), "id bigint", ["id"], fan_in=2)
+        commits = [partial(log.commit, n, partial(spark.range, n, n + 1, 1, 1)) for n in range(3)]
+        assert commits[0]() and commits[1]()
+        finished = survives(commits[2], renames)
+        assert_same_rows(log.read(), spark.range(2 + finished))
+        commits[2]()
+        assert_same_rows(spark.read.parquet(log.location.path).select("id"), spark.range(3))
+        if finished:
+            break
+
+
+def test_readers_get_the_old_or_the_new_version_after_a_crash_at_any_rename(spark, tmp_path):
+    def model(mean: float) -> BoostedModel:
+        return BoostedModel(("x",), [[]], mean)
+
+    for renames in range(5):
+        path, folder = str(tmp_path / f"table-{renames}"), str(tmp_path / f"model-{renames}")
+        replace_table(spark.range(1), path)
+        survives(partial(replace_table, spark.range(2), path), renames)
+        assert_same_rows(read_table(spark, path, "id bigint"), spark.range(2 if renames else 1))
+
+        model(1.0).save(spark, folder)
+        survives(partial(model(2.0).save, spark, folder), renames)
+        assert BoostedModel.load(spark, folder).mean == (2.0 if renames > 1 else 1.0)
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with Workspace(spark, "test") as work:
+        passing = work.save(spark.range(3), "passing")
+        lasting = materialize(passing, "lasting")
+    assert not Location(spark, passing.inputFiles()[0]).exists()
+    assert lasting.count() == 3

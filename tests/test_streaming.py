@@ -11,7 +11,9 @@ import pytest
 from panelcast.models.linear import LinearModel
 from panelcast.operators.joins import Lookup
 from panelcast.plans.serving import REPLY_COLUMNS, FormBook
+from panelcast.session import STREAM_BATCH_BYTES
 from panelcast.sources import schemas
+from panelcast.sources.game_table import GameTable
 from panelcast.sources.tables import small_table
 from panelcast.streaming.form import CurrentForm, OpponentAverage, RollingFeatures
 from panelcast.streaming.loading import FirstArrivals, GameLogIngest, LoadMonitor
@@ -40,6 +42,18 @@ def catch_up(job, inbox) -> None:
     job.start(str(inbox), until_caught_up=True).awaitTermination()
 
 
+def die_after_the_first_batch(job, inbox) -> None:
+    process = job.process
+
+    def process_then_die(batch, batch_id):
+        process(batch, batch_id)
+        raise OSError("died before Spark recorded the batch")
+
+    job.process = process_then_die
+    with pytest.raises(Exception, match="died before"):
+        catch_up(job, inbox)
+
+
 @pytest.mark.parametrize(
     "kind", [FirstArrivals, CurrentForm, OpponentAverage, RollingFeatures, LoadMonitor]
 )
@@ -54,16 +68,7 @@ def test_crashes_and_repeated_batches_change_nothing(spark, tmp_path, kind):
     with crash_before_move_to("kept/batch=0"):
         catch_up(job("kept"), inbox)
 
-    dying = job("kept")
-    process = dying.process
-
-    def process_then_die(batch, batch_id):
-        process(batch, batch_id)
-        raise OSError("died before Spark recorded the batch")
-
-    dying.process = process_then_die
-    with pytest.raises(Exception, match="died before"):
-        catch_up(dying, inbox)
+    die_after_the_first_batch(job("kept"), inbox)
 
     stored(spark, inbox, schemas.ARRIVALS, rows[70:])
     restarted, undisturbed = job("kept"), job("at-once")
@@ -86,11 +91,66 @@ def test_a_late_game_revises_only_the_games_within_its_reach(spark, tmp_path):
     assert job.table.read().where("player_id = 1 AND game_id = 6").first().shots_rolling_5 == 2.0
 
 
+def ingest_job(spark, games, quarantine) -> GameLogIngest:
+    rostered = small_table(spark, [("s", 1)], "season string, player_id bigint")
+    return GameLogIngest(spark, str(games), str(quarantine), Lookup(rostered, "season", "player_id"))
+
+
+@pytest.mark.parametrize(
+    ("kind", "figures"),
+    [(CurrentForm, ("n_games", "shots_rolling_5")), (OpponentAverage, ("n_rows", "avg_shots"))],
+)
+def test_a_game_that_is_loaded_between_two_runs_still_counts(spark, tmp_path, kind, figures):
+    games = GameTable(spark, str(tmp_path / "games"))
+    games.append(table(spark, schemas.GAME_LOGS, [game(1, 1, 2)]))
+    with crash_before_move_to("form/batch=-1"):
+        kind(spark, str(tmp_path / "form"), games.read())
+
+    games.append(table(spark, schemas.GAME_LOGS, [game(1, 2, 8)]))
+    offered = [arrival(1, 1, 1, 99), arrival(2, 1, 2, 8)]
+    restarted = kind(spark, str(tmp_path / "form"), games.read())
+    catch_up(restarted, stored(spark, tmp_path / "inbox", schemas.ARRIVALS, offered))
+    assert_same_rows(restarted.table.read().select(*figures), [(2, 5.0)])
+
+
+def test_a_second_stream_is_refused_the_same_quarantine(spark, tmp_path):
+    ingest_job(spark, tmp_path / "games", tmp_path / "quarantine")
+    with pytest.raises(ValueError, match="another stream"):
+        ingest_job(spark, tmp_path / "other-games", tmp_path / "quarantine")
+
+
+def test_a_backlog_is_taken_in_bounded_batches_whose_folders_are_merged(spark, tmp_path, configure):
+    configure(STREAM_BATCH_BYTES, 1)
+    job = FirstArrivals(spark, str(tmp_path / "first"))
+    for n in range(10):
+        stored(spark, tmp_path / "inbox", schemas.ARRIVALS, [arrival(n, 1, n % 9, n)])
+    catch_up(job, tmp_path / "inbox")
+    assert [f.name for f in job.table.location.children("batch=")] == ["batch=7", "batch=8", "batch=9"]
+    assert_same_rows(job.table.read().select("arrival_id"), spark.range(9))
+
+
+def test_what_a_batch_reads_does_not_grow_in_step_with_the_history(spark, tmp_path):
+    def rows_read(n_stored: int) -> int:
+        history = spark.range(n_stored).selectExpr(
+            "id div 800 * 20 + id % 20 AS player_id",
+            "id div 20 AS game_id",
+            "date '2024-01-01' AS game_date",
+            "'BBB' AS opponent_abbrev",
+            "1L AS shots",
+        )
+        job = CurrentForm(spark, str(tmp_path / f"form-{n_stored}"), history)
+        resent, late, new = arrival(1, 3, 5, 2), arrival(2, 900, 7, 2), arrival(3, 3, 50_000, 2)
+        with measured_reading(spark) as reading:
+            job.process(table(spark, schemas.ARRIVALS, [resent, late, new]), 0)
+        assert_same_rows(job.table.batch(0).select("player_id", "n_games"), [(3, 41), (900, 41)])
+        return reading.rows
+
+    assert 0 < rows_read(800_000) < min(2 * rows_read(40_000), 16_000)
+
+
 def test_streamed_games_are_appended_exactly_once_despite_a_crash(spark, tmp_path):
     def job() -> GameLogIngest:
-        rostered = small_table(spark, [("s", 1)], "season string, player_id bigint")
-        places = (str(tmp_path / "games"), str(tmp_path / "quarantine"))
-        return GameLogIngest(spark, *places, Lookup(rostered, "season", "player_id"))
+        return ingest_job(spark, tmp_path / "games", tmp_path / "quarantine")
 
     def land(doc_id: int, *game_ids: int | None, **changes) -> None:
         body = json.dumps({"gameLog": [{"gameId": n, "shots": doc_id} for n in game_ids]})
@@ -99,7 +159,7 @@ def test_streamed_games_are_appended_exactly_once_despite_a_crash(spark, tmp_pat
 
     land(1, 10, None)
     land(2, 11, http_status=500)
-    with crash_before_move_to("load=stream-0"):
+    with crash_before_move_to(f"load={job().stream_id}-0"):
         catch_up(job(), tmp_path / "inbox")
     land(3, 10, 11)
     restarted = job()
@@ -121,3 +181,20 @@ def test_streamed_replies_equal_the_batch_replies(spark, tmp_path):
     expected = FormBook(games).replies(asked, model).select(*REPLY_COLUMNS)
     assert_same_rows(job.replay(asked, "request_id"), expected)
     assert len(job.table.location.children("batch=")) == 3
+
+
+def test_every_request_is_answered_once_despite_crashes(spark, tmp_path):
+    def job() -> PredictionReplies:
+        games = table(spark, schemas.GAME_LOGS, [game(1, 1, 2), game(2, 1, 5)])
+        model = LinearModel(0.0, {"shots_rolling_5": 1.0})
+        return PredictionReplies(spark, str(tmp_path / "replies"), games, model)
+
+    inbox = stored(spark, tmp_path / "inbox", schemas.REQUESTS, [request(1, "1"), request(2, "x")])
+    with crash_before_move_to("replies/batch=0"):
+        catch_up(job(), inbox)
+    die_after_the_first_batch(job(), inbox)
+    restarted = job()
+    catch_up(restarted, stored(spark, inbox, schemas.REQUESTS, [request(3, "2")]))
+
+    replies = restarted.table.read().select("request_id", "predicted_shots")
+    assert_same_rows(replies, [(1, 2.0), (2, None), (3, 5.0)])
