@@ -24,7 +24,7 @@ from panelcast.llm.components import LINKS, connected_components
 from panelcast.llm.ragged import offsets_of
 from panelcast.llm.shingles import shingle_sets
 from panelcast.llm.shipping import ship_library
-from panelcast.operators.joins import narrow_to
+from panelcast.operators.joins import Lookup, narrow_to
 from panelcast.operators.salting import salted_join
 from panelcast.sources.storage import Workspace, materialize
 
@@ -83,18 +83,21 @@ def _join_similar_sets(
     sets: DataFrame, texts: DataFrame, work: Workspace, similarity: Similarity, block_sets: int
 ) -> DataFrame:
     """Links that join all similar ``sets``. Crowded anchors, if any, take a second pass."""
-    indexed = work.save(sketch_index.index_sets(sets, similarity), "index")
-    alone = indexed.withColumn("component", F.col("doc_id"))
+    compare = partial(_compare, sets=sets, texts=texts, work=work, similarity=similarity)
+    lists = work.save(sketch_index.inverted_lists(sets, similarity), "lists")
+    members = lists.where("value = anchor").drop("value").join(sets.drop("sketch"), "set_id")
+    alone = members.withColumn("component", F.col("doc_id"))
     blocks = sketch_index.cut_into_blocks(alone, work, block_sets)
-    links = _compare(sketch_index.first_tiles(blocks, similarity), blocks, texts, work, similarity)
-    crowded = blocks.where("block.piece > 0").select("anchor")
+    links = compare(sketch_index.first_tiles(lists, blocks, similarity), blocks)
+    crowded = blocks.where("block.piece > 0").select("anchor").distinct()
     if crowded.isEmpty():
         return links
 
     joined = connected_components(links, work)
-    blocks = sketch_index.cut_into_blocks(_with_component(indexed, joined), work, block_sets)
-    tiles = sketch_index.remaining_tiles(blocks, crowded, similarity)
-    return joined.union(_compare(tiles, blocks, texts, work, similarity))
+    members = _with_component(blocks.drop("block", "component"), joined)
+    blocks = sketch_index.cut_into_blocks(members, work, block_sets)
+    tiles = sketch_index.remaining_tiles(lists, blocks, Lookup(crowded, "anchor"), work, similarity)
+    return joined.union(compare(tiles, blocks))
 
 
 def _with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
@@ -104,26 +107,36 @@ def _with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def _compare(
-    tiles: DataFrame, blocks: DataFrame, texts: DataFrame, work: Workspace, similarity: Similarity
+    tiles: DataFrame,
+    blocks: DataFrame,
+    sets: DataFrame,
+    texts: DataFrame,
+    work: Workspace,
+    similarity: Similarity,
 ) -> DataFrame:
-    """Verified links within ``tiles``. Only the texts of sets that pass the estimate are moved."""
+    """Verified links within ``tiles``.
+
+    Only the sketches of sets in a tile are moved, and only the texts of those that pass the estimate.
+    """
     sides = F.posexplode(F.array_distinct(F.array("low", "high"))).alias("side", "block")
+    seats = work.save(tiles.select("low", "high", sides).join(blocks, "block"), "seats")
+    sketches = narrow_to(sets.select("set_id", "sketch"), seats, ["set_id"])
     seat = F.struct("side", "doc_id", "component", "n_shingles", "sketch")
     seated = (
-        tiles.select("low", "high", sides)
-        .join(blocks, "block")
+        seats.join(sketches, "set_id")
         .groupBy("low", "high")
         .agg(F.collect_list(seat).alias("seats"))
         .select(F.monotonically_increasing_id().alias("tile"), "seats")
     )
     suspects = seated.mapInArrow(partial(_estimate, similarity=similarity), _SUSPECTS)
     suspects = work.save(suspects, "suspects")
-    return (
+    links = (
         suspects.join(narrow_to(texts, suspects, ["doc_id"]), "doc_id")
         .groupBy("tile")
         .agg(F.collect_set(F.struct("seat", "component", "partners", "text")).alias("seats"))
         .mapInArrow(partial(_verify, similarity=similarity), LINKS)
     )
+    return work.save(links, "links")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

@@ -12,86 +12,86 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.bottom_k import Similarity
 from panelcast.llm.running_totals import with_totals_before
+from panelcast.operators.joins import Lookup
 from panelcast.operators.salting import salted_join
 from panelcast.sources.storage import Workspace
 
 _SHINGLES_PER_SEAT = 2000
 
 
-def index_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``sets`` that could have a link, with the sketch ``values`` that they are listed under.
+def inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per list's ``value`` and ``set_id`` in it, with that set's ``anchor``.
 
     Sketches that share ``t`` values still meet after each has left out its ``t - 1`` commonest
-    ones, so the lists of everyday phrases are never built. The ``anchor`` is one of the commonest
+    ones, so the lists of everyday phrases are never built. The anchor is one of the commonest
     values that remain, which similar sets tend to agree on.
     """
-    retained = sets.select("set_id", F.explode("sketch").alias("value"))
+    by_size = similarity.least_overlaps.tolist()
+    needed = F.get(F.lit(by_size), F.least("n_shingles", F.lit(len(by_size) - 1)).cast("int"))
+    retained = sets.select("set_id", needed.alias("needed"), F.explode("sketch").alias("value"))
     frequencies = retained.groupBy("value").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     rarest_first = (
         salted_join(retained, frequencies, ["value"], spread_by="set_id")
         .where("n_sets is not null")
-        .groupBy("set_id")
+        .repartition("set_id")
+        .groupBy("set_id", "needed")
         .agg(F.sort_array(F.collect_list(F.struct("n_sets", "value"))).alias("shared"))
     )
 
-    by_size = similarity.least_overlaps.tolist()
-    needed = F.get(F.lit(by_size), F.least("n_shingles", F.lit(len(by_size) - 1)).cast("int"))
-    spare = F.size("shared") - needed
+    spare = F.size("shared") - F.col("needed")
     listed = F.slice("shared", 1, spare + similarity.least_shared_lists)
     common = F.filter("listed", lambda v: 2 * v.n_sets >= F.element_at("listed", -1).n_sets)
     return (
-        sets.join(rarest_first, "set_id")
-        .where(spare >= 0)
+        rarest_first.where(spare >= 0)
         .withColumn("listed", listed)
-        .select(
-            *sets.columns,
-            F.col("listed.value").alias("values"),
-            F.array_min(common["value"]).alias("anchor"),
-        )
+        .withColumn("anchor", F.array_min(common["value"]))
+        .select(F.explode("listed.value").alias("value"), "set_id", "anchor")
     )
 
 
-def cut_into_blocks(indexed: DataFrame, work: Workspace, block_sets: int) -> DataFrame:
-    """Give each set a ``block``: its anchor, and which ``piece`` of the anchor's sets it is in.
+def cut_into_blocks(members: DataFrame, work: Workspace, block_sets: int) -> DataFrame:
+    """Give each set a ``block``: its ``anchor``, and which ``piece`` of the anchor's sets it is in.
 
     A piece has at most ``block_sets`` sets, fewer if they are long. Sets of one ``component`` are
     neighbours, so that most pieces of a large group of copies need not be compared with each other.
     """
     seats = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SEAT)
     order = ["component", "set_id"]
-    seated = with_totals_before(indexed, work, ["anchor"], order, seats_before=seats)
+    seated = with_totals_before(members, work, ["anchor"], order, seats_before=seats)
     block = _block(F.col("anchor"), F.floor(F.col("seats_before") / block_sets))
-    return work.save(seated.select(*indexed.columns, block.alias("block")), "blocks")
+    return work.save(seated.select(*members.columns, block.alias("block")), "blocks")
 
 
-def first_tiles(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+def first_tiles(lists: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles for all overlaps among first pieces, and a chain through each anchor's later pieces.
 
     The chain joins up a large group of copies at a cost in proportion to its size.
     """
-    entries = _list_entries(blocks.where("block.piece = 0"))
+    entries = _list_entries(lists, blocks.where("block.piece = 0"))
     later = blocks.where("block.piece > 0").select("block").distinct()
     previous = _block(F.col("block.anchor"), F.col("block.piece") - 1)
     chain = later.select(F.explode(F.array(previous, "block")), "block")
     return _overlaps(entries, entries, F.expr("a.block <= b.block"), similarity).union(chain)
 
 
-def remaining_tiles(blocks: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
+def remaining_tiles(
+    lists: DataFrame, blocks: DataFrame, crowded: Lookup, work: Workspace, similarity: Similarity
+) -> DataFrame:
     """Tiles for the overlaps of the ``crowded`` anchors that could still join two components.
 
     Of two entries with different components, one lies outside the list's commonest component, so
     only those outsiders are paired with the rest of their list.
     """
-    crowded = crowded.distinct().withColumn("crowded", F.lit(True))
-    same_list = Window.partitionBy("value")
+    values = crowded.join_to(lists, "set_id", "inner", keys_of=lists).select("value").distinct()
+    open_lists = Lookup(values, "value").join_to(lists, "set_id", "inner", keys_of=lists)
+    commonest = F.mode("component", deterministic=True).over(Window.partitionBy("value"))
     entries = (
-        _list_entries(blocks)
-        .join(crowded, F.col("block.anchor") == F.col("anchor"), "left")
-        .withColumn("open", F.max("crowded").over(same_list))
-        .withColumn("commonest", F.mode("component", deterministic=True).over(same_list))
-        .where("open")
-        .withColumn("outsider", F.expr("(component = commonest) is not true"))
+        _list_entries(open_lists, blocks)
+        .join(crowded.rows, F.col("block.anchor") == F.col("anchor"), "left")
+        .withColumn("crowded", F.col("anchor").isNotNull())
+        .withColumn("outsider", ~(F.col("component") == commonest).eqNullSafe(True))
     )
+    entries = work.save(entries, "entries")
     once = F.expr("(a.crowded or b.crowded) and (a.block <= b.block or not b.outsider)")
     return _overlaps(entries.where("outsider"), entries, once, similarity)
 
@@ -100,10 +100,10 @@ def _block(anchor: Column, piece: Column) -> Column:
     return F.struct(anchor.alias("anchor"), piece.alias("piece"))
 
 
-def _list_entries(blocks: DataFrame) -> DataFrame:
+def _list_entries(lists: DataFrame, blocks: DataFrame) -> DataFrame:
     """One row per list and block, with the ``component`` of its sets if they all have the same."""
     only_component = F.when(F.min("component") == F.max("component"), F.min("component"))
-    postings = blocks.select(F.explode("values").alias("value"), "block", "component")
+    postings = lists.select("value", "set_id").join(blocks, "set_id")
     return postings.groupBy("value", "block").agg(only_component.alias("component"))
 
 

@@ -100,9 +100,9 @@ def test_crowds_chains_and_shared_passages_lose_no_link(spark, as_if_huge, width
 def test_a_crowd_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
     compare, n_tiles = near_duplicates._compare, []
 
-    def counting(tiles, *arguments):
+    def counting(tiles, blocks, **settings):
         n_tiles.append(tiles.count())
-        return compare(tiles, *arguments)
+        return compare(tiles, blocks, **settings)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
     rows = numbered([edited(words(100, 0), 1, seed) for seed in range(1, 1601)])
