@@ -3,20 +3,27 @@
 Every stage is a function ``(spark, docs, sf_dir)``. Its result is written as Parquet and read again
 as the next stage's ``docs``. All stages but the last return whole rows with the columns they were
 given, whatever those are called, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py DATA_DIR TARGET
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm.bottom_k import Similarity
 from panelcast.llm.language import LanguageIdentifier
 from panelcast.llm.mixing import Mix, Recipe, repeating_weights
 from panelcast.llm.near_duplicates import drop_near_duplicates
-from panelcast.llm.packing import pack_documents
+from panelcast.llm.packing import assemble_sequences, pack_documents
 from panelcast.llm.tokenizing import Vocabulary
+from panelcast.session import build_session
 from panelcast.sources.storage import materialize
-from panelcast.sources.tables import input_path
+from panelcast.sources.tables import input_path, replace_table
+
+TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources at weights 3, 1, 2 to 150% of the words, in shuffled shards.
 
-    A document appears up to twice, under its own id, or not at all. Null is a source like any other.
+    A document appears up to twice, under its own id, or not at all. Null is a source of its own.
     """
     return Mix.plan(docs, Recipe(repeating_weights(3, 1, 2), budget=1.5, max_epochs=2)).documents()
 
@@ -49,7 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is just the end token, and a repeated row is packed once per repeat.
     """
-    return pack_documents(docs, Vocabulary.load(spark, "byte_bpe_50k.json"), length=1024, end_id=0)
+    return pack_documents(docs, Vocabulary.load(spark, TOKENIZER), SEQUENCE_TOKENS, END_ID)
 
 
 STAGES = [
@@ -66,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Replace the table TARGET by the padded sequences of the documents in DATA_DIR."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", metavar="DATA_DIR")
+    parser.add_argument("target", metavar="TARGET")
+    given = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), given.data_dir)
+    replace_table(assemble_sequences(pieces, SEQUENCE_TOKENS, pad_id=END_ID), given.target)
+
+
+if __name__ == "__main__":
+    main()
