@@ -27,8 +27,8 @@ _WIDEST = max(_FILTER_WIDTHS)
 _STRIDE = WINDOW_BYTES - _WIDEST
 
 # All filters share one matrix as tall as the widest. This marks the rows that each filter uses.
-_FILTER_MASK = (
-    np.arange(_WIDEST).repeat(_EMBEDDING_SIZE)[:, None] < np.repeat(_FILTER_WIDTHS, _FILTERS_PER_WIDTH)
+_FILTER_MASK = np.less.outer(
+    np.arange(_WIDEST).repeat(_EMBEDDING_SIZE), np.repeat(_FILTER_WIDTHS, _FILTERS_PER_WIDTH)
 )
 
 

@@ -165,7 +165,10 @@ def _render(part: dict, template: Template, costs: Costs) -> dict:
         return (template.ending if follows_message else "") + template.opening.format(role=role)
 
     for turn, edit in zip(part["turns"], edits):
-        lead = template.joiner if edit.merged else "".join(map(opening, (*edit.inserted, edit.role)))
+        if edit.merged:
+            lead = template.joiner
+        else:
+            lead = "".join(opening(role) for role in (*edit.inserted, edit.role))
         pieces += [lead, turn["text"]]
         start, length = length + len(lead), length + len(lead) + len(turn["text"])
         spans.append((turn["place"]["turn"], edit.role, start, length))

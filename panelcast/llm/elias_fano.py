@@ -1,8 +1,8 @@
 """Elias-Fano coding of non-decreasing integers (Vigna, "Quasi-succinct indices").
 
 ``n`` values up to ``u`` take about ``2 + log2(u / n)`` bits each. The low bits of each value are
-stored as they are. The high bits of value ``i`` set bit ``high + i`` of a bit vector, so finding the
-``i``-th set bit, with the help of a sample of their places, gives the value back.
+stored as they are. The high bits of value ``i`` set bit ``high + i`` of a bit vector, so finding
+the ``i``-th set bit, with the help of a sample of their places, gives the value back.
 """
 
 from __future__ import annotations

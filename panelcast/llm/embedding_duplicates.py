@@ -24,6 +24,7 @@ from panelcast.llm.vectors import as_matrix, is_finite
 from panelcast.operators.joins import Lookup
 from panelcast.operators.salting import salted_join
 from panelcast.session import shuffle_partitions
+from panelcast.sources.schemas import column_names
 from panelcast.sources.storage import Workspace, materialize
 
 _TILE = ["kind", "low", "high"]
@@ -77,8 +78,8 @@ def find_embedding_duplicates(
 def _fingerprinted(embeddings: DataFrame) -> DataFrame:
     """Add 128 bits that stand for the label and the vector, if the row can have links."""
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
-    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite(F.col("embedding"))
-    usable &= F.exists("embedding", lambda component: component != 0)
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
+    usable &= is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("a", "b"))
     return rows.withColumn("fingerprint", F.when(usable, F.struct(*halves)))
 
@@ -115,7 +116,8 @@ def _screen(classes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
         quantize("embedding").alias("quantized"),
         "n_blocks",
     )
-    seated = coded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    seated = coded.withColumn("other", every_block).select(
         "kind",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
@@ -143,8 +145,8 @@ def _confirm(suspects: DataFrame, classes: DataFrame, threshold: float) -> DataF
             if (root[linked] != root[row]).any():
                 merged = np.append(root[linked], root[row])
                 root[np.isin(root, merged)] = merged.min()
-        found = {"class_id": tile["class_id"], "node": tile["node"], "root": root, "n_links": n_links}
-        return pa.table(found).filter(n_links > 0)
+        found = [tile["class_id"], tile["node"], root, n_links]
+        return pa.table(found, list(column_names(_LINKED))).filter(n_links > 0)
 
     whole = suspects.join(classes.select("class_id", "node", "copies", "embedding"), "class_id")
     return whole.groupBy(*_TILE).applyInArrow(confirm_tile, _LINKED)

@@ -44,7 +44,8 @@ class LanguageIdentifier:
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
         windows = cut_windows(*flat_bytes(sample["excerpt"].combine_chunks()))
         codes, texts, _ = map(np.concatenate, zip(*windows))
-        return cls(tuple(languages), train_network(codes, labels[texts], len(languages), steps, seed))
+        network = train_network(codes, labels[texts], len(languages), steps, seed)
+        return cls(tuple(languages), network)
 
     def prediction(self, text: Column) -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its probability, ``score``.
@@ -88,7 +89,9 @@ class LanguageIdentifier:
         """
         text = F.col("text").cast("string")
         lettered = docs.where(text.rlike(_LETTER))
-        return lettered.where(self.prediction(text).score >= min_score) if self.languages else lettered
+        if not self.languages:
+            return lettered
+        return lettered.where(self.prediction(text).score >= min_score)
 
 
 def _sample(labelled: DataFrame, sample_rows: int, seed: int) -> pa.Table:

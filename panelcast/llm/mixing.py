@@ -35,7 +35,8 @@ def named_weights(weights: Mapping[str, float], otherwise: float = 0.0) -> Colum
 
 def repeating_weights(*weights: float) -> Column:
     """The ``weights`` in turn, over the sources in code point order with the null source last."""
-    return F.get(F.lit([float(w) for w in weights]), (F.col("source_rank") % len(weights)).cast("int"))
+    turn = (F.col("source_rank") % len(weights)).cast("int")
+    return F.get(F.lit([float(weight) for weight in weights]), turn)
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ class Recipe:
     """What to mix. ``weight`` is an expression of ``source`` and ``source_rank``.
 
     The mix has ``budget`` times the words of the corpus, or all that ``max_epochs`` allows. It is
-    dealt in blocks of ``block_documents`` to at least ``min_shards`` shards of about ``shard_words``.
+    dealt in blocks of ``block_documents`` to ``min_shards`` or more shards, of at most about
+    ``shard_words`` each.
     """
 
     weight: Column
@@ -73,8 +75,8 @@ class Mix:
     @classmethod
     def plan(cls, docs: DataFrame, recipe: Recipe) -> Mix:
         words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))
-        sizes = docs.select(_identity(), _source_key(), F.zeroifnull(words).cast("bigint").alias("size"))
-        sizes = materialize(sizes, "sizes")
+        size = F.zeroifnull(words).cast("bigint").alias("size")
+        sizes = materialize(docs.select(_identity(), _source_key(), size), "sizes")
         with Workspace(docs.sparkSession, "mixing") as work:
             units = sizes.groupBy("identity", "source_key").agg(F.sum("size").alias("words"))
             units = work.save(units, "units")
@@ -168,7 +170,7 @@ def _draw(units: DataFrame, sources: Lookup, recipe: Recipe, work: Workspace) ->
 
     in_last_epoch = F.expr("(rank < stop or rank = closer) is true").cast("int")
     times = (F.col("epochs") + in_last_epoch).cast("int")
-    rank = F.when(F.col("epoch") < F.col("epochs"), F.col("rank")).otherwise(F.least("rank", "stop"))
+    rank = F.when(F.expr("epoch < epochs"), F.col("rank")).otherwise(F.least("rank", "stop"))
     position = F.col("epoch") * F.col("n_units") + rank
     return (
         Lookup(endings, "source_rank")

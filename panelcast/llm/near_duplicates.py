@@ -116,7 +116,7 @@ def _compare(
 ) -> DataFrame:
     """Verified links within ``tiles``.
 
-    Only the sketches of sets in a tile are moved, and only the texts of those that pass the estimate.
+    Only the sketches of sets in a tile are moved, and the texts of those that pass the estimate.
     """
     sides = F.posexplode(F.array_distinct(F.array("low", "high"))).alias("side", "block")
     seats = work.save(tiles.select("low", "high", sides).join(blocks, "block"), "seats")
@@ -173,7 +173,8 @@ def _estimate(tiles: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
             plausible = np.zeros_like(wanted)
             for row, others in similarity.plausible_partners(sketch[tile], size[tile], wanted):
                 plausible[row, others] = plausible[others, row] = True
-            partners += [bits.tobytes() if bits.any() else None for bits in np.packbits(plausible, 1)]
+            packed = np.packbits(plausible, axis=1)
+            partners += [bits.tobytes() if bits.any() else None for bits in packed]
 
         tile_of = np.repeat(np.arange(len(batch)), np.diff(offsets))
         yield pa.record_batch(

@@ -34,13 +34,13 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document in a sequence of at most ``length`` tokens.
 
-    A piece holds ``length`` of its document's ``doc_tokens`` ids from ``start`` on, as little-endian
-    unsigned 32-bit ``token_ids``, and lies at ``offset`` in ``sequence_id``. Sequences are numbered
-    from 0 along the curve. Each document ends with ``end_id``.
+    A piece holds ``length`` of its document's ``doc_tokens`` ids from ``start`` on, as
+    little-endian unsigned 32-bit ``token_ids``, and lies at ``offset`` in ``sequence_id``.
+    Sequences are numbered from 0 along the curve. Each document ends with ``end_id``.
 
     Only ``doc_id`` and the whole ``text`` are read. A null text is empty, and a null id is passed
-    on. Ties on the curve go by id. The repeats of a row, such as a mix makes, follow in further laps
-    of the curve, so that a document does not sit beside itself. No rows give no rows.
+    on. Ties on the curve go by id. The repeats of a row, such as a mix makes, follow in further
+    laps of the curve, so that a document does not sit beside itself. No rows give no rows.
     """
     if length < 1:
         raise ValueError("a sequence needs room for a token")

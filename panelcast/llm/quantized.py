@@ -4,7 +4,7 @@ A unit vector is ``u = scale * codes + e`` with ``|e| <= error``. For two of the
 
     u . v = scale_u * scale_v * (codes_u . codes_v) + e_u . v + (u - e_u) . e_v,
 
-so by Cauchy-Schwarz the product of the codes is off by at most ``error_u + (1 + error_u) * error_v``.
+so by Cauchy-Schwarz the first term is off by at most ``error_u + (1 + error_u) * error_v``.
 """
 
 from __future__ import annotations
@@ -46,17 +46,16 @@ class Quantized(NamedTuple):
         The integer products are taken in floats, for the speed of BLAS, wide enough to be exact.
         """
         exact = np.float32 if self.codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
-        other_codes = self.codes[columns].astype(exact).T
-        other_scale, other_error = self.scale[columns].astype(exact), self.error[columns].astype(exact)
+        other_codes, other_scale, other_error = (part[columns].astype(exact) for part in self)
         step = max(_PRODUCTS_AT_ONCE // max(len(columns), 1), 1)
         for own in np.split(rows, range(step, len(rows), step)):
             spread = 1 + self.error[own, None]
-            bound = self.codes[own].astype(exact) @ other_codes
+            bound = self.codes[own].astype(exact) @ other_codes.T
             bound *= other_scale
             bound *= (self.scale[own, None] / spread).astype(exact)
             bound += other_error
-            possible = bound >= ((threshold - _SLACK - self.error[own, None]) / spread).astype(exact)
-            possible &= own[:, None] < columns
+            needed = (threshold - _SLACK - self.error[own, None]) / spread
+            possible = (bound >= needed.astype(exact)) & (own[:, None] < columns)
             for place in np.flatnonzero(possible.any(axis=1)):
                 yield own[place], columns[possible[place]]
 

@@ -67,11 +67,13 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens, and give each piece's place and checksum."""
+    """Pack all documents into 1024-token sequences, and give each piece's place and checksum."""
     vocabulary = Vocabulary.load(spark, "byte_bpe_50k.json")
     pieces = pack_documents(_table(spark, data_dir, "documents"), vocabulary, length=1024, end_id=0)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

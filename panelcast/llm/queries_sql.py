@@ -24,7 +24,8 @@ split AS (
 shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', first, second) AS shingle
     FROM (
-        SELECT doc_id, unnest(words[:greatest(len(words) - 1, 1)]) AS first, unnest(words[2:]) AS second
+        SELECT doc_id, unnest(words[:greatest(len(words) - 1, 1)]) AS first,
+            unnest(words[2:]) AS second
         FROM split
     )
 ),
@@ -61,7 +62,8 @@ scored AS (
     FROM whole q JOIN whole c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored
 QUALIFY rank <= 5

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.sources.storage import Workspace
@@ -37,13 +37,14 @@ def with_totals_before(
     )
 
     earlier_rows = _earlier(Window.partitionBy(*by, "_range").orderBy(*order))
-    totals = [
-        (F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(f"_carried.{name}")).alias(name)
+    totals = {
+        name: F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(f"_carried.{name}")
         for name, value in values.items()
-    ]
+    }
     continued = F.struct(*by, "_range") == F.col("_continued")
-    return ranged.join(F.broadcast(carried), continued, "left").select(*rows.columns, *totals)
+    summed = ranged.join(F.broadcast(carried), continued, "left").withColumns(totals)
+    return summed.select(*rows.columns, *values)
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

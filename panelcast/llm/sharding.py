@@ -122,5 +122,6 @@ def _place_tier(groups: DataFrame, tier: _Tier, loads: list[int], chunk_groups:
         return chunk.append_column("shard", pa.array(shard))
 
     chunk = F.pmod("group", F.lit(-(-tier.n_groups // chunk_groups)))
-    own = groups.where(F.col("size").between(tier.smallest, tier.largest)).withColumn("chunk", chunk)
-    return own.groupBy("chunk").applyInArrow(place_chunk, "group bigint, size bigint, shard int")
+    own = groups.where(F.col("size").between(tier.smallest, tier.largest))
+    chunks = own.withColumn("chunk", chunk).groupBy("chunk")
+    return chunks.applyInArrow(place_chunk, "group bigint, size bigint, shard int")

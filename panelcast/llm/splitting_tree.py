@@ -63,7 +63,7 @@ def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) ->
     The kinds are halved again and again, and each half's share of the draws is hypergeometric.
     """
     levels = F.length(F.bin(F.size(counts)))
-    widths = F.transform(F.sequence(levels - 1, F.lit(0)), lambda level: F.pow(2, level).cast("int"))
+    widths = F.transform(F.sequence(levels - 1, F.lit(0)), lambda n: F.pow(2, n).cast("int"))
 
     def halve(shares: Column, width: Column) -> Column:
         def halves(share: Column, place: Column) -> Column:

@@ -51,7 +51,7 @@ def write_token_file(uri: str, batches: Iterable[EncodedDocuments]) -> tuple[pa.
 
 
 class TokenFile:
-    """An open token file. Documents are numbered from 0, and only the encoded index is in memory."""
+    """An open token file. Documents are numbered from 0, and only the index is in memory."""
 
     def __init__(self, uri: str):
         file_system, path = FileSystem.from_uri(uri)
@@ -86,7 +86,8 @@ class TokenFile:
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids between two offsets."""
         width = self._id_type.itemsize
-        return np.frombuffer(self._file.read_at(width * (stop - start), width * start), self._id_type)
+        content = self._file.read_at(width * (stop - start), width * start)
+        return np.frombuffer(content, self._id_type)
 
     def doc_ids(self, start: int, stop: int) -> pa.Array:
         """The ``doc_id`` of documents ``start..stop - 1``."""

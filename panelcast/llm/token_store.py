@@ -81,7 +81,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     store = Location(spark, path)
     manifest = spark.read.parquet((store / "manifest").path).select("file", "start")
     read = partial(_read_files, folder=(store / "files").uri())
-    return manifest.repartitionByRange(shuffle_partitions(spark), "start").mapInArrow(read, _DOCUMENTS)
+    spread = manifest.repartitionByRange(shuffle_partitions(spark), "start")
+    return spread.mapInArrow(read, _DOCUMENTS)
 
 
 def _write_files(

@@ -78,7 +78,9 @@ class Encoder:
     that adds a space before every input, is given whole texts instead.
     """
 
-    def __init__(self, tokenizer: Tokenizer, batch_bytes: int = 2 << 20, cache_bytes: int = 48 << 20):
+    def __init__(
+        self, tokenizer: Tokenizer, batch_bytes: int = 2 << 20, cache_bytes: int = 48 << 20
+    ):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -138,7 +140,8 @@ class Encoder:
         after_wide = 1 + np.flatnonzero(is_cut[1:] & (window >= 0x80))
         ending = window[after_wide - 1].astype(np.int32)
         for length, spaces in _WIDE_SPACES.items():
-            ending |= window.take(after_wide - length, mode="clip").astype(np.int32) << 8 * (length - 1)
+            earlier = window.take(after_wide - length, mode="clip").astype(np.int32)
+            ending |= earlier << (8 * (length - 1))
             is_cut[after_wide[np.isin(ending, spaces)]] = False
         return is_cut
 

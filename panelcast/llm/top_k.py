@@ -77,7 +77,12 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 
 
 def _search(
-    queries: DataFrame, choose: _Choice, candidates: DataFrame, blocks: list[int], k: int, lists: int
+    queries: DataFrame,
+    choose: _Choice,
+    candidates: DataFrame,
+    blocks: list[int],
+    k: int,
+    lists: int,
 ) -> DataFrame:
     """Each query's ``k`` best among the candidates that ``choose`` picks in any tile."""
     n_rows, n_columns = blocks
@@ -150,7 +155,7 @@ def _exact_operands(
     kind = np.float64 if bound < 2**50 else object
 
     def sliced(side: np.ndarray) -> np.ndarray:
-        width = shared // lists + 1 if shared % lists or not shared else shared // lists
+        width = max(-(-shared // lists), 1)
         padded = np.pad(side[:, :shared], [(0, 0), (0, lists * width - shared)])
         return padded.astype(kind).reshape(len(side), lists, width).swapaxes(0, 1)
 

@@ -26,7 +26,7 @@ CLASHING = (
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """Rows that begin like ``DOCUMENTS``, with nulls for the rest and with clashing extra columns."""
+    """Rows that begin like ``DOCUMENTS``, with nulls for the rest and clashing extra columns."""
     padded = [[*row, *[None] * (4 - len(row))] for row in rows]
     return with_clashing_columns(small_table(spark, padded, DOCUMENTS))
 

@@ -31,7 +31,7 @@ def can_repair(roles: tuple, state: str, budget: int, costs: Costs) -> bool:
         return budget >= 0
     moves = [(roles, role, costs.insert) for role in FOLLOWERS[state]]
     if roles:
-        moves += [(roles[1:], role, costs.relabel * (role != roles[0])) for role in FOLLOWERS[state]]
+        moves += [(roles[1:], to, costs.relabel * (to != roles[0])) for to in FOLLOWERS[state]]
         if state != START:
             moves.append((roles[1:], state, costs.merge + costs.relabel * (state != roles[0])))
     return any(can_repair(rest, role, budget - cost, costs) for rest, role, cost in moves)
@@ -55,7 +55,7 @@ def test_each_kind_of_edit(spark):
         "system user assistant": ("[system:0][user:1][assistant:2]", 0, 0, 0, 0),
         "user user assistant": ("[user:0+1][assistant:2]", 1, 0, 0, 1),
         "assistant user": ("[user:][assistant:0][user:1][assistant:]", 0, 0, 2, 4),
-        "user assistant system assistant": ("[user:0][assistant:1][user:2][assistant:3]", 0, 1, 0, 3),
+        "user bot system bot": ("[user:0][assistant:1][user:2][assistant:3]", 0, 1, 0, 3),
         "Human GPT function bot": ("[user:0][assistant:1][tool:2][assistant:3]", 0, 0, 0, 0),
     }
     rows = [

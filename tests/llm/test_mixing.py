@@ -50,8 +50,8 @@ def test_the_tree_deals_every_ticket_once_to_equal_shards(spark, shards):
 
 
 def test_sources_come_close_to_targets_that_are_capped_and_reshared(spark, as_if_huge):
-    # In code point order the weights are 3, 1, 2 and 3. Of the 7,380 words to share, Z can take only
-    # 820, after which the null source is full at 1,640. The other two split the remaining 4,920.
+    # In code point order the weights are 3, 1, 2 and 3. Of the 7,380 words to share, Z can take
+    # only 820, and then the null source is full at 1,640. The other two split the remaining 4,920.
     targets = {"Z": 820, "a": 1640, "é": 3280, None: 1640}
     lengths = {"Z": [*range(1, 28), 32], "a": [*range(1, 41)] * 2, None: range(1, 41)}
     lengths["é"] = [*lengths["a"], *lengths["Z"]]

@@ -30,16 +30,15 @@ def shingles(text: str | None, width: int) -> set[tuple[bytes, ...]]:
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     named = [entry for entry in sets if entry[0] is not None]
-    links = [
-        (a, b) for (a, x), (b, y) in combinations(named, 2) if x and 5 * len(x & y) >= 4 * len(x | y)
-    ]
+    pairs = combinations(named, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 5 * len(x & y) >= 4 * len(x | y)]
     component = smallest_linked((doc_id for doc_id, _ in named), links)
     return [(i, len(own), component.get(i), component.get(i) == i) for i, own in sets]
 
 
 def edited(original: list[str], n_edits: int, seed: int) -> list[str]:
-    copy = list(original)
-    for place, word in zip(random.Random(seed).sample(range(len(copy)), n_edits), words(n_edits, seed)):
+    copy, places = list(original), random.Random(seed).sample(range(len(original)), n_edits)
+    for place, word in zip(places, words(n_edits, seed)):
         copy[place] = word
     return copy
 
@@ -54,7 +53,8 @@ def numbered(texts: list[list[str]]) -> list[tuple]:
 def test_hashed_shingles_overlap_like_the_shingles_themselves(texts, width):
     hashed = [set(found.tolist()) for found in shingle_sets(pa.array(texts, pa.string()), width)]
     plain = [shingles(text, width) for text in texts]
-    assert [len(x & y) for x in hashed for y in hashed] == [len(x & y) for x in plain for y in plain]
+    overlaps = [len(x & y) for x in hashed for y in hashed]
+    assert overlaps == [len(x & y) for x in plain for y in plain]
 
 
 @pytest.mark.parametrize("union", [5, 60, 100, 300, 5000])
@@ -66,7 +66,8 @@ def test_the_estimate_passes_pairs_at_the_threshold_and_stops_distant_ones(union
         sets = [np.sort(values[apart // 2 :]), np.sort(values[: union - apart + apart // 2])]
         sketches = [own[: PAIRS.sketch_size] for own in sets]
         wanted = np.array([[False, True], [False, False]])
-        ((_, partners),) = PAIRS.plausible_partners(sketches, np.array(list(map(len, sets))), wanted)
+        sizes = np.array([len(own) for own in sets])
+        ((_, partners),) = PAIRS.plausible_partners(sketches, sizes, wanted)
         return len(partners) == 1
 
     assert all(passes(0.8) for _ in range(2000))

@@ -31,7 +31,7 @@ def test_the_curve_visits_every_cell_once_in_steps_of_one(dimensions, bits):
     assert (np.abs(np.diff(cells[index.argsort()], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_every_id_of_odd_rows_lies_in_one_piece_and_sequences_are_full(spark, configure, vocabulary):
+def test_every_id_of_odd_rows_lies_in_one_piece_of_full_sequences(spark, configure, vocabulary):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [*odd_rows(), *((100 + n, prose(n, n)) for n in range(80))]
     packed = pack_documents(documents(spark, rows), vocabulary, length=64, end_id=0)
@@ -62,7 +62,7 @@ def test_neighbours_are_alike_but_a_repeated_row_is_not_beside_itself(spark, voc
 
 
 @pytest.mark.parametrize(("n_words", "padding"), [(10, [9] * 5), (11, [])])
-def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, vocabulary, n_words, padding):
+def test_the_last_sequence_is_padded_unless_a_power_of_two(spark, vocabulary, n_words, padding):
     text = " a" * n_words
     pieces = pack_documents(documents(spark, [(5, text)]), vocabulary, length=8, end_id=0)
     first, last = sorted(assemble_sequences(pieces, length=8, pad_id=9).collect())

@@ -25,9 +25,9 @@ from tests.llm.corpus import (
 
 # Pieces of text around which a cut could change the tokens.
 FRAGMENTS = [
-    *("a", "The", "s", "ll", "İ", "Σ", "é", "é", "̸", "à", "ß", "語", "。", "😀", "42"),
-    *(" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "᠎", " "),
-    *(" ", "　", "​", "﻿", "'", "'s", ".", "!!", "<", "=", "|", "_"),
+    *("a", "The", "s", "ll", "İ", "Σ", "é", "e\u0301", "\u0338", "à", "ß", "語", "。", "😀", "42"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "\u180e", "\u2003"),
+    *("\u2028", "\u3000", "\u200b", "\ufeff", "'", "'s", ".", "!!", "<", "=", "|", "_"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
