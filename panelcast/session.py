@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, pairwise
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,6 +31,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
+def one_ahead(spark: SparkSession, prepare: Callable, items: Sequence) -> Iterator:
+    """``prepare`` each item in turn, working on the next while the caller uses the current one."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        started = (pool.submit(inheritable_thread_target(spark)(prepare), item) for item in items)
+        for current, _ in pairwise(chain(started, [None])):
+            yield current.result()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks read a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
