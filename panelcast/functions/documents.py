@@ -66,7 +66,7 @@ def parse_arrays(body: Column, arrays: Sequence[str], item_schema: str) -> Colum
 
 
 def _with_shorter_numbers(body: Column) -> Column:
-    """The parser refuses numbers of over 1,000 characters. Runs of 300 digits fit no column either."""
+    """The parser refuses numbers of over 1,000 characters. No column holds 300 digits either."""
     return F.regexp_replace(body, rf'("{_STRING_CONTENT}"?)|([0-9]{{300}})[0-9]++', "$1$2")
 
 

@@ -74,15 +74,21 @@ def ingest_by_club(
 class _UnitInputs:
     """The replies and the stored keys of some units of one season, sorted out by unit.
 
-    The feed and the game table are scanned once for all of them, and a unit then reads only its own.
+    The feed and the game table are scanned once for all of them. A unit then reads only its own.
     """
 
     def __init__(
-        self, units: list[Row], players: DataFrame, docs: DataFrame, games: DataFrame, work: Workspace
+        self,
+        units: list[Row],
+        players: DataFrame,
+        docs: DataFrame,
+        games: DataFrame,
+        work: Workspace,
     ):
         wanted = players.where(F.col("unit_no").between(units[0].unit_no, units[-1].unit_no))
         homes = Lookup(wanted.drop("season"), "player_id")
-        docs = docs.where((F.col("season") == units[0].season) & (F.col("game_type") == REGULAR_SEASON))
+        regular = docs.where(F.col("game_type") == REGULAR_SEASON)
+        docs = regular.where(F.col("season") == units[0].season)
         keys = narrow_to(games, wanted, ["player_id"]).select(*GAME_KEY).dropna()
 
         def by_unit(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -99,5 +105,6 @@ class _UnitInputs:
 
     def unseen_games(self, unit_no: int) -> DataFrame:
         """The games that a unit adds. Units of one season share no player, and so no key."""
-        offered, keys = (rows.where(F.col("unit_no") == unit_no) for rows in (self._offered, self._keys))
-        return first_unseen(offered.drop("unit_no"), keys, GAME_KEY, crawl.LOAD_ORDER)
+        own = F.col("unit_no") == unit_no
+        offered = self._offered.where(own).drop("unit_no")
+        return first_unseen(offered, self._keys.where(own), GAME_KEY, crawl.LOAD_ORDER)

@@ -82,7 +82,8 @@ def refresh_features(
     season_totals = read_table(spark, totals, schemas.SEASON_TOTALS)
     revision = Revision(all_games, new_games, season_totals, season_map)
     stored = read_table(spark, target, f"{schemas.FEATURES}, quarter date")
-    quarters = [row[0] for row in revision.rows.select(_quarter_name(_quarter())).distinct().collect()]
+    revised = revision.rows.select(_quarter_name(_quarter())).distinct()
+    quarters = [name for (name,) in revised.collect()]
     log.info("rewriting %d quarters of %s", len(quarters), target)
     reached = stored.where(_quarter_name(F.col("quarter")).isin(quarters)).drop("quarter")
     draft = _write_quarters(revision.unaffected(reached).union(revision.rows), table)

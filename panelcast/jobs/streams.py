@@ -47,14 +47,14 @@ def stream_first_arrivals(
 def stream_current_form(
     spark: SparkSession, inbox: str, games: str, target: str, until_caught_up: bool = False
 ) -> StreamingQuery:
-    """Keep every player's form in TARGET, from GAMES as at the first start and arrivals in INBOX."""
+    """Keep every player's form in TARGET, from GAMES at the first start and arrivals in INBOX."""
     return CurrentForm(spark, target, GameTable(spark, games).read()).start(inbox, until_caught_up)
 
 
 def stream_opponent_average(
     spark: SparkSession, inbox: str, games: str, target: str, until_caught_up: bool = False
 ) -> StreamingQuery:
-    """Keep every opponent's mean in TARGET, from GAMES as at the first start and arrivals in INBOX."""
+    """Keep every opponent's mean in TARGET, from GAMES at the first start and arrivals in INBOX."""
     job = OpponentAverage(spark, target, GameTable(spark, games).read())
     return job.start(inbox, until_caught_up)
 

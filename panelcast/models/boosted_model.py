@@ -88,7 +88,7 @@ class BoostedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel | None:
-        """The saved model, or None if it was withdrawn. It is data only, so loading runs no code."""
+        """The saved model, or None if it was withdrawn. Loading runs no code from the file."""
         saved = current_version(Location(spark, folder))
         if (saved / _NO_MODEL_FILE).exists():
             return None

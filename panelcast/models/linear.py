@@ -75,8 +75,8 @@ class Moments:
     def fit(self, inputs: Sequence[str], label: str) -> LinearModel | None:
         """Unpenalised least squares with an intercept; None without rows.
 
-        Without inputs this is the label's mean. Inputs that are collinear to machine precision share
-        their weight. Infinite or NaN values are an error.
+        Without inputs this is the label's mean. Inputs that are collinear to machine precision
+        share their weight. Infinite or NaN values are an error.
         """
         if not self.n_rows:
             return None
@@ -105,7 +105,7 @@ class Moments:
         return float(correlation[0, 1].clip(-1, 1)) if correlation.diagonal().all() else None
 
     def independent(self, inputs: Sequence[str]) -> list[str]:
-        """The inputs that are neither constant nor, within rounding, a linear mix of earlier ones."""
+        """The inputs that are neither constant nor, within rounding, a mix of earlier ones."""
         self._require_finite(inputs)
         rounding = len(inputs) * math.sqrt(self.n_rows) * _EPSILON
         kept: list[str] = []
@@ -119,7 +119,8 @@ class Moments:
         return self.columns.index(column) + 1
 
     def _not_finite(self, columns: Sequence[str]) -> list[str]:
-        return [name for name in columns if not math.isfinite(self.sums.diagonal()[self._index(name)])]
+        squares = self.sums.diagonal()
+        return [name for name in columns if not math.isfinite(squares[self._index(name)])]
 
     def _require_finite(self, columns: Sequence[str]) -> None:
         if unusable := self._not_finite(columns):

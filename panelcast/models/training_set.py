@@ -103,7 +103,8 @@ def _as_blocks(rows: DataFrame, n_rows: int, label: str, model: BoostedModel) ->
         outputCols=bins,
     )
     binned = bucketizer.transform(rows.select(*model.inputs, label)).select(
-        *(F.col(name).cast("smallint") for name in bins), F.col(label).cast("double").alias("observed")
+        *(F.col(name).cast("smallint") for name in bins),
+        F.col(label).cast("double").alias("observed"),
     )
     cores = rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))

@@ -86,9 +86,9 @@ def join_details(
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, during the scan, rows of a large ``table`` whose keys are surely not ``wanted``.
 
-    This only saves work ahead of an exact join. If the distinct keys fit the broadcast limit, a hash
-    of each is broadcast, and the ranges in which integer keys cluster reach the scan, which skips
-    the files and pages outside them. If there are more, just the overall ranges do.
+    This only saves work ahead of an exact join. If the distinct keys fit the broadcast limit, a
+    hash of each is broadcast, and the ranges in which integer keys cluster reach the scan, which
+    skips the files and pages outside them. If there are more, just the overall ranges do.
     """
     spark, hashed = table.sparkSession, key_hash(table, keys)
     ranged = [key for key in keys if isinstance(wanted.schema[key].dataType, IntegralType)]
@@ -110,7 +110,7 @@ def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _near(key: str, values: np.ndarray) -> Column:
-    """Whether ``key`` lies among the ascending ``values`` rather than in one of their widest gaps."""
+    """Whether ``key`` lies among the ascending ``values`` and not in one of their widest gaps."""
     if not len(values):
         return F.lit(False)
     gaps = np.diff(values.astype(float))

@@ -34,7 +34,7 @@ class Salts:
     def find(
         cls, rows: DataFrame, keys: Sequence[str], column: str, n_rows: int | None = None
     ) -> Salts | None:
-        """The salts for ``rows``, or None if no key fills more than a slice. Pass their number if known.
+        """The salts for ``rows``, ``n_rows`` if known, or None if no key fills more than a slice.
 
         Keys are counted on a sample, which affects only the balance. ``slice_rows`` bounds their
         number, and each is held as a hash, so their table is small however long the keys are.

@@ -37,7 +37,8 @@ def score_chances(chances: DataFrame, rows: DataFrame) -> DataFrame:
     def outcome(threshold: int) -> dict[str, Column]:
         return {"outcome": (F.col(LABEL) >= threshold).cast("double")}
 
-    train = holdout_split(rows)[0].select(row_per_case("min_shots", {n: outcome(n) for n in THRESHOLDS}))
+    outcomes = row_per_case("min_shots", {n: outcome(n) for n in THRESHOLDS})
+    train = holdout_split(rows)[0].select(outcomes)
     shares = train.groupBy("min_shots").agg(F.avg("outcome").alias("train_share"))
 
     cases = {n: {**outcome(n), "chance": F.col(f"chance_{n}")} for n in THRESHOLDS}

@@ -19,8 +19,8 @@ def matchup_predictions(
 ) -> DataFrame:
     """What a request would be told for each player of ``season``, club and venue.
 
-    The result has a row per player and fixture by definition, so this is a cross join. The fixtures,
-    two per club, are broadcast if they are measured to be small.
+    The result has a row per player and fixture by definition, so this is a cross join. The
+    fixtures, two per club, are broadcast if they are measured to be small.
     """
     active = games.where(F.col("season") == season).select("player_id").distinct()
     players = latest_form(games).join(active, "player_id", "left_semi")

@@ -56,7 +56,8 @@ def repeated_season_keys(
     totals: DataFrame, games: DataFrame, season_map: Mapping[str, int] = PRIOR_SEASON
 ) -> DataFrame:
     """The player-seasons that the totals hold more than once, and the feature rows they add."""
-    counted = totals.dropna(subset=_TOTALS_KEY).groupBy(_TOTALS_KEY).agg(F.count("*").alias("n_rows"))
+    keyed = totals.dropna(subset=_TOTALS_KEY)
+    counted = keyed.groupBy(_TOTALS_KEY).agg(F.count("*").alias("n_rows"))
     repeated = _with_log_rows(counted.where(F.col("n_rows") > 1), games, season_map)
     return repeated.withColumn("extra_feature_rows", F.col("log_rows") * (F.col("n_rows") - 1))
 
@@ -72,7 +73,8 @@ def season_totals_changes(
         return rows.withColumns({**known, "is_new": F.lit(is_new)})
 
     versions = comparable(old, False).union(comparable(new, True)).groupBy(*SEASON_TOTAL_COLUMNS)
-    counted = versions.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    from_new = F.col("is_new")
+    counted = versions.agg(F.count_if(~from_new).alias("old"), F.count_if(from_new).alias("new"))
     per_key = counted.groupBy(_TOTALS_KEY).agg(
         F.sum("old").alias("old_rows"),
         F.sum("new").alias("new_rows"),
@@ -112,10 +114,10 @@ def reconcile_season_totals(
     return both.withColumn("status", status).drop("exported")
 
 
-def _with_log_rows(per_key: DataFrame, games: DataFrame, season_map: Mapping[str, int]) -> DataFrame:
+def _with_log_rows(keys: DataFrame, games: DataFrame, season_map: Mapping[str, int]) -> DataFrame:
     """Add ``log_rows``, the number of games whose features look up each player-season."""
     joined_to = games.groupBy(
         F.col("player_id").alias("playerid"),
         map_period(F.col("season"), season_map).alias("season"),
     ).agg(F.count("*").alias("log_rows"))
-    return per_key.join(joined_to, _TOTALS_KEY, "left").fillna(0, ["log_rows"])
+    return keys.join(joined_to, _TOTALS_KEY, "left").fillna(0, ["log_rows"])

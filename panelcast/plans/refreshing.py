@@ -7,7 +7,7 @@ player or one opponent are recomputed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,8 +42,8 @@ class Revision:
         self._reached = _Days(games, new, F.asc)
         outdated = materialize(self._reached.within(games), "outdated-games")
         needed = materialize(_Days(games, outdated, F.desc).within(games), "needed-games")
-        prior = narrow_to(totals, outdated.select(F.col("player_id").alias("playerid")), ["playerid"])
-        rebuilt = build_features(needed, prior, season_map)
+        players = outdated.select(F.col("player_id").alias("playerid"))
+        rebuilt = build_features(needed, narrow_to(totals, players, ["playerid"]), season_map)
         self.rows = materialize(self._reached.within(rebuilt, keys_of=needed), "revised-features")
 
     def unaffected(self, stored: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ class Revision:
 class _Days:
     """The days of each history from a ``marked`` row up to ten rows further in a ``direction``."""
 
-    def __init__(self, games: DataFrame, marked: DataFrame, direction):
+    def __init__(self, games: DataFrame, marked: DataFrame, direction: Callable[[str], Column]):
         steps = (partial(_days_near, games, marked, key, direction("day")) for key in _KEYS)
         self._lookups = side_by_side(games.sparkSession, *steps)
 
@@ -89,4 +89,5 @@ def _days_near(games: DataFrame, marked: DataFrame, key: str, order: Column) ->
     days = days.withColumn("rows_so_far", F.sum("n_rows").over(so_far))
     at_last_mark = F.max(F.when(F.col("mark"), F.col("rows_so_far"))).over(so_far)
     near = F.col("rows_so_far") - F.col("n_rows") - at_last_mark < LONG_FORM
-    return Lookup(days.select(key, "day", near.alias(f"near_{key}")).where(f"near_{key}"), key, "day")
+    flag = f"near_{key}"
+    return Lookup(days.select(key, "day", near.alias(flag)).where(flag), key, "day")

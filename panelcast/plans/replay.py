@@ -33,16 +33,16 @@ def inputs_as_of(requests: DataFrame, games: DataFrame) -> DataFrame:
     asked = materialize(asked, "asked")
     dated = games.where(F.col("game_date").isNotNull())
 
+    def as_of(states: DataFrame, key: str, *then: str) -> Lookup:
+        return Lookup(state_before(asked, states, key, "day", then), key, "day")
+
     def form() -> Lookup:
         histories = narrow_to(dated, asked, ["player_id"]).select("player_id", *RECENCY_ORDER)
-        states = _form_by_day(materialize(histories, "histories"))
-        return Lookup(state_before(asked, states, "player_id", "day", ["n_games"]), "player_id", "day")
-
-    def record() -> Lookup:
-        states = _opponent_mean_by_day(dated)
-        return Lookup(state_before(asked, states, "opponent_abbrev", "day"), "opponent_abbrev", "day")
+        return as_of(_form_by_day(materialize(histories, "histories")), "player_id", "n_games")
 
-    players, opponents = side_by_side(games.sparkSession, form, record)
+    players, opponents = side_by_side(
+        games.sparkSession, form, lambda: as_of(_opponent_mean_by_day(dated), "opponent_abbrev")
+    )
     against = opponents.join_to(asked, "request_id", keys_of=asked)
     return with_model_inputs(players.join_to(against, "request_id", "inner", keys_of=asked))
 

@@ -52,7 +52,8 @@ def read_season_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the season totals after the export's five-on-five records have replaced it."""
-    lines, target = read_input(spark, data_dir, "season_csv_lines"), _copy_of_totals(spark, data_dir)
+    lines = read_input(spark, data_dir, "season_csv_lines")
+    target = _copy_of_totals(spark, data_dir)
     return loading.store_season_totals(lines, target).select(*SEASON_TOTAL_COLUMNS)
 
 
@@ -63,7 +64,7 @@ def infer_season_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the downloads out as CSV files, load them over a copy of the totals, and list the result."""
+    """A copy of the season totals after the downloads, laid out as CSV files, have replaced it."""
     folder, quarantine = scratch(spark, "exports"), scratch(spark, "broken-files").path
     write_files(_downloads(spark, data_dir), folder, lambda file: f"{file['file_id']}.csv")
     target = _copy_of_totals(spark, data_dir)

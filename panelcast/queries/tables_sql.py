@@ -124,8 +124,8 @@ SELECT playerid, season,
 FROM changed
 LEFT JOIN (SELECT playerid, season, count(*) AS o FROM old GROUP BY ALL) USING (playerid, season)
 LEFT JOIN (SELECT playerid, season, count(*) AS n FROM new GROUP BY ALL) USING (playerid, season)
-LEFT JOIN (SELECT player_id, {PREV_SEASON} AS prev_season, count(*) AS g FROM game_logs GROUP BY ALL)
-       ON player_id = playerid AND prev_season = season"""
+LEFT JOIN (SELECT player_id, {PREV_SEASON} AS prev_season, count(*) AS g
+           FROM game_logs GROUP BY ALL) ON player_id = playerid AND prev_season = season"""
 
 RECONCILED_TOTALS = f"""
 WITH logs AS (

@@ -51,8 +51,8 @@ class Feed:
     @cached_property
     def n_items(self) -> Column:
         """How many rows ``items`` gives for a reply, without decoding them."""
-        items = F.when(F.col("http_status") == HTTP_OK, evaluate_once(self.outline, self._all_items))
-        return F.zeroifnull(F.array_size(items))
+        items = evaluate_once(self.outline, self._all_items)
+        return F.zeroifnull(F.when(F.col("http_status") == HTTP_OK, F.array_size(items)))
 
     def rejected(self, docs: DataFrame) -> DataFrame:
         """The unusable replies, whole, with their ``feed`` and ``reason``."""

@@ -157,6 +157,6 @@ class Workspace:
         return _write_and_read(rows, self._folder / unique_name(purpose), partition_by)
 
 
-def _write_and_read(rows: DataFrame, table: Location, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(table.path, partitionBy=list(partition_by) or None)
+def _write_and_read(rows: DataFrame, table: Location, folders: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(table.path, partitionBy=list(folders) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

@@ -87,7 +87,7 @@ def swap_in(draft: Location, table: Location) -> None:
 
 
 def patch_in(draft: Location, table: Location, drop: Sequence[str] = ()) -> None:
-    """Put the entries of ``draft`` in place of their namesakes in ``table``, and ``drop`` others."""
+    """Let the entries of ``draft`` replace their namesakes in ``table``, and ``drop`` others."""
     finish_swap(table)
     renewed = {entry.name for entry in draft.children()}
     (draft / _DROPPED).write_json(sorted(set(drop) - renewed))
@@ -134,7 +134,9 @@ def _patch(table: Location) -> Location:
 def _read_patched(table: Location, schema: str | StructType) -> DataFrame:
     """The folders that still wait in the patch, with those of the table that it leaves alone."""
     patch = _patch(table)
-    waiting, in_place = ({e.name for e in root.children() if "=" in e.name} for root in (patch, table))
+    waiting, in_place = (
+        {entry.name for entry in root.children() if "=" in entry.name} for root in (patch, table)
+    )
     in_place -= waiting | set((patch / _DROPPED).read_json())
     scans = [read_folders(patch, sorted(waiting), schema)]
     scans += [read_folders(table, sorted(in_place), schema)] if in_place else []

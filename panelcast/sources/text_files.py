@@ -15,7 +15,7 @@ from panelcast.sources.tables import small_table
 
 
 def read_files(folder: Location, pattern: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of each non-empty file that matches the glob ``pattern``."""
+    """The ``file_name`` and ``content`` of each non-empty file that matches ``pattern``."""
     files = folder.spark.read.text(folder.path, wholetext=True, pathGlobFilter=pattern)
     return files.select(F.input_file_name().alias("file_name"), F.col("value").alias("content"))
 

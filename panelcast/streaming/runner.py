@@ -44,7 +44,8 @@ class StreamJob(ABC):
 
         Files are taken oldest first, in batches of a bounded number of bytes.
         """
-        return self._start(inbox, until_caught_up, maxBytesPerTrigger=stream_batch_bytes(self.spark))
+        limit = stream_batch_bytes(self.spark)
+        return self._start(inbox, until_caught_up, maxBytesPerTrigger=limit)
 
     def replay(self, rows: DataFrame, order: str, least_batches: int = 3) -> DataFrame:
         """Run a new job over stored rows, in batches ascending by ``order``; return its table."""

@@ -17,7 +17,10 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("panelcast-tests", "local[*]", SMALL_DATA_SETTINGS)
+    # Generated code runs too briefly here for the JVM's optimising compiler to pay off.
+    java = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    settings = {**SMALL_DATA_SETTINGS, "spark.driver.extraJavaOptions": java}
+    session = build_session("panelcast-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,4 +1,4 @@
-"""Settings for a local session on small tables, where the fixed cost of a job is most of the time."""
+"""Settings for a local session on small tables, where a job's fixed cost is most of the time."""
 
 SMALL_DATA_SETTINGS = {
     "spark.broadcast.blockSize": "256k",

@@ -40,5 +40,5 @@ def measured_reading(spark: SparkSession) -> Iterator[Reading]:
         for node in as_java(store.planGraph(execution).allNodes()):
             if node.name().startswith("Scan parquet") and "struct<>" not in node.desc():
                 reading.locations.append(re.search(r"Location: (.*?), Partition", node.desc())[1])
-                (rows,) = (m for m in as_java(node.metrics()) if m.name() == "number of output rows")
+                rows = {m.name(): m for m in as_java(node.metrics())}["number of output rows"]
                 reading.rows += int(values.get(str(rows.accumulatorId()), "0").replace(",", ""))

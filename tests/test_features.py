@@ -134,7 +134,8 @@ def test_a_refresh_rewrites_only_what_a_load_can_have_changed(warehouse):
 
 
 def test_a_game_that_is_years_late_revises_only_the_rows_within_its_reach(spark):
-    history = [game(p, n, n % 5, opponent_abbrev=f"O{p}") for p in (1, 2, 3) for n in range(0, 900, 3)]
+    days = range(0, 900, 3)
+    history = [game(p, n, n % 5, opponent_abbrev=f"O{p}") for p in (1, 2, 3) for n in days]
     late = game(1, 61, 9, opponent_abbrev="O2")
     games, no_totals = table(spark, GAME_LOGS, [*history, late]), table(spark, SEASON_TOTALS, [])
     revision = Revision(games, table(spark, GAME_LOGS, [late]), no_totals)

@@ -69,7 +69,8 @@ def test_narrowing_goes_by_distinct_keys_not_by_rows(spark, configure):
 def test_narrowing_keeps_scattered_and_extreme_keys(spark):
     keys = [(-(2**63),), (2**63 - 1,), *((n**3,) for n in range(200))]
     rows = small_table(spark, [*keys, (5,), (None,)], "id bigint")
-    assert_same_rows(narrow_to(rows, small_table(spark, [*keys, (None,)], "id bigint"), ["id"]), keys)
+    wanted = small_table(spark, [*keys, (None,)], "id bigint")
+    assert_same_rows(narrow_to(rows, wanted, ["id"]), keys)
 
 
 def test_keys_of_different_widths_still_meet(spark, configure):

@@ -84,11 +84,12 @@ def test_without_train_rows_there_is_nothing_to_report(spark, only_the_held_out_
     assert query(spark, only_the_held_out_season).isEmpty()
 
 
-def test_without_train_rows_requests_get_the_mean_and_a_warning(spark, only_the_held_out_season, caplog):
-    games = pq.read_table(f"{only_the_held_out_season}/game_logs.parquet", filters=pc.field("shots") >= 0)
+def test_without_train_rows_the_mean_stands_in_openly(spark, only_the_held_out_season, caplog):
+    games = pq.read_table(f"{only_the_held_out_season}/game_logs.parquet")
+    shots = games.filter(pc.field("shots") >= 0)["shots"]
     replies = serving.predict_requests(spark, only_the_held_out_season).where("error IS NULL")
     (answer,) = {reply.predicted_shots for reply in replies.collect()}
-    assert answer == round(pc.mean(games["shots"]).as_py(), 2)
+    assert answer == round(pc.mean(shots).as_py(), 2)
     assert "stands in" in caplog.text
 
 

@@ -40,17 +40,20 @@ def test_inputs_include_the_latest_game_and_use_stand_ins(spark, games):
 
 def test_inputs_as_trained_are_the_features_that_the_next_game_would_get(spark):
     played = [game(1, n, n % 4) for n in range(11)] + [game(1, 1, 9, game_id=None)]
-    played += [game(2, 1, 2), game(2, 2, 2), game(2, 3, 8, game_date=None), game(3, 1, 5, game_date=None)]
-    known = {"playerid": 1, "season": 2024, "position": "C", "games_played": 4, "i_f_shotsongoal": 6.0}
-    totals, games = table(spark, schemas.SEASON_TOTALS, [known]), table(spark, schemas.GAME_LOGS, played)
+    played += [game(2, 1, 2), game(2, 2, 2), *(game(p, 3, 8, game_date=None) for p in (2, 3))]
+    known = {"playerid": 1, "season": 2024, "games_played": 4, "i_f_shotsongoal": 6.0}
+    totals = table(spark, schemas.SEASON_TOTALS, [known])
 
     expected = []
     for player in (1, 2, 3):
-        with_next = table(spark, schemas.GAME_LOGS, [*played, game(player, 400, 0, season="20252026")])
-        expected += build_features(with_next, totals).where("game_id = 400").select(*MODEL_INPUTS).collect()
-    asked = table(spark, schemas.REQUESTS, [request(n, str(n)) for n in (1, 2, 3, 4)])
+        next_game = game(player, 400, 0, season="20252026")
+        features = build_features(table(spark, schemas.GAME_LOGS, [*played, next_game]), totals)
+        expected += features.where("game_id = 400").select(*MODEL_INPUTS).collect()
     assert [row.shots_rolling_5 for row in expected] == [1.6, 2.0, None]
-    assert_same_rows(serving.inputs_as_trained(asked, games, totals).select(*MODEL_INPUTS), expected)
+
+    asked = table(spark, schemas.REQUESTS, [request(n, str(n)) for n in (1, 2, 3, 4)])
+    served = serving.inputs_as_trained(asked, table(spark, schemas.GAME_LOGS, played), totals)
+    assert_same_rows(served.select(*MODEL_INPUTS), expected)
 
 
 def test_bad_requests_are_quarantined_as_they_were_sent(spark, tmp_path):

@@ -129,7 +129,8 @@ def test_upserts_keep_the_latest_row_through_merges_and_repeats(spark, tmp_path)
 
 def test_a_merge_that_dies_at_any_rename_neither_loses_nor_repeats_a_row(spark, tmp_path):
     for renames in count():
-        log = BatchLog(Location(spark, str(tmp_path / f"log-{renames}")), "id bigint", ["id"], fan_in=2)
+        location = Location(spark, str(tmp_path / f"log-{renames}"))
+        log = BatchLog(location, "id bigint", ["id"], fan_in=2)
         commits = [partial(log.commit, n, partial(spark.range, n, n + 1, 1, 1)) for n in range(3)]
         assert commits[0]() and commits[1]()
         finished = survives(commits[2], renames)

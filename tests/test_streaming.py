@@ -21,6 +21,7 @@ from panelcast.streaming.serving import PredictionReplies
 from tests.building import NOON, arrival, game, reply, request, stored, table
 from tests.comparing import assert_same_rows, rows_of
 from tests.crashing import crash_before_move_to
+from tests.measuring import measured_reading
 
 STORED_GAMES = [game(player, n, n % 4) for player in (1, 2) for n in range(20, 32)]
 
@@ -93,7 +94,7 @@ def test_a_late_game_revises_only_the_games_within_its_reach(spark, tmp_path):
 
 def ingest_job(spark, games, quarantine) -> GameLogIngest:
     rostered = small_table(spark, [("s", 1)], "season string, player_id bigint")
-    return GameLogIngest(spark, str(games), str(quarantine), Lookup(rostered, "season", "player_id"))
+    return GameLogIngest(spark, str(games), str(quarantine), Lookup(rostered, *rostered.columns))
 
 
 @pytest.mark.parametrize(
@@ -125,7 +126,8 @@ def test_a_backlog_is_taken_in_bounded_batches_whose_folders_are_merged(spark, t
     for n in range(10):
         stored(spark, tmp_path / "inbox", schemas.ARRIVALS, [arrival(n, 1, n % 9, n)])
     catch_up(job, tmp_path / "inbox")
-    assert [f.name for f in job.table.location.children("batch=")] == ["batch=7", "batch=8", "batch=9"]
+    folders = [folder.name for folder in job.table.location.children("batch=")]
+    assert folders == ["batch=7", "batch=8", "batch=9"]
     assert_same_rows(job.table.read().select("arrival_id"), spark.range(9))
 
 
