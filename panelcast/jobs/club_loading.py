@@ -86,7 +86,7 @@ class _UnitInputs:
         work: Workspace,
     ):
         wanted = players.where(F.col("unit_no").between(units[0].unit_no, units[-1].unit_no))
-        homes = Lookup(wanted.drop("season"), "player_id")
+        homes = Lookup(wanted.drop("season"), "player_id", work=work)
         regular = docs.where(F.col("game_type") == REGULAR_SEASON)
         docs = regular.where(F.col("season") == units[0].season)
         keys = narrow_to(games, wanted, ["player_id"]).select(*GAME_KEY).dropna()

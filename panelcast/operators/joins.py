@@ -12,20 +12,24 @@ from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType
 
 from panelcast.operators.salting import Salts, key_hash
 from panelcast.session import broadcast_limit
-from panelcast.sources.storage import materialize
+from panelcast.sources.storage import Workspace, materialize
 
 _WORD = 8
 
-# A scan is given at most this many ranges per key, parted by gaps of more than this many values.
+# A scan gets at most this many ranges, parted by gaps of more than this many values. More ranges
+# would make its generated code too long for the JVM to compile.
 _MOST_RANGES, _LEAST_GAP = 64, 16
 
 
 class Lookup:
-    """A table with one row or a few per key, computed and measured once to be joined often."""
+    """A table with one row or a few per key, computed and measured once to be joined often.
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    It is stored in ``work`` if that is given, and otherwise for the rest of the application.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str, work: Workspace | None = None):
         self.keys = list(keys)
-        self.rows = materialize(rows, "lookup")
+        self.rows = (work.save if work else materialize)(rows, "lookup")
         self.can_broadcast = _measure(self.rows).can_broadcast
 
     def join_to(
@@ -86,9 +90,10 @@ def join_details(
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, during the scan, rows of a large ``table`` whose keys are surely not ``wanted``.
 
-    This only saves work ahead of an exact join. If the distinct keys fit the broadcast limit, a
-    hash of each is broadcast, and the ranges in which integer keys cluster reach the scan, which
-    skips the files and pages outside them. If there are more, just the overall ranges do.
+    This only saves work ahead of an exact join. The ranges of integer keys reach the scan, which
+    skips the files and pages outside them. If the distinct keys fit the broadcast limit, a hash of
+    each is broadcast too, and the first key, which ``table`` should be sorted by, gets a range per
+    cluster of its values.
     """
     spark, hashed = table.sparkSession, key_hash(table, keys)
     ranged = [key for key in keys if isinstance(wanted.schema[key].dataType, IntegralType)]
@@ -103,18 +108,19 @@ def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
         return table
 
     for key in ranged:
-        table = table.where(_near(key, np.unique(found[key].to_numpy())))
+        n_ranges = _MOST_RANGES if key == keys[0] else 1
+        table = table.where(_near(key, np.unique(found[key].to_numpy()), n_ranges))
     packed = spark.createDataFrame(pa.table({"all": [found["_wanted"].to_numpy()]}))
     hashes = packed.select(F.explode("all").alias("_wanted"))
     return table.join(F.broadcast(hashes), hashed == F.col("_wanted"), "left_semi")
 
 
-def _near(key: str, values: np.ndarray) -> Column:
+def _near(key: str, values: np.ndarray, n_ranges: int) -> Column:
     """Whether ``key`` lies among the ascending ``values`` and not in one of their widest gaps."""
     if not len(values):
         return F.lit(False)
     gaps = np.diff(values.astype(float))
-    widest = np.sort(np.argsort(-gaps, kind="stable")[: _MOST_RANGES - 1])
+    widest = np.sort(np.argsort(-gaps, kind="stable")[: n_ranges - 1])
     runs = np.split(values, widest[gaps[widest] > _LEAST_GAP] + 1)
     return F.expr(" OR ".join(f"`{key}` >= {run[0]} AND `{key}` <= {run[-1]}" for run in runs))
 

@@ -34,7 +34,7 @@ class Admissions(BatchLog):
         """Store and return those of a batch's ``arrivals`` that are the first of their key."""
 
         def first_seen() -> DataFrame:
-            known = self.read(at_least=arrivals.select(*GAME_KEY))
+            known = self.read(at_least=arrivals.select(*self.sort_by))
             return first_unseen(offers(arrivals), known, GAME_KEY, ARRIVAL_ORDER)
 
         self.commit(batch_id, first_seen)

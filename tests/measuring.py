@@ -29,8 +29,8 @@ def measured_reading(spark: SparkSession) -> Iterator[Reading]:
 
     def latest_id() -> int:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        latest = as_java(store.executionsList(max(store.executionsCount() - 1, 0), 1))
-        return latest[0].executionId() if latest else -1
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
 
     before = latest_id()
     yield reading

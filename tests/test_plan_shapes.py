@@ -92,7 +92,8 @@ def test_no_python_no_pairing_and_no_single_task(spark, small_data, as_if_huge,
     assert not re.search(r"Python|Cartesian|NestedLoop|SinglePartition", steps)
 
 
-def test_chained_large_lookups_do_not_keep_scanning_their_inputs(spark, small_data, as_if_huge):
+def test_large_lookups_do_not_keep_scanning_their_inputs(spark, small_data, as_if_huge, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
     requests, games = inputs(spark, small_data, "prediction_requests", "game_logs")
     with measured_reading(spark) as reading:
         request_outcomes(requests, games, Constant(1.0)).collect()
