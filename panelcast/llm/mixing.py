@@ -161,7 +161,7 @@ def _draw(units: DataFrame, sources: Lookup, recipe: Recipe, work: Workspace) ->
     miss = F.abs(F.col("words") - F.col("gap"))
     best = F.min(F.when(miss < F.col("gap"), F.struct(miss.alias("miss"), "rank")))
     endings = (
-        Lookup(stops, "source_rank")
+        Lookup(stops, "source_rank", work=work)
         .join_to(ordered, spread_by="lot", how="inner")
         .where("rank >= stop")
         .groupBy("source_rank", "stop")
@@ -173,7 +173,7 @@ def _draw(units: DataFrame, sources: Lookup, recipe: Recipe, work: Workspace) ->
     rank = F.when(F.expr("epoch < epochs"), F.col("rank")).otherwise(F.least("rank", "stop"))
     position = F.col("epoch") * F.col("n_units") + rank
     return (
-        Lookup(endings, "source_rank")
+        Lookup(endings, "source_rank", work=work)
         .join_to(ordered, spread_by="lot")
         .where(times > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), times - 1)))
@@ -186,7 +186,7 @@ def _deal(draws: DataFrame, sources: Lookup, recipe: Recipe, work: Workspace) ->
     draws = draws.withColumn("block", F.expr(f"position div {recipe.block_documents}"))
     filled = draws.groupBy("source_rank").agg((F.max("block") + 1).alias("quota"))
     quotas = sources.rows.select("source_rank").join(filled, "source_rank", "left").fillna(0)
-    quotas = Lookup(quotas, "source_rank")
+    quotas = Lookup(quotas, "source_rank", work=work)
 
     (words,) = draws.agg(F.zeroifnull(F.sum("words"))).first()
     shards = max(recipe.min_shards, ceil(words / recipe.shard_words))
