@@ -96,7 +96,8 @@ def _join_similar_sets(
     joined = connected_components(links, work)
     members = _with_component(blocks.drop("block", "component"), joined)
     blocks = sketch_index.cut_into_blocks(members, work, block_sets)
-    tiles = sketch_index.remaining_tiles(lists, blocks, Lookup(crowded, "anchor"), work, similarity)
+    anchors = Lookup(crowded, "anchor", work=work)
+    tiles = sketch_index.remaining_tiles(lists, blocks, anchors, work, similarity)
     return joined.union(compare(tiles, blocks))
 
 
@@ -119,19 +120,17 @@ def _compare(
     Only the sketches of sets in a tile are moved, and the texts of those that pass the estimate.
     """
     sides = F.posexplode(F.array_distinct(F.array("low", "high"))).alias("side", "block")
-    seats = work.save(tiles.select("low", "high", sides).join(blocks, "block"), "seats")
-    sketches = narrow_to(sets.select("set_id", "sketch"), seats, ["set_id"])
+    seats = tiles.select("low", "high", sides).join(blocks, "block").drop("block", "anchor")
     seat = F.struct("side", "doc_id", "component", "n_shingles", "sketch")
     seated = (
-        seats.join(sketches, "set_id")
+        _fetch(sets.select("set_id", "sketch"), seats, "set_id", work)
         .groupBy("low", "high")
         .agg(F.collect_list(seat).alias("seats"))
         .select(F.monotonically_increasing_id().alias("tile"), "seats")
     )
     suspects = seated.mapInArrow(partial(_estimate, similarity=similarity), _SUSPECTS)
-    suspects = work.save(suspects, "suspects")
     links = (
-        suspects.join(narrow_to(texts, suspects, ["doc_id"]), "doc_id")
+        _fetch(texts, suspects, "doc_id", work)
         .groupBy("tile")
         .agg(F.collect_set(F.struct("seat", "component", "partners", "text")).alias("seats"))
         .mapInArrow(partial(_verify, similarity=similarity), LINKS)
@@ -139,6 +138,14 @@ def _compare(
     return work.save(links, "links")
 
 
+def _fetch(bulky: DataFrame, seats: DataFrame, key: str, work: Workspace) -> DataFrame:
+    """``seats`` with their ``bulky`` rows, which stay in their scan's task if the seats are few."""
+    wanted = Lookup(seats, key, work=work)
+    if wanted.can_broadcast:
+        return bulky.join(F.broadcast(wanted.rows), key)
+    return narrow_to(bulky, wanted.rows, [key]).join(wanted.rows.hint("merge"), key)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, fingerprints, sketches = [], [], []

@@ -83,7 +83,7 @@ def remaining_tiles(
     only those outsiders are paired with the rest of their list.
     """
     values = crowded.join_to(lists, "set_id", "inner", keys_of=lists).select("value").distinct()
-    open_lists = Lookup(values, "value").join_to(lists, "set_id", "inner", keys_of=lists)
+    open_lists = Lookup(values, "value", work=work).join_to(lists, "set_id", "inner", keys_of=lists)
     commonest = F.mode("component", deterministic=True).over(Window.partitionBy("value"))
     entries = (
         _list_entries(open_lists, blocks)
@@ -104,12 +104,22 @@ def _list_entries(lists: DataFrame, blocks: DataFrame) -> DataFrame:
     """One row per list and block, with the ``component`` of its sets if they all have the same."""
     only_component = F.when(F.min("component") == F.max("component"), F.min("component"))
     postings = lists.select("value", "set_id").join(blocks, "set_id")
-    return postings.groupBy("value", "block").agg(only_component.alias("component"))
+    return postings.groupBy("value", "block").agg(
+        only_component.alias("component"),
+        F.min("n_shingles").alias("smallest"),
+        F.max("n_shingles").alias("largest"),
+    )
 
 
 def _overlaps(a: DataFrame, b: DataFrame, wanted: Column, similarity: Similarity) -> DataFrame:
-    """The blocks ``low <= high`` that meet in enough lists with sets not yet known to be joined."""
+    """The blocks ``low <= high`` that meet in enough lists with sets not yet known to be joined.
+
+    Sets are never more alike than their sizes are, so only meetings of similar sizes count.
+    """
     meet = F.expr("a.value = b.value and (a.component = b.component) is not true")
+    for one, other in ("ab", "ba"):
+        least_size = F.floor(F.col(f"{other}.smallest") * similarity.threshold)
+        meet &= F.col(f"{one}.largest") >= least_size
     low, high = F.least("a.block", "b.block"), F.greatest("a.block", "b.block")
     return (
         a.alias("a")
