@@ -17,8 +17,8 @@ from panelcast.sources.storage import Workspace, materialize
 _WORD = 8
 
 # A scan gets at most this many ranges, parted by gaps of more than this many values. More ranges
-# would make its generated code too long for the JVM to compile.
-_MOST_RANGES, _LEAST_GAP = 64, 16
+# make its generated code slow to compile.
+_MOST_RANGES, _LEAST_GAP = 8, 16
 
 
 class Lookup:
@@ -87,19 +87,21 @@ def join_details(
     return joined.drop("_matched", *salts)
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], is_sorted: bool = False
+) -> DataFrame:
     """Drop, during the scan, rows of a large ``table`` whose keys are surely not ``wanted``.
 
     This only saves work ahead of an exact join. The ranges of integer keys reach the scan, which
     skips the files and pages outside them. If the distinct keys fit the broadcast limit, a hash of
-    each is broadcast too, and the first key, which ``table`` should be sorted by, gets a range per
-    cluster of its values.
+    each is broadcast too, and if ``table`` ``is_sorted`` by the first key, that key gets a range
+    per cluster of its values.
     """
     spark, hashed = table.sparkSession, key_hash(table, keys)
     ranged = [key for key in keys if isinstance(wanted.schema[key].dataType, IntegralType)]
-    wanted = wanted.dropna(subset=list(keys)).select(hashed.alias("_wanted"), *ranged)
+    wanted = wanted.select(*keys)
     most = broadcast_limit(spark) // (2 * _WORD)
-    found = wanted.distinct().limit(most + 1).toArrow()
+    found = wanted.distinct().select(hashed.alias("_wanted"), *ranged).limit(most + 1).toArrow()
     if len(found) > most:
         if ranged:
             extents = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in ranged)).first()
@@ -107,8 +109,9 @@ def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
                 table = table.where(F.col(key).between(*extent))
         return table
 
+    found = found.drop_null()
     for key in ranged:
-        n_ranges = _MOST_RANGES if key == keys[0] else 1
+        n_ranges = _MOST_RANGES if is_sorted and key == keys[0] else 1
         table = table.where(_near(key, np.unique(found[key].to_numpy()), n_ranges))
     packed = spark.createDataFrame(pa.table({"all": [found["_wanted"].to_numpy()]}))
     hashes = packed.select(F.explode("all").alias("_wanted"))

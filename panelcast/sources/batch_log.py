@@ -61,7 +61,7 @@ class BatchLog:
         """The table's rows, or at least those that match a row of ``at_least`` in its columns."""
         entries = read_table(self.location.spark, self.location.path, self._entry_schema)
         if at_least is not None and self._batch_ids():
-            entries = narrow_to(entries, at_least, at_least.columns)
+            entries = narrow_to(entries, at_least, at_least.columns, is_sorted=True)
         return self._rows(entries)
 
     @property

@@ -80,7 +80,8 @@ class GameTable:
         Files are sorted by player, and only their pages near the offered keys are read.
         """
         self.open_for_writing()
-        return first_unseen(offered, narrow_to(self.read(), offered, GAME_KEY), GAME_KEY, order)
+        nearby = narrow_to(self.read(), offered, GAME_KEY, is_sorted=True)
+        return first_unseen(offered, nearby, GAME_KEY, order)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` as they are. Repeating a ``load_id`` never adds its rows twice."""
