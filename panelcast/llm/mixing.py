@@ -23,9 +23,6 @@ from panelcast.llm.splitting_tree import split_quotas
 from panelcast.operators.joins import Lookup
 from panelcast.sources.storage import Workspace, materialize
 
-# A prime above any quota, so that multiplying by it permutes the tickets of every source.
-_STRIDE = 2**61 - 1
-
 
 def named_weights(weights: Mapping[str, float], otherwise: float = 0.0) -> Column:
     """A weight for each named source, and one for all others and for the null source."""
@@ -46,6 +43,9 @@ class Recipe:
     The mix has ``budget`` times the words of the corpus, or all that ``max_epochs`` allows. It is
     dealt in blocks of ``block_documents`` to ``min_shards`` or more shards, of at most about
     ``shard_words`` each.
+
+    A node of the splitting tree tracks at most ``tree_width`` quotas. Further sources pool their
+    blocks with earlier ones, which can change a block's shard but never what is drawn.
     """
 
     weight: Column
@@ -55,6 +55,7 @@ class Recipe:
     shard_words: int = 2_000_000
     min_shards: int = 64
     seed: int = 0
+    tree_width: int = 1024
 
 
 @dataclass(frozen=True)
@@ -184,17 +185,19 @@ def _draw(units: DataFrame, sources: Lookup, recipe: Recipe, work: Workspace) ->
 def _deal(draws: DataFrame, sources: Lookup, recipe: Recipe, work: Workspace) -> DataFrame:
     """Give each draw its ``shard``, and a random ``place`` that orders the shard."""
     draws = draws.withColumn("block", F.expr(f"position div {recipe.block_documents}"))
-    filled = draws.groupBy("source_rank").agg((F.max("block") + 1).alias("quota"))
-    quotas = sources.rows.select("source_rank").join(filled, "source_rank", "left").fillna(0)
-    quotas = Lookup(quotas, "source_rank", work=work)
+    pool = (F.col("source_rank") % recipe.tree_width).alias("pool")
+    lot = F.xxhash64("source_rank", "block", F.lit(recipe.seed)).alias("lot")
+    blocks = work.save(draws.select("source_rank", "block", pool, lot).distinct(), "blocks")
+    filled = blocks.groupBy("pool").agg(F.count("*").alias("quota"))
+    quotas = sources.rows.select(pool).distinct().join(filled, "pool", "left").fillna(0)
 
     (words,) = draws.agg(F.zeroifnull(F.sum("words"))).first()
     shards = max(recipe.min_shards, ceil(words / recipe.shard_words))
-    tickets = split_quotas(quotas.rows, shards, recipe.seed)
-    tickets = work.save(tickets.withColumn("source_rank", F.expr("bigint(source_rank)")), "tickets")
-    shift = F.xxhash64("source_rank", F.lit(recipe.seed))
-    block = F.pmod(F.col("ticket").cast("decimal(19)") * _STRIDE + shift, "quota").cast("bigint")
-    blocks = quotas.join_to(tickets, spread_by="ticket").withColumn("block", block)
+    tickets = split_quotas(quotas.toDF("source_rank", "quota"), shards, recipe.seed)
+    tickets = work.save(tickets.withColumnRenamed("source_rank", "pool"), "tickets")
+    order = ["lot", "source_rank", "block"]
+    permuted = with_totals_before(blocks, work, ["pool"], order, ticket=F.lit(1))
+    dealt = permuted.join(tickets, ["pool", "ticket"])
 
     place = F.xxhash64("identity", "epoch", "shard", F.lit(recipe.seed)).alias("place")
-    return draws.join(blocks, ["source_rank", "block"]).select("identity", "epoch", "shard", place)
+    return draws.join(dealt, ["source_rank", "block"]).select("identity", "epoch", "shard", place)

@@ -21,7 +21,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
     ``quotas`` has one row per source: its ``source_rank``, gapless from 0, and its ``quota`` of
     blocks. Each source's tickets ``0..quota - 1`` appear once, and shards differ by at most one
-    block. A node is one row, with two numbers per source.
+    block. A node is one row with two numbers per source, so very many should be pooled first.
     """
     by_rank = F.sort_array(F.collect_list(F.struct("source_rank", "quota")))
     nodes = quotas.agg(by_rank["quota"].cast("array<bigint>").alias("counts")).select(

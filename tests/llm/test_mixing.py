@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.llm import mixing
 from panelcast.llm.mixing import Mix, Recipe, named_weights, repeating_weights
 from panelcast.llm.splitting_tree import hypergeometric, multivariate_hypergeometric, split_quotas
 from panelcast.sources.tables import small_table
@@ -76,6 +77,25 @@ def test_sources_come_close_to_targets_that_are_capped_and_reshared(spark, as_if
     assert_same_rows(Mix.plan(documents(spark, rows[::-1]), recipe).draws, mix.draws)
 
 
+def test_more_sources_than_the_tree_is_wide_keep_their_exact_quotas(spark, monkeypatch):
+    widths = []
+
+    def measuring(quotas, shards, seed):
+        widths.append(quotas.count())
+        return split_quotas(quotas, shards, seed)
+
+    monkeypatch.setattr(mixing, "split_quotas", measuring)
+    rows = [(n, prose(5, n), None, f"site-{n % 50}") for n in range(200)]
+    recipe = Recipe(repeating_weights(1), budget=2, block_documents=2, min_shards=4, tree_width=3)
+    draws = Mix.plan(documents(spark, rows), recipe).draws.collect()
+
+    assert widths == [3]
+    assert Counter(row.identity.doc_id for row in draws) == dict.fromkeys(range(200), 2)
+    assert Counter(row.shard for row in draws) == dict.fromkeys(range(4), 100)
+    met = Counter(shard for shard, _ in {(row.shard, row.identity.doc_id % 50) for row in draws})
+    assert min(met.values()) > 25
+
+
 def test_odd_rows_and_sources_without_words_or_weight(spark):
     rows = [(doc_id, text, None, "all") for doc_id, text in odd_rows()]
     rows += [(20, " ", None, "wordless"), (21, "not wanted", None, None)]
