@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ from panelcast.operators.joins import Lookup, narrow_to
 from panelcast.operators.salting import salted_join
 from panelcast.sources.storage import Workspace, materialize
 
-_SKETCHES = "doc_id bigint, n_shingles bigint, fingerprint binary, sketch array<bigint>"
+_SKETCHES = (
+    "doc_id bigint, n_bytes bigint, n_shingles bigint, fingerprint binary, sketch array<bigint>"
+)
 _SUSPECTS = "tile bigint, seat int, doc_id bigint, component bigint, partners binary"
 
 
@@ -71,10 +74,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     alike = (F.any_value(name).alias(name) for name in ("n_shingles", "sketch"))
+    n_bytes = F.min_by("n_bytes", "doc_id").alias("n_bytes")
     return (
         sketches.where("fingerprint is not null")
         .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("doc_id"), *alike)
+        .agg(F.min("doc_id").alias("doc_id"), n_bytes, *alike)
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
@@ -120,7 +124,8 @@ def _compare(
     Only the sketches of sets in a tile are moved, and the texts of those that pass the estimate.
     """
     sides = F.posexplode(F.array_distinct(F.array("low", "high"))).alias("side", "block")
-    seats = tiles.select("low", "high", sides).join(blocks, "block").drop("block", "anchor")
+    seats = tiles.select("low", "high", sides).join(blocks, "block")
+    seats = seats.drop("block", "anchor", "n_bytes")
     seat = F.struct("side", "doc_id", "component", "n_shingles", "sketch")
     seated = (
         _fetch(sets.select("set_id", "sketch"), seats, "set_id", work)
@@ -157,6 +162,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                 "n_shingles": pa.array(sizes, pa.int64()),
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "sketch": pa.array(sketches, pa.list_(pa.int64())),

@@ -16,7 +16,7 @@ from panelcast.operators.joins import Lookup
 from panelcast.operators.salting import salted_join
 from panelcast.sources.storage import Workspace
 
-_SHINGLES_PER_SEAT = 2000
+_SHINGLES_PER_SEAT, _BYTES_PER_SEAT = 2000, 32 << 10
 
 
 def inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -52,10 +52,12 @@ def inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def cut_into_blocks(members: DataFrame, work: Workspace, block_sets: int) -> DataFrame:
     """Give each set a ``block``: its ``anchor``, and which ``piece`` of the anchor's sets it is in.
 
-    A piece has at most ``block_sets`` sets, fewer if they are long. Sets of one ``component`` are
-    neighbours, so that most pieces of a large group of copies need not be compared with each other.
+    A piece has at most ``block_sets`` sets, fewer if they or their texts are long: a repetitive
+    text has many bytes but few shingles. Sets of one ``component`` are neighbours, so that most
+    pieces of a large group of copies need not be compared with each other.
     """
-    seats = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SEAT)
+    bulk = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.col("n_bytes") / _BYTES_PER_SEAT)
+    seats = 1 + F.floor(bulk)
     order = ["component", "set_id"]
     seated = with_totals_before(members, work, ["anchor"], order, seats_before=seats)
     block = _block(F.col("anchor"), F.floor(F.col("seats_before") / block_sets))

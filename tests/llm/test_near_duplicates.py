@@ -112,6 +112,20 @@ def test_a_crowd_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, mon
     assert sum(n_tiles) < 3 * len(rows) / 8
 
 
+def test_long_repetitive_texts_are_spread_over_blocks_by_their_bytes(spark, monkeypatch):
+    compare, fullest = near_duplicates._compare, []
+
+    def measuring(tiles, blocks, **settings):
+        fullest.append(max(row["count"] for row in blocks.groupBy("block").count().collect()))
+        return compare(tiles, blocks, **settings)
+
+    monkeypatch.setattr(near_duplicates, "_compare", measuring)
+    rows = numbered([words(40, 0) * 500 + words(1, seed) for seed in range(1, 13)])
+    found = find_near_duplicates(documents(spark, rows), PAIRS, block_sets=8)
+    assert_same_rows(found, brute_force(rows, 2))
+    assert max(fullest) <= 2
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (9, "ANOTHER text\tunder a repeated id"), (10, "no id")]
     assert_same_rows(find_near_duplicates(documents(spark, rows)), brute_force(rows, 5))
