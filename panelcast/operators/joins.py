@@ -15,6 +15,7 @@ from panelcast.session import broadcast_limit
 from panelcast.sources.storage import Workspace, materialize
 
 _WORD = 8
+_FEW_ROWS = 2048
 
 # A scan gets at most this many ranges, parted by gaps of more than this many values. More ranges
 # make its generated code slow to compile.
@@ -24,13 +25,18 @@ _MOST_RANGES, _LEAST_GAP = 8, 16
 class Lookup:
     """A table with one row or a few per key, computed and measured once to be joined often.
 
-    It is stored in ``work`` if that is given, and otherwise for the rest of the application.
+    It is stored in ``work`` if that is given, and otherwise for the rest of the application. If
+    ``few`` rows are expected, such as one per club, they are held in memory instead. Should they
+    turn out to be many or long, they are computed again and stored.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, work: Workspace | None = None):
+    def __init__(
+        self, rows: DataFrame, *keys: str, work: Workspace | None = None, few: bool = False
+    ):
         self.keys = list(keys)
-        self.rows = (work.save if work else materialize)(rows, "lookup")
-        self.can_broadcast = _measure(self.rows).can_broadcast
+        held = _held_if_few(rows) if few else None
+        self.rows = held or (work.save if work else materialize)(rows, "lookup")
+        self.can_broadcast = held is not None or _measure(self.rows).can_broadcast
 
     def join_to(
         self,
@@ -142,11 +148,29 @@ def _never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _held_if_few(rows: DataFrame) -> DataFrame | None:
+    """``rows`` in memory, if they are few and short. Long ones are never fetched."""
+    longest = broadcast_limit(rows.sparkSession) // (_FEW_ROWS + 1)
+    if longest < _WORD:
+        return None
+    short = f"{_row_bytes(rows)} <= {longest}"
+    values = (f"if({short}, `{name}`, null) AS `{name}`" for name in rows.columns)
+    found = rows.selectExpr(f"{short} AS _short", *values).limit(_FEW_ROWS + 1).toArrow()
+    if len(found) > _FEW_ROWS or not all(found["_short"].to_pylist()):
+        return None
+    return rows.sparkSession.createDataFrame(found.drop_columns("_short"), rows.schema)
+
+
 def _measure(rows: DataFrame) -> Row:
-    """``n_rows`` and ``can_broadcast``, at a word per value plus the text of longer values."""
+    """``n_rows`` and ``can_broadcast``."""
+    fits = f"zeroifnull(sum({_row_bytes(rows)})) <= {broadcast_limit(rows.sparkSession)}"
+    return rows.selectExpr("count(*) AS n_rows", f"{fits} AS can_broadcast").first()
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    """SQL for a row's size, at a word per value plus the text of longer values."""
     fixed = (NumericType, DateType, BooleanType)
     longer = [field.name for field in rows.schema if not isinstance(field.dataType, fixed)]
     parts = [f"{_WORD * (len(rows.columns) + 1)}L"]
     parts += [f"coalesce(octet_length(string(`{name}`)), 0)" for name in longer]
-    fits = f"zeroifnull(sum({' + '.join(parts)})) <= {broadcast_limit(rows.sparkSession)}"
-    return rows.selectExpr("count(*) AS n_rows", f"{fits} AS can_broadcast").first()
+    return " + ".join(parts)

@@ -117,7 +117,8 @@ def train_serve_gap(rows: DataFrame, games: DataFrame) -> DataFrame:
     """How far each serving stand-in is from its training value, and the test error with it."""
     model = fit_linear(rows)
     test = holdout_split(rows)[1].where(F.lit(model is not None))
-    served = Lookup(opponent_means(games), "opponent_abbrev").join_to(test, F.spark_partition_id())
+    opponents = Lookup(opponent_means(games), "opponent_abbrev", few=True)
+    served = opponents.join_to(test, F.spark_partition_id())
 
     model = model or LinearModel(0.0, {})
     gaps = {

@@ -27,7 +27,7 @@ def matchup_predictions(
 
     venue = F.explode(F.lit([HOME, ROAD])).alias("home_road_flag")
     venues = teams.select(F.col("abbrev").alias("opponent_abbrev"), venue)
-    fixtures = Lookup(venues.join(opponent_means(games), "opponent_abbrev", "left"))
+    fixtures = Lookup(venues.join(opponent_means(games), "opponent_abbrev", "left"), few=True)
     strategy = "broadcast" if fixtures.can_broadcast else "shuffle_replicate_nl"
     matchups = players.crossJoin(fixtures.rows.hint(strategy))
     return with_model_inputs(matchups).select(

@@ -51,4 +51,4 @@ def _rescale(cells: DataFrame) -> Lookup:
         (F.sum("shots") / F.sum("games")).alias("avg_shots"),
         F.coalesce(F.try_divide(F.sum("shots"), expected), F.lit(1.0)).alias("factor"),
     )
-    return Lookup(ratings, "opponent_abbrev")
+    return Lookup(ratings, "opponent_abbrev", few=True)

@@ -31,6 +31,23 @@ def test_a_lookup_is_broadcast_only_if_its_values_are_small(spark, configure):
     assert Lookup(rows.where("id < 0"), "id").can_broadcast
 
 
+@pytest.mark.parametrize("rows", [[], [(None, None, None), (1, ["a", None], 0.5), (1, [], None)]])
+def test_a_few_short_rows_need_no_table(spark, rows):
+    table = small_table(spark, rows, "id int, names array<string>, share double")
+    lookup = Lookup(table, "id", few=True)
+    assert lookup.can_broadcast and not lookup.rows.inputFiles()
+    assert lookup.rows.schema == table.schema
+    assert_same_rows(lookup.rows, rows)
+
+
+@pytest.mark.parametrize(("n_rows", "length"), [(3000, 1), (3, 20_000)])
+def test_unexpectedly_many_or_long_rows_are_stored_whole(spark, n_rows, length):
+    rows = spark.range(n_rows).withColumn("text", F.lit("x" * length))
+    lookup = Lookup(rows, "id", few=True)
+    assert lookup.rows.inputFiles()
+    assert_same_rows(lookup.rows, rows)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     facts, names = keyed(spark, 3000, 5, "fact"), keyed(spark, 150, None, "name")
