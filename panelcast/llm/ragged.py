@@ -50,7 +50,12 @@ def binary_rows(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def batches_by_size(
     batches: Iterator[pa.RecordBatch], column: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most ``limit`` bytes of ``column``, or with one row."""
+    """The same rows in batches with at most ``limit`` bytes of ``column``, or with one row.
+
+    Workers outlive their tasks, so memory that the caller frees is handed back to the system.
+    """
     for batch in batches:
         for run in runs_by_size(np.diff(flat_bytes(batch[column])[1]), limit):
             yield batch[run]
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()

@@ -1,4 +1,4 @@
-"""Making the library importable in the executors' Python workers."""
+"""Readying the executors' Python workers: the library's code, and batches of modest size."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from panelcast.sources.storage import scratch
 
 _PACKAGE = __name__.partition(".")[0]
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: set[str] = set()
 
 
@@ -18,7 +19,12 @@ def ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application.
 
     Workers that import the code, rather than unpickle it, keep their caches from task to task.
+
+    Every running task holds an Arrow batch several times over, outside the JVM's heap. So unless
+    the session sets their size itself, batches are limited to 8 MB. This changes no result.
     """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
     context = spark.sparkContext
     if context.applicationId in _shipped_to:
         return
