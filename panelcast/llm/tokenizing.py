@@ -1,4 +1,4 @@
-"""Exact, fast encoding of text columns with a ``tokenizers`` vocabulary file.
+"""Exact, fast encoding of text columns with a ``tokenizers`` or ``sentencepiece`` vocabulary file.
 
 A tokenizer splits a text into words before it looks for tokens, so a text can be cut at the ends of
 words without changing its ids. Such safe cuts do two things here: they let every batch have about
@@ -11,18 +11,22 @@ from __future__ import annotations
 import hashlib
 import os
 import string
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from panelcast.llm.ragged import binary_rows, flat_bytes, offsets_of, runs_by_size, spans
+from panelcast.llm.safe_cuts import CutRule
 from panelcast.llm.shipping import ship_library
 from panelcast.sources.storage import Location
 
@@ -32,21 +36,16 @@ _LIBRARY_CALL_BYTES = 64 << 10
 _PROBE = "".join(
     word + ending + gap
     for word in ("a", "The", "it's", "über", "1984", "語")
-    for ending in ("", *string.punctuation, "...", "'ll", ".com")
+    for ending in ("", *string.punctuation, "...", "'ll", ".com", ",5", "。語", "»")
     for gap in (" ", "  ", "\n", "\r\n\n", "\t ")
 )
 
-# White space beyond ASCII, by the length of its UTF-8 form, as big-endian numbers.
-_WIDE_SPACES = {
-    length: [
-        int.from_bytes(encoded)
-        for code in range(0x80, 0x3001)
-        if chr(code).isspace() and len(encoded := chr(code).encode()) == length
-    ]
-    for length in (2, 3)
-}
+# SentencePiece writes a space as this character, and takes one in a text for a space.
+_SPACE_MARK = "\u2581"
 
-_loaded: dict[str, Encoder] = {}
+# A worker keeps this many encoders, with their caches, from task to task.
+_ENCODERS_KEPT = 2
+_loaded: dict[tuple[str, bool], CachingEncoder] = {}
 
 
 @dataclass(frozen=True)
@@ -55,42 +54,67 @@ class Vocabulary:
 
     definition: Broadcast
     digest: str
+    is_sentencepiece: bool
+    plain_specials: bool
 
     @classmethod
-    def load(cls, spark: SparkSession, name: str, folder: str | None = None) -> Vocabulary:
-        """Read the file ``name`` from ``folder``, by default that in ``$TOKENIZER_DIR``."""
+    def load(
+        cls, spark: SparkSession, name: str, folder: str | None = None, plain_specials: bool = False
+    ) -> Vocabulary:
+        """Read the file ``name`` from ``folder``, by default that in ``$TOKENIZER_DIR``.
+
+        With ``plain_specials``, the strings of special tokens are ordinary text, as they always are
+        for a SentencePiece ``.model``.
+        """
         ship_library(spark)
         content = (Location(spark, folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
-        return cls(spark.sparkContext.broadcast(content), hashlib.sha256(content).hexdigest())
+        sent, digest = spark.sparkContext.broadcast(content), hashlib.sha256(content).hexdigest()
+        return cls(sent, digest, name.endswith(".model"), plain_specials)
+
+    def encoder(self) -> CachingEncoder:
+        """This process's encoder, which is kept for later tasks."""
+        key = self.digest, self.plain_specials
+        _loaded[key] = _loaded.pop(key, None) or self._new_encoder()
+        if len(_loaded) > _ENCODERS_KEPT:
+            del _loaded[next(iter(_loaded))]
+        return _loaded[key]
 
-    def encoder(self) -> Encoder:
-        """This process's encoder, which is kept for later tasks until another one is asked for."""
-        if self.digest not in _loaded:
-            _loaded.clear()
-            _loaded[self.digest] = Encoder(Tokenizer.from_buffer(self.definition.value))
-        return _loaded[self.digest]
+    def _new_encoder(self) -> CachingEncoder:
+        if self.is_sentencepiece:
+            return PieceEncoder(SentencePieceProcessor(model_proto=self.definition.value))
+        tokenizer = Tokenizer.from_buffer(self.definition.value)
+        tokenizer.encode_special_tokens = self.plain_specials
+        return Encoder(tokenizer)
 
 
-class Encoder:
-    """Gives the ids of the library's ``encode(text, add_special_tokens=False)``, never truncated.
+class CachingEncoder(ABC):
+    """Gives the ids that a library gives whole texts, without begin or end tokens or truncation.
 
     A null text is empty. A tokenizer whose ids for a probe text change when it is cut, such as one
-    that adds a space before every input, is given whole texts instead.
+    that adds a space before every input, is given whole texts instead. So is any stretch of text
+    without a safe cut, which is a single word however long it is.
     """
 
-    def __init__(
-        self, tokenizer: Tokenizer, batch_bytes: int = 2 << 20, cache_bytes: int = 48 << 20
-    ):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer, self._batch_bytes, self._cache_bytes = tokenizer, batch_bytes, cache_bytes
-        self._id_type = _narrowest(max(tokenizer.get_vocab().values()))
+    def __init__(self, cuts: CutRule, largest_id: int, batch_bytes: int, cache_bytes: int):
+        self._cuts, self._batch_bytes, self._cache_bytes = cuts, batch_bytes, cache_bytes
+        self._id_type = _narrowest(largest_id)
         self._forget()
-        self._may_cut = _cuts_between_bytes(tokenizer)
         probed = np.concatenate([ids for _, ids in self._encode_batches(pa.array([_PROBE]))])
-        if probed.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            self._may_cut[:] = False
+        if probed.tolist() != self._ids_of_text(_PROBE):
+            self._cuts = CutRule.never()
+
+    @property
+    @abstractmethod
+    def token_bytes(self) -> pa.Array:
+        """The bytes of text that each id stands for."""
+
+    @abstractmethod
+    def _ids_of_text(self, text: str) -> list[int]:
+        """What the library makes of a whole text."""
+
+    @abstractmethod
+    def _ids_of_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """What the library makes of pieces that were cut out of texts."""
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -122,7 +146,7 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         start, reach = 0, self._batch_bytes
         while start < len(data):
-            is_cut = self._safe_cuts(data, start, min(start + reach, len(data)))
+            is_cut = self._cuts.places(data[start : start + reach])
             is_cut[offsets[(offsets >= start) & (offsets < start + len(is_cut))] - start] = True
             is_cut[0] = True
             cuts = start + np.flatnonzero(is_cut)
@@ -133,18 +157,6 @@ class Encoder:
             yield self._slots(binary_rows(data, cuts)), text_starts
             start, reach = cuts[-1], self._batch_bytes
 
-    def _safe_cuts(self, data: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """Which places ``start..stop`` end a word. Cutting a run of white space is not safe."""
-        window, is_cut = data[start:stop], np.zeros(stop - start + 1, bool)
-        is_cut[1:-1] = self._may_cut.take(window[:-1].astype(np.uint16) << 8 | window[1:])
-        after_wide = 1 + np.flatnonzero(is_cut[1:] & (window >= 0x80))
-        ending = window[after_wide - 1].astype(np.int32)
-        for length, spaces in _WIDE_SPACES.items():
-            earlier = window.take(after_wide - length, mode="clip").astype(np.int32)
-            ending |= earlier << (8 * (length - 1))
-            is_cut[after_wide[np.isin(ending, spaces)]] = False
-        return is_cut
-
     def _slots(self, pieces: pa.Array) -> np.ndarray:
         """Where each piece is in the cache, after those that were missing have been encoded."""
         if self._pieces.nbytes + self._ids.nbytes + self._offsets.nbytes > self._cache_bytes:
@@ -162,9 +174,9 @@ class Encoder:
         lengths, ids = [], [self._ids]
         for run in runs_by_size(pc.binary_length(pieces).to_numpy(), _LIBRARY_CALL_BYTES):
             texts = [p.decode(errors="replace") for p in pieces[run].to_numpy(zero_copy_only=False)]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            encoded = self._ids_of_pieces(texts)
             lengths += map(len, encoded)
-            ids.append(np.fromiter(chain.from_iterable(e.ids for e in encoded), self._id_type))
+            ids.append(np.fromiter(chain.from_iterable(encoded), self._id_type))
         self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets_of(lengths)[1:]])
         self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), np.concatenate(ids)
 
@@ -176,21 +188,78 @@ class Encoder:
         return self._offsets[slots + 1] - self._offsets[slots]
 
 
-def _narrowest(largest_id: int) -> np.dtype:
-    return np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+class Encoder(CachingEncoder):
+    """For the ``tokenizers`` library's ``encode(text, add_special_tokens=False)``."""
+
+    def __init__(
+        self, tokenizer: Tokenizer, batch_bytes: int = 2 << 20, cache_bytes: int = 48 << 20
+    ):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+        cuts = CutRule.at_word_ends(tokenizer.get_added_tokens_decoder().values())
+        super().__init__(cuts, max(tokenizer.get_vocab().values()), batch_bytes, cache_bytes)
 
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """A byte-level vocabulary writes unprintable bytes as the characters from U+0100 on."""
+        unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 32]
+        originals = dict(enumerate(unprintable, start=256))
+        n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        entries = (self._tokenizer.id_to_token(token) or "" for token in range(n_ids))
+        decoded = [entry.translate(originals).encode("latin-1", "replace") for entry in entries]
+        return pa.array(decoded, pa.large_binary())
 
-def _cuts_between_bytes(tokenizer: Tokenizer) -> np.ndarray:
-    """Whether a word ends between two bytes: before white space, or between a letter and a mark.
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    No cut may fall inside or beside a string that the tokenizer treats as one added token.
-    """
-    may_cut = np.zeros((256, 256), bool)
-    may_cut[ord("!") :, list(b" \t\n\r")] = True
-    may_cut[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    for added in tokenizer.get_added_tokens_decoder().values():
-        if added.rstrip or added.single_word or added.normalized:
-            may_cut[:] = False
-        for left, right in pairwise(added.content.encode()):
-            may_cut[left, right] = False
-    return may_cut
+    def _ids_of_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+
+class PieceEncoder(CachingEncoder):
+    """For the ``sentencepiece`` library's ``encode(text)``, which puts a space before the text."""
+
+    def __init__(
+        self, model: SentencePieceProcessor, batch_bytes: int = 2 << 20, cache_bytes: int = 48 << 20
+    ):
+        self._model = model
+        self._ids_of_line_break = len(model.encode("\n"))
+        cuts = CutRule.where_no_token_spans(self.token_bytes.to_pylist())
+        super().__init__(cuts, model.get_piece_size() - 1, batch_bytes, cache_bytes)
+
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        def spelled(token: int) -> bytes:
+            piece = self._model.id_to_piece(token)
+            if self._model.is_byte(token):
+                return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
+            return piece.replace(_SPACE_MARK, " ").encode()
+
+        return pa.array(map(spelled, range(self._model.get_piece_size())), pa.large_binary())
+
+    def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return super()._batches(pc.replace_substring(with_leading_space(texts), _SPACE_MARK, " "))
+
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._model.encode(text)
+
+    def _ids_of_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The library supplies a piece's leading space. A line break fends it off from others."""
+        spaced = [len(piece) > 1 and piece[0] == " " for piece in pieces]
+        inputs = [piece[1:] if has else f"\n{piece}" for piece, has in zip(pieces, spaced)]
+        encoded = self._model.encode(inputs, num_threads=1)
+        return [ids if has else ids[self._ids_of_line_break :] for ids, has in zip(encoded, spaced)]
+
+
+def with_leading_space(texts: pa.Array) -> pa.Array:
+    """The bytes of each text after a space. A null or empty text is empty."""
+    data, offsets = flat_bytes(texts)
+    filled = np.diff(offsets) > 0
+    spaced = np.insert(data, offsets[:-1][filled], ord(" "))
+    return binary_rows(spaced, offsets + offsets_of(filled))
+
+
+def _narrowest(largest_id: int) -> np.dtype:
+    return np.dtype("<u2" if largest_id < 1 << 16 else "<u4")

@@ -10,18 +10,20 @@ from functools import cache
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from panelcast.sources.tables import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
-BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_BPE, WORD_BPE, PIECE_BPE = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 # Names that the operators use for their own results and intermediate columns.
 CLASHING = (
     *("row", "size", "score", "shard", "slot", "group", "identity", "kept", "component_id", "rank"),
     *("position", "start", "length", "n_tokens", "fingerprint", "place", "part", "_range", "a.b"),
+    *("word", "n", "links", "groups", "n_best", "draw", "features", "predicted", "quality"),
 )
 
 
@@ -74,8 +76,15 @@ def library_tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+@cache
+def piece_model() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_BPE))
+
+
 def library_ids(name: str, text: str | None) -> list[int]:
-    """The ids that the ``tokenizers`` library gives a whole text."""
+    """The ids that a vocabulary's own library gives a whole text."""
+    if name == PIECE_BPE:
+        return piece_model().encode(text or "")
     return _shared_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 

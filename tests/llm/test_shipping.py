@@ -14,7 +14,8 @@ def test_long_texts_reach_a_worker_in_small_batches(spark):
         return (pa.record_batch({"n_rows": [len(batch)]}) for batch in batches)
 
     ship_library(spark)
-    megabytes = spark.range(30, numPartitions=1).selectExpr("repeat('x', 1048576 + int(id)) AS text")
+    rows = spark.range(30, numPartitions=1)
+    megabytes = rows.selectExpr("repeat('x', 1048576 + int(id)) AS text")
     n_rows = [row.n_rows for row in megabytes.mapInArrow(sizes, "n_rows bigint").collect()]
     assert sum(n_rows) == 30 and max(n_rows) <= 9
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from functools import cache
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -10,16 +12,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import pre_tokenizers
 
+from panelcast.llm import safe_cuts
 from panelcast.llm.token_counts import count_tokens
-from panelcast.llm.tokenizing import Encoder, Vocabulary
+from panelcast.llm.tokenizing import CachingEncoder, Encoder, PieceEncoder, Vocabulary
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import (
     BYTE_BPE,
+    PIECE_BPE,
     WORD_BPE,
     documents,
     library_ids,
     library_tokenizer,
     odd_rows,
+    piece_model,
     prose,
 )
 
@@ -28,34 +33,50 @@ FRAGMENTS = [
     *("a", "The", "s", "ll", "İ", "Σ", "é", "e\u0301", "\u0338", "à", "ß", "語", "。", "😀", "42"),
     *(" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "\u180e", "\u2003"),
     *("\u2028", "\u3000", "\u200b", "\ufeff", "'", "'s", ".", "!!", "<", "=", "|", "_"),
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<s>", "\u2581"),
+    *("，", "、", "»", "…", "،", "।", "ж", "한", "क़", "\u0958", "٣", "½", "Ⅷ", ",", "-", "\u037e"),
 ]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
 @cache
-def cramped_encoder(name: str) -> Encoder:
+def cramped_encoder(name: str) -> CachingEncoder:
     """Batches and a cache so small that most texts span several and the cache keeps emptying."""
+    if name == PIECE_BPE:
+        return PieceEncoder(piece_model(), batch_bytes=24, cache_bytes=2000)
     return Encoder(library_tokenizer(name), batch_bytes=24, cache_bytes=2000)
 
 
-@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE, PIECE_BPE])
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(TEXTS, max_size=6))
 def test_cutting_texts_never_changes_their_ids(name, texts):
     column, expected = pa.array(texts, pa.string()), [library_ids(name, text) for text in texts]
-    ids, offsets = cramped_encoder(name).encode(column, end_id=1)
+    with patch.object(safe_cuts, "_LONGEST_USUAL_WORD", 0):
+        ids, offsets = cramped_encoder(name).encode(column, end_id=1)
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [[*e, 1] for e in expected]
     assert cramped_encoder(name).count(column).tolist() == list(map(len, expected))
 
 
-@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE, PIECE_BPE])
 def test_a_long_text_is_spread_over_batches_of_equal_bytes(name):
     text = prose(1000, 0)
     n_batches = sum(1 for _ in cramped_encoder(name)._batches(pa.array([text])))
     assert len(text) / 24 <= n_batches <= len(text) / 12
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+@pytest.mark.parametrize(
+    ("letters", "marks"), [("天地玄黄宇宙洪荒", "，。"), ("0123456789", ","), ("абвгд", ",;")]
+)
+def test_a_long_text_without_spaces_is_cut_too(name, letters, marks):
+    chance = random.Random(0)
+    text = "".join(word + chance.choice(marks) for word in prose(4000, 0, letters=letters).split())
+    encoder, column = Encoder(library_tokenizer(name), batch_bytes=1000), pa.array([text])
+    assert sum(1 for _ in encoder._batches(column)) >= len(text.encode()) / 1000
+    assert encoder.encode(column, end_id=1)[0].tolist() == [*library_ids(name, text), 1]
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     tokenizer = library_tokenizer(BYTE_BPE)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
