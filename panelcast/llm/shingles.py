@@ -51,12 +51,12 @@ def _shingle_hashes(
     available = np.repeat(n_words, n_shingles)
     hashes = words[starts]
     for place in range(1, width):
-        longer = _scramble(hashes) ^ words.take(starts + place, mode="clip")
+        longer = scramble(hashes) ^ words.take(starts + place, mode="clip")
         hashes = np.where(place < available, longer, hashes)
-    return _scramble(hashes).view(np.int64), offsets_of(n_shingles)
+    return scramble(hashes).view(np.int64), offsets_of(n_shingles)
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, a bijection in which every bit depends on all others."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
     values = (values ^ (values >> 27)) * 0x94D049BB133111EB
