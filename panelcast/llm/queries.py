@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.alignment import align_tokens, with_link_counts
 from panelcast.llm.bottom_k import Similarity
 from panelcast.llm.chat import format_chats
 from panelcast.llm.embedding_duplicates import find_embedding_duplicates
@@ -12,6 +13,7 @@ from panelcast.llm.language import LanguageIdentifier
 from panelcast.llm.mixing import Mix, Recipe, repeating_weights
 from panelcast.llm.near_duplicates import find_near_duplicates
 from panelcast.llm.packing import pack_documents
+from panelcast.llm.quality import QualityClassifier
 from panelcast.llm.sharding import assign_shards
 from panelcast.llm.token_counts import count_tokens
 from panelcast.llm.token_store import read_token_store, write_token_store
@@ -96,5 +98,25 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_embedding_duplicates(_table(spark, data_dir, "embeddings"), threshold=0.98)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two vocabularies on every document, and count its links over the whole corpus."""
+    byte_level = Vocabulary.load(spark, "byte_bpe_50k.json", plain_specials=True)
+    pieces = Vocabulary.load(spark, "piece_bpe_32k.model")
+    aligned = align_tokens(_table(spark, data_dir, "documents"), byte_level, pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learning from the labels of all but a ``held_out`` third."""
+    docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    scored = QualityClassifier.fit(docs, labels.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
