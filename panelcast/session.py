@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import chain, pairwise
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.panelcast.broadcastBytes"
 MIN_SLICE_ROWS = "spark.panelcast.minSliceRows"
+SMALL_LOAD_BYTES = "spark.panelcast.smallLoadBytes"
 STREAM_BATCH_BYTES = "spark.panelcast.streamBatchBytes"
 
 
@@ -24,6 +26,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block, those of ``settings`` that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time, so their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -49,6 +64,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def small_load_bytes(spark: SparkSession) -> int:
+    """A load of games with no more bytes of files is read rather than summarised."""
+    return int(spark.conf.get(SMALL_LOAD_BYTES, str(256 * 1024)))
+
+
 def stream_batch_bytes(spark: SparkSession) -> int:
     """The most bytes of files in one micro-batch, unless a single file has more."""
     return int(spark.conf.get(STREAM_BATCH_BYTES, str(256 * 1024 * 1024)))

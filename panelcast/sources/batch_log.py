@@ -42,10 +42,14 @@ class BatchLog:
         if not owner.exists() or owner.read_json() != stream_id:
             raise ValueError(f"{self.location.path} belongs to another stream or checkpoint")
 
+    def has_reached(self, batch_id: int) -> bool:
+        """Whether that batch or a later one is stored."""
+        finish_swap(self.location)
+        return any(stored >= batch_id for stored in self._batch_ids())
+
     def commit(self, batch_id: int, compute: Callable[[], DataFrame]) -> bool:
         """Store the rows that ``compute`` returns. False means that the batch was stored before."""
-        finish_swap(self.location)
-        if any(stored >= batch_id for stored in self._batch_ids()):
+        if self.has_reached(batch_id):
             return False
         self._merge_before(batch_id)
         draft = draft_of(self.location)
@@ -57,6 +61,11 @@ class BatchLog:
         """The rows of the seed or of the latest batch. Others may have been merged."""
         return read_folders(self.location / _folder(batch_id), [], self.schema)
 
+    def stream_of_seed(self) -> DataFrame:
+        """The seed's rows as a stream. Its folder is never merged."""
+        seed = self.location / _folder(SEED_BATCH)
+        return seed.spark.readStream.schema(self.schema).parquet(seed.path)
+
     def read(self, at_least: DataFrame | None = None) -> DataFrame:
         """The table's rows, or at least those that match a row of ``at_least`` in its columns."""
         entries = read_table(self.location.spark, self.location.path, self._entry_schema)

@@ -3,18 +3,25 @@
 A load is written in full beside the table and decided by one rename, after which its seasons are
 moved in. Readers see a decided load whole, wherever its seasons lie, and the next writer completes
 the moves of one that was stopped. One writer at a time is assumed.
+
+Loads can be merged. Their rows then remember the load that first brought them, so that whoever
+follows the table load by load, as the feature table does, sees no change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import narrow_to
 from panelcast.operators.keys import first_unseen
 from panelcast.operators.layout import stack
+from panelcast.session import small_load_bytes
+from panelcast.sources.key_summaries import files_that_can_hold, write_summary
 from panelcast.sources.schemas import GAME_COLUMNS, GAME_KEY, GAME_LOGS
 from panelcast.sources.storage import Location, unique_name
 from panelcast.sources.tables import (
@@ -22,11 +29,21 @@ from panelcast.sources.tables import (
     draft_of,
     finish_swap,
     read_folders,
+    retire,
     small_table,
     swap_in,
     work_folder,
 )
 
+# Ids rise with time, so this order lets scans skip pages by date as well as by key.
+_BY_GAME = ("game_id", "player_id")
+_ROWS_PER_PAGE = 4096
+
+# A load is left out of a merge if it is this many times as large as all smaller ones together.
+_MERGE_RATIO = 4
+
+_MERGED, _SUMMARY = "_merged.json", "_summary/keys"
+
 
 class GameTable:
     """One row per player and game. The first row stored for a pair is never changed."""
@@ -40,8 +57,9 @@ class GameTable:
 
     def read(self) -> DataFrame:
         """All stored rows. Any Parquet layout can be read."""
-        roots = [current_version(self.location), *self._pending.children()]
-        return stack(_scan(root).select(*GAME_COLUMNS) for root in roots)
+        if self._pending.children():
+            return self.read_parts(self.parts())
+        return _scan(current_version(self.location)).select(*GAME_COLUMNS)
 
     def parts(self) -> list[str]:
         """The ``season=.../load=...`` folders that make up the table. None of them ever changes."""
@@ -49,15 +67,23 @@ class GameTable:
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
         """The rows in some of the ``parts``."""
-        scans = [
-            _scan(root, folders).select(*GAME_COLUMNS)
-            for root, held in self._parts_by_root()
-            if (folders := [held[part] for part in parts if part in held])
-        ]
-        return stack(scans or [small_table(self.spark, [], GAME_LOGS)])
+        return self._scan_parts(parts).select(*GAME_COLUMNS)
+
+    def loads(self) -> list[str]:
+        """The ids of the loads that added rows. Merging and compacting leave them as they are."""
+        stored_as = set(map(_load_of, self.parts()))
+        return sorted(first for load in stored_as for first in self._first_loads(load))
+
+    def read_loads(self, load_ids: Collection[str]) -> DataFrame:
+        """The rows that some of the ``loads`` added, wherever they lie now."""
+        wanted = set(load_ids)
+        parts = [part for part in self.parts() if wanted & {*self._first_loads(_load_of(part))}]
+        as_spark_reads_them = [unquote(load_id, "latin-1") for load_id in wanted]
+        rows = self._scan_parts(parts).where(F.col("first_load").isin(as_spark_reads_them))
+        return rows.select(*GAME_COLUMNS)
 
     def rows_in_load(self, load_id: str) -> int:
-        """How many rows a finished load added, as long as the table has not been compacted."""
+        """How many rows a finished load added, as long as it has not been merged."""
         folders = [f"{season.name}/load={load_id}" for season in self.location.children("season=")]
         folders = [folder for folder in folders if (self.location / folder).exists()]
         return _scan(self.location, folders).count() if folders else 0
@@ -72,68 +98,140 @@ class GameTable:
 
     def has_load(self, load_id: str) -> bool:
         """Whether the rows of that load have been written."""
-        return (self._pending / load_id).exists() or (self._receipts / load_id).exists()
+        return self._receipt(load_id).exists()
 
-    def unseen(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The ``offered`` rows that the table would accept; see ``first_unseen``.
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that may have one of the ``keys``, among them all that do.
 
-        Files are sorted by player, and only their pages near the offered keys are read.
+        Of a load with a summary, only the files that can hold such a key are opened. In any file,
+        only the pages around the wanted games are read.
         """
         self.open_for_writing()
-        nearby = narrow_to(self.read(), offered, GAME_KEY, is_sorted=True)
-        return first_unseen(offered, nearby, GAME_KEY, order)
+        parts = self.parts()
+        summaries = {load: self._receipts / load / _SUMMARY for load in map(_load_of, parts)}
+        summaries = {load: summary for load, summary in summaries.items() if summary.exists()}
+        paths = [part for part in parts if _load_of(part) not in summaries]
+        paths += files_that_can_hold(list(summaries.values()), keys)
+        if not paths:
+            return self.read_parts([])
+        rows = _scan(self.location, paths).select(*GAME_COLUMNS)
+        return narrow_to(rows, keys, _BY_GAME, is_sorted=True)
+
+    def unseen(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The ``offered`` rows that the table would accept; see ``first_unseen``."""
+        return first_unseen(offered, self.near(offered), GAME_KEY, order)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` as they are. Repeating a ``load_id`` never adds its rows twice."""
         self.open_for_writing()
         load_id = load_id or unique_name("load")
         if not self.has_load(load_id):
-            draft = draft_of(self.location)
-            in_order = rows.select(*GAME_COLUMNS).sortWithinPartitions("season", *GAME_KEY)
-            in_order.write.partitionBy("season").parquet(draft.path)
+            draft = self._write(rows.select(*GAME_COLUMNS), _BY_GAME, load_id)
             draft.move_to(self._pending / load_id)
             self._publish_pending()
 
+    def merge(self, load_ids: Collection[str]) -> None:
+        """Rewrite the folders of these loads as one load of few files, changing no row."""
+        self.open_for_writing()
+        parts = [part for part in self.parts() if _load_of(part) in load_ids]
+        if parts:
+            merged = unique_name("merged")
+            draft = self._rewrite(parts, _BY_GAME, merged)
+            draft.move_to(self._pending / merged)
+            self._publish_pending()
+
+    def merge_small_loads(self, at_least: int = 2) -> None:
+        """``merge`` the smaller loads if there are ``at_least`` so many.
+
+        A large load takes part only if the others add a good share to it, so a row is rewritten a
+        number of times that is logarithmic in the table's size.
+        """
+        self.open_for_writing()
+        sizes: Counter[str] = Counter()
+        for part in self.parts():
+            sizes[_load_of(part)] += (self.location / part).size()
+        for load, size in sizes.most_common():
+            if size <= max(small_load_bytes(self.spark), _MERGE_RATIO * (sizes.total() - size)):
+                break
+            del sizes[load]
+        if len(sizes) >= at_least:
+            self.merge(sizes)
+
     def compact(self) -> None:
         """Rewrite the table as one load whose files are sorted by player, date and game.
 
-        Files cover narrow ranges of players, so a scan for a few players skips most of them. A
-        row's place in its old file lets even identical rows be parted. The old table stays in
-        place until the new one is complete.
+        Files cover narrow ranges of players, so a scan for a few players skips most of them. The
+        old table stays in place until the new one is complete.
         """
         finish_swap(self.location)
         self._publish_pending()
-        order = ["season", *map(F.asc_nulls_last, ("player_id", "game_date", "game_id"))]
-        seasons, compacted = draft_of(self.location), draft_of(self.location)
-        (
-            _scan(self.location)
-            .withColumn("row_in_file", F.col("_metadata.row_index"))
-            .repartitionByRange(*order, "row_in_file")
-            .select(*GAME_COLUMNS)
-            .sortWithinPartitions(*order)
-            .write.partitionBy("season")
-            .parquet(seasons.path)
-        )
+        order = list(map(F.asc_nulls_last, ("player_id", "game_date", "game_id")))
+        load_id, compacted = unique_name("compacted"), draft_of(self.location)
+        seasons = self._rewrite(self.parts(), order, load_id)
         compacted.make_folder()
-        _move_seasons(seasons, compacted, unique_name("compacted"))
+        _move_seasons(seasons, compacted, load_id)
+        seasons.move_to(self._receipts / load_id)
         swap_in(compacted, self.location)
 
+    def _rewrite(
+        self, parts: Sequence[str], order: Sequence[Column | str], load_id: str
+    ) -> Location:
+        """A draft of ``parts``, or of a table in another layout, in files that cover ranges.
+
+        A row's place in its old file lets even identical rows be parted.
+        """
+        rows = _scan(self.location, parts).withColumn("row_in_file", F.col("_metadata.row_index"))
+        in_ranges = rows.repartitionByRange("season", *order, "row_in_file").drop("row_in_file")
+        draft = self._write(in_ranges.fillna({"first_load": load_id}), order, load_id)
+        replaced = sorted(set(map(_load_of, parts)))
+        firsts = [first for load in replaced for first in self._first_loads(load)]
+        (draft / _MERGED).write_json({"parts": list(parts), "first_loads": firsts or [load_id]})
+        return draft
+
+    def _write(self, rows: DataFrame, order: Sequence[Column | str], load_id: str) -> Location:
+        """A draft of a load. A small one is as quickly read as a summary, and gets none."""
+        draft = draft_of(self.location)
+        writer = rows.sortWithinPartitions("season", *order).write.partitionBy("season")
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(draft.path)
+        if draft.size() > small_load_bytes(self.spark):
+            write_summary(draft, load_id, draft / _SUMMARY)
+        return draft
+
+    def _receipt(self, load_id: str) -> Location:
+        """The folder that a load was written to, which stays when its seasons have moved in."""
+        pending = self._pending / load_id
+        return pending if pending.exists() else self._receipts / load_id
+
+    def _first_loads(self, load_id: str) -> list[str]:
+        note = self._receipt(load_id) / _MERGED
+        return note.read_json()["first_loads"] if note.exists() else [load_id]
+
+    def _scan_parts(self, parts: Sequence[str]) -> DataFrame:
+        scans = [
+            _scan(root, folders).fillna({"first_load": unquote(root.name, "latin-1")})
+            for root, held in self._parts_by_root()
+            if (folders := [held[part] for part in parts if part in held])
+        ]
+        return stack(scans or [small_table(self.spark, [], f"{GAME_LOGS}, first_load string")])
+
     def _parts_by_root(self) -> list[tuple[Location, dict[str, str]]]:
         """The table and each pending load, with the folder in it of each part that it holds."""
-        table = current_version(self.location)
-        moved_in = [
+        table, pending = current_version(self.location), self._pending.children()
+        moved_in = {
             f"{season.name}/{load.name}"
             for season in table.children("season=")
             for load in season.children("load=")
-        ]
+        }.difference(*map(_parts_replaced_by, pending))
         return [(table, dict(zip(moved_in, moved_in)))] + [
             (load, {f"{s.name}/load={load.name}": s.name for s in load.children("season=")})
-            for load in self._pending.children()
+            for load in pending
         ]
 
     def _publish_pending(self) -> None:
-        """Move written loads in. The emptied folder of a load is kept as its receipt."""
+        """Move written loads in, and what they replace out."""
         for load in self._pending.children():
+            for part in _parts_replaced_by(load):
+                retire(self.location / part, self.location)
             _move_seasons(load, self.location, load.name)
             load.move_to(self._receipts / load.name)
 
@@ -147,10 +245,22 @@ class GameTable:
         self._layout_checked = True
 
 
-def _scan(root: Location, folders: Sequence[str] = ()) -> DataFrame:
-    """Every row has a season, but Spark reads the folder of the empty text back as null."""
-    rows = read_folders(root, folders, GAME_LOGS)
-    return rows.withColumn("season", F.coalesce("season", F.lit("")))
+def _scan(root: Location, paths: Sequence[str] = ()) -> DataFrame:
+    """The game columns and ``first_load``, which is null outside the folders of loads.
+
+    Every row has a season, but Spark reads the folder of the empty text back as null.
+    """
+    rows = read_folders(root, paths, f"{GAME_LOGS}, first_load string, load string")
+    known = {"season": F.coalesce("season", F.lit("")), "first_load": F.nvl("first_load", "load")}
+    return rows.withColumns(known).drop("load")
+
+
+def _load_of(part: str) -> str:
+    return part.partition("/load=")[2]
+
+
+def _parts_replaced_by(load: Location) -> list[str]:
+    return (load / _MERGED).read_json()["parts"] if (load / _MERGED).exists() else []
 
 
 def _move_seasons(source: Location, table: Location, load_id: str) -> None:

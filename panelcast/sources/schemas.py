@@ -39,6 +39,15 @@ FEATURES = (
 )
 FEATURE_COLUMNS = column_names(FEATURES)
 
+FEATURE_CHANGES = (
+    "load_no int, delta bigint, player_id bigint, season_x string, game_id bigint, game_date date, "
+    "opponent_abbrev string, shots bigint, shots_rolling_5 double, shots_rolling_10 double, "
+    "shots_rolling_5_std double, is_home int, opponent_shots_allowed_10 double, "
+    "prev_shots_per_game double, prev_high_danger_per_game double, is_forward int, "
+    "toi_rolling_5 double"
+)
+PUBLISHED_FEATURES = column_names(FEATURE_CHANGES)[2:]
+
 _REPLY = "fetched_at timestamp_ntz, http_status int, body string"
 STANDINGS_DOCS = f"doc_id bigint, {_REPLY}"
 ROSTER_DOCS = f"doc_id bigint, team_abbrev string, season string, {_REPLY}"
@@ -47,6 +56,7 @@ LEADERS_DOCS = f"doc_id bigint, season string, game_type int, {_REPLY}"
 
 CSV_LINES = "file_name string, line_no bigint, line_text string"
 CSV_FILES = "file_id bigint, file_name string, content string"
+CSV_REJECTS = "file_name string, reason string"
 
 REQUESTS = (
     "request_id bigint, requested_at timestamp_ntz, player_id string, opponent_abbrev string, "
@@ -55,6 +65,10 @@ REQUESTS = (
 REPLIES = (
     "request_id bigint, player_id bigint, opponent string, predicted_shots double, error string"
 )
+EXPLANATIONS = (
+    "request_id bigint, feature string, input_value double, baseline_value double, effect double, "
+    "base_shots double, expected_shots double"
+)
 
 SEARCH_QUERIES = "query_id bigint, searched_at timestamp_ntz, query_text string"
 TEAMS = "abbrev string, name string"

@@ -53,18 +53,30 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if name.startswith(prefix)]
 
+    def matching(self, pattern: str) -> list[Location]:
+        """The entries whose names match a glob ``pattern``, hidden ones included."""
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return [self / entry.getPath().getName() for entry in entries]
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._hadoop_path.toString()
+
     def uri(self) -> str:
         """The absolute address, with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def fingerprint(self) -> str:
         """Text that changes when the contents are rewritten or extended."""
         modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-        size = self._file_system.getContentSummary(self._hadoop_path).getLength()
-        return f"{self.uri()}|{modified}|{size}"
+        return f"{self.uri()}|{modified}|{self.size()}"
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist."""

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from panelcast.session import BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
+from panelcast.session import BROADCAST_BYTES, MIN_SLICE_ROWS, SMALL_LOAD_BYTES, build_session
 from tests.awkward import write_awkward_tables
 from tests.local_spark import SMALL_DATA_SETTINGS
 
@@ -66,6 +66,7 @@ def as_if_huge(configure) -> None:
     """Send small tables down the paths that huge ones take: sliced, salted, nothing broadcast."""
     configure(MIN_SLICE_ROWS, 1)
     configure(BROADCAST_BYTES, 0)
+    configure(SMALL_LOAD_BYTES, 32 * 1024)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 

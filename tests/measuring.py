@@ -14,8 +14,15 @@ from pyspark.sql import SparkSession
 class Reading:
     """The ``rows`` that all scans gave, and the ``locations`` of those that read any column."""
 
-    rows: int = 0
     locations: list[str] = field(default_factory=list)
+    counts: list[int] = field(default_factory=list)
+
+    @property
+    def rows(self) -> int:
+        return sum(self.counts)
+
+    def rows_of(self, folder: str) -> int:
+        return sum(n for location, n in zip(self.locations, self.counts) if folder in location)
 
     def scans_of(self, table: str) -> int:
         return sum(f"{table}.parquet" in location for location in self.locations)
@@ -41,4 +48,5 @@ def measured_reading(spark: SparkSession) -> Iterator[Reading]:
             if node.name().startswith("Scan parquet") and "struct<>" not in node.desc():
                 reading.locations.append(re.search(r"Location: (.*?), Partition", node.desc())[1])
                 rows = {m.name(): m for m in as_java(node.metrics())}["number of output rows"]
-                reading.rows += int(values.get(str(rows.accumulatorId()), "0").replace(",", ""))
+                count = values.get(str(rows.accumulatorId()), "0")
+                reading.counts.append(int(count.replace(",", "")))

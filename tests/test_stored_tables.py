@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models.boosted_model import BoostedModel
+from panelcast.session import SMALL_LOAD_BYTES
 from panelcast.sources.batch_log import BatchLog, UpsertLog
 from panelcast.sources.game_table import GameTable
 from panelcast.sources.schemas import GAME_LOGS
@@ -112,6 +113,57 @@ def test_a_table_in_another_layout_is_adopted_by_compacting_it(spark, tmp_path):
     assert games.read().count() == 4
 
 
+def test_a_scattered_batch_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path, configure):
+    configure(SMALL_LOAD_BYTES, 0)
+    games = GameTable(spark, str(tmp_path / "the games"))
+    for load in range(5):
+        rows = [game(p, n, 1, season="a/b %20") for n in range(load, 300, 6) for p in (n, n + 1)]
+        games.append(table(spark, GAME_LOGS, rows).coalesce(1), f"load%2F{load}")
+
+    new = [game(n, n, 1) for n in range(5, 300, 6)] + [game(n + 9, n, 1) for n in range(0, 300, 6)]
+    assert games.near(table(spark, GAME_LOGS, new)).inputFiles() == []
+
+    offered = table(spark, GAME_LOGS, [*new, game(123, 123, 9)])
+    (opened,) = games.near(offered).inputFiles()
+    assert opened in games.read_loads(["load%2F3"]).inputFiles()
+    assert_same_rows(games.unseen(offered, ["shots"]), table(spark, GAME_LOGS, new))
+
+    for rewrite in (games.merge_small_loads, games.compact):
+        rewrite()
+        assert len(games.parts()) == 1 and games.read_loads(["load%2F3"]).count() == 100
+        assert games.near(table(spark, GAME_LOGS, new)).inputFiles() == []
+        assert_same_rows(games.unseen(offered, ["shots"]), table(spark, GAME_LOGS, new))
+
+
+def test_small_loads_are_merged_and_a_large_one_is_left_alone(spark, tmp_path, configure):
+    configure(SMALL_LOAD_BYTES, 10_000)
+    games = GameTable(spark, str(tmp_path / "games"))
+    for load_id, size in (("large", 20_000), ("a", 1), ("b", 2)):
+        rows = [game(n, n, 1) for n in range(size)]
+        games.append(table(spark, GAME_LOGS, rows).coalesce(1), load_id)
+
+    games.merge_small_loads(at_least=3)
+    assert len(games.read().inputFiles()) == 3
+    games.merge_small_loads()
+    assert len(games.read().inputFiles()) == 2 and "season=20242025/load=large" in games.parts()
+    assert games.loads() == ["a", "b", "large"] and games.has_load("a")
+
+
+def test_a_merge_of_loads_that_dies_at_any_rename_changes_no_row(spark, tmp_path):
+    rows = table(spark, GAME_LOGS, TWO_SEASONS).coalesce(1)
+    for renames in count(1):
+        games = GameTable(spark, str(tmp_path / f"games-{renames}"))
+        games.append(rows, "first")
+        games.append(rows.limit(1), "second")
+        finished = survives(partial(games.merge, ["first", "second"]), renames)
+        assert_same_rows(games.read(), rows.union(rows.limit(1)))
+        assert_same_rows(games.read_loads(["first"]), rows)
+        games.open_for_writing()
+        assert spark.read.parquet(games.location.path).count() == 4
+        if finished:
+            break
+
+
 def test_upserts_keep_the_latest_row_through_merges_and_repeats(spark, tmp_path):
     schema = "key bigint, value bigint"
     log = UpsertLog(Location(spark, str(tmp_path / "log")), schema, ["key"], fan_in=2)
