@@ -62,15 +62,18 @@ def build_features(
 
     The games are shuffled twice, by opponent and then by player; the join reuses the second.
     """
-    measured = with_trailing(
-        games.select(*GAME_COLUMNS),
-        {BY_OPPONENT: _opponent_form(), BY_PLAYER: {**shot_form(), **_ice_time_form()}},
-    )
-    described = measured.withColumns(
-        {**_ice_time(), "is_home": flag_equals(F.col("home_road_flag"), HOME)}
-    )
-    joined = _with_prior_season(described, games, totals, season_map)
-    return joined.withColumnRenamed("season", "season_x").select(*FEATURE_COLUMNS)
+    histories = {BY_OPPONENT: _opponent_form(), BY_PLAYER: _player_form()}
+    return _features(games, histories, totals, season_map)
+
+
+def player_features(
+    games: DataFrame, totals: DataFrame, season_map: Mapping[str, int] = PRIOR_SEASON
+) -> DataFrame:
+    """The feature table without its opponent column: all that a player's own rows decide.
+
+    If both tables are stored in equally many buckets of players, nothing is shuffled.
+    """
+    return _features(games, {BY_PLAYER: _player_form()}, totals, season_map)
 
 
 def prior_season_rates(
@@ -127,6 +130,20 @@ def history_ends(games: DataFrame, history: History) -> DataFrame:
     return top_rows(games, [history.key], backwards, LONG_FORM, "recency")
 
 
+def _features(
+    games: DataFrame,
+    histories: Mapping[History, Measures],
+    totals: DataFrame,
+    season_map: Mapping[str, int],
+) -> DataFrame:
+    described = with_trailing(games.select(*GAME_COLUMNS), histories).withColumns(
+        {**_ice_time(), "is_home": flag_equals(F.col("home_road_flag"), HOME)}
+    )
+    joined = _with_prior_season(described, games, totals, season_map)
+    named = joined.withColumnRenamed("season", "season_x")
+    return named.select(*(column for column in FEATURE_COLUMNS if column in named.columns))
+
+
 def _with_prior_season(
     rows: DataFrame, games: DataFrame, totals: DataFrame, season_map: Mapping[str, int]
 ) -> DataFrame:
@@ -162,6 +179,10 @@ def _ice_time_form() -> Measures:
     return {"toi_rolling_5": preceding(F.avg(_ice_time()["toi_minutes"]), SHORT_FORM)}
 
 
+def _player_form() -> Measures:
+    return {**shot_form(), **_ice_time_form()}
+
+
 def _opponent_form() -> Measures:
     against_a_known_club = F.when(F.col("opponent_abbrev").isNotNull(), F.col("shots"))
     return {"opponent_shots_allowed_10": preceding(F.avg(against_a_known_club), LONG_FORM)}
