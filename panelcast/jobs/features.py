@@ -1,35 +1,19 @@
-"""Jobs that keep the stored feature table in step with the game table.
-
-The table has one folder per calendar quarter and one for undated games. A note inside it says
-which loads of the game table, which totals and which season map it was built from.
-"""
+"""Jobs that keep the stored feature table in step with the game table."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.jobs.feature_table import FeatureTable
 from panelcast.league import PRIOR_SEASON
-from panelcast.plans import features
-from panelcast.plans.refreshing import ROWS_IN_REACH, Revision
+from panelcast.plans.features import player_features
+from panelcast.session import shuffle_partitions
 from panelcast.sources import schemas
+from panelcast.sources.bucketed import read_bucketed, replace_bucketed
 from panelcast.sources.game_table import GameTable
-from panelcast.sources.storage import Location
-from panelcast.sources.tables import (
-    current_version,
-    draft_of,
-    finish_swap,
-    patch_in,
-    read_table,
-    swap_in,
-)
-
-log = logging.getLogger(__name__)
-
-_NOTE = "_built_from.json"
+from panelcast.sources.tables import read_table, replace_table
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -45,14 +29,7 @@ def build_features(
     season_map: Mapping[str, int] = PRIOR_SEASON,
 ) -> DataFrame:
     """Replace the feature table TARGET by the features of the tables GAMES and TOTALS."""
-    sources = _sources(spark, games, totals, season_map)
-    rows = features.build_features(
-        GameTable(spark, games).read(), read_table(spark, totals, schemas.SEASON_TOTALS), season_map
-    )
-    table = Location(spark, target)
-    draft = _write_quarters(rows, table)
-    (draft / _NOTE).write_json(sources)
-    swap_in(draft, table)
+    FeatureTable(spark, games, totals, target, season_map).rebuilt().publish()
     return read_features(spark, target)
 
 
@@ -65,61 +42,46 @@ def refresh_features(
 ) -> DataFrame:
     """Bring the feature table TARGET up to date with the loads that GAMES has had since.
 
-    Only the rows within reach of a new game are recomputed, however old it is, and the quarters
-    that hold them are replaced in one step. The table is rebuilt if the new games could reach every
-    row, or if anything but new loads has changed. It is left alone if nothing has.
+    Only the quarters that a new game reaches are recomputed, however old it is, and they are
+    replaced in one step. Merging or compacting GAMES makes no difference. The table is rebuilt if
+    anything but new loads has changed, and left alone if nothing has.
     """
-    table, game_table = Location(spark, target), GameTable(spark, games)
-    finish_swap(table)
-    note, sources = table / _NOTE, _sources(spark, games, totals, season_map)
-    new_parts = _parts_added(note.read_json(), sources) if note.exists() else None
-    if new_parts == []:
-        return read_features(spark, target)
-    all_games, new_games = game_table.read(), game_table.read_parts(new_parts or [])
-    if new_parts is None or new_games.count() * ROWS_IN_REACH >= all_games.count():
-        return build_features(spark, games, totals, target, season_map)
-
-    season_totals = read_table(spark, totals, schemas.SEASON_TOTALS)
-    revision = Revision(all_games, new_games, season_totals, season_map)
-    stored = read_table(spark, target, f"{schemas.FEATURES}, quarter date")
-    revised = revision.rows.select(_quarter_name(_quarter())).distinct()
-    quarters = [name for (name,) in revised.collect()]
-    log.info("rewriting %d quarters of %s", len(quarters), target)
-    reached = stored.where(_quarter_name(F.col("quarter")).isin(quarters)).drop("quarter")
-    draft = _write_quarters(revision.unaffected(reached).union(revision.rows), table)
-    (draft / _NOTE).write_json(sources)
-    patch_in(draft, table)
+    if draft := FeatureTable(spark, games, totals, target, season_map).refreshed():
+        draft.publish()
     return read_features(spark, target)
 
 
-def _quarter() -> Column:
-    return F.trunc("game_date", "quarter")
-
-
-def _quarter_name(quarter: Column) -> Column:
-    return F.coalesce(quarter.cast("string"), F.lit("undated"))
-
-
-def _write_quarters(rows: DataFrame, table: Location) -> Location:
-    """Write a draft whose files are ordered by player and date. This needs no further shuffle."""
-    draft = draft_of(table)
-    in_order = rows.withColumn("quarter", _quarter()).sortWithinPartitions(
-        "quarter", "player_id", *features.BY_PLAYER.sort_order()
-    )
-    in_order.write.partitionBy("quarter").parquet(draft.path)
-    return draft
-
+def bucket_by_player(
+    spark: SparkSession,
+    games: str,
+    totals: str,
+    bucketed_games: str,
+    bucketed_totals: str,
+    buckets: int | None = None,
+) -> int:
+    """Replace BUCKETED_GAMES and BUCKETED_TOTALS by GAMES and TOTALS in buckets of players.
+
+    This pays for one shuffle, which work by player on the copies then never needs again. There are
+    as many BUCKETS as shuffle partitions unless a number is given, and their number is returned.
+    """
+    buckets = buckets or shuffle_partitions(spark)
+    replace_bucketed(GameTable(spark, games).read(), bucketed_games, "player_id", buckets)
+    season_totals = read_table(spark, totals, schemas.SEASON_TOTALS)
+    replace_bucketed(season_totals, bucketed_totals, "playerid", buckets)
+    return buckets
 
-def _sources(spark: SparkSession, games: str, totals: str, season_map: Mapping[str, int]) -> dict:
-    return {
-        "games": GameTable(spark, games).parts() or [Location(spark, games).fingerprint()],
-        "totals": current_version(Location(spark, totals)).fingerprint(),
-        "season_map": dict(season_map),
-    }
 
+def build_player_features(
+    spark: SparkSession,
+    games: str,
+    totals: str,
+    target: str,
+    season_map: Mapping[str, int] = PRIOR_SEASON,
+) -> DataFrame:
+    """Replace the table TARGET by each player's form and prior-season rates, game by game.
 
-def _parts_added(before: dict, now: dict) -> list[str] | None:
-    """The parts that the game table has gained, or None if anything else is different."""
-    old, new = set(before["games"]), set(now["games"])
-    only_grew = old <= new and all(before[key] == now[key] for key in ("totals", "season_map"))
-    return sorted(new - old) if only_grew else None
+    If GAMES and TOTALS were written by ``bucket_by_player``, nothing is shuffled.
+    """
+    played = read_bucketed(spark, games, schemas.GAME_LOGS)
+    season_totals = read_bucketed(spark, totals, schemas.SEASON_TOTALS)
+    return replace_table(player_features(played, season_totals, season_map), target)

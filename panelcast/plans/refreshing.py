@@ -1,93 +1,97 @@
-"""Which feature rows a load of games outdates, and their new values.
+"""Which quarters of the feature table a load of games outdates, and what they need to be redone.
 
-A game is seen by the ten rows after it in its player's history and in its opponent's. Reach is
-worked out from each history's rows per day, so no history is ever sorted, and whole days of one
-player or one opponent are recomputed.
+A game is seen by the ten rows after it in its player's history and in its opponent's. So a quarter
+can be computed from its own games and the *tails* before it: the last ten games of every player and
+of every opponent. Quarters are numbered in order, and undated games form a last one of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from panelcast.league import LONG_FORM, PRIOR_SEASON
-from panelcast.operators.joins import Lookup, narrow_to
-from panelcast.plans.features import BY_OPPONENT, BY_PLAYER, build_features
+from panelcast.league import LONG_FORM
+from panelcast.operators.joins import narrow_to
+from panelcast.operators.layout import stack
+from panelcast.plans.features import BY_OPPONENT, BY_PLAYER, history_ends
 from panelcast.session import side_by_side
-from panelcast.sources.storage import materialize
 
-# The most rows whose features one game can change: its own, and ten in either history.
-ROWS_IN_REACH = 1 + 2 * LONG_FORM
+UNDATED = 2**31 - 1
 
-_KEYS = (BY_PLAYER.key, BY_OPPONENT.key)
-_AFTER_ALL_DAYS = 2**31 - 1
+_HISTORIES = (BY_PLAYER, BY_OPPONENT)
 
 
-class Revision:
-    """What the ``new`` games, which are among ``games`` already, do to the feature table.
+def quarters_of(games: DataFrame) -> list[int]:
+    """The quarters that have rows, in order. The calendar bounds their number."""
+    number = F.coalesce(4 * F.year("game_date") + F.quarter("game_date") - 1, F.lit(UNDATED))
+    return sorted(quarter for (quarter,) in games.select(number).distinct().collect())
 
-    ``rows`` are the features of the new games and of those within their reach.
+
+def dated_between(first: int | None, stop: int) -> Column:
+    """Whether a game has a date from quarter ``first``, if given, up to the start of ``stop``.
+
+    These are plain bounds on ``game_date``, by which a scan skips files and pages.
     """
+    within = F.col("game_date").isNotNull() & F.lit(first != UNDATED)
+    if first not in (None, UNDATED):
+        within &= F.col("game_date") >= _first_day(first)
+    return within & (F.col("game_date") < _first_day(stop)) if stop < UNDATED else within
+
 
-    def __init__(
-        self,
-        games: DataFrame,
-        new: DataFrame,
-        totals: DataFrame,
-        season_map: Mapping[str, int] = PRIOR_SEASON,
-    ):
-        self._reached = _Days(games, new, F.asc)
-        outdated = materialize(self._reached.within(games), "outdated-games")
-        needed = materialize(_Days(games, outdated, F.desc).within(games), "needed-games")
-        players = outdated.select(F.col("player_id").alias("playerid"))
-        rebuilt = build_features(needed, narrow_to(totals, players, ["playerid"]), season_map)
-        self.rows = materialize(self._reached.within(rebuilt, keys_of=needed), "revised-features")
+def history_tails(games: DataFrame) -> DataFrame:
+    """The last rows of every player and of every opponent. A row that is both comes only once.
 
-    def unaffected(self, stored: DataFrame) -> DataFrame:
-        """The ``stored`` feature rows that ``rows`` does not replace."""
-        return self._reached.outside(stored)
+    The tails of tails and further games are those of all games, so they can be carried forward.
+    """
+    ends = stack(history_ends(games, h).withColumn("of", F.lit(h.key)) for h in _HISTORIES)
+    copies = F.greatest(*(F.count_if(F.col("of") == h.key) for h in _HISTORIES)).alias("copies")
+    counted = ends.groupBy(*games.columns).agg(copies)
+    repeated = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(games.columns)
 
 
-class _Days:
-    """The days of each history from a ``marked`` row up to ten rows further in a ``direction``."""
+def quarters_in_reach(games: DataFrame, new: DataFrame) -> list[int]:
+    """The quarters with a row that is ``new`` or follows one closely enough to see it.
 
-    def __init__(self, games: DataFrame, marked: DataFrame, direction: Callable[[str], Column]):
-        steps = (partial(_days_near, games, marked, key, direction("day")) for key in _KEYS)
-        self._lookups = side_by_side(games.sparkSession, *steps)
+    ``games`` must hold the new games and all that follow them.
+    """
+    days = (partial(_days_in_reach, games, new, history.key) for history in _HISTORIES)
+    return quarters_of(stack(side_by_side(games.sparkSession, *days)))
 
-    def within(self, rows: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
-        """The ``rows`` on those days. ``keys_of`` is a cheaper table with the same games."""
-        return self._flagged(rows, keys_of or rows).where("near").select(*rows.columns)
 
-    def outside(self, rows: DataFrame) -> DataFrame:
-        """The other ``rows``."""
-        return self._flagged(rows, rows).where("not near").select(*rows.columns)
+def row_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of ``columns`` whose number of rows changed, led by that ``delta``.
 
-    def _flagged(self, rows: DataFrame, keys_of: DataFrame) -> DataFrame:
-        rows, keys_of = (table.withColumn("day", _day()) for table in (rows, keys_of))
-        for days in self._lookups:
-            rows = days.join_to(rows, F.spark_partition_id(), keys_of=keys_of)
-        return rows.withColumn("near", F.coalesce(*(f"near_{key}" for key in _KEYS), F.lit(False)))
+    Null equals null. Doubles are compared to about seven digits, since the same values added in
+    another order can differ in their last bits.
+    """
+    sides = ((before, -1), (after, 1))
+    signed = stack(rows.select(F.lit(sign).alias("delta"), *columns) for rows, sign in sides)
+    doubles = [name for name in columns if signed.schema[name].dataType == DoubleType()]
+    roughly = [(F.rint(F.col(name) * 2**40) / 2**40).cast("float") for name in doubles]
+    groups = signed.groupBy(*(name for name in columns if name not in doubles), *roughly)
+    summed = groups.agg(F.sum("delta").alias("delta"), *(F.min(d).alias(d) for d in doubles))
+    return summed.where(F.col("delta") != 0).select("delta", *columns)
 
 
-def _day() -> Column:
-    """Undated games end their histories."""
-    return F.coalesce(F.unix_date("game_date"), F.lit(_AFTER_ALL_DAYS)).alias("day")
+def _first_day(quarter: int) -> Column:
+    year, earlier = divmod(quarter, 4)
+    return F.make_date(F.lit(year), F.lit(3 * earlier + 1), F.lit(1))
 
 
-def _days_near(games: DataFrame, marked: DataFrame, key: str, order: Column) -> Lookup:
+def _days_in_reach(games: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The windows run over days, so the calendar bounds them however hot a key is."""
-    played = narrow_to(games, marked, [key]).select(key, _day(), F.lit(False).alias("mark"))
-    marks = marked.select(key, _day(), F.lit(True))
-    days = played.union(marks).where(F.col(key).isNotNull()).groupBy(key, "day")
+    played = narrow_to(games, new, [key]).select(key, "game_date", F.lit(False).alias("mark"))
+    marks = new.select(key, "game_date", F.lit(True))
+    days = played.union(marks).groupBy(key, "game_date")
     days = days.agg(F.count_if(~F.col("mark")).alias("n_rows"), F.bool_or("mark").alias("mark"))
 
-    so_far = Window.partitionBy(key).orderBy(order)
+    so_far = Window.partitionBy(key).orderBy(F.asc_nulls_last("game_date"))
     days = days.withColumn("rows_so_far", F.sum("n_rows").over(so_far))
     at_last_mark = F.max(F.when(F.col("mark"), F.col("rows_so_far"))).over(so_far)
     near = F.col("rows_so_far") - F.col("n_rows") - at_last_mark < LONG_FORM
-    flag = f"near_{key}"
-    return Lookup(days.select(key, "day", near.alias(flag)).where(flag), key, "day")
+    return days.select("game_date", near.alias("near")).where("near")

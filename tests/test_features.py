@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
 from panelcast.jobs import features as jobs
+from panelcast.jobs.feature_table import FeatureTable
 from panelcast.plans.features import build_features
-from panelcast.plans.refreshing import Revision
+from panelcast.plans.refreshing import history_tails, row_changes
 from panelcast.sources.game_table import GameTable
 from panelcast.sources.schemas import FEATURE_COLUMNS, GAME_LOGS, SEASON_TOTALS
 from panelcast.sources.tables import read_table, replace_table
 from tests.building import game, stored, table
 from tests.comparing import assert_same_rows
 from tests.crashing import crash_before_move_to
+from tests.measuring import measured_reading
 
 
 def totals(player: int, games: int, shots: float, position: str = "C", season: int = 2023) -> dict:
@@ -106,11 +109,11 @@ class Warehouse:
 
     def refresh(self) -> set[str]:
         """Refresh, check the table against a full build, and name the folders that were written."""
-        before = set(self.folder.rglob("*.parquet"))
+        before = set(self.folder.glob("quarter=*/*.parquet"))
         places = (self.games.location.path, self.totals, str(self.folder))
         refreshed = jobs.refresh_features(self.spark, *places)
         assert_same_rows(refreshed, self.rebuilt())
-        written = set(self.folder.rglob("*.parquet")) - before
+        written = set(self.folder.glob("quarter=*/*.parquet")) - before
         return {file.parent.name.removeprefix("quarter=") for file in written}
 
 
@@ -133,15 +136,82 @@ def test_a_refresh_rewrites_only_what_a_load_can_have_changed(warehouse):
     assert warehouse.refresh() == {"2025-04-01", UNDATED}
 
 
-def test_a_game_that_is_years_late_revises_only_the_rows_within_its_reach(spark):
+def test_a_game_that_is_years_late_revises_only_the_rows_within_its_reach(spark, tmp_path):
     days = range(0, 900, 3)
     history = [game(p, n, n % 5, opponent_abbrev=f"O{p}") for p in (1, 2, 3) for n in days]
-    late = game(1, 61, 9, opponent_abbrev="O2")
-    games, no_totals = table(spark, GAME_LOGS, [*history, late]), table(spark, SEASON_TOTALS, [])
-    revision = Revision(games, table(spark, GAME_LOGS, [late]), no_totals)
-    reached = build_features(games, no_totals).where("player_id < 3 AND game_id BETWEEN 61 AND 90")
+    no_totals = stored(spark, tmp_path / "totals", SEASON_TOTALS, [])
+    kept = FeatureTable(spark, str(tmp_path / "games"), no_totals, str(tmp_path / "features"))
+    kept.games.append(table(spark, GAME_LOGS, history))
+    kept.rebuilt().publish()
+    kept.games.append(table(spark, GAME_LOGS, [game(1, 61, 9, opponent_abbrev="O2")]))
+
+    draft = kept.refreshed()
+    rebuilt = build_features(kept.games.read(), table(spark, SEASON_TOTALS, []))
+    reached = rebuilt.where("player_id < 3 AND game_id BETWEEN 61 AND 90")
     assert reached.count() == 21
-    assert_same_rows(revision.rows, reached)
+    assert_same_rows(draft.rows().exceptAll(draft.replaced_rows()), reached)
+    assert_same_rows(draft.rows(), rebuilt.where("game_date < '2025-01-01'"))
+
+
+def test_tails_hold_each_needed_row_once_and_repeats_as_often_as_needed(spark):
+    regular = [game(1, n, n, opponent_abbrev=f"O{n % 2}") for n in range(30)]
+    tails = history_tails(table(spark, GAME_LOGS, [*regular, *[game(2, 1, 1)] * 12]))
+    assert_same_rows(tails, table(spark, GAME_LOGS, [*regular[10:], *[game(2, 1, 1)] * 10]))
+
+
+def test_loads_of_any_age_and_merges_between_them_equal_a_rebuild(warehouse):
+    chance = random.Random(1)
+
+    def load(*days: int | None) -> None:
+        rows = [game(chance.randint(1, 4), day or 0, chance.randrange(9)) for day in days]
+        for row, day in zip(rows, days):
+            row["opponent_abbrev"] = chance.choice(["O0", "O1", "BBB"])
+            row["game_date"] = row["game_date"] if day else None
+        warehouse.load(*rows)
+
+    for days in ([None], [5, 460], [100], [470, None], [-200, 280], [465]):
+        load(*days)
+        warehouse.refresh()
+    load(120)
+    warehouse.games.merge_small_loads()
+    assert "2024-10-01" not in warehouse.refresh()
+    warehouse.games.compact()
+    assert warehouse.refresh() == set()
+
+
+def test_a_days_refresh_reads_no_more_when_older_seasons_grow(spark, tmp_path):
+    def rows_read(older_days: int) -> int:
+        folder = tmp_path / str(older_days)
+        no_totals = stored(spark, folder / "totals", SEASON_TOTALS, [])
+        kept = FeatureTable(spark, str(folder / "games"), no_totals, str(folder / "features"))
+        played = spark.range(-50 * older_days, 50 * 20, numPartitions=2).selectExpr(
+            "pmod(id, 50) AS player_id",
+            "if(id < 0, 'older', '20242025') AS season",
+            "floor(id / 50) AS game_id",
+            "if(id IN (-7, 7), null, date '2024-10-01' + int(floor(id / 50))) AS game_date",
+            "string(pmod(id, 4)) AS opponent_abbrev",
+        )
+        kept.games.append(played.unionByName(table(spark, GAME_LOGS, []), allowMissingColumns=True))
+        kept.rebuilt().publish()
+        kept.games.append(table(spark, GAME_LOGS, [game(7, 20, 1), game(60, 12, 1)]))
+        with measured_reading(spark) as reading:
+            draft = kept.refreshed()
+        assert draft.rows().count() == 1003
+        return reading.rows
+
+    assert 0 < rows_read(older_days=800) <= rows_read(older_days=40)
+
+
+def test_changes_count_copies_and_ignore_rounding_noise(spark):
+    def rows(*values: tuple):
+        return table(spark, "key string, x double", [{"key": k, "x": x} for k, x in values])
+
+    before = rows(("a", 0.1 + 0.2), ("b", 1e-17), (None, None), ("c", 1.0), ("d", 2.0))
+    after = rows(("a", 0.3), ("b", 0.0), *[(None, None)] * 3, ("c", 1.00001), ("D", 2.0))
+    assert_same_rows(
+        row_changes(before, after, ["key", "x"]),
+        [(2, None, None), (-1, "c", 1.0), (1, "c", 1.00001), (-1, "d", 2.0), (1, "D", 2.0)],
+    )
 
 
 def test_a_refresh_that_died_partway_is_read_whole_and_finished_by_the_next(spark, warehouse):
