@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs import features as feature_jobs
 from panelcast.jobs import loading
-from panelcast.league import MODEL_INPUTS
+from panelcast.jobs.feature_table import FeatureTable
+from panelcast.jobs.load_cycle import LoadCycle
 from panelcast.plans import features, profiling, ratings, sketches, training
+from panelcast.plans.arrivals import consecutive_loads
 from panelcast.queries.common import copy_of_games, feature_rows, feature_table, inputs, model_rows
+from panelcast.sources.schemas import PUBLISHED_FEATURES
 from panelcast.sources.storage import scratch
 from panelcast.sources.tables import input_path, read_input
 
@@ -28,6 +31,26 @@ def refresh_features_after_recent_load(spark: SparkSession, data_dir: str) -> Da
     return _refreshed_after(spark, data_dir, "recent_game_arrivals")
 
 
+def load_cycle_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows that each of four small loads inserts or withdraws, with a merge halfway."""
+    stored = FeatureTable(spark, *_stored_tables(spark, data_dir))
+    cycle = LoadCycle(stored, scratch(spark, "changes").path)
+    loads = consecutive_loads(read_input(spark, data_dir, "recent_game_arrivals"), 4)
+    for load_no, arrivals in enumerate(loads, start=1):
+        cycle.run(load_no, arrivals)
+        if load_no == 2:
+            cycle.merge([1, 2])
+    return cycle.changes.read()
+
+
+def bucketed_player_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store games and totals in buckets of players, and build their features without a shuffle."""
+    tables = [input_path(data_dir, name) for name in ("game_logs", "skaters_season")]
+    games, totals, target = (scratch(spark, name).path for name in ("games", "totals", "features"))
+    feature_jobs.bucket_by_player(spark, *tables, games, totals)
+    return feature_jobs.build_player_features(spark, games, totals, target)
+
+
 def player_rolling_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's shot average and spread going into every game."""
     return features.player_rolling_shots(read_input(spark, data_dir, "game_logs"))
@@ -103,11 +126,15 @@ def approx_opponent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.opponent_coverage(read_input(spark, data_dir, "game_logs"))
 
 
-def _refreshed_after(spark: SparkSession, data_dir: str, arrivals: str) -> DataFrame:
-    games = copy_of_games(spark, data_dir)
-    places = (games, input_path(data_dir, "skaters_season"), scratch(spark, "features").path)
+def _stored_tables(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    """The paths of a copy of the games, of the totals, and of the features built from both."""
+    totals, target = input_path(data_dir, "skaters_season"), scratch(spark, "features").path
+    places = (copy_of_games(spark, data_dir), totals, target)
     feature_jobs.build_features(spark, *places)
-    loading.append_new_games(spark, input_path(data_dir, arrivals), games)
-    game = ("player_id", "season_x", "game_id", "game_date", "opponent_abbrev", "shots")
-    refreshed = feature_jobs.refresh_features(spark, *places)
-    return refreshed.select(*game, *MODEL_INPUTS, "toi_rolling_5")
+    return places
+
+
+def _refreshed_after(spark: SparkSession, data_dir: str, arrivals: str) -> DataFrame:
+    places = _stored_tables(spark, data_dir)
+    loading.append_new_games(spark, input_path(data_dir, arrivals), places[0])
+    return feature_jobs.refresh_features(spark, *places).select(*PUBLISHED_FEATURES)

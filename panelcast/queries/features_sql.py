@@ -59,14 +59,38 @@ def _features_with(arrivals: str) -> str:
     FROM ({_features(f"({games_with(arrivals)})")})"""
 
 
+def _changes_of_load(load_no: int, n_loads: int) -> str:
+    """The features after so many of the recent loads, less those after one load fewer."""
+    turn = f"ntile({n_loads}) OVER (ORDER BY arrival_id)"
+    after, before = (
+        _features_with(f"(SELECT * FROM recent_game_arrivals QUALIFY {turn} <= {loaded})")
+        for loaded in (load_no, load_no - 1)
+    )
+    return f"""
+    SELECT {load_no} AS load_no, delta, player_id, season_x, game_id, game_date, opponent_abbrev,
+           shots, {MODEL_INPUTS}, toi_rolling_5
+    FROM (SELECT sum(sign)::BIGINT AS delta, player_id, season_x, game_id, game_date,
+                 opponent_abbrev, shots, is_home, is_forward, min(COLUMNS('{_MEASURED}')),
+                 round(COLUMNS('{_MEASURED}'), 9) AS "rounded_\\0"
+          FROM (SELECT 1 AS sign, * FROM ({after}) UNION ALL SELECT -1, * FROM ({before}))
+          GROUP BY ALL)
+    WHERE delta <> 0"""
+
+
+_MEASURED = ".*(?:rolling|allowed|per_game).*"
+
 _ROLLED = _rolled("game_logs")
 
 FEATURES = _features("game_logs")
 
+PLAYER_FEATURES = f"SELECT * EXCLUDE (opponent_shots_allowed_10) FROM ({FEATURES})"
+
 FEATURES_WITH_ARRIVALS = _features_with("game_log_arrivals")
 
 FEATURES_WITH_RECENT_ARRIVALS = _features_with("recent_game_arrivals")
 
+FEATURE_CHANGES_BY_LOAD = " UNION ALL ".join(_changes_of_load(n, 4) for n in (1, 2, 3, 4))
+
 PLAYER_ROLLING_SHOTS = f"""
 SELECT player_id, game_no, game_id, game_date, shots, shots_rolling_5, shots_rolling_10,
        shots_rolling_5_std

@@ -9,16 +9,21 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from panelcast.jobs.features import bucket_by_player
 from panelcast.models.predictor import Constant
 from panelcast.operators.joins import narrow_to
 from panelcast.operators.keys import first_unseen
 from panelcast.plans.arrivals import offers
-from panelcast.plans.form import history_of
+from panelcast.plans.features import player_features
+from panelcast.plans.form import current_form, history_of
 from panelcast.plans.replay import request_outcomes
-from panelcast.queries import features, feeds, serving
+from panelcast.queries import features, features_sql, feeds, serving
 from panelcast.queries.common import feature_rows, inputs
 from panelcast.session import BROADCAST_BYTES
-from panelcast.sources.schemas import GAME_KEY
+from panelcast.sources.bucketed import read_bucketed, replace_bucketed
+from panelcast.sources.schemas import GAME_KEY, GAME_LOGS, SEASON_TOTALS
+from panelcast.sources.tables import input_path
+from tests.comparing import assert_matches_sql
 from tests.measuring import measured_reading
 
 
@@ -45,6 +50,27 @@ def test_large_totals_do_not_shuffle_the_games_a_third_time(spark, small_data, n
     assert shuffles(feature_rows(spark, small_data)) == of_games + of_totals
 
 
+def test_bucketed_tables_need_no_shuffle_by_player(spark, small_data, tmp_path, nothing_broadcast):
+    tables = [input_path(small_data, name) for name in ("game_logs", "skaters_season")]
+    copies = [str(tmp_path / "Pat's lake" / name) for name in ("games", "totals")]
+    for buckets in (3, 5):
+        bucket_by_player(spark, *tables, *copies, buckets)
+    games, totals = map(read_bucketed, (spark, spark), copies, (GAME_LOGS, SEASON_TOTALS))
+
+    built = player_features(games, totals)
+    assert "Exchange" not in plan(built) + plan(current_form(games))
+    assert "Window" in plan(built) and "SortMergeJoin" in plan(built)
+    assert_matches_sql(built, features_sql.PLAYER_FEATURES, small_data)
+    assert spark.catalog.listTables() == []
+
+
+def test_a_hot_player_is_not_left_to_one_buckets_task(spark, tmp_path, as_if_huge):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) AS player_id")
+    replace_bucketed(rows, str(tmp_path / "rows"), "player_id", 4)
+    stored = read_bucketed(spark, str(tmp_path / "rows"), "player_id bigint")
+    assert shuffles(stored.distinct()) == ["player_id"] and stored.count() == 3000
+
+
 def test_all_measures_of_a_history_share_one_window(spark, small_data):
     assert plan(feature_rows(spark, small_data)).count("Window [") == 2
 
