@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ from panelcast.operators.keys import top_rows
 RECENCY_ORDER = ("game_date", "game_id", "shots")
 
 
-def recent_games(games: DataFrame, limit: int = LONG_FORM) -> DataFrame:
+def recent_games(games: DataFrame, limit: int = LONG_FORM, keep: Sequence[str] = ()) -> DataFrame:
     """Each player's latest games, with ``recency`` 1 for the newest. Undated games come last."""
     newest_first = [F.desc_nulls_last(column) for column in RECENCY_ORDER]
-    played = games.select("player_id", *RECENCY_ORDER)
+    played = games.select("player_id", *RECENCY_ORDER, *keep)
     return top_rows(played, ["player_id"], newest_first, limit, "recency")
 
 

@@ -1,14 +1,17 @@
 """Streams that keep form tables current as game rows arrive, in any order of dates.
 
-Each admits a batch's new games as the game table would, and upserts only what they change.
+Each admits a batch's new games as the game table would, and upserts only what they change. Those
+that start from stored games copy what they need of them when they are first created. Later runs go
+by that copy, so a game that is loaded in between still counts when it arrives here.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.league import LONG_FORM
 from panelcast.operators.trailing import ending_here, with_trailing
@@ -16,78 +19,124 @@ from panelcast.plans import form
 from panelcast.plans.features import BY_PLAYER, FORM_COLUMNS, shot_form
 from panelcast.sources.batch_log import SEED_BATCH, UpsertLog
 from panelcast.sources.schemas import ARRIVALS, GAME_KEY
-from panelcast.sources.storage import Location, materialize
-from panelcast.sources.tables import work_folder
+from panelcast.sources.storage import Location, Workspace
+from panelcast.sources.tables import draft_of, read_folders, work_folder
 from panelcast.streaming.loading import Admissions
 from panelcast.streaming.runner import StreamJob
+from panelcast.streaming.state import Histories, LatestGames, first_seen
 
 _FORM_SCHEMA = ", ".join(f"{name} double" for name in FORM_COLUMNS)
-_SEED_COLUMNS = (*GAME_KEY, "game_date", "opponent_abbrev", "shots")
+_GAME = (*GAME_KEY, "game_date", "shots")
+_GAME_SCHEMA = "player_id bigint, game_id bigint, game_date date, shots bigint"
 
 
-class _NewGamesJob(StreamJob):
-    """Upserts the ``changes`` that each batch's new games cause, starting from ``stored`` games.
-
-    The stream copies what it needs of those when it is first created. Later runs go by that copy,
-    so a game that is loaded in between still counts when it arrives here.
-    """
+class _PlayerJob(StreamJob):
+    """Keeps the keys seen and the players' games in the state store, and upserts ``changes``."""
 
     input_schema = ARRIVALS
-    table_schema: str
-    table_keys: tuple[str, ...]
-
-    def __init__(self, spark: SparkSession, target: str, stored: DataFrame | None = None):
-        super().__init__(UpsertLog(Location(spark, target), self.table_schema, self.table_keys))
-        self._admissions = Admissions(work_folder(self.table.location) / "admitted")
-        self._admissions.claim(self.stream_id)
-        if stored is not None:
-            self._admissions.commit(SEED_BATCH, lambda: stored.select(*_SEED_COLUMNS))
-            self.table.commit(SEED_BATCH, lambda: self.changes(self._admissions.batch(SEED_BATCH)))
 
     @abstractmethod
-    def changes(self, added: DataFrame) -> DataFrame:
-        """The table's new or revised rows, given the games that a batch ``added``."""
+    def changes(self, games: DataFrame, work: Workspace) -> DataFrame:
+        """The table's new or revised rows, given the ``games`` that the store passed on."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = self._admissions.admit(batch, batch_id)
-        self.table.commit(batch_id, lambda: self.changes(added))
+        """A batch that was stored before is still run through, for its effect on the state."""
+        with Workspace(self.spark, "batch") as work:
+            if not self.table.commit(batch_id, lambda: self.changes(batch, work)):
+                batch.write.format("noop").mode("append").save()
 
 
-class CurrentForm(_NewGamesJob):
-    """Keeps ``form.current_form``. A row carries its ten games, all that an update needs."""
+class CurrentForm(_PlayerJob):
+    """Keeps ``form.current_form`` from the ``stored`` games on, with each player's ten latest."""
 
-    table_keys = ("player_id",)
-    table_schema = (
-        f"player_id bigint, n_games bigint, last_game_date date, {_FORM_SCHEMA}, "
-        "recent array<struct<game_date: date, game_id: bigint, shots: bigint>>"
-    )
+    def __init__(self, spark: SparkSession, target: str, stored: DataFrame):
+        schema = (
+            f"player_id bigint, n_games bigint, last_game_date date, {_FORM_SCHEMA}, "
+            "recent array<struct<game_date: date, game_id: bigint, shots: bigint>>"
+        )
+        super().__init__(UpsertLog(Location(spark, target), schema, ["player_id"]))
+        self._copy = work_folder(self.table.location) / "stored-games"
+        if not self._copy.exists():
+            draft = draft_of(self.table.location)
+            stored.select(*_GAME).write.parquet(draft.path)
+            draft.move_to(self._copy)
+        self.table.commit(SEED_BATCH, self._first_form)
+
+    def start(self, inbox: str, until_caught_up: bool = False) -> StreamingQuery:
+        """The very first start returns only when the stored games are in the state."""
+        seeded = self._checkpoint / "seeded.json"
+        if not seeded.exists():
+            self._start(inbox, until_caught_up=True, pathGlobFilter=".none").awaitTermination()
+            seeded.write_json(True)
+        return super().start(inbox, until_caught_up)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        stored_keys = self.spark.readStream.schema(_GAME_SCHEMA).parquet(self._copy.path)
+        latest = self.table.stream_of_seed().select("player_id", "n_games", F.posexplode("recent"))
+        n_games = F.when(F.col("pos") == 0, F.col("n_games")).otherwise(0).alias("n_games")
+        stored = latest.select("player_id", "col.*", n_games, F.lit(False).alias("is_new"))
+        return LatestGames().update(_new_games(rows, stored_keys).unionByName(stored))
+
+    def changes(self, games: DataFrame, work: Workspace) -> DataFrame:
+        latest = form.recent_games(games, keep=["n_games"]).groupBy("player_id")
+        return latest.agg(F.sum("n_games").alias("n_games"), *_form_with_its_games())
+
+    def _first_form(self) -> DataFrame:
+        games = read_folders(self._copy, [], _GAME_SCHEMA)
+        latest = form.recent_games(games).groupBy("player_id").agg(*_form_with_its_games())
+        return form.games_played(games).join(latest, "player_id")
+
+
+class RollingFeatures(_PlayerJob):
+    """Keeps the shot form going into every arrived game that has an id.
 
-    def changes(self, added: DataFrame) -> DataFrame:
-        before = self.table.read(at_least=added.select("player_id"))
-        earlier_counts = before.select("player_id", F.col("n_games").alias("n_earlier"))
-        counts = form.games_played(added).join(earlier_counts, "player_id", "left")
-        n_games = (F.col("n_games") + F.coalesce("n_earlier", F.lit(0))).alias("n_games")
+    A late game revises the ten that follow it. Its neighbours come from the state store, which
+    holds up to ``longest_history`` games of a player. A longer history is read back from the table
+    and rolled in slices, with the same result.
+    """
 
-        candidates = added.select("player_id", *form.RECENCY_ORDER).union(
-            before.select("player_id", F.inline("recent"))
-        )
-        recent = F.collect_list(F.struct(*form.RECENCY_ORDER)).alias("recent")
-        latest = form.recent_games(candidates).groupBy("player_id")
-        return counts.select("player_id", n_games).join(
-            latest.agg(*form.form_aggregates(), recent), "player_id"
-        )
+    def __init__(self, spark: SparkSession, target: str, longest_history: int = 4096):
+        schema = f"{_GAME_SCHEMA}, {_FORM_SCHEMA}"
+        super().__init__(UpsertLog(Location(spark, target), schema, GAME_KEY))
+        self._memory = Histories(longest_history)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return self._memory.update(_new_games(rows.where(F.col("game_id").isNotNull())))
+
+    def changes(self, games: DataFrame, work: Workspace) -> DataFrame:
+        passed = work.save(games, "neighbours")
+        histories = passed.select(*_GAME, "is_new")
+        forgotten = passed.where(F.col("n_games") == 0).select("player_id")
+        if not forgotten.isEmpty():
+            nearby = self.table.read(at_least=forgotten)
+            earlier = nearby.join(forgotten.distinct(), "player_id", "left_semi")
+            histories = work.save(histories.union(earlier.select(*_GAME, F.lit(False))), "whole")
+        measures = {**shot_form(), "revised": ending_here(F.bool_or("is_new"), LONG_FORM + 1)}
+        rolled = with_trailing(histories, {BY_PLAYER: measures})
+        return rolled.where("revised").drop("is_new", "revised")
 
 
-class OpponentAverage(_NewGamesJob):
+class OpponentAverage(StreamJob):
     """Keeps each opponent's all-time mean, with the tallies that let it be continued exactly."""
 
-    table_keys = ("opponent_abbrev",)
-    table_schema = (
-        "opponent_abbrev string, n_rows bigint, n_values bigint, total_shots double, "
-        "avg_shots double"
-    )
+    input_schema = ARRIVALS
 
-    def changes(self, added: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, target: str, stored: DataFrame):
+        schema = (
+            "opponent_abbrev string, n_rows bigint, n_values bigint, total_shots double, "
+            "avg_shots double"
+        )
+        super().__init__(UpsertLog(Location(spark, target), schema, ["opponent_abbrev"]))
+        self._admissions = Admissions(work_folder(self.table.location) / "admitted")
+        self._admissions.claim(self.stream_id)
+        self._admissions.commit(SEED_BATCH, lambda: stored.select(*_GAME, "opponent_abbrev"))
+        self.table.commit(SEED_BATCH, lambda: self._changes(self._admissions.batch(SEED_BATCH)))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        added = self._admissions.admit(batch, batch_id)
+        self.table.commit(batch_id, lambda: self._changes(added))
+
+    def _changes(self, added: DataFrame) -> DataFrame:
         before = self.table.read().drop("avg_shots").withColumn("changed", F.lit(False))
         tallies = form.shots_against(added).withColumn("changed", F.lit(True)).unionByName(before)
         totals = tallies.groupBy("opponent_abbrev").agg(
@@ -98,24 +147,10 @@ class OpponentAverage(_NewGamesJob):
         return changed.withColumn("avg_shots", form.mean_shots_against())
 
 
-class RollingFeatures(_NewGamesJob):
-    """Keeps the shot form going into every arrived game that has an id.
-
-    A late game revises the games that follow it: the histories of the batch's players are rolled
-    again, and the rows with a new game within their reach are upserted.
-    """
-
-    table_keys = GAME_KEY
-    table_schema = f"player_id bigint, game_id bigint, game_date date, shots bigint, {_FORM_SCHEMA}"
+def _new_games(arrivals: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
+    admitted = first_seen(arrivals.select("arrival_id", *_GAME), stored_keys)
+    return admitted.select(*_GAME, F.lit(1).alias("n_games"), F.lit(True).alias("is_new"))
 
-    def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
 
-    def changes(self, added: DataFrame) -> DataFrame:
-        game = (*GAME_KEY, "game_date", "shots")
-        new = added.where(F.col("game_id").isNotNull()).select(*game, F.lit(True).alias("is_new"))
-        earlier = self.table.read(at_least=new.select("player_id")).select(*game, F.lit(False))
-        histories = materialize(new.union(earlier), "histories")
-        measures = {**shot_form(), "revised": ending_here(F.bool_or("is_new"), LONG_FORM + 1)}
-        rolled = with_trailing(histories, {BY_PLAYER: measures})
-        return rolled.where("revised").drop("is_new", "revised")
+def _form_with_its_games() -> list[Column]:
+    return [*form.form_aggregates(), F.collect_list(F.struct(*form.RECENCY_ORDER)).alias("recent")]

@@ -59,7 +59,8 @@ class GameLogIngest(StreamJob):
 
     Each batch is first decided into a journal, this job's ``table``, which also says where every
     added game came from. A batch that is delivered again is appended from there under the same
-    load id, so even games without an id are added exactly once.
+    load id, so even games without an id are added exactly once. Small loads are merged as they
+    pile up, so the number of folders grows only with the logarithm of the table's size.
     """
 
     input_schema = GAME_LOG_DOCS
@@ -82,6 +83,7 @@ class GameLogIngest(StreamJob):
         finally:
             offered.unpersist()
         self.games.append(self.table.batch(batch_id), load_id=f"{self.stream_id}-{batch_id}")
+        self.games.merge_small_loads(at_least=self.table.fan_in)
 
 
 class LoadMonitor(StreamJob):

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.session import stream_batch_bytes
+from panelcast.session import stream_batch_bytes, with_defaults
 from panelcast.sources.batch_log import BatchLog
 from panelcast.sources.storage import scratch, unique_name
 from panelcast.sources.tables import work_folder
+from panelcast.streaming.state import STATE_SETTINGS
 
 _REPLAYED_ROWS_PER_BATCH = 2_000_000
 
@@ -35,6 +36,10 @@ class StreamJob(ABC):
         self.stream_id = identity.read_json()
         table.claim(self.stream_id)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The stream whose batches ``process`` gets, given that of the inbox."""
+        return rows
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. Doing so again with the same ``batch_id`` must change nothing."""
@@ -61,6 +66,7 @@ class StreamJob(ABC):
 
         query = self._start(inbox.path, until_caught_up=False)
         try:
+            query.processAllAvailable()
             for number in range(batches):
                 if (waiting / f"turn={number}").exists():
                     (waiting / f"turn={number}").move_to(inbox / str(number))
@@ -69,9 +75,10 @@ class StreamJob(ABC):
             query.stop()
         return self.table.read()
 
-    def _start(self, inbox: str, until_caught_up: bool, **limits: int) -> StreamingQuery:
-        reader = self.spark.readStream.schema(self.input_schema).options(**limits)
-        writer = reader.parquet(inbox, recursiveFileLookup=True).writeStream
+    def _start(self, inbox: str, until_caught_up: bool, **options: int | str) -> StreamingQuery:
+        reader = self.spark.readStream.schema(self.input_schema).options(**options)
+        writer = self.prepare(reader.parquet(inbox, recursiveFileLookup=True)).writeStream
         if until_caught_up:
             writer = writer.trigger(availableNow=True)
-        return writer.foreachBatch(self.process).start(checkpointLocation=self._checkpoint.path)
+        with with_defaults(self.spark, STATE_SETTINGS):
+            return writer.foreachBatch(self.process).start(checkpointLocation=self._checkpoint.path)

@@ -10,8 +10,11 @@ import pytest
 
 from panelcast.models.linear import LinearModel
 from panelcast.operators.joins import Lookup
+from panelcast.operators.keys import first_unseen, keep_first
+from panelcast.plans.features import player_rolling_shots
+from panelcast.plans.form import current_form
 from panelcast.plans.serving import REPLY_COLUMNS, FormBook
-from panelcast.session import STREAM_BATCH_BYTES
+from panelcast.session import SMALL_LOAD_BYTES, STREAM_BATCH_BYTES
 from panelcast.sources import schemas
 from panelcast.sources.game_table import GameTable
 from panelcast.sources.tables import small_table
@@ -80,6 +83,34 @@ def test_crashes_and_repeated_batches_change_nothing(spark, tmp_path, kind):
     assert_same_rows(restarted.table.read().drop("recent"), undisturbed.table.read().drop("recent"))
 
 
+def test_the_remembered_form_survives_crashes_in_later_batches(spark, tmp_path):
+    games = table(spark, schemas.GAME_LOGS, [*STORED_GAMES, *STORED_GAMES[-3:]])
+    extremes = [arrival(200 + n, -(2**63), 0, 2**62, game_id=2**63 - 1 - n) for n in range(3)]
+    rows, inbox = [*messy_arrivals(), *extremes], tmp_path / "inbox"
+
+    def job() -> CurrentForm:
+        return CurrentForm(spark, str(tmp_path / "form"), games)
+
+    stored(spark, inbox, schemas.ARRIVALS, rows[:70])
+    with crash_before_move_to("form/batch=1"):
+        catch_up(job(), inbox)
+    die_after_the_first_batch(job(), inbox)
+    catch_up(job(), stored(spark, inbox, schemas.ARRIVALS, rows[70:]))
+
+    added = first_unseen(spark.read.parquet(str(inbox)), games, schemas.GAME_KEY, ["arrival_id"])
+    expected = current_form(games.union(added.select(games.columns)))
+    assert_same_rows(job().table.read().drop("recent"), expected)
+
+
+def test_histories_that_outgrow_the_state_store_are_rolled_alike(spark, tmp_path):
+    short = [arrival(200 + n, 4, n, n) for n in range(8)]
+    rows = table(spark, schemas.ARRIVALS, [*messy_arrivals(), *short])
+    job = RollingFeatures(spark, str(tmp_path / "rolling"), longest_history=14)
+    firsts = keep_first(rows.dropna(subset="game_id"), schemas.GAME_KEY, ["arrival_id"])
+    expected = player_rolling_shots(firsts).drop("game_no")
+    assert_same_rows(job.replay(rows, "arrival_id", least_batches=4), expected)
+
+
 def test_a_late_game_revises_only_the_games_within_its_reach(spark, tmp_path):
     job, inbox = RollingFeatures(spark, str(tmp_path / "rolling")), tmp_path / "inbox"
     games = [(player, n) for player in (1, 2) for n in range(1, 30) if (player, n) != (1, 5)]
@@ -140,16 +171,70 @@ def test_what_a_batch_reads_does_not_grow_in_step_with_the_history(spark, tmp_pa
             "'BBB' AS opponent_abbrev",
             "1L AS shots",
         )
-        job = CurrentForm(spark, str(tmp_path / f"form-{n_stored}"), history)
+        job = OpponentAverage(spark, str(tmp_path / f"form-{n_stored}"), history)
         resent, late, new = arrival(1, 3, 5, 2), arrival(2, 900, 7, 2), arrival(3, 3, 50_000, 2)
         with measured_reading(spark) as reading:
             job.process(table(spark, schemas.ARRIVALS, [resent, late, new]), 0)
-        assert_same_rows(job.table.batch(0).select("player_id", "n_games"), [(3, 41), (900, 41)])
+        assert_same_rows(job.table.batch(0).select("n_rows"), [(n_stored + 2,)])
         return reading.rows
 
     assert 0 < rows_read(800_000) < min(2 * rows_read(40_000), 16_000)
 
 
+@pytest.mark.parametrize("kind", [CurrentForm, RollingFeatures, GameLogIngest])
+def test_a_thousand_scattered_players_read_no_more_of_twenty_times_as_many(
+    spark, tmp_path, configure, kind
+):
+    configure(SMALL_LOAD_BYTES, 0)
+
+    def rows_read(n_players: int) -> int:
+        """Squads of twenty have played the even games. The batch has an odd game in their midst."""
+        target, inbox = (str(tmp_path / f"{name}-{n_players}") for name in ("kept", "inbox"))
+        history = spark.range(4 * n_players).selectExpr(
+            "id AS arrival_id",
+            "id div 4 AS player_id",
+            "'s' AS season",
+            "id div 80 * 8 + id % 4 * 2 AS game_id",
+            "1L AS shots",
+        )
+        history = history.unionByName(table(spark, schemas.ARRIVALS, []), allowMissingColumns=True)
+        late = {p: p // 20 * 8 + 3 for p in range(0, n_players, n_players // 1000)}
+        batch = [arrival(10**6 + p, p, n, 5, game_date=None) for p, n in late.items()]
+        if kind is GameLogIngest:
+            GameTable(spark, target).append(history)
+            players = history.select("season", "player_id").distinct()
+            job = GameLogIngest(spark, target, f"{target}-bad", Lookup(players, *players.columns))
+            bodies = {p: json.dumps({"gameLog": [{"gameId": n}]}) for p, n in late.items()}
+            batch = [reply(p, b, player_id=p, season="s", game_type=2) for p, b in bodies.items()]
+        elif kind is CurrentForm:
+            job = CurrentForm(spark, target, history)
+            catch_up(job, stored(spark, inbox, schemas.ARRIVALS, []))
+        else:
+            job = RollingFeatures(spark, target)
+            history.write.parquet(inbox)
+            catch_up(job, inbox)
+
+        stored(spark, inbox, job.input_schema, batch)
+        with measured_reading(spark) as reading:
+            catch_up(job, inbox)
+        changed = {CurrentForm: "n_games = 5", RollingFeatures: "shots = 5"}.get(kind, "true")
+        assert job.table.read().where(changed).count() == 1000
+        return reading.rows_of(f"{target}/") if kind is GameLogIngest else reading.rows
+
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    assert rows_read(40_000) <= rows_read(2_000) <= 20_000
+
+
+def test_the_folders_of_streamed_games_are_merged(spark, tmp_path):
+    job = ingest_job(spark, tmp_path / "games", tmp_path / "quarantine")
+    for n in range(7):
+        job.games.append(table(spark, schemas.GAME_LOGS, [game(1, n, 1, season="s")]))
+    doc = reply(1, json.dumps({"gameLog": [{"gameId": 7}]}), player_id=1, season="s", game_type=2)
+    catch_up(job, stored(spark, tmp_path / "inbox", schemas.GAME_LOG_DOCS, [doc]))
+    assert len(job.games.parts()) == 1
+    assert_same_rows(job.games.read().select("game_id"), spark.range(8))
+
+
 def test_streamed_games_are_appended_exactly_once_despite_a_crash(spark, tmp_path):
     def job() -> GameLogIngest:
         return ingest_job(spark, tmp_path / "games", tmp_path / "quarantine")
