@@ -7,12 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxStringLen"), str(2**31 - 1))
 _STANDARD_JSON = {
+    **_NO_LIMITS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_fault",
 }
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_LEGAL_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+
+# Items are handed over as text, and the writer of that text refuses over 1,000 levels.
+_DEEPEST = 500
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -44,30 +50,72 @@ def parse_arrays(body: Column, arrays: Sequence[str], item_schema: str) -> Colum
 
     A member that is absent or not an array is null. Well-typed bodies are parsed once. Only a body
     with a fault is parsed again item by item, so that a bad value nulls just its own field, and an
-    item that is no object is null.
+    item that is no object is null. Neither the depth of a body nor the length of its names, strings
+    and numbers has a limit.
     """
     well_typed = parse_object(body, [f"{name}: array<{item_schema}>" for name in arrays])
 
     def decode(text: Column, shape: Column) -> Column:
-        return F.when(shape.startswith("{"), F.from_json(text, item_schema))
+        return F.when(shape.startswith("{"), F.from_json(text, item_schema, _NO_LIMITS))
 
-    def salvage(readable: Column) -> Column:
+    def split(shallow: Column) -> Column:
         members = []
         for name in arrays:
             texts, shapes = (
-                F.from_json(version, f"{name} array<string>")[name]
-                for version in (readable, _with_empty_strings(readable))
+                F.from_json(version, f"{name} array<string>", _NO_LIMITS)[name]
+                for version in (shallow, _with_empty_strings(shallow))
             )
             members.append(F.zip_with(texts, shapes, decode).alias(name))
-        salvaged = F.struct(*members, F.lit(None).cast("string").alias("_end"))
-        return F.when(parse_object(readable, []).isNotNull(), salvaged)
+        return F.struct(*members, F.lit(None).cast("string").alias("_end"))
+
+    def salvage(readable: Column) -> Column:
+        is_object = parse_object(readable, []).isNotNull()
+        return F.when(is_object, evaluate_once(_without_deep_values(readable), split))
+
+    return F.coalesce(well_typed, evaluate_once(_with_shorter_tokens(body), salvage))
+
 
-    return F.coalesce(well_typed, evaluate_once(_with_shorter_numbers(body), salvage))
+def _with_shorter_tokens(body: Column) -> Column:
+    """The parser refuses names of over 50,000 characters and numbers of over 1,000.
 
+    No declared member has a name of 10,000, so such names are emptied if they are legal. And no
+    column holds 300 digits, so numbers are cut there.
+    """
+    long_name = rf'(")(?=(?:[^"\\]|\\.){{10000}}+){_LEGAL_CONTENT}("\s*+:)'
+    string, long_number = f'("{_STRING_CONTENT}"?)', "([0-9]{300})[0-9]++"
+    return F.regexp_replace(body, f"{long_name}|{string}|{long_number}", "$1$2$3$4")
+
+
+def _without_deep_values(body: Column) -> Column:
+    """A legal body with null in place of the arrays and objects below ``_DEEPEST`` levels.
+
+    The text is split before each bracket. If a piece is the k-th that opens and the i-th of all,
+    the other i - k close. So its depth follows from the two numbers, without walking the text.
+    """
 
-def _with_shorter_numbers(body: Column) -> Column:
-    """The parser refuses numbers of over 1,000 characters. No column holds 300 digits either."""
-    return F.regexp_replace(body, rf'("{_STRING_CONTENT}"?)|([0-9]{{300}})[0-9]++', "$1$2")
+    def opens(piece: Column) -> Column:
+        return piece["text"].substr(1, 1).isin("[", "{")
+
+    def shallow(pieces: Column) -> Column:
+        opening, closing = F.filter(pieces, opens), F.filter(pieces, lambda piece: ~opens(piece))
+        kept = F.concat(
+            F.filter(opening, lambda piece, k: 2 * k + 1 - piece["i"] <= _DEEPEST),
+            F.transform(closing, lambda piece, k: after_closing(piece, piece["i"] - 2 * k - 1)),
+        )
+        return F.array_join(F.sort_array(kept)["text"], "")
+
+    def after_closing(piece: Column, depth: Column) -> Column:
+        nulled = F.concat(F.lit("null"), F.substr(piece["text"], F.lit(2)))
+        text = F.when(depth < _DEEPEST, piece["text"]).when(depth == _DEEPEST, nulled)
+        return numbered(text, piece["i"])
+
+    def numbered(text: Column, i: Column) -> Column:
+        return F.struct(i.alias("i"), text.alias("text"))
+
+    from_bracket = rf'[\[\]{{}}](?:[^"\[\]{{}}]++|"{_STRING_CONTENT}")*+'
+    pieces = F.transform(F.regexp_extract_all(body, F.lit(from_bracket), 0), numbered)
+    may_be_deep = F.regexp_count(body, F.lit(r"[\[{]")) > _DEEPEST
+    return F.when(may_be_deep, evaluate_once(pieces, shallow)).otherwise(body)
 
 
 def _with_empty_strings(body: Column) -> Column:

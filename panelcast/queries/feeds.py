@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from panelcast.jobs import club_loading, loading
 from panelcast.league import SEASONS
 from panelcast.operators.layout import use_all_cores
-from panelcast.plans import crawl, search
+from panelcast.plans import crawl, inventory, search
 from panelcast.queries.common import copy_of_games, inputs
-from panelcast.sources.feeds import ROSTERS
+from panelcast.sources.feeds import ALL_FEEDS, ROSTERS
 from panelcast.sources.landing import read_landing, write_landing
 from panelcast.sources.storage import scratch
 from panelcast.sources.tables import read_input
@@ -43,6 +43,11 @@ def flatten_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.flatten_leaders(read_input(spark, data_dir, "leaders_docs"))
 
 
+def feed_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON member that the four feeds' replies hold, with its types and when it was seen."""
+    return inventory.member_inventory((f, read_input(spark, data_dir, f.name)) for f in ALL_FEEDS)
+
+
 def game_logs_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next crawl's work list: rostered player-seasons without a readable game log."""
     docs, games = inputs(spark, data_dir, "game_log_docs", "game_logs")

@@ -163,3 +163,29 @@ FROM (SELECT season,
       LEFT JOIN (SELECT DISTINCT player_id, game_id, true AS is_stored FROM game_logs)
            USING (player_id, game_id))
 GROUP BY season"""
+
+_ANSWERED = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, doc_id, fetched_at::DATE AS day, body FROM {feed} "
+    "WHERE http_status = 200"
+    for feed in ("standings_docs", "roster_docs", "game_log_docs", "leaders_docs")
+)
+
+JSON_MEMBERS = f"""
+WITH RECURSIVE member AS (
+    SELECT feed, doc_id, day, '$' AS path, value
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS value FROM ({_ANSWERED}))
+    WHERE json_type(value) = 'OBJECT'
+    UNION ALL
+    SELECT feed, doc_id, day, path || coalesce('.' || names[place], '[]'), child
+    FROM (SELECT *, unnest(children) AS child, generate_subscripts(children, 1) AS place
+          FROM (SELECT * EXCLUDE (value), json_keys(value) AS names,
+                       json_extract(value, '$.*') || json_extract(value, '$[*]') AS children
+                FROM member WHERE json_type(value) IN ('OBJECT', 'ARRAY')))
+    WHERE len(names) = 0 OR NOT list_contains(names[place + 1:], names[place]))
+SELECT feed, path,
+       CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN if(regexp_full_match(value, '-?[0-9]+'), 'integer', 'number')
+            ELSE replace(lower(json_type(value)), 'varchar', 'string') END AS json_type,
+       count(*) AS n_values, count(DISTINCT doc_id) AS n_docs,
+       min(day) AS first_seen, max(day) AS last_seen
+FROM member WHERE path <> '$' GROUP BY ALL"""

@@ -29,6 +29,7 @@ STATED = {
     feeds.game_logs_to_refetch: feeds_sql.GAME_LOGS_TO_REFETCH,
     feeds.read_landing_folders: feeds_sql.ROSTER_FILES,
     feeds.load_preview: feeds_sql.LANDED_GAMES_BY_FATE,
+    feeds.feed_member_inventory: feeds_sql.JSON_MEMBERS,
     feeds.ingest_game_logs: feeds_sql.GAMES_AFTER_LOAD,
     feeds.ingest_game_logs_resume: feeds_sql.GAMES_OF_FIRST_LOAD,
     feeds.ingest_progress_by_club: feeds_sql.LOADED_GAMES_BY_CLUB,
@@ -45,6 +46,8 @@ STATED = {
     features.build_features: features_sql.FEATURES,
     features.refresh_features_after_load: features_sql.FEATURES_WITH_ARRIVALS,
     features.refresh_features_after_recent_load: features_sql.FEATURES_WITH_RECENT_ARRIVALS,
+    features.load_cycle_change_log: features_sql.FEATURE_CHANGES_BY_LOAD,
+    features.bucketed_player_features: features_sql.PLAYER_FEATURES,
     features.player_rolling_shots: features_sql.PLAYER_ROLLING_SHOTS,
     features.player_rolling_ice_time: features_sql.PLAYER_ROLLING_ICE_TIME,
     features.opponent_rolling_rows: features_sql.OPPONENT_ROLLING_ROWS,
