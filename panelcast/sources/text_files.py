@@ -1,4 +1,4 @@
-"""Whole text files as the rows of a table, and back."""
+"""Writing the rows of a table as whole text files."""
 
 from __future__ import annotations
 
@@ -11,18 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.sources.storage import Location
-from panelcast.sources.tables import small_table
-
-
-def read_files(folder: Location, pattern: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of each non-empty file that matches ``pattern``."""
-    files = folder.spark.read.text(folder.path, wholetext=True, pathGlobFilter=pattern)
-    return files.select(F.input_file_name().alias("file_name"), F.col("value").alias("content"))
-
-
-def list_files(files: DataFrame) -> DataFrame:
-    """The ``file_name`` of everything behind ``read_files``, with the empty files that it skips."""
-    return small_table(files.sparkSession, zip(files.inputFiles()), "file_name string")
 
 
 def write_files(rows: DataFrame, folder: Location, path_of: Callable[[dict], str]) -> int:
