@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models.boosted_model import BoostedModel
 from panelcast.models.trees import Block, Tree, advance, histograms
+from panelcast.sources.storage import shared_folder
 
 _ROWS_PER_BLOCK = 50_000
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 15_000, 4_000_000
@@ -35,6 +36,7 @@ class TrainingSet(AbstractContextManager):
     """
 
     def __init__(self, rows: DataFrame, n_rows: int, label: str, model: BoostedModel):
+        shared_folder(rows.sparkSession)
         self._widths = model.bins_per_input
         self._blocks = _as_blocks(rows, n_rows, label, model).persist(StorageLevel.MEMORY_AND_DISK)
         self._folded_trees = self._folds = 0

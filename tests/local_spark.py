@@ -1,5 +1,10 @@
 """Settings for a local session on small tables, where a job's fixed cost is most of the time."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 SMALL_DATA_SETTINGS = {
     "spark.broadcast.blockSize": "256k",
     "spark.buffer.pageSize": "4m",
@@ -11,3 +16,12 @@ SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }
+
+
+def run_on_stock_spark(folder: Path, *arguments: str) -> None:
+    """Run Python in a fresh process whose Spark has no settings but that its web page is off."""
+    (folder / "spark-defaults.conf").write_text("spark.ui.enabled false\n")
+    changed = {"SPARK_CONF_DIR": str(folder), "PYTHONPATH": str(Path(__file__).parents[1])}
+    command, environment = [sys.executable, *arguments], os.environ | changed
+    run = subprocess.run(command, cwd=folder, env=environment, capture_output=True, timeout=600)
+    assert run.returncode == 0, run.stderr.decode()[-3000:]

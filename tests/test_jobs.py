@@ -20,6 +20,7 @@ from panelcast.sources.schemas import REQUESTS
 from tests.building import request, stored
 from tests.comparing import assert_matches_sql
 from tests.crashing import crash_before_move_to
+from tests.local_spark import run_on_stock_spark
 
 FEW_TREES = BoostingParams(n_trees=4, max_depth=2)
 
@@ -91,6 +92,12 @@ def test_commands_build_train_and_answer(spark, small_data, tmp_path):
     assert spark.read.parquet(replies).first().predicted_shots > 0
 
 
+def test_a_long_training_needs_no_setup(spark, features, tmp_path):
+    model, settings = str(tmp_path / "model"), ["--n-trees", "45", "--max-depth", "1"]
+    run_on_stock_spark(tmp_path, "-m", "panelcast", "train-and-compare", features, model, *settings)
+    assert len(BoostedModel.load(spark, model).trees) == 45
+
+
 def test_commands_search_and_store_a_query(spark, small_data, tmp_path):
     found, teams = str(tmp_path / "found"), str(tmp_path / "teams")
     cli.main(["search-players", f"{small_data}/search_queries.parquet", small_data, found])
