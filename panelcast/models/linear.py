@@ -1,9 +1,11 @@
-"""Least squares from sums of products.
+"""Least squares from centred moments.
 
-The sums of all pairwise products of the inputs and the label determine both a least-squares fit
-and the error of any linear model. They add up across groups of rows. One grouped aggregation
-therefore serves every fold, month or subset of inputs, where refitting would scan the table again
-each time. What is left to solve is a system with one equation per input.
+The means of the inputs and the label, and the sums of products of their deviations, determine both
+a least-squares fit and the error of any linear model. Those of two groups of rows merge without
+cancellation (Chan, Golub and LeVeque, 1979), so a large offset in an input costs no precision.
+
+One grouped aggregation therefore serves every fold, month or subset of inputs, where refitting
+would scan the table each time. What is left to solve is a system with one equation per input.
 """
 
 from __future__ import annotations
@@ -45,32 +47,37 @@ def weight_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Moments:
-    """The sums of products over a group of rows. Index 0 is the constant 1, then ``columns``.
+    """The ``means`` of ``columns`` over some rows, and the ``scatter`` matrix around them.
 
     The ``lowest`` and ``highest`` values tell a constant column exactly, which rounded sums cannot.
     """
 
     columns: tuple[str, ...]
-    sums: np.ndarray
+    n_rows: int
+    means: np.ndarray
+    scatter: np.ndarray
     lowest: np.ndarray
     highest: np.ndarray
 
     @classmethod
     def empty(cls, columns: Sequence[str]) -> Moments:
-        n = len(columns) + 1
-        return cls(tuple(columns), np.zeros((n, n)), np.full(n, math.inf), np.full(n, -math.inf))
+        n, beyond = len(columns), np.full(len(columns), math.inf)
+        return cls(tuple(columns), 0, np.zeros(n), np.zeros((n, n)), beyond, -beyond)
 
     def __add__(self, other: Moments) -> Moments:
+        if not (self.n_rows and other.n_rows):
+            return self if self.n_rows else other
+        n_rows = self.n_rows + other.n_rows
+        with np.errstate(invalid="ignore"):
+            gap, share = other.means - self.means, other.n_rows / n_rows
+            means = self.means + share * gap
+            scatter = self.scatter + other.scatter + self.n_rows * share * np.outer(gap, gap)
         extremes = np.minimum(self.lowest, other.lowest), np.maximum(self.highest, other.highest)
-        return Moments(self.columns, self.sums + other.sums, *extremes)
-
-    @property
-    def n_rows(self) -> int:
-        return int(self.sums[0, 0])
+        return Moments(self.columns, n_rows, means, scatter, *extremes)
 
     def mean(self, column: str) -> float | None:
         """The column's mean; None without rows."""
-        return float(self.sums[0, self._index(column)]) / self.n_rows if self.n_rows else None
+        return float(self.means[self._index(column)]) if self.n_rows else None
 
     def fit(self, inputs: Sequence[str], label: str) -> LinearModel | None:
         """Unpenalised least squares with an intercept; None without rows.
@@ -91,11 +98,16 @@ class Moments:
         """The model's root mean squared error on these rows; None without a model or rows."""
         if model is None or not self.n_rows:
             return None
-        residual = np.zeros(len(self.sums))
-        residual[0], residual[self._index(label)] = model.intercept, -1.0
-        for name, weight in model.weights.items():
-            residual[self._index(name)] += weight
-        return math.sqrt(max(residual @ self.sums @ residual, 0.0) / self.n_rows)
+        at = [self._index(name) for name in (*model.weights, label)]
+        weights = np.array([*model.weights.values(), -1.0])
+        bias = model.intercept + weights @ self.means[at]
+        variance = weights @ self.scatter[np.ix_(at, at)] @ weights / self.n_rows
+        return math.sqrt(max(variance, 0.0) + bias**2)
+
+    def inverse_scatter(self, inputs: Sequence[str]) -> np.ndarray:
+        """The inverse of the scatter matrix of ``inputs``, which must be ``independent``."""
+        correlation, spread = self._standardised(inputs)
+        return np.linalg.inv(correlation) / np.outer(spread, spread)
 
     def correlation(self, a: str, b: str) -> float | None:
         """The Pearson correlation of two columns; None unless both are finite and vary."""
@@ -116,10 +128,10 @@ class Moments:
         return kept
 
     def _index(self, column: str) -> int:
-        return self.columns.index(column) + 1
+        return self.columns.index(column)
 
     def _not_finite(self, columns: Sequence[str]) -> list[str]:
-        squares = self.sums.diagonal()
+        squares = self.scatter.diagonal()
         return [name for name in columns if not math.isfinite(squares[self._index(name)])]
 
     def _require_finite(self, columns: Sequence[str]) -> None:
@@ -129,8 +141,7 @@ class Moments:
     def _standardised(self, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The correlation matrix, zero for constant columns, and the spreads that scaled it."""
         at = [self._index(column) for column in columns]
-        raw, totals = self.sums[np.ix_(at, at)], self.sums[0, at]
-        centred = raw - np.outer(totals, totals) / self.n_rows
+        centred = self.scatter[np.ix_(at, at)]
         varies = (self.lowest[at] < self.highest[at]) & (centred.diagonal() > 0)
         spread = np.sqrt(np.where(varies, centred.diagonal(), 1.0))
         return centred * np.outer(varies / spread, varies / spread), spread
@@ -142,17 +153,21 @@ def moments_by(rows: DataFrame, group: Column | str, columns: Sequence[str]) ->
     One small matrix per group is collected, so group by splits, seasons or months, never by an id.
     A group without rows reads as empty moments.
     """
-    factors = ["1D", *(f"double(`{column}`)" for column in columns)]
-    upper = np.triu_indices(len(factors))
+    values = [f"double(`{column}`)" for column in columns]
+    upper = np.triu_indices(len(values))
     measures = [
-        [f"sum({factors[i]} * {factors[j]})" for i, j in zip(*upper)],
-        [f"min({factor})" for factor in factors],
-        [f"max({factor})" for factor in factors],
+        # Whole numbers add up exactly, so this mean keeps its fraction beside a large offset.
+        [f"avg(rint({value})) + avg({value} - rint({value}))" for value in values],
+        [f"covar_pop({values[i]}, {values[j]})" for i, j in zip(*upper)],
+        [f"min({value})" for value in values],
+        [f"max({value})" for value in values],
     ]
     arrays = (F.expr(f"array({', '.join(parts)})") for parts in measures)
 
     moments: dict[Any, Moments] = defaultdict(lambda: Moments.empty(columns))
-    for key, totals, lowest, highest in rows.groupBy(group).agg(*arrays).collect():
-        moments[key].sums[upper] = moments[key].sums.T[upper] = totals
-        moments[key].lowest[:], moments[key].highest[:] = lowest, highest
+    for key, n_rows, *found in rows.groupBy(group).agg(F.count("*"), *arrays).collect():
+        means, covariances, lowest, highest = (np.array(part, float) for part in found)
+        scatter = np.zeros((len(values), len(values)))
+        scatter[upper] = scatter.T[upper] = n_rows * covariances
+        moments[key] = Moments(tuple(columns), n_rows, means, scatter, lowest, highest)
     return moments

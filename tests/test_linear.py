@@ -82,6 +82,14 @@ def test_one_huge_value_does_not_cost_the_fit_a_direction(spark, data):
     assert achieved == pytest.approx(least, rel=1e-3)
 
 
+def test_a_large_offset_changes_neither_weights_nor_errors(spark, data, parts):
+    shifted = spark.createDataFrame(data.assign(a=data.a + 1e9, count=data["count"] - 1e9))
+    moved = moments_by(shifted, "part", ["a", "b", "count"])
+    model, plain = ((m[0] + m[1]).fit(["a", "b"], "count") for m in (moved, parts))
+    assert model.weights == pytest.approx(plain.weights, rel=1e-6)
+    assert moved[2].rmse(model, "count") == pytest.approx(parts[2].rmse(plain, "count"), rel=1e-6)
+
+
 def test_inputs_that_are_not_finite_are_named(spark, data):
     spoiled = data.assign(b=data.b.mask(data.index == 3, np.inf))
     moments = moments_by(spark.createDataFrame(spoiled), F.lit("all"), ["a", "b", "count"])["all"]
