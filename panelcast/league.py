@@ -8,6 +8,9 @@ SEASONS = tuple(PRIOR_SEASON)
 CURRENT_SEASON = "20252026"
 SEARCH_SEASON = "20242025"
 
+# The first day of the games on which a retrained model is tried against the current one.
+FIRST_TRIAL_DATE = "2026-03-10"
+
 # Codes that the feeds and the season exports use.
 REGULAR_SEASON = 2
 FIVE_ON_FIVE = "5on5"

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.models.shapley import Explainer
 from panelcast.models.trees import Tree, reachable_leaves, tree_factors
 from panelcast.sources.storage import Location
 from panelcast.sources.tables import current_version, draft_of, swap_in
@@ -20,7 +21,7 @@ _MODEL_FILE, _NO_MODEL_FILE = "model.json", "no-model.json"
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Predicts the training ``mean`` times one leaf's factor from each tree.
+    """Predicts the ``mean`` of its ``n_rows`` training rows times one leaf's factor from each tree.
 
     Predictions are positive for any input. A missing input follows the branch that held the
     greater part of the training data.
@@ -30,6 +31,7 @@ class BoostedModel:
     edges: list[list[float]]
     mean: float
     trees: tuple[Tree, ...] = ()
+    n_rows: int | None = None
 
     @property
     def bins_per_input(self) -> list[int]:
@@ -41,6 +43,24 @@ class BoostedModel:
         values = (replaced.get(name, F.col(name)).cast("double") for name in self.inputs)
         return self._overall_factor(*values) * self.mean
 
+    def expected_at(self, values: Mapping[str, float]) -> float:
+        """The expected count for one set of inputs."""
+        record = np.array([[values[name]] for name in self.inputs], float)
+        ((_, factors),) = tree_factors(record, *self._scoring_tables)
+        return float(factors.prod() * self.mean)
+
+    def effects(self, baseline: Mapping[str, float]) -> Column:
+        """The inputs' Shapley values in the log of a row's count, against a baseline."""
+        tables, typical = self._scoring_tables, [baseline[name] for name in self.inputs]
+
+        @F.pandas_udf("array<double>")
+        def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            explainer = Explainer(*tables, typical)
+            for batch in batches:
+                yield pd.Series(list(explainer.effects(batch.to_numpy(float).T)))
+
+        return explain(F.struct(*(F.col(name).cast("double").alias(name) for name in self.inputs)))
+
     def losses_by_size(self, rows: DataFrame, label: str) -> DataFrame:
         """Mean Poisson ``deviance`` and ``rmse`` of the first ``n_trees`` trees, in one pass."""
         inputs, mean, tables = list(self.inputs), self.mean, self._scoring_tables
@@ -70,21 +90,24 @@ class BoostedModel:
     def to_json(self) -> dict:
         """The model as plain data, which round-trips through JSON without loss."""
         trees = [{"splits": s.tolist(), "factors": factors.tolist()} for s, factors in self.trees]
-        return {"inputs": list(self.inputs), "edges": self.edges, "mean": self.mean, "trees": trees}
+        plain = {"edges": self.edges, "mean": self.mean, "n_rows": self.n_rows}
+        return {"inputs": list(self.inputs), **plain, "trees": trees}
 
     @classmethod
     def from_json(cls, data: dict) -> BoostedModel:
         trees = tuple((np.array(t["splits"]), np.array(t["factors"])) for t in data["trees"])
-        return cls(tuple(data["inputs"]), data["edges"], data["mean"], trees)
+        return cls(tuple(data["inputs"]), data["edges"], data["mean"], trees, data.get("n_rows"))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model, taking the place of any earlier one once it is written."""
-        _publish(Location(spark, folder), _MODEL_FILE, self.to_json())
+    def save(
+        self, spark: SparkSession, folder: str, notes: Mapping[str, object] | None = None
+    ) -> None:
+        """Store the model and any JSON files in ``notes``, in place of an earlier one at once."""
+        _publish(Location(spark, folder), {_MODEL_FILE: self.to_json(), **(notes or {})})
 
     @staticmethod
     def withdraw(spark: SparkSession, folder: str, reason: str) -> None:
         """Record that a training had no model to save, so that no outdated one stays in use."""
-        _publish(Location(spark, folder), _NO_MODEL_FILE, {"reason": reason})
+        _publish(Location(spark, folder), {_NO_MODEL_FILE: {"reason": reason}})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel | None:
@@ -114,7 +137,8 @@ class BoostedModel:
         return overall_factor
 
 
-def _publish(folder: Location, file_name: str, content: dict) -> None:
+def _publish(folder: Location, files: Mapping[str, object]) -> None:
     draft = draft_of(folder)
-    (draft / file_name).write_json(content)
+    for name, content in files.items():
+        (draft / name).write_json(content)
     swap_in(draft, folder)

@@ -157,7 +157,7 @@ def _summarise(rows: DataFrame, inputs: Sequence[str], label: str) -> Row:
 
 def _without_trees(rows: DataFrame, inputs: Sequence[str], summary: Row, bins: int) -> BoostedModel:
     mean = max(summary.mean, SMALLEST_MEAN)
-    return BoostedModel(tuple(inputs), bin_edges(rows, inputs, bins), mean)
+    return BoostedModel(tuple(inputs), bin_edges(rows, inputs, bins), mean, n_rows=summary.n_rows)
 
 
 def _grow(

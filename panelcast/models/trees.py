@@ -95,6 +95,11 @@ def reachable_leaves(trees: Sequence[Tree], n_inputs: int, n_bins: int) -> np.nd
     return masks
 
 
+def bin_codes(values: np.ndarray, edges: Sequence[Sequence[float]]) -> list[np.ndarray]:
+    """The bins of raw ``values``, with -1 for a missing one."""
+    return [np.where(np.isnan(v), -1, np.searchsorted(e, v)) for e, v in zip(edges, values)]
+
+
 def tree_factors(
     values: np.ndarray, edges: Sequence[Sequence[float]], masks: np.ndarray, factors: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray]]:
@@ -103,7 +108,7 @@ def tree_factors(
     Intersecting a record's ``reachable_leaves`` leaves one bit per tree, so all trees are
     evaluated at once without a branch (Lucchese et al., "QuickScorer", 2015).
     """
-    codes = [np.where(np.isnan(v), -1, np.searchsorted(e, v)) for e, v in zip(edges, values)]
+    codes = bin_codes(values, edges)
     first_leaf = np.arange(len(factors)) * factors.shape[-1]
     for start in range(0, values.shape[1], _CHUNK):
         chunk = slice(start, start + _CHUNK)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -38,6 +39,15 @@ def holdout_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("split") == TRAIN), rows.where(F.col("split") == TEST)
 
 
+def trial_split(rows: DataFrame, first_trial_date: date) -> tuple[DataFrame, DataFrame]:
+    """The ``training_rows`` to retrain on, and the test rows from a date on to try the result.
+
+    Earlier test rows join the train rows. Undated ones could be either, and are left out.
+    """
+    is_train, is_later = F.col("split") == TRAIN, F.col("game_date") >= first_trial_date
+    return rows.where(is_train | ~is_later), rows.where(~is_train & is_later)
+
+
 def training_row_losses(features: DataFrame) -> DataFrame:
     """Per season, how many feature rows are kept for the models, and the first reason if not."""
     fates = {
