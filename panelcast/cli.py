@@ -13,7 +13,17 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.jobs import answers, club_loading, features, full_refresh, loading, streams, training
+from panelcast.jobs import (
+    answers,
+    club_loading,
+    features,
+    full_refresh,
+    load_cycle,
+    loading,
+    promotion,
+    streams,
+    training,
+)
 from panelcast.queries.catalog import all_queries
 from panelcast.session import build_session
 from panelcast.sources.tables import replace_table
@@ -33,14 +43,21 @@ COMMANDS = (
     club_loading.ingest_by_club,
     loading.import_game_logs,
     loading.append_new_games,
+    loading.merge_game_loads,
     loading.compact_game_logs,
     loading.ingest_season_totals,
     loading.ingest_season_files,
     loading.quarantine_documents,
     features.build_features,
     features.refresh_features,
+    features.bucket_by_player,
+    features.build_player_features,
+    load_cycle.run_load_cycle,
     training.train_and_compare,
+    promotion.retrain_and_promote,
+    promotion.serve_version,
     answers.predict_requests,
+    answers.explain_predictions,
     answers.quarantine_requests,
     answers.backfill_predictions,
     answers.predict_shot_chances,

@@ -1,7 +1,8 @@
-"""Questions about the linear model, each answered from one aggregation of ``training_rows``."""
+"""Questions about the linear model, answered from an aggregation or two of ``training_rows``."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,10 @@ from panelcast.sources.tables import small_table
 
 MODELLED = (*MODEL_INPUTS, LABEL)
 ERRORS_SCHEMA = "train_rows bigint, test_rows bigint, rmse_mean double, rmse_linear double"
+_UNCERTAINTY = (
+    "term string, weight double, std_error double, player_std_error double, "
+    "variance_inflation double"
+)
 
 # Inputs that are a forecast of shots by themselves.
 NAIVE_PREDICTORS = ("shots_rolling_5", "shots_rolling_10", "prev_shots_per_game")
@@ -26,6 +31,40 @@ def fit_linear(rows: DataFrame) -> LinearModel | None:
     return moments_by(holdout_split(rows)[0], "split", MODELLED)[TRAIN].fit(MODEL_INPUTS, LABEL)
 
 
+def weight_uncertainty(rows: DataFrame) -> DataFrame:
+    """Each weight of ``fit_linear`` with two standard errors and its variance inflation.
+
+    ``std_error`` takes all games as independent. ``player_std_error`` lets one player's games be
+    related (Liang and Zeger, 1986), without a small-sample correction. ``variance_inflation`` says
+    how much the overlap with the other inputs widens both. There are no rows if the weights are
+    not determined: with constant or collinear inputs, or no more games than weights.
+
+    ``rows`` is read twice. Only each player's sums are shuffled.
+    """
+    train, inputs = holdout_split(rows)[0], list(MODEL_INPUTS)
+    moments = moments_by(train, "split", MODELLED)[TRAIN]
+    freedom = moments.n_rows - len(inputs) - 1
+    if freedom < 1 or moments.independent(inputs) != inputs:
+        return small_table(rows.sparkSession, [], _UNCERTAINTY)
+
+    weights = moments.fit(inputs, LABEL).weights
+    centred = train.withColumns({name: F.col(name) - moments.mean(name) for name in MODELLED})
+    missed = centred.withColumn("residual", F.col(LABEL) - LinearModel(0.0, weights).prediction())
+    pulls = [F.sum(F.col("residual") * F.col(name)).alias(name) for name in (*inputs, "residual")]
+    per_player = missed.groupBy("player_id").agg(*pulls)
+    players = moments_by(per_player, F.lit("all"), [*inputs, "residual"])["all"]
+
+    inverse = moments.inverse_scatter(inputs)
+    products = (players.scatter + players.n_rows * np.outer(players.means, players.means))[:-1, :-1]
+    variance = players.n_rows * players.mean("residual") / freedom
+    measures = (
+        np.sqrt(variance * inverse.diagonal()),
+        np.sqrt((inverse @ products @ inverse).diagonal().clip(0)),
+        inverse.diagonal() * moments.scatter.diagonal()[: len(inputs)],
+    )
+    return small_table(rows.sparkSession, zip(inputs, weights.values(), *measures), _UNCERTAINTY)
+
+
 def mean_and_linear_errors(train: Moments, test: Moments) -> tuple:
     """Both sides' row counts, then the test errors of the training mean and of least squares."""
     errors = (test.rmse(train.fit(inputs, LABEL), LABEL) for inputs in ((), MODEL_INPUTS))

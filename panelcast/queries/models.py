@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.jobs import answers
+from panelcast.jobs import answers, loading, promotion
 from panelcast.jobs import training as training_job
-from panelcast.league import LABEL, MODEL_INPUTS, SPARE_FEATURES
+from panelcast.league import FIRST_TRIAL_DATE, LABEL, MODEL_INPUTS, SPARE_FEATURES
 from panelcast.models import boosting
 from panelcast.models.boosted_model import BoostedModel
 from panelcast.models.linear import weight_table
@@ -15,11 +15,11 @@ from panelcast.models.predictor import UNFITTED, Predictor
 from panelcast.plans import evaluation, linear_studies
 from panelcast.plans.features import opponent_rolling_games
 from panelcast.plans.training import holdout_split
-from panelcast.queries.common import feature_table, model_rows, stored_model_rows
+from panelcast.queries.common import copy_of_games, feature_table, model_rows, stored_model_rows
 from panelcast.queries.saved_model import saved_model, saved_model_dir, train_and_save
 from panelcast.sources.schemas import column_names
 from panelcast.sources.storage import scratch
-from panelcast.sources.tables import read_input, small_table
+from panelcast.sources.tables import input_path, read_input, small_table
 
 
 def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,11 @@ def linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weight_table(spark, linear_studies.fit_linear(model_rows(spark, data_dir)))
 
 
+def linear_weight_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each linear weight can be trusted, given related games and overlapping inputs."""
+    return linear_studies.weight_uncertainty(stored_model_rows(spark, data_dir))
+
+
 def linear_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out game scored by the linear model."""
     rows = stored_model_rows(spark, data_dir)
@@ -105,6 +110,19 @@ def boosting_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the saved model against one that is retrained once the arrivals are loaded."""
+    games, model_dir = copy_of_games(spark, data_dir), scratch(spark, "model").path
+    loading.append_new_games(spark, input_path(data_dir, "game_log_arrivals"), games)
+    if current := saved_model(spark, data_dir):
+        current.save(spark, model_dir)
+    else:
+        BoostedModel.withdraw(spark, model_dir, "there were no rows to train on")
+    totals = input_path(data_dir, "skaters_season")
+    outcome = promotion.retrain_and_promote(spark, games, totals, FIRST_TRIAL_DATE, model_dir)
+    return outcome.drop("version")
+
+
 def boosting_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree depths and learning rates compared on a validation season."""
     return evaluation.parameter_search(stored_model_rows(spark, data_dir))

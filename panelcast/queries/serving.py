@@ -88,6 +88,14 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.select(*serving.REPLY_COLUMNS)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each input raises or lowers each answered request's prediction."""
+    tables = [input_path(data_dir, name) for name in ("prediction_requests", "game_logs")]
+    model_dir, target = saved_model_dir(spark, data_dir), scratch(spark, "explanations").path
+    features = feature_table(spark, data_dir)
+    return answers.explain_predictions(spark, *tables, features, model_dir, target)
+
+
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past requests answered with what was known at the time, beside the games that followed."""
     model = serving_model(spark, data_dir)

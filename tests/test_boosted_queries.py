@@ -233,3 +233,36 @@ def test_shot_chances_are_poisson_tails_that_beat_the_base_rates(run, walk_trees
     found = run(models.shot_threshold_chances).sort_values("min_shots")
     assert found.to_numpy() == pytest.approx(np.array(expected), rel=1e-9)
     assert (found.brier_model < found.brier_base).all()
+
+
+def test_explanations_add_up_to_the_served_predictions(run, walk_trees):
+    explained = run(serving.explain_predictions)
+    asked = run(serving_sql.SERVING_INPUTS).set_index("request_id").sort_index()
+    train = run(features_sql.TRAINING_ROWS).query("split == 'train'")
+    typical = train[list(MODEL_INPUTS)].quantile([0.5], interpolation="lower")
+    by_input = explained.pivot(index="request_id", columns="feature")
+
+    assert len(explained) == 8 * len(asked)
+    for name in MODEL_INPUTS:
+        assert np.allclose(by_input.input_value[name], asked[name], equal_nan=True)
+        assert np.allclose(by_input.baseline_value[name], typical[name].item(), rtol=1e-12)
+        assert np.allclose(by_input.expected_shots[name], walk_trees(asked), rtol=1e-12)
+    assert np.allclose(explained.base_shots, walk_trees(typical), rtol=1e-12)
+    assert np.allclose(by_input.effect.sum(axis=1), np.log(walk_trees(asked) / walk_trees(typical)))
+    assert (explained.query("input_value == baseline_value").effect == 0).all()
+    rates = explained.query("feature == 'prev_shots_per_game'").dropna()
+    assert rates.effect.rank().corr(rates.input_value.rank()) > 0.5
+
+
+def test_a_retrained_model_is_tried_on_games_that_neither_has_seen(run, comparison, walk_trees):
+    rows = run(features_sql.FEATURES_WITH_ARRIVALS).dropna(subset=list(MODEL_INPUTS))
+    rows = rows.query("shots >= 0").assign(day=lambda frame: pd.to_datetime(frame.game_date))
+    trial = rows.query("season_x == '20252026' and day >= '2026-03-10'")
+    fit = rows.query("season_x != '20252026' or day < '2026-03-10'")
+
+    outcome = run(models.retrain_and_promote).set_index("model")
+    assert outcome.fit_rows.to_dict() == {"current": comparison.train_rows, "candidate": len(fit)}
+    assert (outcome.trial_rows == len(trial)).all() and (outcome.rmse < outcome.rmse_mean).all()
+    assert outcome.rmse.current == pytest.approx(rmse(trial.shots, walk_trees(trial)))
+    assert outcome.rmse_mean.candidate == pytest.approx(rmse(trial.shots, fit.shots.mean()))
+    assert list(outcome.query("serving").index) == [outcome.rmse.idxmin()]
