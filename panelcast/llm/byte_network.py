@@ -16,11 +16,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from panelcast.llm.ragged import spans
 
 WINDOW_BYTES = 128
+WINDOWS_AT_ONCE = 64
 
 _FILTER_WIDTHS = (2, 3, 4)
 _FILTERS_PER_WIDTH = 16
 _EMBEDDING_SIZE = 8
-_WINDOWS_AT_ONCE = 64
 _PAD = ord(" ")
 
 _WIDEST = max(_FILTER_WIDTHS)
@@ -48,13 +48,26 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray, at_once: int = 4096) -> I
     n_windows = -(-np.diff(offsets) // _STRIDE)
     texts = np.repeat(np.arange(len(n_windows)), n_windows)
     starts = offsets[texts] + _STRIDE * spans(np.zeros_like(n_windows), n_windows)
-    for first in range(0, len(texts), at_once):
-        text, start = texts[first : first + at_once], starts[first : first + at_once]
-        remaining = offsets[text + 1] - start
-        codes = data.take(start[:, None] + np.arange(-1, WINDOW_BYTES - 1), mode="clip")
-        codes[np.arange(WINDOW_BYTES) > remaining[:, None]] = _PAD
-        codes[start == offsets[text], 0] = _PAD
-        yield Windows(codes, text, np.minimum(remaining, _STRIDE))
+    for part in (slice(first, first + at_once) for first in range(0, len(texts), at_once)):
+        yield _windows_at(data, offsets, texts[part], starts[part])
+
+
+def draw_windows(
+    data: np.ndarray, offsets: np.ndarray, texts: np.ndarray, draws: np.ndarray
+) -> np.ndarray:
+    """For each of the non-empty ``texts``, the one of its windows that a random number picks."""
+    n_windows = -(-np.diff(offsets)[texts] // _STRIDE)
+    return _windows_at(data, offsets, texts, offsets[texts] + _STRIDE * (draws % n_windows)).codes
+
+
+def _windows_at(
+    data: np.ndarray, offsets: np.ndarray, text: np.ndarray, start: np.ndarray
+) -> Windows:
+    remaining = offsets[text + 1] - start
+    codes = data.take(start[:, None] + np.arange(-1, WINDOW_BYTES - 1), mode="clip")
+    codes[np.arange(WINDOW_BYTES) > remaining[:, None]] = _PAD
+    codes[start == offsets[text], 0] = _PAD
+    return Windows(codes, text, np.minimum(remaining, _STRIDE))
 
 
 class ByteNetwork(NamedTuple):
@@ -80,7 +93,7 @@ class ByteNetwork(NamedTuple):
 
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
         """The probability of each class for each window."""
-        batches = np.split(codes, range(_WINDOWS_AT_ONCE, len(codes), _WINDOWS_AT_ONCE))
+        batches = np.split(codes, range(WINDOWS_AT_ONCE, len(codes), WINDOWS_AT_ONCE))
         peaks = np.concatenate([self._responses(batch)[1].max(axis=0) for batch in batches])
         return self._softmax(np.maximum(peaks + self.filter_bias, 0))
 
@@ -115,15 +128,14 @@ class ByteNetwork(NamedTuple):
 def train_network(
     codes: np.ndarray, labels: np.ndarray, n_classes: int, steps: int, seed: int
 ) -> ByteNetwork:
-    """Fit with Adam on batches in which all classes are equally likely.
+    """Fit with Adam, in ``steps`` batches that show every window once.
 
     Half of each batch is cut short at random, so that the network also learns very short texts.
     """
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(n_classes, random)
     means, squares = ([np.zeros_like(weight) for weight in network] for _ in range(2))
-    chances = 1 / np.bincount(labels)[labels]
-    batches = random.choice(len(codes), (steps, _WINDOWS_AT_ONCE), p=chances / chances.sum())
+    batches = np.array_split(random.permutation(len(codes)), steps)
     for step, batch in enumerate(batches, start=1):
         lengths = 4 * (WINDOW_BYTES / 4) ** random.uniform(0, 2, (len(batch), 1))
         shortened = np.where(np.arange(WINDOW_BYTES) < lengths, codes[batch], np.uint8(_PAD))

@@ -10,14 +10,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.byte_network import ByteNetwork, cut_windows, train_network
-from panelcast.llm.ragged import flat_bytes
+from panelcast.llm.byte_network import (
+    WINDOW_BYTES,
+    WINDOWS_AT_ONCE,
+    ByteNetwork,
+    cut_windows,
+    draw_windows,
+    train_network,
+)
+from panelcast.llm.ragged import binary_rows, flat_bytes, offsets_of, spans
+from panelcast.llm.sampling import balanced_sample
+from panelcast.llm.shingles import scramble
 from panelcast.llm.shipping import ship_library
+from panelcast.sources.storage import Workspace
+from panelcast.sources.tables import small_table
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARACTERS = 480
 
 
 @dataclass(frozen=True)
@@ -33,19 +43,23 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``, skipping rows without a language or a letter.
 
-        The network sees one excerpt from each of at most ``sample_rows`` distinct texts, shared
-        equally among the languages. The sample does not depend on how the rows are partitioned.
-        Without any usable row, the identifier knows no language.
+        The sample is ``sample_rows`` distinct texts, or all if there are no more. Languages share
+        it equally, and what a small one cannot use goes to the others. Training sees about as many
+        windows of each language: some of every sampled text, drawn from its whole length. None of
+        this depends on how the rows are partitioned. Without any usable row, no language is known.
         """
         ship_library(labelled.sparkSession)
-        sample = _sample(labelled, sample_rows, seed)
-        if not len(sample):
+        rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+        rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+        rows = rows.withColumn("key", F.xxhash64("text", F.lit(seed)))
+        with Workspace(labelled.sparkSession, "languages") as work:
+            keys = work.save(rows.select("lang", "key").distinct(), "keys")
+            chosen = balanced_sample(keys, "lang", "key", sample_rows)
+        if not chosen:
             return cls()
-        languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-        windows = cut_windows(*flat_bytes(sample["excerpt"].combine_chunks()))
-        codes, texts, _ = map(np.concatenate, zip(*windows))
-        network = train_network(codes, labels[texts], len(languages), steps, seed)
-        return cls(tuple(languages), network)
+        languages = sorted(chosen)
+        codes, labels = _training_windows(rows, [(n, chosen[n]) for n in languages], steps)
+        return cls(tuple(languages), train_network(codes, labels, len(languages), steps, seed))
 
     def prediction(self, text: Column) -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its probability, ``score``.
@@ -94,23 +108,27 @@ class LanguageIdentifier:
         return lettered.where(self.prediction(text).score >= min_score)
 
 
-def _sample(labelled: DataFrame, sample_rows: int, seed: int) -> pa.Table:
-    """Each language hashes its texts into its share of the slots, and every slot keeps one."""
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    rows = rows.where("lang is not null")
-    n_languages = rows.select("lang").distinct().count()
-    if n_languages > sample_rows:
-        raise ValueError(f"{sample_rows} sample rows are too few for {n_languages} languages")
-
-    slot = F.pmod("key", F.lit(sample_rows // max(n_languages, 1)))
-    places = F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))
-    start = 1 + F.pmod(F.xxhash64("key"), places).cast("int")
-    excerpt = F.substring("text", start, _EXCERPT_CHARACTERS).alias("excerpt")
-    chosen = (
-        rows.where(F.col("text").rlike(_LETTER))
-        .withColumn("key", F.xxhash64("text", F.lit(seed)))
-        .select("lang", slot.alias("slot"), F.struct("key", excerpt).alias("candidate"))
-        .groupBy("lang", "slot")
-        .agg(F.min("candidate").excerpt.alias("excerpt"))
-    )
-    return chosen.toArrow().sort_by([("lang", "ascending"), ("slot", "ascending")])
+def _training_windows(
+    rows: DataFrame, chosen: list[tuple[str, list[int]]], steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Windows for all ``steps`` from the texts with the ``chosen`` keys, and their labels."""
+
+    @F.arrow_udf("binary")
+    def draw(texts: pa.Array, keys: pa.Array, counts: pa.Array) -> pa.Array:
+        n_windows = counts.to_numpy()
+        draws = scramble(spans(keys.to_numpy(), n_windows).view(np.uint64)).view(np.int64)
+        codes = draw_windows(*flat_bytes(texts), np.repeat(np.arange(len(texts)), n_windows), draws)
+        return binary_rows(codes.ravel(), WINDOW_BYTES * offsets_of(n_windows)).cast(pa.binary())
+
+    per_language = -(-steps * WINDOWS_AT_ONCE // len(chosen))
+    shares = [
+        (language, key, label, max(1, len(range(place, per_language, len(keys)))))
+        for label, (language, keys) in enumerate(chosen)
+        for place, key in enumerate(keys)
+    ]
+    wanted = small_table(rows.sparkSession, shares, "lang string, key long, label int, n long")
+    drawn = rows.join(F.broadcast(wanted), ["lang", "key"])
+    drawn = drawn.select("label", "key", "n", draw("text", "key", "n").alias("codes")).distinct()
+    sample = drawn.toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
+    codes = flat_bytes(sample["codes"].combine_chunks())[0].reshape(-1, WINDOW_BYTES)
+    return codes, np.repeat(sample["label"].to_numpy(), sample["n"].to_numpy())

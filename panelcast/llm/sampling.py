@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.sources.tables import small_table
+
 
 def smallest_hashes(rows: DataFrame, column: str, limit: int) -> DataFrame:
     """The ``limit`` stored ``rows`` with the smallest 64-bit hashes in ``column``, or all if fewer.
@@ -14,8 +16,37 @@ def smallest_hashes(rows: DataFrame, column: str, limit: int) -> DataFrame:
     """
     n_rows, wanted = rows.count(), 2 * limit + 1
     while wanted < n_rows:
-        low = rows.where(F.col(column) <= wanted * 2**64 // n_rows - 2**63)
+        low = rows.where(F.col(column) <= _bound(wanted, n_rows))
         if low.count() >= limit:
             return low.orderBy(column).limit(limit)
         wanted *= 4
     return rows.orderBy(column).limit(limit)
+
+
+def balanced_sample(rows: DataFrame, group: str, column: str, limit: int) -> dict[str, list[int]]:
+    """The smallest hashes in ``column`` of each ``group``, ``limit`` in all or all if fewer.
+
+    Groups get equal shares, and what a small group cannot fill is shared among the larger ones.
+    """
+    sizes = dict(rows.groupBy(group).count().take(limit + 1))
+    if len(sizes) > limit:
+        raise ValueError(f"{limit} sample rows are too few for all values of {group}")
+    quotas: dict[str, int] = {}
+    for name in sorted(sizes, key=lambda name: (sizes[name], name)):
+        quotas[name] = min(sizes[name], limit // (len(sizes) - len(quotas)))
+        limit -= quotas[name]
+
+    chosen, margin = {name: [] for name in quotas}, 2
+    while any(len(chosen[name]) < quota for name, quota in quotas.items()):
+        bounds = [(name, _bound(margin * quota + 8, sizes[name])) for name, quota in quotas.items()]
+        bounds = small_table(rows.sparkSession, bounds, f"`{group}` string, _bound bigint")
+        low = rows.join(F.broadcast(bounds), group).where(F.col(column) <= F.col("_bound"))
+        for name, hashes in low.groupBy(group).agg(F.collect_list(column)).collect():
+            chosen[name] = sorted(hashes)[: quotas[name]]
+        margin *= 4
+    return chosen
+
+
+def _bound(wanted: int, n_rows: int) -> int:
+    """The hash up to which ``wanted`` of ``n_rows`` are expected."""
+    return min(wanted * 2**64 // n_rows, 2**64 - 1) - 2**63

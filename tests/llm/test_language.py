@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.llm import queries
+from panelcast.llm import language, queries
 from panelcast.llm.byte_network import WINDOW_BYTES, ByteNetwork, cut_windows
 from panelcast.llm.language import LanguageIdentifier
 from panelcast.llm.ragged import flat_bytes
+from panelcast.llm.sampling import balanced_sample
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -22,8 +23,8 @@ ALPHABETS = {"early": "abcdeé", "late": "uvwxyß"}
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [
-        (seed, prose(40, seed, letters=letters), language)
-        for language, letters in ALPHABETS.items()
+        (seed, prose(40, seed, letters=letters), name)
+        for name, letters in ALPHABETS.items()
         for seed in range(20)
     ]
     return documents(spark, [*rows, (50, None, "none"), (51, "123", "digits"), (52, "abc", None)])
@@ -50,6 +51,45 @@ def test_the_gradient_matches_finite_differences():
         assert rise == pytest.approx((slope * shift).sum(), rel=1e-4)
 
 
+def test_the_network_equals_a_plain_convolution():
+    chance = np.random.default_rng(1)
+    network = ByteNetwork.untrained(3, chance)
+    window = chance.integers(0, 256, WINDOW_BYTES, np.uint8)
+    peaks = []
+    for taps, bias in zip(network.filters.T.reshape(-1, 4, 8), network.filter_bias):
+        responses = [
+            sum(network.embedding[byte] @ tap for byte, tap in zip(window[start:], taps))
+            for start in range(WINDOW_BYTES - 3)
+        ]
+        peaks.append(max(max(responses) + bias, 0))
+    odds = np.exp(np.array(peaks) @ network.classes + network.class_bias)
+    assert network.probabilities(window[None])[0] == pytest.approx(odds / odds.sum(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language():
+    network = ByteNetwork.untrained(2, np.random.default_rng(0))
+    undecided = LanguageIdentifier(("a", "b"), network._replace(classes=0 * network.classes))
+    assert undecided.identify(pa.array(["text"])).to_pylist() == [{"lang_pred": "a", "score": 0.5}]
+
+
+@pytest.mark.parametrize(("limit", "sizes"), [(1000, [5, 45, 950]), (75, [5, 35, 35])])
+def test_the_sample_drops_nothing_below_its_bound(spark, limit, sizes):
+    names = "if(id < 5, 'a', if(id < 50, 'b', 'c')) AS lang"
+    rows = spark.range(1000).selectExpr(names, "xxhash64(id) AS key")
+    keys = rows.toPandas().groupby("lang").key.apply(sorted)
+    expected = {name: keys[name][:size] for name, size in zip("abc", sizes)}
+    assert balanced_sample(rows, "lang", "key", limit) == expected
+
+
+def test_training_sees_every_text_and_all_parts_of_a_long_one(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "train_network", lambda codes, *_: seen.append(codes.tobytes()))
+    rows = [(n, f"text {n}.", "short") for n in range(50)]
+    long_text = "".join(letter * 1000 for letter in "ABCDEFGHIJ")
+    LanguageIdentifier.fit(documents(spark, [*rows, (99, long_text, "long")]), steps=10)
+    assert all(part.encode() in seen[0] for part in (*(row[1] for row in rows), *"ABCDEFGHIJ"))
+
+
 @pytest.mark.parametrize("length", [1, 123, 124, 125, 248, 1000])
 def test_windows_show_every_run_of_bytes_and_nothing_of_a_neighbour(length):
     text = prose(300, length)[:length]
