@@ -3,7 +3,7 @@
 An ordinary conversation is repaired (``role_repair``) and rendered as one row. One that is too long
 for a task is cut into parts. Each part reports what it costs between any two states, a second
 dynamic programme over those few numbers fixes the states at the cuts, and the parts are then
-rendered independently. The repair is the cheapest for the whole conversation either way.
+rendered independently. The repair is the very same either way.
 """
 
 from __future__ import annotations
@@ -36,16 +36,27 @@ _RENDERED = pa.schema(
     {"conv_id": pa.int64(), "part": pa.int64(), "text": pa.string()}
     | {"roles": pa.list_(pa.string()), "spans": pa.list_(_SPAN)}
     | dict.fromkeys(["n_turns", "n_merged", "n_relabelled", "n_inserted", "cost"], pa.int64())
+    | {"n_escaped": pa.int64()}
 )
 
 
 @dataclass(frozen=True)
 class Template:
-    """The text around each message, and between merged turns. The default is ChatML."""
+    """The text around each message, and between merged turns. The default is ChatML.
+
+    ``markers`` are the strings by which a model tells messages apart, which no turn may hold.
+    """
 
     opening: str = "<|im_start|>{role}\n"
     ending: str = "<|im_end|>\n"
     joiner: str = "\n\n"
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
+
+    def escape(self, text: str) -> str:
+        """The text with a space after the first character of every marker."""
+        for marker in self.markers:
+            text = text.replace(marker, f"{marker[0]} {marker[1:]}")
+        return text
 
 
 def format_chats(
@@ -60,10 +71,13 @@ def format_chats(
     edits, and ``spans``: each turn's final role and its characters in ``text``, for a loss mask. A
     conversation of over ``part_bytes`` comes as several rows, whose texts join up by ``part``.
 
-    No turn is dropped, cut or escaped. Roles are matched without regard to case or padding, and an
-    unknown or null role is relabelled. A null text is empty. Null turn numbers go last, equal ones
-    are ordered by a hash of their content, and a repeated row is one more turn. Rows without a
-    ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
+    No turn is dropped or cut, but the template's markers in it are escaped and counted in
+    ``n_escaped``, so that it cannot forge a message.
+
+    Roles are matched without regard to case or padding, and an unknown or null role is relabelled.
+    A null text is empty. Null turn numbers go last, equal ones are ordered by a hash of their
+    content, and a repeated row is one more turn. Rows without a ``conv_id`` form one conversation.
+    Other columns are ignored, and no rows give no rows.
     """
     ship_library(turns.sparkSession)
     role, text = F.col("role").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -157,7 +171,7 @@ def _render(part: dict, template: Template, costs: Costs) -> dict:
     given = [_role(turn["role"]) for turn in part["turns"]]
     edits = role_repair.repair(given, costs, part["entry"], part["final"])
     closing = () if part["final"] else role_repair.closing(edits[-1].role)
-    pieces, roles, spans, length = [], [], [], 0
+    pieces, roles, spans, length, n_escaped = [], [], [], 0, 0
 
     def opening(role: str) -> str:
         follows_message = roles or part["entry"] != START
@@ -169,8 +183,10 @@ def _render(part: dict, template: Template, costs: Costs) -> dict:
             lead = template.joiner
         else:
             lead = "".join(opening(role) for role in (*edit.inserted, edit.role))
-        pieces += [lead, turn["text"]]
-        start, length = length + len(lead), length + len(lead) + len(turn["text"])
+        text = template.escape(turn["text"])
+        n_escaped += len(text) - len(turn["text"])
+        pieces += [lead, text]
+        start, length = length + len(lead), length + len(lead) + len(text)
         spans.append((turn["place"]["turn"], edit.role, start, length))
     pieces += [*map(opening, closing), "" if part["final"] else template.ending]
 
@@ -185,4 +201,5 @@ def _render(part: dict, template: Template, costs: Costs) -> dict:
         "n_relabelled": sum(edit.role != role for edit, role in zip(edits, given)),
         "n_inserted": sum(len(edit.inserted) for edit in edits) + len(closing),
         "cost": sum(edit.cost for edit in edits) + costs.insert * len(closing),
+        "n_escaped": n_escaped,
     }

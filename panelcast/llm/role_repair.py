@@ -55,7 +55,8 @@ def repair(
     """The cheapest edits, one per turn, from the state ``entry`` to the state ``final``.
 
     Without ``final`` the conversation ends here, and its ``closing`` messages count too. An unknown
-    or null role is always relabelled. Equally cheap repairs are decided by the order of ``ROLES``.
+    or null role is always relabelled. Of equally cheap repairs, the one wins whose first differing
+    turn has the earlier of the ``ROLES``.
     """
     totals, choices = _cheapest_readings(roles, costs, entry)
     state = final or _cheapest_ending(totals, costs)
@@ -76,12 +77,16 @@ def crossings(roles: Sequence[str | None], costs: Costs) -> list[Crossing]:
 
 
 def cheapest_states(stretches: Iterable[Sequence[Crossing]], costs: Costs) -> list[str]:
-    """The states before, between and after consecutive stretches on a cheapest repair."""
+    """The states before, between and after consecutive stretches on a cheapest repair.
+
+    The ``crossings`` are listed in the order of their readings, so ties fall as in ``repair``.
+    """
     totals, came_from = {START: 0}, []
     for stretch in stretches:
         reached, entries = {}, {}
-        for entry, final, cost in stretch:
-            if entry in totals and (final not in reached or totals[entry] + cost < reached[final]):
+        for entry, final, cost in (way for at in totals for way in stretch if way.entry == at):
+            if final not in reached or totals[entry] + cost < reached[final]:
+                reached.pop(final, None)
                 reached[final], entries[final] = totals[entry] + cost, entry
         totals = reached
         came_from.append(entries)
@@ -103,13 +108,17 @@ def _cheapest_ending(totals: dict[str, int], costs: Costs) -> str:
 def _cheapest_readings(
     roles: Sequence[str | None], costs: Costs, entry: str
 ) -> tuple[dict[str, int], list[dict[str, tuple[str, Edit]]]]:
-    """The least cost of ending in each state, and for each turn how each state is best reached."""
+    """The least cost of ending in each state, and for each turn how each state is best reached.
+
+    A state with a better reading moves to the end, so states stay in the order of their readings.
+    """
     totals, choices = {entry: 0}, []
     for role in roles:
         reached, choice = {}, {}
         for state, total in totals.items():
             for edit in _edits(state, role if role in ROLES else None, costs):
                 if edit.role not in reached or total + edit.cost < reached[edit.role]:
+                    reached.pop(edit.role, None)
                     reached[edit.role], choice[edit.role] = total + edit.cost, (state, edit)
         totals = reached
         choices.append(choice)
