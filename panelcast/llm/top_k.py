@@ -1,21 +1,21 @@
 """Exact top-k inner-product search by the three-phase uniform threshold method.
 
-The components are split into ``m`` slices, and each slice gives a query one *list* of partial
-scores, whose sum is the score (Cao and Wang, "Efficient top-k query calculation in distributed
-networks"). Blocks of queries meet blocks of candidates in tiles.
-
-1. Every tile sends the scores of the leaders of its lists. The k-th best of these, over all tiles,
-   is a safe cutoff: the true k-th score cannot be lower.
-2. The cutoff goes out to every tile. A candidate that reaches it has at least ``cutoff / m`` in
-   some list, so only such entries are collected, and they bound their candidates from above.
-3. Candidates whose bound reaches the cutoff have their remaining partial scores resolved. This
-   happens in the tile, where they are at hand, so only contenders for the top k are shuffled.
+Blocks of queries meet blocks of candidates in tiles, so each block of candidates has one *list* of
+scores for a query (Cao and Wang, "Efficient top-k query calculation in distributed networks").
+Lists are computed in single precision, with a proven bound on the error.
+
+1. Every list sends only its head, a few entries or just one, and a bound on all that it keeps back.
+2. The k-th best score among a query's heads is a safe cutoff: the true k-th cannot be lower. It is
+   the one threshold for all lists, and only those whose bound reaches it are opened again.
+3. These collect the entries that may reach the cutoff, and resolve their scores in exact integers.
+
+The more blocks there are, the smaller the share of lists that hold two of the k best and must be
+opened again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,18 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.shipping import ship_library
 from panelcast.llm.vectors import as_matrix, is_finite
+from panelcast.operators.joins import Lookup
 from panelcast.operators.keys import top_rows
 from panelcast.sources.storage import Workspace, materialize
 
 _SCORES_AT_ONCE = 1 << 19
 _LONG = np.iinfo(np.int64)
 
-_Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Components are scaled by this, so that no sum of products of longs overflows single precision.
+_SCALE = 2.0**-16
+
+# ``beyond`` orders the scores that no long can hold. ``rest`` bounds what a list kept back.
+_ENTRIES = "query_id bigint, list int, vec_id bigint, score bigint, beyond binary, rest double"
 
 
 def integer_vectors(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -42,32 +47,38 @@ def integer_vectors(embeddings: DataFrame, scale: float) -> DataFrame:
     return embeddings.where(is_finite(F.col("embedding"))).select("vec_id", vector.alias("vector"))
 
 
-def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, lists: int = 4, block_rows: int = 4096
-) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query does
     not meet the candidate with its own id. Ties go to the smaller id, and a query with fewer
-    candidates gets them all. ``lists`` and ``block_rows`` do not affect the result.
+    candidates gets them all. ``block_rows`` does not affect the result.
 
     Rows with a null in either column, or in the vector, take no part. Rows that repeat an id count
     once, with the smallest of their vectors. Missing components of a shorter vector are zero. A
-    score beyond the range of a long is given as the nearest long. No rows give no rows.
+    score beyond the range of a long is ranked by its exact value, and shown as the nearest long. No
+    rows give no rows.
     """
-    if min(k, lists, block_rows) < 1:
-        raise ValueError("k, lists and block_rows must be positive")
+    if min(k, block_rows) < 1:
+        raise ValueError("k and block_rows must be positive")
     ship_library(queries.sparkSession)
     with Workspace(queries.sparkSession, "top-k") as work:
         queries = work.save(_one_per_id(queries).toDF("query_id", "query"), "queries")
         candidates = work.save(_one_per_id(candidates), "candidates")
-        blocks = [rows.count() // block_rows + 1 for rows in (queries, candidates)]
-        search = partial(_search, candidates=candidates, blocks=blocks, k=k, lists=lists)
+        n_lists = candidates.count() // block_rows + 1
+        candidates = candidates.withColumn("list", F.pmod(F.hash("vec_id"), F.lit(n_lists)))
+
+        all_lists = queries.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(n_lists - 1))))
+        n_blocks, head = queries.count() // block_rows + 1, min(k, -(-3 * k // n_lists))
+        heads = work.save(_search(all_lists, n_blocks, candidates, head), "heads")
 
-        leaders = search(queries.withColumn("cutoff", F.lit(_LONG.min)), partial(_leaders, k=k))
-        cutoffs = leaders.groupBy("query_id").agg(F.min("score").alias("cutoff"))
-        found = search(work.save(queries.join(cutoffs, "query_id"), "cutoffs"), _contenders)
-        return materialize(found.select("query_id", "rank", "vec_id", "score"), "top-k")
+        lists = work.save(_lists_to_reopen(heads, k, work), "open-lists")
+        (most,) = lists.groupBy("list").count().agg(F.zeroifnull(F.max("count"))).first()
+        found = heads.join(lists, ["query_id", "list"], "left_anti")
+        if most:
+            asked = lists.join(queries, "query_id")
+            found = found.unionByName(_search(asked, most // block_rows + 1, candidates, k))
+        return materialize(_best(found, k).select("query_id", "rank", "vec_id", "score"), "top-k")
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
@@ -76,100 +87,86 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return whole.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(vector)
 
 
-def _search(
-    queries: DataFrame,
-    choose: _Choice,
-    candidates: DataFrame,
-    blocks: list[int],
-    k: int,
-    lists: int,
-) -> DataFrame:
-    """Each query's ``k`` best among the candidates that ``choose`` picks in any tile."""
-    n_rows, n_columns = blocks
-    queries = queries.withColumns(
-        {
-            "row": F.pmod(F.hash("query_id"), F.lit(n_rows)),
-            "column": F.explode(F.sequence(F.lit(0), F.lit(n_columns - 1))),
-        }
-    )
-    candidates = candidates.withColumns(
-        {
-            "row": F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1))),
-            "column": F.pmod(F.hash("vec_id"), F.lit(n_columns)),
-        }
-    )
-
-    def search_tile(own_queries: pa.Table, own_candidates: pa.Table) -> pa.Table:
-        return _search_tile(own_queries, own_candidates, choose, k, lists)
-
-    tiles = queries.groupBy("row", "column").cogroup(candidates.groupBy("row", "column"))
-    scored = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
-    return top_rows(scored, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-
-
-def _leaders(partial_scores: np.ndarray, _cutoffs: np.ndarray, k: int) -> np.ndarray:
-    """Phase 1: the head of every list, with a place to spare for the query's own row."""
-    _, n_queries, n_candidates = partial_scores.shape
-    rest = max(n_candidates - k - 1, 0)
-    heads = np.argpartition(partial_scores, rest, axis=2)[:, :, rest:]
-    chosen = np.zeros((n_queries, n_candidates), bool)
-    chosen[np.arange(n_queries)[:, None], heads] = True
-    return chosen
-
-
-def _contenders(partial_scores: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
-    """Phase 2: entries below the uniform threshold count as just below it."""
-    threshold = -(-cutoffs // len(partial_scores))
-    return np.maximum(partial_scores, threshold[:, None] - 1).sum(axis=0) >= cutoffs[:, None]
-
-
-def _search_tile(
-    queries: pa.Table, candidates: pa.Table, choose: _Choice, k: int, lists: int
-) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        candidates = candidates.sort_by("vec_id")
-        query_ids, vec_ids = queries["query_id"].to_numpy(), candidates["vec_id"].to_numpy()
-        asked, offered, cutoffs = _exact_operands(queries, candidates, lists)
-        step = max(_SCORES_AT_ONCE // (lists * len(vec_ids)), 1)
-        for first in range(0, len(query_ids), step):
-            ids, floors = query_ids[first : first + step], cutoffs[first : first + step]
-            partial_scores = asked[:, first : first + step] @ offered
-            rows, columns = np.nonzero(choose(partial_scores, floors) & (ids[:, None] != vec_ids))
-            scores = _as_long(partial_scores[:, rows, columns].sum(axis=0))
-            best = _best_per_row(rows, scores, k)
-            best = best[scores[best] >= floors[rows[best]]]
-            found.append(np.stack([ids[rows[best]], vec_ids[columns[best]], scores[best]]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
-
-
-def _exact_operands(
-    queries: pa.Table, candidates: pa.Table, lists: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both sides by slice, and the cutoffs, as doubles if those are exact and else as integers."""
-    sides = as_matrix(queries["query"]), as_matrix(candidates["vector"])
-    shared = min(side.shape[1] for side in sides)
-    bound = shared
-    for side in sides:
-        bound *= max(int(side.max(initial=0)), -int(side.min(initial=0)))
-    kind = np.float64 if bound < 2**50 else object
-
-    def sliced(side: np.ndarray) -> np.ndarray:
-        width = max(-(-shared // lists), 1)
-        padded = np.pad(side[:, :shared], [(0, 0), (0, lists * width - shared)])
-        return padded.astype(kind).reshape(len(side), lists, width).swapaxes(0, 1)
-
-    cutoffs = queries["cutoff"].to_numpy().astype(object)
-    cutoffs[cutoffs == _LONG.min] = -bound
-    cutoffs = np.clip(cutoffs, -bound, bound + 1).astype(kind)
-    return sliced(sides[0]), np.ascontiguousarray(sliced(sides[1]).swapaxes(1, 2)), cutoffs
-
-
-def _as_long(scores: np.ndarray) -> np.ndarray:
-    return np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
-
-
-def _best_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """The places of each row's ``k`` highest scores; of equal ones, the earlier."""
-    order = np.lexsort((~scores, rows))
-    return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+def _best(entries: DataFrame, k: int) -> DataFrame:
+    return top_rows(entries, ["query_id"], [F.desc("score"), F.desc("beyond"), "vec_id"], k, "rank")
+
+
+def _lists_to_reopen(heads: DataFrame, k: int, work: Workspace) -> DataFrame:
+    """The lists that may have kept back one of the ``k`` best, with their query's ``cutoff``."""
+    kth = _best(heads, k).where((F.col("rank") == k) & (F.col("score") > _LONG.min))
+    cutoffs = kth.select("query_id", F.col("score").cast("double").alias("cutoff"))
+    judged = Lookup(cutoffs, "query_id", work=work).join_to(heads, "list", keys_of=heads)
+    judged = judged.fillna({"cutoff": -np.finfo(float).max})
+    return judged.where("rest >= cutoff").select("query_id", "list", "cutoff").distinct()
+
+
+def _search(lists: DataFrame, n_blocks: int, candidates: DataFrame, head: int) -> DataFrame:
+    """The ``head`` best entries of each of the ``lists``, down to its ``cutoff`` if any."""
+
+    def search_tile(own_lists: pa.Table, own_candidates: pa.Table) -> pa.Table:
+        return _search_tile(own_lists, own_candidates, head)
+
+    asked = lists.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int"))
+    offered = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    tiles = asked.groupBy("block", "list").cogroup(offered.groupBy("block", "list"))
+    return tiles.applyInArrow(search_tile, _ENTRIES)
+
+
+def _search_tile(lists: pa.Table, candidates: pa.Table, head: int) -> pa.Table:
+    candidates = candidates.sort_by("vec_id")
+    nothing = (*np.zeros((3, 0), np.int64), np.zeros(0))
+    found = _best_entries(lists, candidates, head) if len(lists) and len(candidates) else ()
+    rows, columns, scores, rest = map(np.concatenate, zip(nothing, *found))
+    shown = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
+    beyond = np.full(len(scores), None)
+    for place in np.flatnonzero((shown == _LONG.min) | (shown == _LONG.max)):
+        beyond[place] = (int(scores[place]) + 2**191).to_bytes(24)
+    entries = {
+        "query_id": lists["query_id"].take(rows),
+        "list": lists["list"].take(rows),
+        "vec_id": candidates["vec_id"].take(columns),
+        "score": shown,
+    }
+    return pa.table({**entries, "beyond": pa.array(beyond, pa.binary()), "rest": rest})
+
+
+def _best_entries(lists: pa.Table, candidates: pa.Table, head: int) -> Iterator[tuple]:
+    """In chunks: the entries' rows in both tables, exact scores, and their lists' ``rest``."""
+    asked, offered = as_matrix(lists["query"]), as_matrix(candidates["vector"])
+    width = min(asked.shape[1], offered.shape[1])
+    asked, offered = asked[:, :width], offered[:, :width]
+    query_ids, vec_ids = lists["query_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    has_cutoff = "cutoff" in lists.column_names
+    cutoffs = lists["cutoff"].to_numpy() if has_cutoff else np.full(len(lists), -np.inf)
+
+    # A rounded inner product is off by less than (width + 2) half-ulps of the norms' product.
+    largest = np.linalg.norm(asked * 1.0, axis=1) * np.linalg.norm(offered * 1.0, axis=1).max()
+    errors = largest * (width + 2) * float(np.finfo(np.float32).eps)
+    roughly_offered = (offered.T * _SCALE).astype(np.float32)
+
+    step = max(_SCORES_AT_ONCE // len(vec_ids), 1)
+    for first in range(0, len(lists), step):
+        chunk = slice(first, first + step)
+        rough = np.full((len(query_ids[chunk]), len(vec_ids) + head), -np.inf, np.float32)
+        rough[:, :-head] = (asked[chunk] * _SCALE).astype(np.float32) @ roughly_offered
+        rough[:, :-head][query_ids[chunk, None] == vec_ids] = -np.inf
+        leaders = np.partition(rough, -head - 1, axis=1)[:, -head - 1 :].astype(float) / _SCALE**2
+        last_sent, first_kept = leaders[:, 1:].min(axis=1), leaders[:, 0]
+
+        floors = np.maximum(last_sent - errors[chunk], cutoffs[chunk]) - errors[chunk]
+        rows, columns = np.nonzero(rough >= np.nan_to_num(floors[:, None] * _SCALE**2))
+        scores = _exact_scores(asked[chunk], offered, rows, columns, largest.max())
+        order = np.lexsort((-np.unique(scores, return_inverse=True)[1], rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < head]
+        rest = first_kept + errors[chunk]
+        yield first + rows[best], columns[best], scores[best], rest[rows[best]]
+
+
+def _exact_scores(
+    asked: np.ndarray, offered: np.ndarray, rows: np.ndarray, columns: np.ndarray, largest: float
+) -> np.ndarray:
+    """Phase 3, in doubles while those are exact and otherwise in unbounded integers."""
+    kind = np.float64 if largest < 2**50 else object
+    needed, places = np.unique(columns, return_inverse=True)
+    scores = (asked.astype(kind) @ offered[needed].T.astype(kind))[rows, places]
+    return scores if kind is object else scores.astype(np.int64)
