@@ -5,6 +5,8 @@
 2. Inverted lists of the retained values find the sets that overlap (``sketch_index``).
 3. The union sketch of two overlapping sets estimates their similarity and filters (``bottom_k``).
 4. What passes is verified on the full sets. A task reports only enough links to join its sets.
+
+Where very many sets overlap without being linked, ``rare_shingles`` parts them ahead of step 3.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from panelcast.llm import sketch_index
 from panelcast.llm.bottom_k import Similarity
 from panelcast.llm.components import LINKS, connected_components
 from panelcast.llm.ragged import offsets_of
+from panelcast.llm.rare_shingles import bound_partners
 from panelcast.llm.shingles import shingle_sets
 from panelcast.llm.shipping import ship_library
 from panelcast.operators.joins import Lookup, narrow_to
@@ -53,7 +56,7 @@ def find_near_duplicates(
         sketches = texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCHES)
         sketches = work.save(sketches, "sketches")
         sets = work.save(_distinct_sets(sketches), "sets")
-        similar = _join_similar_sets(sets.drop("fingerprint"), texts, work, similarity, block_sets)
+        similar = _join_similar_sets(sets, texts, work, similarity, block_sets)
 
         representatives = sets.select("fingerprint", F.col("doc_id").alias("root"))
         members = sketches.select("fingerprint", F.col("doc_id").alias("node"))
@@ -89,8 +92,9 @@ def _join_similar_sets(
     """Links that join all similar ``sets``. Crowded anchors, if any, take a second pass."""
     compare = partial(_compare, sets=sets, texts=texts, work=work, similarity=similarity)
     lists = work.save(sketch_index.inverted_lists(sets, similarity), "lists")
-    members = lists.where("value = anchor").drop("value").join(sets.drop("sketch"), "set_id")
-    alone = members.withColumn("component", F.col("doc_id"))
+    anchored = lists.where("value = anchor").drop("value")
+    members = anchored.join(sets.drop("sketch", "fingerprint"), "set_id")
+    alone = members.withColumns({"component": F.col("doc_id"), "widest": F.expr("bigint(null)")})
     blocks = sketch_index.cut_into_blocks(alone, work, block_sets)
     links = compare(sketch_index.first_tiles(lists, blocks, similarity), blocks)
     crowded = blocks.where("block.piece > 0").select("anchor").distinct()
@@ -99,9 +103,22 @@ def _join_similar_sets(
 
     joined = connected_components(links, work)
     members = _with_component(blocks.drop("block", "component"), joined)
+    unsettled = members.select("anchor", "component").distinct().groupBy("anchor").count()
+    unsettled = Lookup(unsettled.where(F.col("count") > block_sets), "anchor", work=work)
+    exempt = None
+    if not unsettled.rows.isEmpty():
+        crowd = work.save(unsettled.join_to(members, "set_id", "inner", keys_of=blocks), "crowd")
+        wanted = sets.select("set_id", "doc_id", "fingerprint").join(crowd, "set_id", "left_semi")
+        own_texts = _fetch(texts, wanted, "doc_id", work)
+        bounds, exempt = bound_partners(crowd, own_texts, work, similarity)
+        members = members.drop("widest").join(bounds, "set_id", "left")
+
     blocks = sketch_index.cut_into_blocks(members, work, block_sets)
     anchors = Lookup(crowded, "anchor", work=work)
     tiles = sketch_index.remaining_tiles(lists, blocks, anchors, work, similarity)
+    if exempt is not None:
+        pair_tiles, singles = sketch_index.tiles_of_pairs(exempt, blocks)
+        tiles, blocks = tiles.union(pair_tiles), blocks.unionByName(singles)
     return joined.union(compare(tiles, blocks))
 
 
@@ -125,7 +142,7 @@ def _compare(
     """
     sides = F.posexplode(F.array_distinct(F.array("low", "high"))).alias("side", "block")
     seats = tiles.select("low", "high", sides).join(blocks, "block")
-    seats = seats.drop("block", "anchor", "n_bytes")
+    seats = seats.drop("block", "anchor", "n_bytes", "widest")
     seat = F.struct("side", "doc_id", "component", "n_shingles", "sketch")
     seated = (
         _fetch(sets.select("set_id", "sketch"), seats, "set_id", work)

@@ -54,12 +54,14 @@ def cut_into_blocks(members: DataFrame, work: Workspace, block_sets: int) -> Dat
 
     A piece has at most ``block_sets`` sets, fewer if they or their texts are long: a repetitive
     text has many bytes but few shingles. Sets of one ``component`` are neighbours, so that most
-    pieces of a large group of copies need not be compared with each other.
+    pieces of a large group of copies need not be compared with each other. Nor need the pieces
+    that follow, of sets whose ``widest`` partner is smaller than they are (``rare_shingles``).
     """
     bulk = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.col("n_bytes") / _BYTES_PER_SEAT)
     seats = 1 + F.floor(bulk)
-    order = ["component", "set_id"]
-    seated = with_totals_before(members, work, ["anchor"], order, seats_before=seats)
+    graded = members.withColumn("grade", F.when(_is_aloof(), F.col("n_shingles")).otherwise(0))
+    order = ["grade", "component", "set_id"]
+    seated = with_totals_before(graded, work, ["anchor"], order, seats_before=seats)
     block = _block(F.col("anchor"), F.floor(F.col("seats_before") / block_sets))
     return work.save(seated.select(*members.columns, block.alias("block")), "blocks")
 
@@ -82,7 +84,8 @@ def remaining_tiles(
     """Tiles for the overlaps of the ``crowded`` anchors that could still join two components.
 
     Of two entries with different components, one lies outside the list's commonest component, so
-    only those outsiders are paired with the rest of their list.
+    only those outsiders are paired with the rest of their list. Two aloof entries never meet, so
+    aloof outsiders are joined in a lane of their own, to those entries that are neither.
     """
     values = crowded.join_to(lists, "set_id", "inner", keys_of=lists).select("value").distinct()
     open_lists = Lookup(values, "value", work=work).join_to(lists, "set_id", "inner", keys_of=lists)
@@ -94,8 +97,28 @@ def remaining_tiles(
         .withColumn("outsider", ~(F.col("component") == commonest).eqNullSafe(True))
     )
     entries = work.save(entries, "entries")
-    once = F.expr("(a.crowded or b.crowded) and (a.block <= b.block or not b.outsider)")
-    return _overlaps(entries.where("outsider"), entries, once, similarity)
+    seekers = entries.where("outsider").withColumn("lane", F.col("aloof"))
+    lanes = F.when(F.expr("outsider or aloof"), F.lit([False])).otherwise(F.lit([False, True]))
+    once = F.expr("a.block <= b.block or not b.outsider or b.aloof")
+    wanted = F.expr("a.lane = b.lane and (a.crowded or b.crowded)") & once
+    return _overlaps(seekers, entries.withColumn("lane", F.explode(lanes)), wanted, similarity)
+
+
+def tiles_of_pairs(pairs: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A tile for each pair of ``set_ids``, and the blocks of single sets that these tiles name."""
+
+    def alone(set_id: Column) -> Column:
+        return _block(set_id, F.lit(-1).cast("bigint"))
+
+    low, high = (alone(F.col("set_ids")[side]) for side in (0, 1))
+    paired = blocks.join(pairs.select(F.explode("set_ids").alias("set_id")), "set_id", "left_semi")
+    singles = paired.withColumn("block", alone(F.col("set_id")))
+    return pairs.select(low.alias("low"), high.alias("high")), singles
+
+
+def _is_aloof() -> Column:
+    """Whether a set's partners in its crowd are all smaller. Two such sets are not linked."""
+    return F.expr("(widest < n_shingles) is true")
 
 
 def _block(anchor: Column, piece: Column) -> Column:
@@ -110,6 +133,8 @@ def _list_entries(lists: DataFrame, blocks: DataFrame) -> DataFrame:
         only_component.alias("component"),
         F.min("n_shingles").alias("smallest"),
         F.max("n_shingles").alias("largest"),
+        F.max("widest").alias("widest"),
+        F.bool_and(_is_aloof()).alias("aloof"),
     )
 
 
@@ -122,6 +147,8 @@ def _overlaps(a: DataFrame, b: DataFrame, wanted: Column, similarity: Similarity
     for one, other in ("ab", "ba"):
         least_size = F.floor(F.col(f"{other}.smallest") * similarity.threshold)
         meet &= F.col(f"{one}.largest") >= least_size
+    is_unbounded = F.expr("a.widest is null or b.widest is null")
+    meet &= is_unbounded | F.expr("a.widest >= b.smallest and b.widest >= a.smallest")
     low, high = F.least("a.block", "b.block"), F.greatest("a.block", "b.block")
     return (
         a.alias("a")

@@ -112,6 +112,24 @@ def test_a_crowd_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, mon
     assert sum(n_tiles) < 3 * len(rows) / 8
 
 
+def test_pages_of_one_template_move_texts_in_proportion_to_their_number(spark, monkeypatch):
+    fetch, moved = near_duplicates._fetch, []
+
+    def counting(bulky, seats, key, work):
+        fetched = fetch(bulky, seats, key, work)
+        moved[-1] += fetched.count() * ("text" in bulky.columns)
+        return fetched
+
+    monkeypatch.setattr(near_duplicates, "_fetch", counting)
+    for n_pages in (200, 800):
+        pages = [words(100, 0) + words(20, seed) for seed in range(1, n_pages + 1)]
+        rows = numbered(pages + [edited(page, 2, n) for n, page in enumerate(pages[::20], 5000)])
+        moved.append(0)
+        found = find_near_duplicates(documents(spark, rows), PAIRS, block_sets=8)
+        assert_same_rows(found, brute_force(rows, 2))
+    assert moved[1] <= 5 * moved[0]
+
+
 def test_long_repetitive_texts_are_spread_over_blocks_by_their_bytes(spark, monkeypatch):
     compare, fullest = near_duplicates._compare, []
 
