@@ -87,15 +87,21 @@ class Mix:
         return cls(docs, sizes, sources, dealt)
 
     def usage(self) -> DataFrame:
-        """Each row's ``size`` and the words ``taken``, with its ``source_size`` and ``target``."""
-        times = self.draws.groupBy("identity").agg(F.count("*").alias("times"))
+        """Each row's ``size`` and the words ``taken``, with its ``source_size`` and ``target``.
+
+        ``shards`` lists the shard that each of its draws was dealt to.
+        """
+        dealt = F.sort_array(F.collect_list("shard")).alias("shards")
+        times = self.draws.groupBy("identity").agg(dealt)
+        shards = F.coalesce("shards", F.array())
         sized = self.sources.join_to(self.sizes, spread_by="identity")
         return sized.join(times, "identity", "left").select(
             "identity.doc_id",
             "size",
             "source_size",
             "target",
-            (F.col("size") * F.zeroifnull("times")).alias("taken"),
+            (F.col("size") * F.size(shards)).alias("taken"),
+            shards.alias("shards"),
         )
 
     def documents(self) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from panelcast.llm.hilbert import hilbert_index
+from panelcast.llm.hilbert import curve_keys, hilbert_index
 from panelcast.llm.packing import assemble_sequences, pack_documents
 from panelcast.llm.tokenizing import Vocabulary
 from tests.comparing import assert_same_rows
@@ -52,6 +52,15 @@ def test_every_id_of_odd_rows_lies_in_one_piece_of_full_sequences(spark, configu
     assert_same_rows(again, packed)
 
 
+def test_documents_follow_a_plain_sort_by_their_curve_keys(spark, vocabulary):
+    rows = [(n, prose(20, n % 50)) for n in range(60)]
+    ids = [np.array([*library_ids(BYTE_BPE, text), 0]) for _, text in rows]
+    keys = [curve_keys(own, np.array([0, len(own)]))[0] for own in ids]
+    packed = pack_documents(documents(spark, rows), vocabulary, length=64, end_id=0)
+    order = [piece.doc_id for piece in in_stream_order(packed) if piece.start == 0]
+    assert order == sorted(range(60), key=lambda n: (keys[n], n))
+
+
 def test_neighbours_are_alike_but_a_repeated_row_is_not_beside_itself(spark, vocabulary):
     topics = ["abcd", "efgh", "ijkl", "mnop"]
     rows = [(n, prose(150, n, letters=topics[n % 4])) for n in range(120)]
