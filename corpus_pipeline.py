@@ -20,7 +20,7 @@ from panelcast.llm.near_duplicates import drop_near_duplicates
 from panelcast.llm.packing import assemble_sequences, pack_documents
 from panelcast.llm.tokenizing import Vocabulary
 from panelcast.session import build_session
-from panelcast.sources.storage import materialize
+from panelcast.sources.storage import Workspace, materialize
 from panelcast.sources.tables import input_path, replace_table
 
 TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 0
@@ -30,7 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents in which no language is likelier than all others together.
 
     The languages are learned from the labelled documents, and an unlabelled one is judged like any
-    other. Null texts and texts without a letter go. If nothing is labelled, only those go.
+    other. Null texts and texts without a letter go. If nothing is labelled, only those go. A text
+    is judged whole however long it is, and repeated rows stay or go together.
     """
     return LanguageIdentifier.fit(docs).keep_identified(docs, min_score=0.5)
 
@@ -70,9 +71,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, and return the packed pieces."""
     docs = spark.read.parquet(input_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with Workspace(spark, "pipeline") as work:
+        for name, stage in filters:
+            docs = work.save(stage(spark, docs, sf_dir), name)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
