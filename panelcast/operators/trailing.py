@@ -30,7 +30,7 @@ from panelcast.operators.slicing import (
     find_cuts,
     number_copies,
 )
-from panelcast.session import side_by_side, slice_rows
+from panelcast.session import SLICES_PER_TASK, side_by_side, slice_rows
 from panelcast.sources.storage import materialize
 
 _TURN = "_turn"
@@ -90,10 +90,13 @@ def with_trailing(rows: DataFrame, wanted: Mapping[History, Measures]) -> DataFr
 def _plan_cuts(
     rows: DataFrame, wanted: Mapping[History, Measures]
 ) -> tuple[DataFrame, dict[History, Cuts | None]]:
-    """Cut on the histories' own order columns, or on whole rows if too many tie on those."""
+    """Cut on the histories' own order columns, or on whole rows if too many tie on those.
+
+    Rows that together are no more than one task's share need no cuts, and are not sampled.
+    """
     total = rows.count()
     size = slice_rows(rows.sparkSession, total)
-    if total <= 2 * size:
+    if total <= SLICES_PER_TASK * size:
         return rows, {}
     reaches = [max(measure.reach for measure in measures.values()) for measures in wanted.values()]
 

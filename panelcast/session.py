@@ -15,6 +15,8 @@ MIN_SLICE_ROWS = "spark.panelcast.minSliceRows"
 SMALL_LOAD_BYTES = "spark.panelcast.smallLoadBytes"
 STREAM_BATCH_BYTES = "spark.panelcast.streamBatchBytes"
 
+SLICES_PER_TASK = 4
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -80,5 +82,5 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
     This is a quarter of a shuffle task's fair share, so the number of slices, and with it the
     number of hot keys, is at most four per shuffle partition however large the table is.
     """
-    share = -(-total_rows // (4 * shuffle_partitions(spark)))
+    share = -(-total_rows // (SLICES_PER_TASK * shuffle_partitions(spark)))
     return max(share, int(spark.conf.get(MIN_SLICE_ROWS, "50000")))

@@ -35,7 +35,6 @@ from panelcast.sources.tables import (
     work_folder,
 )
 
-# Ids rise with time, so this order lets scans skip pages by date as well as by key.
 _BY_GAME = ("game_id", "player_id")
 _ROWS_PER_PAGE = 4096
 
@@ -126,7 +125,7 @@ class GameTable:
         self.open_for_writing()
         load_id = load_id or unique_name("load")
         if not self.has_load(load_id):
-            draft = self._write(rows.select(*GAME_COLUMNS), _BY_GAME, load_id)
+            draft = self._write(rows.select(*GAME_COLUMNS), _load_order(), load_id)
             draft.move_to(self._pending / load_id)
             self._publish_pending()
 
@@ -136,7 +135,7 @@ class GameTable:
         parts = [part for part in self.parts() if _load_of(part) in load_ids]
         if parts:
             merged = unique_name("merged")
-            draft = self._rewrite(parts, _BY_GAME, merged)
+            draft = self._rewrite(parts, _load_order(), merged)
             draft.move_to(self._pending / merged)
             self._publish_pending()
 
@@ -255,6 +254,11 @@ def _scan(root: Location, paths: Sequence[str] = ()) -> DataFrame:
     return rows.withColumns(known).drop("load")
 
 
+def _load_order() -> list[Column | str]:
+    """This order lets scans skip pages both by quarter and by game."""
+    return [F.trunc("game_date", "quarter"), *_BY_GAME]
+
+
 def _load_of(part: str) -> str:
     return part.partition("/load=")[2]
 
