@@ -21,7 +21,7 @@ from panelcast.operators.joins import narrow_to
 from panelcast.operators.keys import first_unseen
 from panelcast.operators.layout import stack
 from panelcast.session import small_load_bytes
-from panelcast.sources.key_summaries import files_that_can_hold, write_summary
+from panelcast.sources.key_summaries import files_of, possible_hits, write_summary
 from panelcast.sources.schemas import GAME_COLUMNS, GAME_KEY, GAME_LOGS
 from panelcast.sources.storage import Location, unique_name
 from panelcast.sources.tables import (
@@ -35,7 +35,6 @@ from panelcast.sources.tables import (
     work_folder,
 )
 
-_BY_GAME = ("game_id", "player_id")
 _ROWS_PER_PAGE = 4096
 
 # A load is left out of a merge if it is this many times as large as all smaller ones together.
@@ -102,19 +101,24 @@ class GameTable:
     def near(self, keys: DataFrame) -> DataFrame:
         """The stored rows that may have one of the ``keys``, among them all that do.
 
-        Of a load with a summary, only the files that can hold such a key are opened. In any file,
-        only the pages around the wanted games are read.
+        Of a load with a summary, only the files that can hold such a key are opened, and of those
+        only the pages around the games in question are read. Small loads are read whole.
         """
         self.open_for_writing()
         parts = self.parts()
         summaries = {load: self._receipts / load / _SUMMARY for load in map(_load_of, parts)}
         summaries = {load: summary for load, summary in summaries.items() if summary.exists()}
-        paths = [part for part in parts if _load_of(part) not in summaries]
-        paths += files_that_can_hold(list(summaries.values()), keys)
-        if not paths:
-            return self.read_parts([])
-        rows = _scan(self.location, paths).select(*GAME_COLUMNS)
-        return narrow_to(rows, keys, _BY_GAME, is_sorted=True)
+        rows = self.read_parts([part for part in parts if _load_of(part) not in summaries])
+        if not summaries:
+            return rows
+        hits = possible_hits(list(summaries.values()), keys).persist()
+        try:
+            if files := files_of(hits):
+                opened = _scan(self.location, files).select(*GAME_COLUMNS)
+                rows = rows.union(narrow_to(opened, hits, ["game_id"], is_sorted=True))
+        finally:
+            hits.unpersist()
+        return rows
 
     def unseen(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
         """The ``offered`` rows that the table would accept; see ``first_unseen``."""
@@ -256,7 +260,7 @@ def _scan(root: Location, paths: Sequence[str] = ()) -> DataFrame:
 
 def _load_order() -> list[Column | str]:
     """This order lets scans skip pages both by quarter and by game."""
-    return [F.trunc("game_date", "quarter"), *_BY_GAME]
+    return [F.trunc("game_date", "quarter"), "game_id", "player_id"]
 
 
 def _load_of(part: str) -> str:

@@ -29,13 +29,8 @@ def write_summary(seasons: Location, load_id: str, target: Location) -> None:
     writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(target.path)
 
 
-def files_that_can_hold(summaries: Sequence[Location], keys: DataFrame) -> list[str]:
-    """The summarised files that may have one of the ``keys``, as paths within the table.
-
-    The list is never longer than the one that Spark makes of the table's files for any scan.
-    """
-    if not summaries:
-        return []
+def possible_hits(summaries: Sequence[Location], keys: DataFrame) -> DataFrame:
+    """The summaries' rows, each a ``game_id`` in a file, that may cover one of the ``keys``."""
     stored = keys.sparkSession.read.schema(_SUMMARY).parquet(*(s.path for s in summaries))
     wanted = _players_by_game(keys).toDF("wanted_game", "first_wanted", "last_wanted")
     overlap = [
@@ -43,7 +38,11 @@ def files_that_can_hold(summaries: Sequence[Location], keys: DataFrame) -> list[
         F.col("first_player") <= F.col("last_wanted"),
         F.col("last_player") >= F.col("first_wanted"),
     ]
-    hits = narrow_to(stored, keys, ["game_id"], is_sorted=True).join(wanted, overlap, "left_semi")
+    return narrow_to(stored, keys, ["game_id"], is_sorted=True).join(wanted, overlap, "left_semi")
+
+
+def files_of(hits: DataFrame) -> list[str]:
+    """The files' paths within the table: never more than Spark itself lists for a full scan."""
     found = hits.select("load", "file").distinct().collect()
     return sorted(unquote(file).replace("/", f"/load={load}/") for load, file in found)
 

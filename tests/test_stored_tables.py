@@ -20,6 +20,7 @@ from panelcast.sources.tables import read_table, replace_table, small_table
 from tests.building import game, stored, table
 from tests.comparing import assert_same_rows
 from tests.crashing import crash_before_move_to, survives
+from tests.measuring import measured_reading
 
 TWO_SEASONS = [game(1, 1, 2, season="20232024"), game(1, 2, 3), game(2, 2, 0, game_id=None)]
 
@@ -135,6 +136,20 @@ def test_a_scattered_batch_opens_only_the_files_that_can_hold_its_keys(spark, tm
         assert_same_rows(games.unseen(offered, ["shots"]), table(spark, GAME_LOGS, new))
 
 
+def test_a_few_resends_among_scattered_games_read_a_few_pages(spark, tmp_path):
+    games, nothing = GameTable(spark, str(tmp_path / "games")), table(spark, GAME_LOGS, [])
+    even_games = spark.range(400_000, numPartitions=1).selectExpr(
+        "id AS player_id", "'s' AS season", "id div 40 * 2 AS game_id"
+    )
+    games.append(even_games.unionByName(nothing, allowMissingColumns=True))
+    new = [game(player, player // 40 * 2 + 1, 1) for player in range(0, 400_000, 400)]
+    resent = [game(player, player // 40 * 2, 1) for player in (7, 200_007, 399_007)]
+
+    with measured_reading(spark) as reading:
+        assert games.unseen(table(spark, GAME_LOGS, new + resent), ["shots"]).count() == 1000
+    assert 0 < reading.rows < 40_000
+
+
 def test_small_loads_are_merged_and_a_large_one_is_left_alone(spark, tmp_path, configure):
     configure(SMALL_LOAD_BYTES, 10_000)
     games = GameTable(spark, str(tmp_path / "games"))
