@@ -90,14 +90,9 @@ class FeatureTable:
         self.spark, self.location = spark, Location(spark, target)
         self.games, self._totals, self._season_map = GameTable(spark, games), totals, season_map
 
-    def new_loads(self) -> list[str] | None:
-        """The loads that the features lack, or None if anything else has changed as well."""
-        finish_swap(self.location)
-        if not (self.location / _NOTE).exists():
-            return None
-        before, now = (self.location / _NOTE).read_json(), self._sources()
-        old, new = set(before.pop("loads", ())), set(now.pop("loads"))
-        return sorted(new - old) if old <= new and before == now else None
+    def new_loads(self) -> list[str]:
+        """The loads of the game table that the features lack."""
+        return sorted(set(self.games.loads()) - set(self._built_from()["loads"]))
 
     def rebuilt(self) -> Draft:
         """All quarters. Games in another layout cannot be followed by load, and get no tails."""
@@ -112,11 +107,16 @@ class FeatureTable:
         return Draft(folder, self.location, whole=True)
 
     def refreshed(self) -> Draft | None:
-        """The quarters that the ``new_loads`` reach, however old they are; None if up to date."""
-        loads = self.new_loads()
-        if not loads:
-            return self.rebuilt() if loads is None else None
-        sources, folder = self._sources(), draft_of(self.location)
+        """The quarters that the ``new_loads`` reach, however old they are; None if up to date.
+
+        If anything else has changed as well, these are all quarters.
+        """
+        before, sources, folder = self._built_from(), self._sources(), draft_of(self.location)
+        kept = sorted(set(before["loads"]) & set(sources["loads"]))
+        if before != sources | {"loads": kept}:
+            return self.rebuilt()
+        if not (loads := set(sources["loads"]) - set(kept)):
+            return None
         games, new = self.games.read(), self.games.read_loads(loads)
         stored_undated = _read_games(self.location / _UNDATED_GAMES)
         undated = stored_undated.union(new.where(F.col("game_date").isNull()))
@@ -163,6 +163,11 @@ class FeatureTable:
         for quarter in written.children(_QUARTER):
             quarter.move_to(folder / quarter.name)
 
+    def _built_from(self) -> dict:
+        finish_swap(self.location)
+        note = self.location / _NOTE
+        return {"loads": []} | (note.read_json() if note.exists() else {})
+
     def _sources(self) -> dict:
         loads = self.games.loads()
         return {

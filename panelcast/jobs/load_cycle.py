@@ -58,23 +58,24 @@ class LoadCycle:
 
     def run(self, load_no: int, arrivals: DataFrame) -> None:
         """Finish an earlier load that was stopped, if there is one, and then do this one."""
-        games = self.features.games
-        for load_id in self.features.new_loads() or ():
-            if load_id.startswith(_LOAD_PREFIX):
-                self._refresh(int(load_id.removeprefix(_LOAD_PREFIX)))
-        if not games.has_load(f"{_LOAD_PREFIX}{load_no}"):
+        games, load_id = self.features.games, f"{_LOAD_PREFIX}{load_no}"
+        self._catch_up()
+        if not games.has_load(load_id):
             if self.changes.has_reached(load_no):
                 raise ValueError(f"load {load_no} comes after a later one")
-            games.append(games.unseen(offers(arrivals), ARRIVAL_ORDER), f"{_LOAD_PREFIX}{load_no}")
-        if not self.changes.has_reached(load_no):
-            self._refresh(load_no)
+            games.append(games.unseen(offers(arrivals), ARRIVAL_ORDER), load_id)
+            self._catch_up()
 
     def merge(self, load_nos: Sequence[int]) -> None:
         """Merge the files of these loads. No row changes, and the features stay as they are."""
         self.features.games.merge([f"{_LOAD_PREFIX}{load_no}" for load_no in load_nos])
 
-    def _refresh(self, load_no: int) -> None:
-        if draft := self.features.refreshed():
+    def _catch_up(self) -> None:
+        """Log and publish the load that the features lack. A log entry is never written twice."""
+        due = [load for load in self.features.new_loads() if load.startswith(_LOAD_PREFIX)]
+        if due:
+            load_no = max(int(load.removeprefix(_LOAD_PREFIX)) for load in due)
+            draft = self.features.refreshed()
             changed = row_changes(draft.replaced_rows(), draft.rows(), PUBLISHED_FEATURES)
             numbered = changed.select(F.lit(load_no).cast("int").alias("load_no"), "*")
             self.changes.commit(load_no, lambda: numbered)

@@ -87,7 +87,7 @@ def _days_in_reach(games: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The windows run over days, so the calendar bounds them however hot a key is."""
     played = narrow_to(games, new, [key]).select(key, "game_date", F.lit(False).alias("mark"))
     marks = new.select(key, "game_date", F.lit(True))
-    days = played.union(marks).groupBy(key, "game_date")
+    days = played.where(F.col(key).isNotNull()).union(marks).groupBy(key, "game_date")
     days = days.agg(F.count_if(~F.col("mark")).alias("n_rows"), F.bool_or("mark").alias("mark"))
 
     so_far = Window.partitionBy(key).orderBy(F.asc_nulls_last("game_date"))

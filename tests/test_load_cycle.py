@@ -43,7 +43,8 @@ def test_a_late_game_withdraws_and_inserts_the_row_after_it(cycle):
 
 
 def test_stopped_cycles_neither_lose_nor_repeat_a_load(spark, tmp_path, cycle):
-    cycle(1, (9, 1))
+    with crash_before_move_to("features.work/next"):
+        cycle(1, (9, 1))
     stops = {2: "load=cycle-2", 3: "changes/batch=3", 4: "features.work/patch", 5: "=2024-10-01"}
     for load_no, rename in stops.items():
         with crash_before_move_to(rename):

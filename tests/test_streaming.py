@@ -100,6 +100,7 @@ def test_the_remembered_form_survives_crashes_in_later_batches(spark, tmp_path):
     added = first_unseen(spark.read.parquet(str(inbox)), games, schemas.GAME_KEY, ["arrival_id"])
     expected = current_form(games.union(added.select(games.columns)))
     assert_same_rows(job().table.read().drop("recent"), expected)
+    assert any((tmp_path / "form.work" / "checkpoint" / "state").rglob("*.changelog"))
 
 
 def test_histories_that_outgrow_the_state_store_are_rolled_alike(spark, tmp_path):
