@@ -104,11 +104,16 @@ class Mix:
             shards.alias("shards"),
         )
 
-    def documents(self) -> DataFrame:
-        """The mix itself: one whole row per draw, with each shard together and shuffled."""
+    def documents(self, gather: bool = True) -> DataFrame:
+        """The mix itself: one whole row per draw, with each shard together and shuffled.
+
+        It takes a second shuffle of the rows to ``gather`` each shard in one task. Without that,
+        every task has its own part of each shard, which will do if the next step sorts them anew.
+        """
         rows = self.docs.select(_identity(), F.struct("*").alias("row"))
         drawn = rows.join(self.draws, "identity").select("shard", "place", "row")
-        return drawn.repartition("shard").sortWithinPartitions("shard", "place").select("row.*")
+        dealt = drawn.repartition("shard") if gather else drawn
+        return dealt.sortWithinPartitions("shard", "place").select("row.*")
 
 
 def _identity() -> Column:

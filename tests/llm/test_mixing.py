@@ -73,6 +73,7 @@ def test_sources_come_close_to_targets_that_are_capped_and_reshared(spark, as_if
     mixed = mix.documents()
     assert mixed.columns == mix.docs.columns
     assert Counter(row.doc_id for row in mixed.collect()) == times
+    assert_same_rows(mix.documents(gather=False), mixed)
     assert mix.draws.select("shard").distinct().count() == 5
     assert_same_rows(Mix.plan(documents(spark, rows[::-1]), recipe).draws, mix.draws)
 
