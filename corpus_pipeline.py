@@ -48,8 +48,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources at weights 3, 1, 2 to 150% of the words, in shuffled shards.
 
     A document appears up to twice, under its own id, or not at all. Null is a source of its own.
+    Packing orders the rows anew, so the shards are not gathered and each text moves only once.
     """
-    return Mix.plan(docs, Recipe(repeating_weights(3, 1, 2), budget=1.5, max_epochs=2)).documents()
+    recipe = Recipe(repeating_weights(3, 1, 2), budget=1.5, max_epochs=2)
+    return Mix.plan(docs, recipe).documents(gather=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
