@@ -39,13 +39,17 @@ def only_the_held_out_season(small_data, tmp_path_factory) -> str:
         feeds.roster_coverage,
         feeds.read_landing_folders,
         feeds.ingest_progress_by_club,
+        feeds.feed_member_inventory,
         tables.compact_game_logs,
         tables.infer_season_columns,
         tables.ingest_season_files,
         features.refresh_features_after_load,
+        features.load_cycle_change_log,
+        features.bucketed_player_features,
         serving.search_players,
         serving.feeds_to_predictions,
         streams.stream_current_form,
+        streams.stream_rolling_features,
     ],
 )
 def test_empty_tables_give_no_rows(spark, no_rows, query):
@@ -72,12 +76,15 @@ def test_without_train_rows_errors_and_predictions_are_null(spark, only_the_held
     "query",
     [
         models.linear_weights,
+        models.linear_weight_uncertainty,
         models.train_serve_gap,
         models.boosting_curve,
         models.boosting_resume,
         models.boosting_parameter_search,
         models.boosted_feature_importance,
         models.shot_threshold_chances,
+        models.retrain_and_promote,
+        serving.explain_predictions,
     ],
 )
 def test_without_train_rows_there_is_nothing_to_report(spark, only_the_held_out_season, query):
