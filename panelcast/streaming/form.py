@@ -18,35 +18,50 @@ from panelcast.operators.trailing import ending_here, with_trailing
 from panelcast.plans import form
 from panelcast.plans.features import BY_PLAYER, FORM_COLUMNS, shot_form
 from panelcast.sources.batch_log import SEED_BATCH, UpsertLog
-from panelcast.sources.schemas import ARRIVALS, GAME_KEY
+from panelcast.sources.schemas import ARRIVALS, GAME_KEY, column_names
 from panelcast.sources.storage import Location, Workspace
 from panelcast.sources.tables import draft_of, read_folders, work_folder
-from panelcast.streaming.loading import Admissions
-from panelcast.streaming.runner import StreamJob
+from panelcast.streaming.runner import StatefulJob
 from panelcast.streaming.state import Histories, LatestGames, first_seen
 
 _FORM_SCHEMA = ", ".join(f"{name} double" for name in FORM_COLUMNS)
 _GAME = (*GAME_KEY, "game_date", "shots")
-_GAME_SCHEMA = "player_id bigint, game_id bigint, game_date date, shots bigint"
+_KEY_SCHEMA = "player_id bigint, game_id bigint"
+_GAME_SCHEMA = f"{_KEY_SCHEMA}, game_date date, shots bigint"
+_SHOTS_AGAINST_SCHEMA = f"{_KEY_SCHEMA}, opponent_abbrev string, shots bigint"
 
 
-class _PlayerJob(StreamJob):
-    """Keeps the keys seen and the players' games in the state store, and upserts ``changes``."""
+class _SeededJob(StatefulJob):
+    """Starts from a copy of the ``stored`` games, with the columns of ``copied``."""
 
     input_schema = ARRIVALS
 
+    def __init__(self, table: UpsertLog, stored: DataFrame, copied: str):
+        super().__init__(table)
+        self._copy = work_folder(table.location) / "stored-games"
+        if not self._copy.exists():
+            draft = draft_of(table.location)
+            stored.select(*column_names(copied)).write.parquet(draft.path)
+            draft.move_to(self._copy)
+        table.commit(SEED_BATCH, lambda: self.first_rows(read_folders(self._copy, [], copied)))
+
     @abstractmethod
-    def changes(self, games: DataFrame, work: Workspace) -> DataFrame:
-        """The table's new or revised rows, given the ``games`` that the store passed on."""
+    def first_rows(self, games: DataFrame) -> DataFrame:
+        """The rows that the table starts with, given the stored ``games``."""
+
+    def start(self, inbox: str, until_caught_up: bool = False) -> StreamingQuery:
+        """The very first start returns only when the stored games are in the state."""
+        seeded = self._checkpoint / "seeded.json"
+        if not seeded.exists():
+            self._start(inbox, until_caught_up=True, pathGlobFilter=".none").awaitTermination()
+            seeded.write_json(True)
+        return super().start(inbox, until_caught_up)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """A batch that was stored before is still run through, for its effect on the state."""
-        with Workspace(self.spark, "batch") as work:
-            if not self.table.commit(batch_id, lambda: self.changes(batch, work)):
-                batch.write.format("noop").mode("append").save()
+    def _stored_keys(self) -> DataFrame:
+        return self.spark.readStream.schema(_KEY_SCHEMA).parquet(self._copy.path)
 
 
-class CurrentForm(_PlayerJob):
+class CurrentForm(_SeededJob):
     """Keeps ``form.current_form`` from the ``stored`` games on, with each player's ten latest."""
 
     def __init__(self, spark: SparkSession, target: str, stored: DataFrame):
@@ -54,40 +69,25 @@ class CurrentForm(_PlayerJob):
             f"player_id bigint, n_games bigint, last_game_date date, {_FORM_SCHEMA}, "
             "recent array<struct<game_date: date, game_id: bigint, shots: bigint>>"
         )
-        super().__init__(UpsertLog(Location(spark, target), schema, ["player_id"]))
-        self._copy = work_folder(self.table.location) / "stored-games"
-        if not self._copy.exists():
-            draft = draft_of(self.table.location)
-            stored.select(*_GAME).write.parquet(draft.path)
-            draft.move_to(self._copy)
-        self.table.commit(SEED_BATCH, self._first_form)
+        table = UpsertLog(Location(spark, target), schema, ["player_id"])
+        super().__init__(table, stored, _GAME_SCHEMA)
 
-    def start(self, inbox: str, until_caught_up: bool = False) -> StreamingQuery:
-        """The very first start returns only when the stored games are in the state."""
-        seeded = self._checkpoint / "seeded.json"
-        if not seeded.exists():
-            self._start(inbox, until_caught_up=True, pathGlobFilter=".none").awaitTermination()
-            seeded.write_json(True)
-        return super().start(inbox, until_caught_up)
+    def first_rows(self, games: DataFrame) -> DataFrame:
+        latest = form.recent_games(games).groupBy("player_id").agg(*_form_with_its_games())
+        return form.games_played(games).join(latest, "player_id")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        stored_keys = self.spark.readStream.schema(_GAME_SCHEMA).parquet(self._copy.path)
         latest = self.table.stream_of_seed().select("player_id", "n_games", F.posexplode("recent"))
         n_games = F.when(F.col("pos") == 0, F.col("n_games")).otherwise(0).alias("n_games")
         stored = latest.select("player_id", "col.*", n_games, F.lit(False).alias("is_new"))
-        return LatestGames().update(_new_games(rows, stored_keys).unionByName(stored))
+        return LatestGames().update(_new_games(rows, self._stored_keys()).unionByName(stored))
 
-    def changes(self, games: DataFrame, work: Workspace) -> DataFrame:
-        latest = form.recent_games(games, keep=["n_games"]).groupBy("player_id")
+    def changes(self, passed: DataFrame, work: Workspace) -> DataFrame:
+        latest = form.recent_games(passed, keep=["n_games"]).groupBy("player_id")
         return latest.agg(F.sum("n_games").alias("n_games"), *_form_with_its_games())
 
-    def _first_form(self) -> DataFrame:
-        games = read_folders(self._copy, [], _GAME_SCHEMA)
-        latest = form.recent_games(games).groupBy("player_id").agg(*_form_with_its_games())
-        return form.games_played(games).join(latest, "player_id")
 
-
-class RollingFeatures(_PlayerJob):
+class RollingFeatures(StatefulJob):
     """Keeps the shot form going into every arrived game that has an id.
 
     A late game revises the ten that follow it. Its neighbours come from the state store, which
@@ -95,6 +95,8 @@ class RollingFeatures(_PlayerJob):
     and rolled in slices, with the same result.
     """
 
+    input_schema = ARRIVALS
+
     def __init__(self, spark: SparkSession, target: str, longest_history: int = 4096):
         schema = f"{_GAME_SCHEMA}, {_FORM_SCHEMA}"
         super().__init__(UpsertLog(Location(spark, target), schema, GAME_KEY))
@@ -103,8 +105,8 @@ class RollingFeatures(_PlayerJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return self._memory.update(_new_games(rows.where(F.col("game_id").isNotNull())))
 
-    def changes(self, games: DataFrame, work: Workspace) -> DataFrame:
-        passed = work.save(games, "neighbours")
+    def changes(self, passed: DataFrame, work: Workspace) -> DataFrame:
+        passed = work.save(passed, "neighbours")
         histories = passed.select(*_GAME, "is_new")
         forgotten = passed.where(F.col("n_games") == 0).select("player_id")
         if not forgotten.isEmpty():
@@ -116,29 +118,27 @@ class RollingFeatures(_PlayerJob):
         return rolled.where("revised").drop("is_new", "revised")
 
 
-class OpponentAverage(StreamJob):
+class OpponentAverage(_SeededJob):
     """Keeps each opponent's all-time mean, with the tallies that let it be continued exactly."""
 
-    input_schema = ARRIVALS
-
     def __init__(self, spark: SparkSession, target: str, stored: DataFrame):
         schema = (
             "opponent_abbrev string, n_rows bigint, n_values bigint, total_shots double, "
             "avg_shots double"
         )
-        super().__init__(UpsertLog(Location(spark, target), schema, ["opponent_abbrev"]))
-        self._admissions = Admissions(work_folder(self.table.location) / "admitted")
-        self._admissions.claim(self.stream_id)
-        self._admissions.commit(SEED_BATCH, lambda: stored.select(*_GAME, "opponent_abbrev"))
-        self.table.commit(SEED_BATCH, lambda: self._changes(self._admissions.batch(SEED_BATCH)))
+        table = UpsertLog(Location(spark, target), schema, ["opponent_abbrev"])
+        super().__init__(table, stored, _SHOTS_AGAINST_SCHEMA)
+
+    def first_rows(self, games: DataFrame) -> DataFrame:
+        return form.shots_against(games).withColumn("avg_shots", form.mean_shots_against())
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = self._admissions.admit(batch, batch_id)
-        self.table.commit(batch_id, lambda: self._changes(added))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        offered = rows.select("arrival_id", *column_names(_SHOTS_AGAINST_SCHEMA))
+        return first_seen(offered, self._stored_keys())
 
-    def _changes(self, added: DataFrame) -> DataFrame:
+    def changes(self, passed: DataFrame, work: Workspace) -> DataFrame:
         before = self.table.read().drop("avg_shots").withColumn("changed", F.lit(False))
-        tallies = form.shots_against(added).withColumn("changed", F.lit(True)).unionByName(before)
+        tallies = form.shots_against(passed).withColumn("changed", F.lit(True)).unionByName(before)
         totals = tallies.groupBy("opponent_abbrev").agg(
             *(F.sum(name).alias(name) for name in ("n_rows", "n_values", "total_shots")),
             F.bool_or("changed").alias("changed"),

@@ -1,9 +1,8 @@
 """Streams that admit each player-game once, and one that watches what arrives.
 
-A repeat may come years after the first row, so no watermark could ever expire a key. The admitted
-rows themselves serve as the memory. They are sorted by game, so a batch reads only the pages that
-hold its own games. Input must land in the order of its ids for "first" to be independent of where
-batches are cut.
+A repeat may come years after the first row, so no watermark could ever expire a key. The keys seen
+are kept in the state store or, where other loads write to it too, in the game table itself. Input
+must land in the order of its ids for "first" to be independent of where batches are cut.
 """
 
 from __future__ import annotations
@@ -12,46 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import Lookup
-from panelcast.operators.keys import first_unseen
-from panelcast.plans.arrivals import ARRIVAL_ORDER, offers
+from panelcast.plans.arrivals import offers
 from panelcast.plans.crawl import offered_games
 from panelcast.sources import feeds
 from panelcast.sources.batch_log import BatchLog, UpsertLog
 from panelcast.sources.game_table import GameTable
-from panelcast.sources.schemas import ARRIVALS, GAME_KEY, GAME_LOG_DOCS, GAME_LOGS
+from panelcast.sources.schemas import ARRIVALS, GAME_LOG_DOCS, GAME_LOGS
 from panelcast.sources.storage import Location
 from panelcast.sources.tables import work_folder
-from panelcast.streaming.runner import StreamJob
+from panelcast.streaming.runner import StatefulJob, StreamJob
+from panelcast.streaming.state import first_seen
 
 
-class Admissions(BatchLog):
-    """The first arrival of every player-game."""
-
-    def __init__(self, location: Location):
-        super().__init__(location, f"arrival_id bigint, {GAME_LOGS}", ["game_id", "player_id"])
-
-    def admit(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return those of a batch's ``arrivals`` that are the first of their key."""
-
-        def first_seen() -> DataFrame:
-            known = self.read(at_least=arrivals.select(*self.sort_by))
-            return first_unseen(offers(arrivals), known, GAME_KEY, ARRIVAL_ORDER)
-
-        self.commit(batch_id, first_seen)
-        return self.batch(batch_id)
-
-
-class FirstArrivals(StreamJob):
+class FirstArrivals(StatefulJob):
     """Appends the first arrival of every player-game."""
 
     input_schema = ARRIVALS
-    table: Admissions
 
     def __init__(self, spark: SparkSession, target: str):
-        super().__init__(Admissions(Location(spark, target)))
+        schema = f"arrival_id bigint, {GAME_LOGS}"
+        super().__init__(BatchLog(Location(spark, target), schema, ["game_id", "player_id"]))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.admit(batch, batch_id)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return first_seen(offers(rows))
 
 
 class GameLogIngest(StreamJob):

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.session import stream_batch_bytes, with_defaults
 from panelcast.sources.batch_log import BatchLog
-from panelcast.sources.storage import scratch, unique_name
+from panelcast.sources.storage import Workspace, scratch, unique_name
 from panelcast.sources.tables import work_folder
 from panelcast.streaming.state import STATE_SETTINGS
 
@@ -82,3 +82,17 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         with with_defaults(self.spark, STATE_SETTINGS):
             return writer.foreachBatch(self.process).start(checkpointLocation=self._checkpoint.path)
+
+
+class StatefulJob(StreamJob):
+    """Remembers in the state store during ``prepare``, and stores each batch's ``changes``."""
+
+    def changes(self, passed: DataFrame, work: Workspace) -> DataFrame:
+        """The table's new or revised rows, given those that the store ``passed`` on."""
+        return passed
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch that was stored before is still run through, for its effect on the state."""
+        with Workspace(self.spark, "batch") as work:
+            if not self.table.commit(batch_id, lambda: self.changes(batch, work)):
+                batch.write.format("noop").mode("append").save()

@@ -44,13 +44,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def first_seen(arrivals: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
-    """The streamed ``arrivals`` that are the first of their player-game, and all without a game id.
+    """The streamed ``arrivals`` that are the first of their player-game, and all without a key.
 
     No key ever expires. ``stored_keys`` is a stream of keys that count as seen, and must be through
     before the first arrival. Spark passes on any row of a new key, so each batch is first reduced
     to the lowest ``arrival_id`` of each.
     """
-    has_key = F.col("game_id").isNotNull()
+    has_key = F.col("player_id").isNotNull() & F.col("game_id").isNotNull()
     firsts = arrivals.where(has_key).repartition(*GAME_KEY).mapInArrow(_earliest, arrivals.schema)
     if stored_keys is not None:
         known = stored_keys.select(*GAME_KEY).dropna()

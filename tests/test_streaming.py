@@ -12,7 +12,7 @@ from panelcast.models.linear import LinearModel
 from panelcast.operators.joins import Lookup
 from panelcast.operators.keys import first_unseen, keep_first
 from panelcast.plans.features import player_rolling_shots
-from panelcast.plans.form import current_form
+from panelcast.plans.form import current_form, shots_against
 from panelcast.plans.serving import REPLY_COLUMNS, FormBook
 from panelcast.session import SMALL_LOAD_BYTES, STREAM_BATCH_BYTES
 from panelcast.sources import schemas
@@ -103,6 +103,25 @@ def test_the_remembered_form_survives_crashes_in_later_batches(spark, tmp_path):
     assert any((tmp_path / "form.work" / "checkpoint" / "state").rglob("*.changelog"))
 
 
+def test_the_opponents_tallies_survive_crashes_in_later_batches(spark, tmp_path):
+    games = table(spark, schemas.GAME_LOGS, [*STORED_GAMES, game(3, 7, 1, opponent_abbrev=None)])
+    unnamed_first = [arrival(-1, 9, 1, 4, opponent_abbrev=None), *messy_arrivals()]
+    rows, inbox = [*unnamed_first, arrival(200, 9, 1, 4), arrival(201, 3, 7, 4)], tmp_path / "inbox"
+
+    def job() -> OpponentAverage:
+        return OpponentAverage(spark, str(tmp_path / "means"), games)
+
+    stored(spark, inbox, schemas.ARRIVALS, rows[:70])
+    with crash_before_move_to("means/batch=1"):
+        catch_up(job(), inbox)
+    die_after_the_first_batch(job(), inbox)
+    catch_up(job(), stored(spark, inbox, schemas.ARRIVALS, rows[70:]))
+
+    added = first_unseen(spark.read.parquet(str(inbox)), games, schemas.GAME_KEY, ["arrival_id"])
+    expected = shots_against(games.union(added.select(games.columns)))
+    assert_same_rows(job().table.read().drop("avg_shots"), expected)
+
+
 def test_histories_that_outgrow_the_state_store_are_rolled_alike(spark, tmp_path):
     short = [arrival(200 + n, 4, n, n) for n in range(8)]
     rows = table(spark, schemas.ARRIVALS, [*messy_arrivals(), *short])
@@ -173,16 +192,21 @@ def test_what_a_batch_reads_does_not_grow_in_step_with_the_history(spark, tmp_pa
             "1L AS shots",
         )
         job = OpponentAverage(spark, str(tmp_path / f"form-{n_stored}"), history)
+        inbox = stored(spark, tmp_path / f"inbox-{n_stored}", schemas.ARRIVALS, [])
+        catch_up(job, inbox)
         resent, late, new = arrival(1, 3, 5, 2), arrival(2, 900, 7, 2), arrival(3, 3, 50_000, 2)
+        stored(spark, inbox, schemas.ARRIVALS, [resent, late, new])
         with measured_reading(spark) as reading:
-            job.process(table(spark, schemas.ARRIVALS, [resent, late, new]), 0)
-        assert_same_rows(job.table.batch(0).select("n_rows"), [(n_stored + 2,)])
+            catch_up(job, inbox)
+        assert_same_rows(job.table.read().select("n_rows"), [(n_stored + 2,)])
         return reading.rows
 
     assert 0 < rows_read(800_000) < min(2 * rows_read(40_000), 16_000)
 
 
-@pytest.mark.parametrize("kind", [CurrentForm, RollingFeatures, GameLogIngest])
+@pytest.mark.parametrize(
+    "kind", [CurrentForm, RollingFeatures, GameLogIngest, FirstArrivals, OpponentAverage]
+)
 def test_a_thousand_scattered_players_read_no_more_of_twenty_times_as_many(
     spark, tmp_path, configure, kind
 ):
@@ -207,23 +231,29 @@ def test_a_thousand_scattered_players_read_no_more_of_twenty_times_as_many(
             job = GameLogIngest(spark, target, f"{target}-bad", Lookup(players, *players.columns))
             bodies = {p: json.dumps({"gameLog": [{"gameId": n}]}) for p, n in late.items()}
             batch = [reply(p, b, player_id=p, season="s", game_type=2) for p, b in bodies.items()]
-        elif kind is CurrentForm:
-            job = CurrentForm(spark, target, history)
+        elif kind in (CurrentForm, OpponentAverage):
+            job = kind(spark, target, history)
             catch_up(job, stored(spark, inbox, schemas.ARRIVALS, []))
         else:
-            job = RollingFeatures(spark, target)
+            job = kind(spark, target)
             history.write.parquet(inbox)
             catch_up(job, inbox)
 
         stored(spark, inbox, job.input_schema, batch)
         with measured_reading(spark) as reading:
             catch_up(job, inbox)
-        changed = {CurrentForm: "n_games = 5", RollingFeatures: "shots = 5"}.get(kind, "true")
-        assert job.table.read().where(changed).count() == 1000
+        added = {
+            CurrentForm: "count_if(n_games = 5)",
+            OpponentAverage: "sum(n_rows)",
+            GameLogIngest: "count(*)",
+        }.get(kind, "count_if(shots = 5)")
+        assert job.table.read().selectExpr(added).first()[0] == 1000
         return reading.rows_of(f"{target}/") if kind is GameLogIngest else reading.rows
 
     configure("spark.sql.maxMetadataStringLength", 10_000)
-    assert rows_read(40_000) <= rows_read(2_000) <= 20_000
+    of_many, of_few = rows_read(40_000), rows_read(2_000)
+    assert of_many <= of_few <= 20_000
+    assert of_many == 0 or kind is not GameLogIngest
 
 
 def test_the_folders_of_streamed_games_are_merged(spark, tmp_path):
