@@ -40,6 +40,10 @@ _ROWS_PER_PAGE = 4096
 # A load is left out of a merge if it is this many times as large as all smaller ones together.
 _MERGE_RATIO = 4
 
+# Consulting the summaries takes several Spark jobs. Reading all keys is quicker if the table has
+# no more bytes than this in all, and no more than this for each row that is offered.
+_SMALL_TABLE_BYTES, _BYTES_PER_OFFER = 32 << 20, 256
+
 _MERGED, _SUMMARY = "_merged.json", "_summary/keys"
 
 
@@ -122,7 +126,10 @@ class GameTable:
 
     def unseen(self, offered: DataFrame, order: Sequence[str]) -> DataFrame:
         """The ``offered`` rows that the table would accept; see ``first_unseen``."""
-        return first_unseen(offered, self.near(offered), GAME_KEY, order)
+        self.open_for_writing()
+        is_small = self._is_small_beside(offered)
+        stored = self.read_parts(self.parts()) if is_small else self.near(offered)
+        return first_unseen(offered, stored, GAME_KEY, order)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` as they are. Repeating a ``load_id`` never adds its rows twice."""
@@ -176,6 +183,12 @@ class GameTable:
         seasons.move_to(self._receipts / load_id)
         swap_in(compacted, self.location)
 
+    def _is_small_beside(self, offered: DataFrame) -> bool:
+        size = self.location.size()
+        if size <= small_load_bytes(self.spark):
+            return True
+        return size <= _SMALL_TABLE_BYTES and size <= _BYTES_PER_OFFER * offered.count()
+
     def _rewrite(
         self, parts: Sequence[str], order: Sequence[Column | str], load_id: str
     ) -> Location:

@@ -150,6 +150,21 @@ def test_a_few_resends_among_scattered_games_read_a_few_pages(spark, tmp_path):
     assert 0 < reading.rows < 40_000
 
 
+def test_a_batch_of_about_a_small_tables_size_reads_no_summary(spark, tmp_path, configure):
+    configure(SMALL_LOAD_BYTES, 0)
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    games = GameTable(spark, str(tmp_path / "games"))
+    games.append(table(spark, GAME_LOGS, [game(n, n, 1) for n in range(1000)]).coalesce(1))
+
+    def summary_rows_read(first: int) -> int:
+        offered = table(spark, GAME_LOGS, [game(n, n, 2) for n in range(first, 1002)])
+        with measured_reading(spark) as reading:
+            assert_same_rows(games.unseen(offered, ["shots"]).select("game_id"), [(1000,), (1001,)])
+        return reading.rows_of("/_summary/")
+
+    assert summary_rows_read(first=500) == 0 < summary_rows_read(first=998)
+
+
 def test_small_loads_are_merged_and_a_large_one_is_left_alone(spark, tmp_path, configure):
     configure(SMALL_LOAD_BYTES, 10_000)
     games = GameTable(spark, str(tmp_path / "games"))
