@@ -96,7 +96,7 @@ def _join_similar_sets(
     members = anchored.join(sets.drop("sketch", "fingerprint"), "set_id")
     alone = members.withColumns({"component": F.col("doc_id"), "widest": F.expr("bigint(null)")})
     blocks = sketch_index.cut_into_blocks(alone, work, block_sets)
-    links = compare(sketch_index.first_tiles(lists, blocks, similarity), blocks)
+    links = compare(sketch_index.first_tiles(lists, blocks, work, similarity), blocks)
     crowded = blocks.where("block.piece > 0").select("anchor").distinct()
     if crowded.isEmpty():
         return links
@@ -114,7 +114,7 @@ def _join_similar_sets(
         members = members.drop("widest").join(bounds, "set_id", "left")
 
     blocks = sketch_index.cut_into_blocks(members, work, block_sets)
-    anchors = Lookup(crowded, "anchor", work=work)
+    anchors = Lookup(crowded.withColumn("crowded", F.lit(True)), "anchor", work=work)
     tiles = sketch_index.remaining_tiles(lists, blocks, anchors, work, similarity)
     if exempt is not None:
         pair_tiles, singles = sketch_index.tiles_of_pairs(exempt, blocks)

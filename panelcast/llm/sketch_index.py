@@ -2,12 +2,13 @@
 
 A list can hold a third of the corpus, so lists are never expanded into pairs of sets. Sets that
 are likely to be alike are gathered into blocks of bounded size, and the lists name pairs of blocks,
-or *tiles*, whose sets are then compared inside one task.
+or *tiles*, whose sets are then compared inside one task. A list of very many blocks is itself cut
+into the cells of a grid, so that no task forms all its pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.bottom_k import Similarity
@@ -18,6 +19,9 @@ from panelcast.sources.storage import Workspace
 
 _SHINGLES_PER_SEAT, _BYTES_PER_SEAT = 2000, 32 << 10
 
+# About this many entries of each side meet in one cell of a long list.
+_CELL_ENTRIES = 1024
+
 
 def inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per list's ``value`` and ``set_id`` in it, with that set's ``anchor``.
@@ -66,16 +70,18 @@ def cut_into_blocks(members: DataFrame, work: Workspace, block_sets: int) -> Dat
     return work.save(seated.select(*members.columns, block.alias("block")), "blocks")
 
 
-def first_tiles(lists: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+def first_tiles(
+    lists: DataFrame, blocks: DataFrame, work: Workspace, similarity: Similarity
+) -> DataFrame:
     """Tiles for all overlaps among first pieces, and a chain through each anchor's later pieces.
 
     The chain joins up a large group of copies at a cost in proportion to its size.
     """
-    entries = _list_entries(lists, blocks.where("block.piece = 0"))
+    entries = work.save(_list_entries(lists, blocks.where("block.piece = 0")), "entries")
     later = blocks.where("block.piece > 0").select("block").distinct()
     previous = _block(F.col("block.anchor"), F.col("block.piece") - 1)
     chain = later.select(F.explode(F.array(previous, "block")), "block")
-    return _overlaps(entries, entries, F.expr("a.block <= b.block"), similarity).union(chain)
+    return _overlaps(entries, entries, F.expr("a.block <= b.block"), work, similarity).union(chain)
 
 
 def remaining_tiles(
@@ -86,22 +92,20 @@ def remaining_tiles(
     Of two entries with different components, one lies outside the list's commonest component, so
     only those outsiders are paired with the rest of their list. Two aloof entries never meet, so
     aloof outsiders are joined in a lane of their own, to those entries that are neither.
+
+    The lookup's columns are ``anchor`` and ``crowded``, which is always true.
     """
     values = crowded.join_to(lists, "set_id", "inner", keys_of=lists).select("value").distinct()
     open_lists = Lookup(values, "value", work=work).join_to(lists, "set_id", "inner", keys_of=lists)
-    commonest = F.mode("component", deterministic=True).over(Window.partitionBy("value"))
-    entries = (
-        _list_entries(open_lists, blocks)
-        .join(crowded.rows, F.col("block.anchor") == F.col("anchor"), "left")
-        .withColumn("crowded", F.col("anchor").isNotNull())
-        .withColumn("outsider", ~(F.col("component") == commonest).eqNullSafe(True))
-    )
-    entries = work.save(entries, "entries")
+    listed = work.save(_list_entries(open_lists, blocks).select("*", "block.anchor"), "entries")
+    entries = crowded.join_to(_with_outsiders(listed), "block", keys_of=listed)
+    entries = work.save(entries.drop("anchor").fillna({"crowded": False}), "entries")
     seekers = entries.where("outsider").withColumn("lane", F.col("aloof"))
     lanes = F.when(F.expr("outsider or aloof"), F.lit([False])).otherwise(F.lit([False, True]))
     once = F.expr("a.block <= b.block or not b.outsider or b.aloof")
     wanted = F.expr("a.lane = b.lane and (a.crowded or b.crowded)") & once
-    return _overlaps(seekers, entries.withColumn("lane", F.explode(lanes)), wanted, similarity)
+    sought = entries.withColumn("lane", F.explode(lanes))
+    return _overlaps(seekers, sought, wanted, work, similarity)
 
 
 def tiles_of_pairs(pairs: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,12 +142,51 @@ def _list_entries(lists: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(a: DataFrame, b: DataFrame, wanted: Column, similarity: Similarity) -> DataFrame:
+def _with_outsiders(entries: DataFrame) -> DataFrame:
+    """Mark each stored entry that lies outside its list's commonest component as ``outsider``."""
+    votes = entries.where("component is not null").groupBy("value", "component").count()
+    winner = F.min(F.struct(-F.col("count"), "component"))["component"]
+    commonest = votes.groupBy("value").agg(winner.alias("commonest")).hint("merge")
+    outsider = F.expr("(component = commonest) is not true").alias("outsider")
+    marked = salted_join(entries, commonest, ["value"], spread_by="block")
+    return marked.select(*entries.columns, outsider)
+
+
+def _in_cells(a: DataFrame, b: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``row`` and ``column``, such that two entries of a list share one cell.
+
+    An entry of ``a`` is dealt a row of its list's grid and listed under every column, and one of
+    ``b`` the other way round. A short list is a single cell, so its entries are not copied.
+    """
+    sides = a.select("value", F.lit(True).alias("is_a")).union(b.select("value", F.lit(False)))
+    bands = (
+        F.ceil(F.count_if(side) / _CELL_ENTRIES).alias(name)
+        for name, side in (("n_rows", F.col("is_a")), ("n_columns", ~F.col("is_a")))
+    )
+    grids = sides.groupBy("value").agg(*bands).where("n_rows > 1 or n_columns > 1")
+    long_lists = Lookup(grids, "value", work=work, few=True)
+
+    def place(entries: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.greatest(f"n_{band}s", F.lit(1)) for band in (own, other))
+        return long_lists.join_to(entries, "block", keys_of=entries).select(
+            *entries.columns,
+            F.pmod(F.xxhash64("block"), n_own).alias(own),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
+        )
+
+    return place(a, "row", "column"), place(b, "column", "row")
+
+
+def _overlaps(
+    a: DataFrame, b: DataFrame, wanted: Column, work: Workspace, similarity: Similarity
+) -> DataFrame:
     """The blocks ``low <= high`` that meet in enough lists with sets not yet known to be joined.
 
     Sets are never more alike than their sizes are, so only meetings of similar sizes count.
     """
-    meet = F.expr("a.value = b.value and (a.component = b.component) is not true")
+    a, b = _in_cells(a, b, work)
+    meet = F.expr("a.value = b.value and a.row = b.row and a.column = b.column")
+    meet &= F.expr("(a.component = b.component) is not true")
     for one, other in ("ab", "ba"):
         least_size = F.floor(F.col(f"{other}.smallest") * similarity.threshold)
         meet &= F.col(f"{one}.largest") >= least_size
@@ -152,7 +195,7 @@ def _overlaps(a: DataFrame, b: DataFrame, wanted: Column, similarity: Similarity
     low, high = F.least("a.block", "b.block"), F.greatest("a.block", "b.block")
     return (
         a.alias("a")
-        .join(b.alias("b"), meet & wanted)
+        .join(b.hint("merge").alias("b"), meet & wanted)
         .groupBy(low.alias("low"), high.alias("high"))
         .count()
         .where(F.col("count") >= similarity.least_shared_lists)
