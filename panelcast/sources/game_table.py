@@ -56,6 +56,7 @@ class GameTable:
         self._pending = work_folder(self.location) / "pending"
         self._receipts = work_folder(self.location) / "loaded"
         self._layout_checked = False
+        self._part_sizes: dict[str, int] = {}
 
     def read(self) -> DataFrame:
         """All stored rows. Any Parquet layout can be read."""
@@ -157,9 +158,7 @@ class GameTable:
         number of times that is logarithmic in the table's size.
         """
         self.open_for_writing()
-        sizes: Counter[str] = Counter()
-        for part in self.parts():
-            sizes[_load_of(part)] += (self.location / part).size()
+        sizes = self._load_sizes()
         for load, size in sizes.most_common():
             if size <= max(small_load_bytes(self.spark), _MERGE_RATIO * (sizes.total() - size)):
                 break
@@ -183,8 +182,16 @@ class GameTable:
         seasons.move_to(self._receipts / load_id)
         swap_in(compacted, self.location)
 
+    def _load_sizes(self) -> Counter[str]:
+        """The bytes of each load. Sizing a part lists all its files, so it is done only once."""
+        known, self._part_sizes, sizes = self._part_sizes, {}, Counter()
+        for part in self.parts():
+            self._part_sizes[part] = known.get(part) or (self.location / part).size()
+            sizes[_load_of(part)] += self._part_sizes[part]
+        return sizes
+
     def _is_small_beside(self, offered: DataFrame) -> bool:
-        size = self.location.size()
+        size = self._load_sizes().total()
         if size <= small_load_bytes(self.spark):
             return True
         return size <= _SMALL_TABLE_BYTES and size <= _BYTES_PER_OFFER * offered.count()

@@ -179,6 +179,20 @@ def test_small_loads_are_merged_and_a_large_one_is_left_alone(spark, tmp_path, c
     assert games.loads() == ["a", "b", "large"] and games.has_load("a")
 
 
+def test_batch_after_batch_sizes_each_stored_folder_only_once(spark, tmp_path, monkeypatch):
+    games, sized, size = GameTable(spark, str(tmp_path / "games")), [], Location.size
+    monkeypatch.setattr(Location, "size", lambda place: sized.append(place.name) or size(place))
+    for n, load_id in enumerate("abc", 1):
+        offered = table(spark, GAME_LOGS, [game(1, 1, 1), game(n, n, 2)])
+        games.append(games.unseen(offered, ["shots"]), load_id)
+        games.merge_small_loads(at_least=4)
+
+    of_the_table = [name for name in sized if name == "games" or name.startswith("load=")]
+    assert of_the_table == ["load=a", "load=b", "load=c"]
+    games.merge_small_loads()
+    assert len(games.parts()) == 1 and games.read().count() == 3
+
+
 def test_a_merge_of_loads_that_dies_at_any_rename_changes_no_row(spark, tmp_path):
     rows = table(spark, GAME_LOGS, TWO_SEASONS).coalesce(1)
     for renames in count(1):
