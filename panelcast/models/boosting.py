@@ -1,8 +1,8 @@
 """Gradient-boosted trees with Poisson loss, which Spark ML does not offer.
 
 The method is Newton boosting on histograms (Friedman, 2001; Chen and Guestrin, 2016). Executors
-sum observed and expected counts per leaf, input and bin over all rows; splits and leaf values are
-chosen from those sums.
+sum observed and expected counts per leaf, input and bin over all rows, and choose the splits from
+those sums. Only the splits and the sums of their leaves are collected.
 
 Growing one level per pass would take ``n_trees * max_depth`` passes. Instead consecutive trees
 overlap: each pass adds a level to up to ``max_depth`` unfinished trees and completes the oldest.
@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import hashlib
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -36,6 +38,9 @@ SMALLEST_MEAN = 1e-9
 _SMALLEST_GAIN = 1e-6
 _TREES_PER_SAVE = 50
 
+# Tasks carry the choice of splits with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -169,7 +174,7 @@ def _grow(
         while len(model.trees) < goal:
             if len(model.trees) + len(growing) < params.n_trees and (params.overlap or not growing):
                 growing.append(np.empty((0, len(NO_SPLIT)), int))
-            levels = [_next_level(sums, params) for sums in data.histograms(model.trees, growing)]
+            levels = data.next_levels(model.trees, growing, partial(_next_level, params=params))
             growing = [np.vstack([above, splits]) for above, (splits, _) in zip(growing, levels)]
             if len(growing[0]) + 1 == 2**params.max_depth:
                 tree = (growing.pop(0), _leaf_factors(levels[0][1], params))

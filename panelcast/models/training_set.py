@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +29,10 @@ _FOLDS_PER_CHECKPOINT = 5
 class TrainingSet(AbstractContextManager):
     """Binned rows as blocks of arrays on the executors, with the counts that a model expects.
 
-    This is the library's one RDD. A pass is a single job that needs no planning or conversion,
-    and returns only a histogram whose size is fixed by the depth, the inputs and the bins. Lost
-    blocks are rebuilt from the last checkpoint in the shared folder, or from the rows.
+    This is the library's one RDD. A pass is a single job that needs no planning or conversion.
+    Its histograms, whose size is fixed by the depth, the inputs and the bins, are added up and used
+    on the executors. Lost blocks are rebuilt from the last checkpoint in the shared folder, or from
+    the rows.
     """
 
     def __init__(self, rows: DataFrame, n_rows: int, label: str, model: BoostedModel):
@@ -44,25 +44,44 @@ class TrainingSet(AbstractContextManager):
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def histograms(self, trees: Sequence[Tree], growing: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """One pass over all rows, as they stand after the finished ``trees``.
+    def next_levels(
+        self, trees: Sequence[Tree], growing: Sequence[np.ndarray], choose: Callable
+    ) -> list:
+        """One pass over all rows, of which only what ``choose`` makes of each histogram returns."""
+        cached = self._blocks
+        chosen = self.histograms(trees, growing).map(choose)
+        levels = chosen.collect()
+        chosen.cleanShuffleDependencies()
+        if cached is not self._blocks:
+            cached.unpersist()
+        return levels
 
-        Each ``growing`` tree gets its observed and expected sums by leaf, input and bin.
+    def histograms(self, trees: Sequence[Tree], growing: Sequence[np.ndarray]) -> RDD:
+        """The sums over all rows, as they stand after the finished ``trees``.
+
+        Each ``growing`` tree in turn has its observed and expected sums by leaf, input and bin.
         """
-        cached = self._blocks
         if len(trees) - self._folded_trees >= _TREES_PER_FOLD:
             self._fold(trees)
         recent, widths = trees[self._folded_trees :], self._widths
-        parts = self._blocks.map(lambda block: histograms(advance(block, recent), growing, widths))
-        levels = math.ceil(math.log(self._blocks.getNumPartitions(), _HISTOGRAMS_PER_REDUCER))
-        packed = parts.treeReduce(add, max(levels, 1))
-        if cached is not self._blocks:
-            cached.unpersist()
 
-        exists = np.arange(max(widths)) < np.reshape(widths, (-1, 1))
-        total = np.zeros(packed.shape[:2] + exists.shape)
-        total[:, :, exists] = packed
-        return np.split(total, np.cumsum([len(splits) + 1 for splits in growing])[:-1], axis=1)
+        def add_up(parts: Iterator[np.ndarray]) -> list[np.ndarray]:
+            total = sum(parts)
+            return [total] if np.ndim(total) else []
+
+        def by_tree(packed: np.ndarray) -> list[np.ndarray]:
+            exists = np.arange(max(widths)) < np.reshape(widths, (-1, 1))
+            total = np.zeros(packed.shape[:2] + exists.shape)
+            total[:, :, exists] = packed
+            return np.split(total, np.cumsum([len(splits) + 1 for splits in growing])[:-1], axis=1)
+
+        parts = self._blocks.map(lambda block: histograms(advance(block, recent), growing, widths))
+        sums, n_tasks = parts.mapPartitions(add_up), self._blocks.getNumPartitions()
+        while n_tasks > 1:
+            n_tasks = math.ceil(n_tasks / _HISTOGRAMS_PER_REDUCER)
+            numbered = sums.mapPartitionsWithIndex(lambda task, held: ((task, s) for s in held))
+            sums = numbered.partitionBy(n_tasks, int).values().mapPartitions(add_up)
+        return sums.flatMap(by_tree)
 
     def _fold(self, trees: Sequence[Tree]) -> None:
         """The next pass computes and caches the new blocks on its way, so this takes no job."""

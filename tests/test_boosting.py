@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from panelcast.models import training_set
@@ -133,6 +135,20 @@ def test_many_tasks_and_several_reduction_levels_give_the_same_model(rows, model
     assert spread.to_json() == replace(model, trees=model.trees[:3]).to_json()
 
 
+def test_a_pass_collects_only_splits_however_many_tasks_it_has(rows, monkeypatch):
+    monkeypatch.setattr(training_set, "_MAX_ROWS_PER_TASK", 1000)
+    collect, sizes = RDD.collect, []
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    train(rows, INPUTS, "y", PARAMS, stop_after=2)
+    assert 0 < max(sizes) < 2000
+
+
 def test_the_deepest_trees_score_as_they_were_trained(spark, data, rows):
     deep = train(rows, INPUTS, "y", replace(PARAMS, n_trees=2, max_depth=MAX_DEPTH)).model
     codes = np.array([np.searchsorted(e, data[name]) for e, name in zip(deep.edges, INPUTS)])
