@@ -44,7 +44,7 @@ _MERGE_RATIO = 4
 # no more bytes than this in all, and no more than this for each row that is offered.
 _SMALL_TABLE_BYTES, _BYTES_PER_OFFER = 32 << 20, 256
 
-_MERGED, _SUMMARY = "_merged.json", "_summary/keys"
+_MERGED, _SUMMARY, _QUARTER = "_merged.json", "_summary/keys", "_quarter"
 
 
 class GameTable:
@@ -204,7 +204,8 @@ class GameTable:
         A row's place in its old file lets even identical rows be parted.
         """
         rows = _scan(self.location, parts).withColumn("row_in_file", F.col("_metadata.row_index"))
-        in_ranges = rows.repartitionByRange("season", *order, "row_in_file").drop("row_in_file")
+        ranged = _with_quarter(rows).repartitionByRange("season", *order, "row_in_file")
+        in_ranges = ranged.drop("row_in_file", _QUARTER)
         draft = self._write(in_ranges.fillna({"first_load": load_id}), order, load_id)
         replaced = sorted(set(map(_load_of, parts)))
         firsts = [first for load in replaced for first in self._first_loads(load)]
@@ -214,7 +215,7 @@ class GameTable:
     def _write(self, rows: DataFrame, order: Sequence[Column | str], load_id: str) -> Location:
         """A draft of a load. A small one is as quickly read as a summary, and gets none."""
         draft = draft_of(self.location)
-        writer = rows.sortWithinPartitions("season", *order).write.partitionBy("season")
+        writer = _sorted_by_season(rows, order).write.partitionBy("season")
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(draft.path)
         if draft.size() > small_load_bytes(self.spark):
             write_summary(draft, load_id, draft / _SUMMARY)
@@ -280,7 +281,16 @@ def _scan(root: Location, paths: Sequence[str] = ()) -> DataFrame:
 
 def _load_order() -> list[Column | str]:
     """This order lets scans skip pages both by quarter and by game."""
-    return [F.trunc("game_date", "quarter"), "game_id", "player_id"]
+    return [_QUARTER, "game_id", "player_id"]
+
+
+def _with_quarter(rows: DataFrame) -> DataFrame:
+    """A sort would work out an expression anew in every comparison, so the quarter is a column."""
+    return rows.withColumn(_QUARTER, F.trunc("game_date", "quarter"))
+
+
+def _sorted_by_season(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return _with_quarter(rows).sortWithinPartitions("season", *order).drop(_QUARTER)
 
 
 def _load_of(part: str) -> str:

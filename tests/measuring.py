@@ -16,6 +16,7 @@ class Reading:
 
     locations: list[str] = field(default_factory=list)
     counts: list[int] = field(default_factory=list)
+    sorts: list[str] = field(default_factory=list)
 
     @property
     def rows(self) -> int:
@@ -45,6 +46,8 @@ def measured_reading(spark: SparkSession) -> Iterator[Reading]:
         metrics = store.executionMetrics(execution).mkString(";")
         values = dict(re.findall(r"(\d+) -> ([\d,]+)(?:;|$)", metrics))
         for node in as_java(store.planGraph(execution).allNodes()):
+            if node.name() == "Sort":
+                reading.sorts.append(node.desc())
             if node.name().startswith("Scan parquet") and "struct<>" not in node.desc():
                 reading.locations.append(re.search(r"Location: (.*?), Partition", node.desc())[1])
                 rows = {m.name(): m for m in as_java(node.metrics())}["number of output rows"]

@@ -258,3 +258,18 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
         lasting = materialize(passing, "lasting")
     assert not Location(spark, passing.inputFiles()[0]).exists()
     assert lasting.count() == 3
+
+
+def test_a_load_is_ordered_by_quarter_without_date_arithmetic_in_its_sort(spark, tmp_path):
+    postponed = game(1, 200, 1, game_id=1)
+    ordered = [game(1, 9, 1, game_date=None), game(1, 2, 1), game(2, 2, 1), game(1, 3, 1)]
+    ordered += [postponed, game(1, 190, 1)]
+    rows = table(spark, GAME_LOGS, reversed(ordered)).coalesce(1)
+    with measured_reading(spark) as reading:
+        GameTable(spark, str(tmp_path / "games")).append(rows)
+
+    (file,) = (tmp_path / "games").rglob("*.parquet")
+    keys = [(row["game_id"], row["player_id"]) for row in pq.ParquetFile(file).read().to_pylist()]
+    assert keys == [(row["game_id"], row["player_id"]) for row in ordered]
+    (sort,) = reading.sorts
+    assert "trunc(" not in sort
