@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from panelcast.functions.parsing import clock_seconds
 from panelcast.functions.scalars import default_zero, flag_in, map_period, nan_to_null
 from panelcast.league import ALL_SITUATIONS, HOME, PRIOR_SEASON, ROAD
+from panelcast.operators.salting import Salts
+from panelcast.session import shuffle_partitions
 from panelcast.sources.schemas import GAME_COLUMNS, SEASON_TOTAL_COLUMNS
 
 # The seasons that both the game logs and the season exports cover in full, with their start years.
@@ -17,6 +20,9 @@ FINISHED_SEASONS = {"20232024": 2023, "20242025": 2024}
 
 _TOTALS_KEY = ["playerid", "season"]
 
+# A task holds all its distinct rows in memory to count their copies.
+_ROWS_PER_TASK = 250_000
+
 
 def game_log_quality(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Per season, how many rows have each kind of fault. A row may have several."""
@@ -28,7 +34,7 @@ def game_log_quality(games: DataFrame, teams: DataFrame) -> DataFrame:
         "bad_flag": flag_in(F.col("home_road_flag"), (HOME, ROAD)) == 0,
     }
     copies = F.col("count")
-    distinct_rows = games.groupBy(*GAME_COLUMNS).count()
+    distinct_rows = _count_copies(games.select(*GAME_COLUMNS))
     per_opponent = distinct_rows.groupBy("season", "opponent_abbrev").agg(
         F.sum(copies).alias("n_rows"),
         *(F.sum(F.when(fault, copies).otherwise(0)).alias(name) for name, fault in faults.items()),
@@ -114,6 +120,27 @@ def reconcile_season_totals(
     return both.withColumn("status", status).drop("exported")
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its ``count``, in as many tasks as the number of rows calls for.
+
+    Rows with very many copies are counted where they are read, so that no task gets them all.
+    """
+    columns, n_rows = rows.columns, rows.count()
+    n_tasks = math.ceil(n_rows / _ROWS_PER_TASK)
+    if n_tasks <= shuffle_partitions(rows.sparkSession):
+        return rows.groupBy(columns).count()
+
+    def in_many_tasks(part: DataFrame) -> DataFrame:
+        return part.select(columns).repartition(n_tasks, *columns).groupBy(columns).count()
+
+    salts = Salts.find(rows, columns, "_salt", n_rows)
+    if not salts:
+        return in_many_tasks(rows)
+    marked = salts.scatter(rows, F.lit(0))
+    frequent = marked.where(salts.is_hot()).groupBy(columns).count()
+    return in_many_tasks(marked.where(~salts.is_hot())).union(frequent)
+
+
 def _with_log_rows(keys: DataFrame, games: DataFrame, season_map: Mapping[str, int]) -> DataFrame:
     """Add ``log_rows``, the number of games whose features look up each player-season."""
     joined_to = games.groupBy(
