@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.shapley import Explainer
-from panelcast.models.trees import Tree, reachable_leaves, tree_factors
+from panelcast.models.trees import Tree, reachable_leaves, staged_losses, tree_factors
 from panelcast.sources.storage import Location
 from panelcast.sources.tables import current_version, draft_of, swap_in
 
@@ -67,16 +67,13 @@ class BoostedModel:
         sizes = np.arange(len(self.trees) + 1)
 
         def sum_losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            n_rows, deviance, squared_error = 0, 0.0, 0.0
+            n_rows, sums = 0, 0.0
             for batch in batches:
-                counts = batch[[label]].to_numpy(float)
+                values, counts = batch[inputs].to_numpy(float).T, batch[label].to_numpy(float)
                 n_rows += len(counts)
-                for chunk, factors in tree_factors(batch[inputs].to_numpy(float).T, *tables):
-                    y, p = counts[chunk], np.insert(factors, 0, mean, axis=1).cumprod(axis=1)
-                    deviance += 2 * (y * np.log(np.where(y > 0, y, 1) / p) - y + p).sum(axis=0)
-                    squared_error += ((y - p) ** 2).sum(axis=0)
+                sums += staged_losses(values, counts, mean, *tables)
             if n_rows:
-                losses = {"deviance": deviance, "squared_error": squared_error}
+                losses = {"deviance": sums[0], "squared_error": sums[1]}
                 yield pd.DataFrame({"n_trees": sizes, "n_rows": n_rows, **losses})
 
         sums = rows.select(*inputs, label).mapInPandas(

@@ -180,7 +180,42 @@ def bin_codes(values: np.ndarray, edges: Sequence[Sequence[float]]) -> list[np.n
 def tree_factors(
     values: np.ndarray, edges: Sequence[Sequence[float]], masks: np.ndarray, factors: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray]]:
-    """For successive chunks of records with raw ``values``, each record's factor from each tree.
+    """For successive chunks of records with raw ``values``, each record's factor from each tree."""
+    for chunk, places in _leaf_places(values, edges, masks, factors):
+        yield chunk, factors.take(places)
+
+
+def staged_losses(
+    values: np.ndarray,
+    counts: np.ndarray,
+    mean: float,
+    edges: Sequence[Sequence[float]],
+    masks: np.ndarray,
+    factors: np.ndarray,
+) -> np.ndarray:
+    """The records' summed Poisson deviance and squared error, before any tree and after each.
+
+    The log of a prediction is a sum over its leaves, so logarithms are taken per leaf and not per
+    record and tree.
+    """
+    logs = np.log(factors)
+    gained, predicted, squared_error = np.zeros((3, len(factors) + 1))
+    for chunk, places in _leaf_places(values, edges, masks, factors):
+        y, p = counts[chunk, None], np.empty((len(places), len(factors) + 1))
+        p[:, 0], p[:, 1:] = mean, factors.take(places)
+        np.cumprod(p, axis=1, out=p)
+        gained[1:] += (y * logs.take(places)).sum(axis=0)
+        predicted += p.sum(axis=0)
+        p -= y
+        squared_error += np.square(p, out=p).sum(axis=0)
+    at_mean = (counts * np.log(np.where(counts > 0, counts, 1) / mean) - counts).sum()
+    return np.array([2 * (at_mean + predicted - gained.cumsum()), squared_error])
+
+
+def _leaf_places(
+    values: np.ndarray, edges: Sequence[Sequence[float]], masks: np.ndarray, factors: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For successive chunks of records, where their leaf of each tree lies among all ``factors``.
 
     Intersecting a record's ``reachable_leaves`` leaves one bit per tree, so all trees are
     evaluated at once without a branch (Lucchese et al., "QuickScorer", 2015).
@@ -192,4 +227,4 @@ def tree_factors(
         reached = masks[0][codes[0][chunk]]
         for by_bin, bins in zip(masks[1:], codes[1:]):
             reached &= by_bin[bins[chunk]]
-        yield chunk, factors.take(first_leaf + np.bitwise_count(reached - 1))
+        yield chunk, first_leaf + np.bitwise_count(reached - 1)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from panelcast.models import trees
-from panelcast.models.trees import histograms
+from panelcast.models.trees import advance, histograms
 
 WIDTHS = [40, 256, 2, 1, 50, 256, 2]
 
@@ -47,3 +47,18 @@ def test_overlapping_trees_share_their_sums_over_the_records(monkeypatch):
     monkeypatch.setattr(np, "add", adding := Mock(wraps=np.add))
     histograms(*random_case(depth=5), WIDTHS)
     assert 0 < counting.call_count + adding.at.call_count <= len(WIDTHS)
+
+
+def test_staged_losses_are_exact_without_a_logarithm_per_record_and_tree(monkeypatch):
+    (codes, y, _), (splits, *_) = random_case(depth=4)
+    chance, edges = np.random.default_rng(0), [np.arange(width - 1) + 0.5 for width in WIDTHS]
+    factors = chance.uniform(0.9, 1.1, (40, 8))
+    fitted = [(chance.permutation(splits), leaves) for leaves in factors]
+    p = np.array([advance((codes, y, 2.0), fitted[:size])[2] for size in range(41)])
+    wanted = np.array([2 * (y * np.log(np.where(y > 0, y, 1) / p) - y + p), (y - p) ** 2])
+
+    masks = trees.reachable_leaves(fitted, len(WIDTHS), max(WIDTHS))
+    monkeypatch.setattr(np, "log", log := Mock(wraps=np.log))
+    found = trees.staged_losses(codes / 1, y, 2.0, edges, masks, factors)
+    assert found == pytest.approx(wanted.sum(axis=-1), rel=1e-12)
+    assert sum(call.args[0].size for call in log.call_args_list) <= len(y) + factors.size
