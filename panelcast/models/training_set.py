@@ -9,8 +9,7 @@ from contextlib import AbstractContextManager
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.models.boosted_model import BoostedModel
@@ -18,6 +17,7 @@ from panelcast.models.trees import Block, Tree, advance, histograms
 from panelcast.sources.storage import shared_folder
 
 _ROWS_PER_BLOCK = 250_000
+_ROWS_PER_PACKET, _MIN_PACKETS_PER_TASK = 2000, 32
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 100_000, 4_000_000
 _HISTOGRAMS_PER_REDUCER = 64
 
@@ -94,44 +94,44 @@ class TrainingSet(AbstractContextManager):
 
 
 def _as_blocks(rows: DataFrame, n_rows: int, label: str, model: BoostedModel) -> RDD:
-    """Bin the rows and deal them out evenly, equal ones included, in one shuffle."""
-    bins, mean = [f"bin_{i}" for i in range(len(model.inputs))], model.mean
-
-    def as_record(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches)
-        codes = np.array([table[name].to_numpy() for name in bins]).astype(np.uint8)
-        observed = table["observed"].to_numpy()
-        return pa.record_batch({"codes": [codes.tobytes()], "observed": [observed.tobytes()]})
+    """Bin the rows where they are read, and deal them out evenly in small packets."""
+    edges, mean, rows_per_block = model.edges, model.mean, _ROWS_PER_BLOCK
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    n_tasks = worthwhile * math.ceil(n_rows / (worthwhile * _MAX_ROWS_PER_TASK))
+    rows_per_packet = min(_ROWS_PER_PACKET, math.ceil(n_rows / (n_tasks * _MIN_PACKETS_PER_TASK)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= _ROWS_PER_BLOCK:
-                yield as_record(held)
-                held = []
-        if held:
-            yield as_record(held)
-
-    def unpack(record) -> Block:
-        codes = np.frombuffer(record.codes, np.uint8).reshape(len(bins), -1)
-        observed = np.frombuffer(record.observed)
+        for batch in filter(len, batches):
+            *values, observed = (column.to_numpy() for column in batch.columns)
+            codes = np.array([np.searchsorted(*pair, "right") for pair in zip(edges, values)], "u1")
+            parts = [slice(i, i + rows_per_packet) for i in range(0, len(batch), rows_per_packet)]
+            yield pa.record_batch(
+                {
+                    "codes": [codes[:, part].tobytes() for part in parts],
+                    "observed": [observed[part].tobytes() for part in parts],
+                }
+            )
+
+    def as_block(packets: list[Row]) -> Block:
+        codes = np.hstack([np.frombuffer(p.codes, "u1").reshape(len(edges), -1) for p in packets])
+        observed = np.hstack([np.frombuffer(p.observed) for p in packets])
         as_bytes = observed.clip(0, 255).astype(np.uint8)
         observed = as_bytes if (as_bytes == observed).all() else observed
         return codes, observed, np.full(codes.shape[1], mean)
 
-    # Bucketizer wants two bins even for a constant input, so an always empty one is added on top.
-    bucketizer = Bucketizer(
-        splitsArray=[[-math.inf, *edges, np.finfo(float).max, math.inf] for edges in model.edges],
-        inputCols=list(model.inputs),
-        outputCols=bins,
-    )
-    binned = bucketizer.transform(rows.select(*model.inputs, label)).select(
-        *(F.col(name).cast("smallint") for name in bins),
-        F.col(label).cast("double").alias("observed"),
-    )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    waves = math.ceil(n_rows / (worthwhile * _MAX_ROWS_PER_TASK))
-    spread = binned.repartition(worthwhile * waves)
-    return spread.mapInArrow(pack, "codes binary, observed binary").rdd.map(unpack)
+    def unpack(packets: Iterator[Row]) -> Iterator[Block]:
+        held, n_held = [], 0
+        for packet in packets:
+            held.append(packet)
+            n_held += len(packet.codes) // len(edges)
+            if n_held >= rows_per_block:
+                yield as_block(held)
+                held, n_held = [], 0
+        if held:
+            yield as_block(held)
+
+    columns = enumerate((*model.inputs, label))
+    numbers = rows.select(*(F.col(name).cast("double").alias(f"value_{i}") for i, name in columns))
+    packed = numbers.mapInArrow(pack, "codes binary, observed binary")
+    return packed.repartition(n_tasks).rdd.mapPartitions(unpack)

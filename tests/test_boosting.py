@@ -210,3 +210,19 @@ def test_bins_are_balanced_and_rare_values_keep_their_own(spark):
     sizes = np.bincount(np.searchsorted(spread, np.arange(-5000.0, 5000.0) ** 3))
     assert len(sizes) == 10 and np.ptp(sizes) <= 4
     assert rare == [0.5]
+
+
+def test_rows_are_shuffled_in_packets_and_each_counts_once(data, rows, model, monkeypatch):
+    monkeypatch.setattr(training_set, "_MAX_ROWS_PER_TASK", 1000)
+    repartition, shuffled = type(rows).repartition, []
+
+    def counted(frame, *how):
+        shuffled.append(frame.count())
+        return repartition(frame, *how)
+
+    monkeypatch.setattr(type(rows), "repartition", counted)
+    with TrainingSet(rows, len(data), "y", model) as blocks:
+        (sums,) = blocks.histograms((), [np.empty((0, 3), int)]).collect()
+    for name, edges, observed in zip(INPUTS, model.edges, sums[0, 0]):
+        assert np.array_equal(observed, np.bincount(np.searchsorted(edges, data[name]), data.y))
+    assert 0 < max(shuffled) < len(data) / 10
