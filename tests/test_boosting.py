@@ -226,3 +226,14 @@ def test_rows_are_shuffled_in_packets_and_each_counts_once(data, rows, model, mo
     for name, edges, observed in zip(INPUTS, model.edges, sums[0, 0]):
         assert np.array_equal(observed, np.bincount(np.searchsorted(edges, data[name]), data.y))
     assert 0 < max(shuffled) < len(data) / 10
+
+
+def test_blocks_are_cached_ready_to_send_and_bounded_in_bytes(spark):
+    names = tuple(f"x{i}" for i in range(24))
+    wide = spark.range(150_000).select(*(F.lit(1).alias(name) for name in (*names, "y")))
+    start = BoostedModel(names, [[0.5]] * len(names), mean=1.0)
+    with TrainingSet(wide, training_set._MIN_ROWS_PER_TASK, "y", start) as one_task:
+        sizes = one_task._blocks.map(lambda b: (len(b[1]), len(pickle.dumps(b)))).collect()
+        assert one_task._blocks.getStorageLevel().deserialized
+    n_rows, n_bytes = zip(*sizes)
+    assert sum(n_rows) == 150_000 and max(n_bytes) < 4 << 20
