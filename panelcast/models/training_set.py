@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
@@ -28,6 +29,10 @@ _HISTOGRAMS_PER_REDUCER = 64
 _TREES_PER_FOLD = 8
 _FOLDS_PER_CHECKPOINT = 5
 
+# A Python worker searches all its objects for garbage after every task, which can take longer than
+# the task. If it starts one with more than this many, they are its libraries' and are set aside.
+_MOST_SEARCHED_OBJECTS = 20_000
+
 
 class TrainingSet(AbstractContextManager):
     """Binned rows as blocks of arrays on the executors, with the counts that a model expects.
@@ -69,6 +74,8 @@ class TrainingSet(AbstractContextManager):
         recent, widths = trees[self._folded_trees :], self._widths
 
         def add_up(parts: Iterator[np.ndarray]) -> list[np.ndarray]:
+            if len(gc.get_objects()) > _MOST_SEARCHED_OBJECTS:
+                gc.freeze()
             total = sum(parts)
             return [total] if np.ndim(total) else []
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from dataclasses import replace
@@ -237,3 +238,10 @@ def test_blocks_are_cached_ready_to_send_and_bounded_in_bytes(spark):
         assert one_task._blocks.getStorageLevel().deserialized
     n_rows, n_bytes = zip(*sizes)
     assert sum(n_rows) == 150_000 and max(n_bytes) < 4 << 20
+
+
+def test_workers_do_not_search_their_libraries_for_garbage_after_each_pass(data, rows, model):
+    with TrainingSet(rows, len(data), "y", model) as blocks:
+        for _ in range(2):
+            found = blocks.next_levels((), [np.empty((0, 3), int)], lambda _: len(gc.get_objects()))
+    assert found[0] < 25_000
