@@ -47,7 +47,8 @@ def history_tails(games: DataFrame) -> DataFrame:
 
     The tails of tails and further games are those of all games, so they can be carried forward.
     """
-    ends = stack(history_ends(games, h).withColumn("of", F.lit(h.key)) for h in _HISTORIES)
+    among = {BY_PLAYER: games, BY_OPPONENT: _on_last_days(games, BY_OPPONENT.key)}
+    ends = stack(history_ends(among[h], h).withColumn("of", F.lit(h.key)) for h in _HISTORIES)
     copies = F.greatest(*(F.count_if(F.col("of") == h.key) for h in _HISTORIES)).alias("copies")
     counted = ends.groupBy(*games.columns).agg(copies)
     repeated = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
@@ -83,6 +84,14 @@ def _first_day(quarter: int) -> Column:
     return F.make_date(F.lit(year), F.lit(3 * earlier + 1), F.lit(1))
 
 
+def _on_last_days(games: DataFrame, key: str) -> DataFrame:
+    """Drop the days that a full tail of later rows follows, so that they need not be sorted."""
+    backwards = Window.partitionBy(key).orderBy(F.desc_nulls_first("game_date"))
+    later_rows = F.sum("count").over(backwards) - F.col("count")
+    days = games.groupBy(key, "game_date").count().withColumn("later_rows", later_rows)
+    return narrow_to(games, days.where(F.col("later_rows") < LONG_FORM), [key, "game_date"])
+
+
 def _days_in_reach(games: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The windows run over days, so the calendar bounds them however hot a key is."""
     played = narrow_to(games, new, [key]).select(key, "game_date", F.lit(False).alias("mark"))

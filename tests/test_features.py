@@ -9,7 +9,8 @@ import pytest
 
 from panelcast.jobs import features as jobs
 from panelcast.jobs.feature_table import FeatureTable
-from panelcast.plans.features import build_features
+from panelcast.plans import refreshing
+from panelcast.plans.features import BY_OPPONENT, build_features, history_ends
 from panelcast.plans.refreshing import history_tails, row_changes
 from panelcast.sources.game_table import GameTable
 from panelcast.sources.schemas import FEATURE_COLUMNS, GAME_LOGS, SEASON_TOTALS
@@ -225,3 +226,23 @@ def test_a_refresh_that_died_partway_is_read_whole_and_finished_by_the_next(spar
 def test_new_totals_rebuild_the_whole_table(spark, warehouse):
     replace_table(table(spark, SEASON_TOTALS, [totals(2, 5, 5.0)]), warehouse.totals)
     assert len(warehouse.refresh()) == 4
+
+
+def test_only_an_opponents_last_days_are_sorted_for_its_tail(spark, monkeypatch):
+    rows = [
+        game(player, day, day, opponent_abbrev=opponent)
+        for opponent, n_days in (("BBB", 40), (None, 20), ("CCC", 2))
+        for day in range(n_days)
+        for player in (1, 1, 2)
+    ]
+    games, among = table(spark, GAME_LOGS, [*rows, game(2, 0, 7, game_date=None)]), {}
+
+    def noted(candidates, history):
+        among[history] = candidates
+        return history_ends(games, history)
+
+    tails = history_tails(games)
+    monkeypatch.setattr(refreshing, "history_ends", noted)
+    assert_same_rows(tails, history_tails(games))
+    sorted_rows = among[BY_OPPONENT].groupBy("opponent_abbrev").count()
+    assert_same_rows(sorted_rows, [("BBB", 10), (None, 12), ("CCC", 6)])
