@@ -24,8 +24,10 @@ from panelcast.plans.refreshing import (
     UNDATED,
     dated_between,
     history_tails,
+    not_before,
     quarters_in_reach,
     quarters_of,
+    row_changes,
 )
 from panelcast.session import side_by_side
 from panelcast.sources.game_table import GameTable
@@ -52,12 +54,16 @@ _RECENT_QUARTERS = 2
 
 @dataclass(frozen=True)
 class Draft:
-    """Quarters that wait to replace their namesakes in ``table``, or the ``whole`` of it."""
+    """Quarters that wait to replace their namesakes in ``table``, or the ``whole`` of it.
+
+    ``new_games`` are given if they are the only cause of the difference.
+    """
 
     folder: Location
     table: Location
     whole: bool
     outdated_tails: Sequence[str] = ()
+    new_games: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         return read_folders(self.folder, [], FEATURES)
@@ -69,6 +75,12 @@ class Draft:
             return small_table(self.table.spark, [], FEATURES)
         return read_folders(self.table, names, FEATURES)
 
+    def changes(self, columns: Sequence[str]) -> DataFrame:
+        """The ``row_changes`` of publishing. Rows ahead of all new games need no comparing."""
+        may_differ = F.lit(True) if self.new_games is None else not_before(self.new_games)
+        before, after = self.replaced_rows().where(may_differ), self.rows().where(may_differ)
+        return row_changes(before, after, columns)
+
     def publish(self) -> None:
         if self.whole:
             swap_in(self.folder, self.table)
@@ -145,7 +157,9 @@ class FeatureTable:
             steps.append(partial(_write_games, undated, folder / _UNDATED_GAMES))
         side_by_side(self.spark, *steps, partial(tails.keep, quarters, 1))
         (folder / _NOTE).write_json(sources)
-        return Draft(folder, self.location, whole=False, outdated_tails=outdated_tails)
+        return Draft(
+            folder, self.location, whole=False, outdated_tails=outdated_tails, new_games=new
+        )
 
     def _features(self, games: DataFrame) -> DataFrame:
         totals = read_table(self.spark, self._totals, SEASON_TOTALS)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from panelcast.jobs.feature_table import FeatureTable
 from panelcast.league import PRIOR_SEASON
 from panelcast.plans.arrivals import ARRIVAL_ORDER, offers
-from panelcast.plans.refreshing import row_changes
 from panelcast.sources.batch_log import BatchLog
 from panelcast.sources.schemas import ARRIVALS, FEATURE_CHANGES, PUBLISHED_FEATURES
 from panelcast.sources.storage import Location
@@ -76,7 +75,7 @@ class LoadCycle:
         if due:
             load_no = max(int(load.removeprefix(_LOAD_PREFIX)) for load in due)
             draft = self.features.refreshed()
-            changed = row_changes(draft.replaced_rows(), draft.rows(), PUBLISHED_FEATURES)
+            changed = draft.changes(PUBLISHED_FEATURES)
             numbered = changed.select(F.lit(load_no).cast("int").alias("load_no"), "*")
             self.changes.commit(load_no, lambda: numbered)
             draft.publish()

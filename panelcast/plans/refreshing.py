@@ -64,6 +64,13 @@ def quarters_in_reach(games: DataFrame, new: DataFrame) -> list[int]:
     return quarters_of(stack(side_by_side(games.sparkSession, *days)))
 
 
+def not_before(new: DataFrame) -> Column:
+    """Whether a row may be or follow one of the ``new`` games. Undated rows follow all others."""
+    first_day = new.agg(F.min(F.unix_date("game_date"))).first()[0]
+    since = F.col("game_date") >= F.date_from_unix_date(F.lit(first_day).cast("int"))
+    return since | F.col("game_date").isNull()
+
+
 def row_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each combination of ``columns`` whose number of rows changed, led by that ``delta``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.jobs import feature_table
 from panelcast.jobs.features import read_features
 from panelcast.jobs.load_cycle import run_load_cycle
 from panelcast.plans.arrivals import consecutive_loads
@@ -69,3 +70,18 @@ def test_loads_are_consecutive_and_larger_ones_come_first(spark, n_rows, sizes):
     rows = table(spark, ARRIVALS, [arrival(arrival_id, 1, 1, 1) for arrival_id in reversed(ids)])
     loads = [sorted(row[0] for row in load.collect()) for load in consecutive_loads(rows, 4)]
     assert list(map(len, loads)) == sizes and sum(loads, []) == ids
+
+
+def test_only_rows_from_a_loads_first_day_on_are_compared(cycle, monkeypatch):
+    cycle(1, *((day, 2) for day in (1, 2, 3, 5)))
+    compare, compared = feature_table.row_changes, []
+
+    def counted(before, after, columns):
+        compared.append((before.count(), after.count()))
+        return compare(before, after, columns)
+
+    monkeypatch.setattr(feature_table, "row_changes", counted)
+    assert cycle(2, (9, 1), game_date=None) == [(1, 1, 2.0)]
+    revised = [(-1, 1, 2.0), (-1, 2, 2.0), (1, 1, 6.0), (1, 2, 7.0), (1, 22, 2.0)]
+    assert sorted(cycle(3, (4, 22))) == revised
+    assert compared == [(0, 1), (2, 3)]
