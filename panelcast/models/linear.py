@@ -11,19 +11,28 @@ would scan the table each time. What is left to solve is a system with one equat
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import add
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.sources.tables import small_table
 
 _EPSILON = np.finfo(float).eps
 
+# Tasks carry the moments' arithmetic with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -152,22 +161,82 @@ def moments_by(rows: DataFrame, group: Column | str, columns: Sequence[str]) ->
 
     One small matrix per group is collected, so group by splits, seasons or months, never by an id.
     A group without rows reads as empty moments.
+
+    A covariance per pair of columns is too wide an aggregation for Spark to compile, so each task
+    multiplies Arrow batches as matrices, and the tasks' moments are then merged by group.
     """
-    values = [f"double(`{column}`)" for column in columns]
-    upper = np.triu_indices(len(values))
-    measures = [
-        # Whole numbers add up exactly, so this mean keeps its fraction beside a large offset.
-        [f"avg(rint({value})) + avg({value} - rint({value}))" for value in values],
-        [f"covar_pop({values[i]}, {values[j]})" for i, j in zip(*upper)],
-        [f"min({value})" for value in values],
-        [f"max({value})" for value in values],
-    ]
-    arrays = (F.expr(f"array({', '.join(parts)})") for parts in measures)
-
-    moments: dict[Any, Moments] = defaultdict(lambda: Moments.empty(columns))
-    for key, n_rows, *found in rows.groupBy(group).agg(F.count("*"), *arrays).collect():
-        means, covariances, lowest, highest = (np.array(part, float) for part in found)
-        scatter = np.zeros((len(values), len(values)))
-        scatter[upper] = scatter.T[upper] = n_rows * covariances
-        moments[key] = Moments(tuple(columns), n_rows, means, scatter, lowest, highest)
-    return moments
+    columns = tuple(columns)
+    values = (F.col(f"`{name}`").cast("double").alias(f"x{i}") for i, name in enumerate(columns))
+    numbers = rows.select((F.col(group) if isinstance(group, str) else group).alias("key"), *values)
+    schema = StructType().add("key", numbers.schema["key"].dataType).add("tally", "binary")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, tallies = {}, {}
+        for batch in filter(len, batches):
+            matrix = np.array([x.to_numpy(zero_copy_only=False) for x in batch.columns[1:]])
+            for members in _groups(batch["key"]):
+                key = batch["key"].take(members[:1])
+                name, part = repr(key[0].as_py()), _Tally.of(columns, matrix.take(members, axis=1))
+                keys[name], tallies[name] = key, tallies[name] + part if name in tallies else part
+        for name, key in keys.items():
+            yield pa.record_batch({"key": key, "tally": [tallies[name].to_bytes()]})
+
+    def merge(parts: pa.Table) -> pa.Table:
+        tallies = (_Tally.from_bytes(columns, part) for part in sorted(parts["tally"].to_pylist()))
+        return pa.table({"key": parts["key"][:1], "tally": [reduce(add, tallies).to_bytes()]})
+
+    merged = numbers.mapInArrow(tally, schema).groupBy("key").applyInArrow(merge, schema)
+    moments = {key: _Tally.from_bytes(columns, found).around(0) for key, found in merged.collect()}
+    return defaultdict(lambda: Moments.empty(columns), moments)
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """Moments whose means count from a nearby ``origin``, to keep their fractions when merged."""
+
+    origin: np.ndarray
+    moments: Moments
+
+    @classmethod
+    def of(cls, columns: tuple[str, ...], values: np.ndarray) -> _Tally:
+        """``values`` has a row for each of ``columns``."""
+        with np.errstate(invalid="ignore", over="ignore"):
+            origin = np.rint(values.mean(axis=1))
+            centred = values - origin[:, None]
+            means = centred.mean(axis=1)
+            centred -= means[:, None]
+            scatter = np.einsum("ik,jk->ij", centred, centred)
+        extremes = np.fmin.reduce(values, axis=1), values.max(axis=1)
+        return cls(origin, Moments(columns, values.shape[1], means, scatter, *extremes))
+
+    def __add__(self, other: _Tally) -> _Tally:
+        return replace(self, moments=self.moments + other.around(self.origin))
+
+    def around(self, origin: np.ndarray | float) -> Moments:
+        with np.errstate(invalid="ignore"):
+            return replace(self.moments, means=(self.origin - origin) + self.moments.means)
+
+    def to_bytes(self) -> bytes:
+        m = self.moments
+        matrix = np.vstack([self.origin, m.means, m.lowest, m.highest, m.scatter])
+        return np.append(matrix, m.n_rows).tobytes()
+
+    @classmethod
+    def from_bytes(cls, columns: tuple[str, ...], packed: bytes) -> _Tally:
+        numbers = np.frombuffer(packed).copy()
+        origin, means, lowest, highest, *scatter = numbers[:-1].reshape(-1, len(columns))
+        n_rows = int(numbers[-1])
+        return cls(origin, Moments(columns, n_rows, means, np.array(scatter), lowest, highest))
+
+
+def _groups(keys: pa.Array) -> list[np.ndarray]:
+    """The positions of each distinct key, null included. A key may be a struct."""
+
+    def fields(values: pa.Array) -> list[pa.Array]:
+        if not pa.types.is_struct(values.type):
+            return [values]
+        return [values.is_null(), *(leaf for field in values.flatten() for leaf in fields(field))]
+
+    by = {f"key{i}": field for i, field in enumerate(fields(keys))}
+    grouped = pa.table({**by, "at": np.arange(len(keys))}).group_by(list(by), use_threads=False)
+    return [found.values.to_numpy() for found in grouped.aggregate([("at", "list")])["at_list"]]

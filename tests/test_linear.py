@@ -96,3 +96,35 @@ def test_inputs_that_are_not_finite_are_named(spark, data):
     with pytest.raises(ValueError, match="not finite: b$"):
         moments.fit(["a", "b"], "count")
     assert moments.correlation("a", "b") is None and moments.fit(["a"], "count") is not None
+
+
+def test_wide_moments_need_no_aggregate_per_pair_of_columns(spark, monkeypatch, capsys):
+    frame = pd.DataFrame(np.random.default_rng(0).random((200, 12))).add_prefix("input ")
+    rows = spark.createDataFrame(frame)
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda found: found.explain() or collect(found))
+    moments = moments_by(rows, F.lit("all"), list(frame.columns))["all"]
+
+    assert moments.scatter == pytest.approx(len(frame) * frame.cov(ddof=0).to_numpy(), abs=1e-12)
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "covar_pop" not in plan and "HashAggregate" not in plan
+
+
+@pytest.mark.parametrize(
+    "key", ["nullif(part, 0)", "if(part = 0, null, named_struct('inner', nullif(part, 1)))"]
+)
+def test_batches_and_tasks_merge_for_null_and_struct_groups(spark, data, configure, key):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    shifted, columns = data.assign(a=data.a + 1e9), ["part", "a", "count"]
+    rows = spark.createDataFrame(shifted).repartition(3)
+    groups = moments_by(rows, F.expr(key), columns)
+
+    assert len(groups) == 3 and groups[None].mean("part") == 0
+    for moments in groups.values():
+        own = shifted[shifted.part == moments.mean("part")][columns]
+        near = own - [0, 1e9, 0]
+        assert moments.n_rows == len(own)
+        assert moments.means - [0, 1e9, 0] == pytest.approx(near.mean().to_numpy(), abs=1e-7)
+        assert moments.scatter == pytest.approx(len(own) * near.cov(ddof=0).to_numpy(), abs=1e-9)
+        assert np.array_equal([moments.lowest, moments.highest], [own.min(), own.max()])
+    assert moments_by(rows.where("part < 0"), F.expr(key), columns) == {}
