@@ -29,6 +29,9 @@ Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Expected counts are summed as multiples of this, which makes sums independent of their order.
 _QUANTUM = 2.0**-24
 
+# Shifting a double's bits left by this many or more leaves only its mantissa.
+_SIGN_AND_EXPONENT_BITS = 12
+
 # Records scored at a time, so that their bit masks for all trees stay in the processor's cache.
 _CHUNK = 64
 
@@ -87,55 +90,86 @@ def histograms(block: Block, growing: Sequence[np.ndarray], widths: Sequence[int
     Records are summed by their *cell*, the combination of their leaves in several trees. The sums
     of each tree then follow from the cells, without the records.
     """
-    per_leaf = []
+    per_leaf, low_bits = [], _bits_for_observed(block)
     for trees in _runs([len(splits) + 1 for splits in growing], _MOST_CELLS):
         cell, cells_of_leaf = _cells(growing[trees], block[0])
-        sums = _sums_by_cell(block, cell, cells_of_leaf.shape[1], widths)
+        sums = _sums_by_cell(block, cell, cells_of_leaf.shape[1], widths, low_bits)
         per_leaf += [sums[cells].sum(axis=0) for cells in cells_of_leaf]
     by_leaf = np.array(per_leaf)
-    return np.array([by_leaf.real, by_leaf.imag])
+    if low_bits is None:
+        return np.array([by_leaf.real, by_leaf.imag])
+    return np.array([by_leaf & (2**low_bits - 1), (by_leaf >> low_bits) * _QUANTUM])
+
+
+def _bits_for_observed(block: Block) -> int | None:
+    """The bits of a word that observed sums take, or None if both kinds of sum do not fit one."""
+    _, observed, expected = block
+    if observed.dtype != np.uint8:
+        return None
+    low_bits = max(int(observed.sum()).bit_length(), _SIGN_AND_EXPONENT_BITS)
+    return low_bits if expected.sum() / _QUANTUM + len(expected) < 2 ** (64 - low_bits) else None
+
+
+def _paired(observed: np.ndarray, expected: np.ndarray, low_bits: int | None) -> np.ndarray:
+    """Each record's two counts as one number: a word if they fit, or else a complex one."""
+    if low_bits is None:
+        counts = np.empty(len(observed), complex)
+        counts.real, counts.imag = observed, np.rint(expected / _QUANTUM) * _QUANTUM
+        return counts
+    # Doubles of this size are a quantum apart, so the sum's mantissa is the rounded multiple.
+    counts = (expected + _QUANTUM * 2**52).view(np.uint64)
+    counts <<= low_bits
+    counts += observed
+    return counts
 
 
 def _cells(trees: Sequence[np.ndarray], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each record's number among the cells that occur, and which of them lie in each leaf."""
     sizes = [len(splits) + 1 for splits in trees]
-    cell, occurs = np.zeros(codes.shape[1], np.uint16), np.zeros(math.prod(sizes), bool)
+    cell, met = np.zeros(codes.shape[1], np.uint16), []
     for leaf, size in zip(leaves(trees, codes), sizes):
         cell *= size
         cell += leaf
+    numbers = np.full(math.prod(sizes), _MOST_CELLS, np.uint16)
     for part in _stretches(len(cell)):
-        occurs[cell[part].astype(np.intp)] = True
-    numbers = occurs.cumsum(dtype=np.uint16) - occurs
-    for part in _stretches(len(cell)):
-        cell[part] = numbers.take(cell[part], mode="wrap")
-    reached = np.unravel_index(np.flatnonzero(occurs), sizes)
+        numbered = numbers.take(cell[part], mode="wrap")
+        if numbered.max() == _MOST_CELLS:
+            unmet = np.flatnonzero(numbered == _MOST_CELLS)
+            new = np.flatnonzero(np.bincount(cell[part][unmet]))
+            numbers[new] = len(met) + np.arange(len(new))
+            numbered[unmet] = numbers.take(cell[part][unmet])
+            met.extend(new)
+        cell[part] = numbered
+    reached = np.unravel_index(np.array(met, int), sizes)
     return cell, np.vstack([leaf == np.arange(size)[:, None] for leaf, size in zip(reached, sizes)])
 
 
 def _sums_by_cell(
-    block: Block, cell: np.ndarray, n_cells: int, widths: Sequence[int]
+    block: Block, cell: np.ndarray, n_cells: int, widths: Sequence[int], low_bits: int | None
 ) -> np.ndarray:
-    """Per cell and bin of each input, the observed and the expected sum as one complex number.
+    """Per cell and bin of each input, the observed and the expected sum as one ``_paired`` number.
 
-    Neighbouring inputs with few combinations of bins are summed as one, and parted afterwards.
+    Neighbouring inputs with few combinations of bins are summed as one, and parted afterwards. The
+    widest comes last, so that parting them adds long rows.
     """
     codes, observed, expected = block
-    groups = list(_runs(widths, 2 * MAX_BINS))
-    joint = [np.zeros((n_cells, *widths[inputs]), complex) for inputs in groups]
+    runs = _runs(widths, 2 * MAX_BINS)
+    groups = [sorted(range(len(widths))[run], key=lambda i: widths[i]) for run in runs]
+    kind = complex if low_bits is None else np.uint64
+    joint = [np.zeros((n_cells, *(widths[i] for i in inputs)), kind) for inputs in groups]
+    cell = cell.astype(np.min_scalar_type(max(MAX_BINS, *map(np.size, joint))), copy=False)
     for part in _stretches(len(cell)):
-        cells = cell[part].astype(np.int32)
-        counts = np.empty(len(cells), complex)
-        counts.real, counts.imag = observed[part], np.rint(expected[part] / _QUANTUM) * _QUANTUM
+        counts = _paired(observed[part], expected[part], low_bits)
         for inputs, sums in zip(groups, joint):
-            slots = cells
-            for bins, width in zip(codes[inputs, part], widths[inputs]):
-                slots = slots * width + bins
+            slots = cell[part]
+            for i in inputs:
+                slots = slots * widths[i] + codes[i, part]
             np.add.at(sums.reshape(-1), slots.astype(np.intp), counts)
-    per_input = []
-    for sums in joint:
+    per_input = {}
+    for inputs, sums in zip(groups, joint):
         axes = set(range(1, sums.ndim))
-        per_input += [sums.sum(axis=tuple(axes - {axis})) for axis in sorted(axes)]
-    return np.concatenate(per_input, axis=1)
+        per_input |= {i: sums.sum(axis=tuple(axes - {axis})) for axis, i in enumerate(inputs, 1)}
+    return np.concatenate([per_input[i] for i in range(len(widths))], axis=1)
 
 
 def _runs(sizes: Sequence[int], most: int) -> Iterator[slice]:

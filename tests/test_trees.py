@@ -62,3 +62,23 @@ def test_staged_losses_are_exact_without_a_logarithm_per_record_and_tree(monkeyp
     found = trees.staged_losses(codes / 1, y, 2.0, edges, masks, factors)
     assert found == pytest.approx(wanted.sum(axis=-1), rel=1e-12)
     assert sum(call.args[0].size for call in log.call_args_list) <= len(y) + factors.size
+
+
+@pytest.mark.parametrize("depth", [1, 5, 6])
+@pytest.mark.parametrize(
+    ("most_observed", "most_expected", "n_bytes"),
+    [(0, 1e-6, 8), (9, 4, 8), (9, 1e6, 8), (9, 1.2e6, 16), (255, 3e4, 8), (255, 2e5, 16)],
+)
+def test_counts_share_a_word_while_they_fit(
+    monkeypatch, depth, most_observed, most_expected, n_bytes
+):
+    monkeypatch.setattr(trees, "_STRETCH", 200)
+    (codes, *_), growing = random_case(depth)
+    chance = np.random.default_rng(0)
+    observed = chance.integers(0, most_observed + 1, codes.shape[1]).astype(np.uint8)
+    expected = chance.integers(0, int(most_expected * 2**26), codes.shape[1]) / 2**26
+    wanted = histograms((codes, observed / 1, expected), growing, WIDTHS)
+
+    monkeypatch.setattr(np, "add", adding := Mock(wraps=np.add))
+    assert np.array_equal(histograms((codes, observed, expected), growing, WIDTHS), wanted)
+    assert {call.args[0].itemsize for call in adding.at.call_args_list} == {n_bytes}
