@@ -55,8 +55,14 @@ def name_matches(name: Column, query: Column) -> Column:
 
 
 def round_prediction(value: Column) -> Column:
-    """A prediction as it is published: two decimals, ties to even."""
-    return F.bround(value, 2)
+    """A prediction as it is published: two decimals, ties to even.
+
+    ``bround`` goes through a number's decimal text, which only values close to a tie need.
+    """
+    hundredths = value * 100
+    nearest = F.rint(hundredths)
+    is_clear = (value > 0) & (value < 1e6) & (F.abs(hundredths - nearest) < 0.4999)
+    return F.when(is_clear, nearest / 100).otherwise(F.bround(value, 2))
 
 
 def array_mean(values: Column) -> Column:

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.shapley import Explainer
-from panelcast.models.trees import Tree, reachable_leaves, staged_losses, tree_factors
+from panelcast.models.trees import (
+    Tree,
+    distinct_splits,
+    overall_factors,
+    reachable_leaves,
+    staged_losses,
+    tree_factors,
+)
 from panelcast.sources.storage import Location
 from panelcast.sources.tables import current_version, draft_of, swap_in
 
@@ -122,14 +129,12 @@ class BoostedModel:
     @cached_property
     def _overall_factor(self) -> Callable[..., Column]:
         """Thousands of branches are too many for generated code, so Arrow batches are scored."""
-        tables = self._scoring_tables
+        factors = np.array([factors for _, factors in self.trees])
+        tables = (self.edges, *distinct_splits(self.trees), factors)
 
         @F.pandas_udf("double")
         def overall_factor(*columns: pd.Series) -> pd.Series:
-            product = np.empty(len(columns[0]))
-            for chunk, factors in tree_factors(np.array(columns, float), *tables):
-                product[chunk] = factors.prod(axis=1)
-            return pd.Series(product)
+            return pd.Series(overall_factors(np.array(columns, float), *tables))
 
         return overall_factor
 

@@ -35,6 +35,9 @@ _SIGN_AND_EXPONENT_BITS = 12
 # Records scored at a time, so that their bit masks for all trees stay in the processor's cache.
 _CHUNK = 64
 
+# Trees walked at a time, which bounds the bits and leaves that are held for each record.
+_TREES_PER_STEP = 24
+
 # Training records worked on at a time, so that their counts stay in the processor's cache.
 _STRETCH = 16_384
 
@@ -219,6 +222,49 @@ def tree_factors(
         yield chunk, factors.take(places)
 
 
+def overall_factors(
+    values: np.ndarray,
+    edges: Sequence[Sequence[float]],
+    splits: np.ndarray,
+    nodes: np.ndarray,
+    factors: np.ndarray,
+) -> np.ndarray:
+    """For records with raw ``values``, the product of their factors from all trees.
+
+    ``splits`` are the distinct ones of all trees, and ``nodes`` has each tree's places among them.
+    A split is compared once and held as a bit per record, so one step routes eight records.
+    """
+    n_records = values.shape[1]
+    codes = np.array(bin_codes(values, edges), np.int16)
+    if_missing = codes, np.where(codes < 0, MAX_BINS, codes)
+    goes_right = np.array(
+        [np.packbits(if_missing[side][column] > last) for column, last, side in splits.tolist()]
+    )
+    product = np.ones(n_records)
+    for start in range(0, len(factors), _TREES_PER_STEP):
+        trees = slice(start, start + _TREES_PER_STEP)
+        at_node, turns = goes_right[nodes[trees].T], []
+        leaf = np.zeros((at_node.shape[1], n_records), np.uint8)
+        for level in range(len(at_node).bit_length()):
+            options = at_node[2**level - 1 : 2 ** (level + 1) - 1]
+            for turned_right in turns:
+                left, right = options[: len(options) // 2], options[len(options) // 2 :]
+                options = left ^ ((left ^ right) & turned_right)
+            turns.append(options[0])
+            leaf += leaf
+            leaf += np.unpackbits(turns[-1], axis=1, count=n_records)
+        for of_leaf, reached in zip(factors[trees], leaf):
+            product *= of_leaf.take(reached, mode="wrap")
+    return product
+
+
+def distinct_splits(trees: Sequence[Tree]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct splits of equally deep ``trees``, and per tree and node its place among them."""
+    all_splits = np.array([splits for splits, _ in trees], int)
+    distinct, places = np.unique(all_splits.reshape(-1, len(NO_SPLIT)), axis=0, return_inverse=True)
+    return distinct, places.reshape(all_splits.shape[:2])
+
+
 def staged_losses(
     values: np.ndarray,
     counts: np.ndarray,

@@ -82,3 +82,39 @@ def test_counts_share_a_word_while_they_fit(
     monkeypatch.setattr(np, "add", adding := Mock(wraps=np.add))
     assert np.array_equal(histograms((codes, observed, expected), growing, WIDTHS), wanted)
     assert {call.args[0].itemsize for call in adding.at.call_args_list} == {n_bytes}
+
+
+def random_trees(depth: int, n_trees: int) -> list[trees.Tree]:
+    chance, fitted = np.random.default_rng(depth), []
+    for _ in range(n_trees):
+        inputs = chance.integers(0, len(WIDTHS), 2**depth - 1)
+        last_left = chance.integers(0, np.take(WIDTHS, inputs))
+        splits = np.column_stack([inputs, last_left, chance.integers(0, 2, len(inputs))])
+        splits[chance.random(len(splits)) < 0.2] = trees.NO_SPLIT
+        fitted.append((splits, chance.uniform(0.9, 1.1, 2**depth)))
+    return fitted
+
+
+def walk(fitted: list[trees.Tree], record: np.ndarray) -> float:
+    product = 1.0
+    for splits, factors in fitted:
+        node = 0
+        while node < len(splits):
+            column, last_left, missing_right = splits[node]
+            value = record[column]
+            node = 2 * node + 1 + int(missing_right if np.isnan(value) else value > last_left)
+        product *= factors[node - len(splits)]
+    return product
+
+
+@pytest.mark.parametrize(("depth", "n_trees"), [(1, 0), (1, 30), (5, 50), (6, 25)])
+def test_scoring_compares_each_distinct_split_once(monkeypatch, depth, n_trees):
+    fitted, values = random_trees(depth, n_trees), random_case(depth, 101)[0][0] / 1
+    values[np.random.default_rng(0).random(values.shape) < 0.2] = np.nan
+    edges = [np.arange(width - 1) + 0.5 for width in WIDTHS]
+    factors = np.array([factors for _, factors in fitted])
+
+    monkeypatch.setattr(np, "packbits", comparing := Mock(wraps=np.packbits))
+    found = trees.overall_factors(values, edges, *trees.distinct_splits(fitted), factors)
+    assert found.tolist() == [walk(fitted, record) for record in values.T]
+    assert comparing.call_count == len({tuple(split) for splits, _ in fitted for split in splits})
