@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 from pyspark import cloudpickle
@@ -48,26 +47,29 @@ _MOST_CELLS = 1024
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def leaves(all_splits: Iterable[np.ndarray], codes: np.ndarray) -> Iterator[np.ndarray]:
+def leaves(all_splits: Sequence[np.ndarray], codes: np.ndarray) -> Iterator[np.ndarray]:
     """For each tree's splits in turn, the leaf that each record reaches.
 
     The records at a node are held as a bit each, and a split that recurs is compared only once.
+    Comparisons go input by input, so that an input's bins stay in the processor's cache.
     """
     n_records = codes.shape[1]
-
-    @lru_cache(MAX_BINS)
-    def goes_right(column: int, last_left: int) -> np.ndarray:
-        return np.packbits(codes[column] > last_left)
-
-    for splits in all_splits:
-        nodes, leaf = splits[:, :2].tolist(), np.zeros(n_records, np.uint8)
-        level = {0: np.full(-(-n_records // 8), 255, np.uint8)}
+    trees = [list(map(tuple, splits[:, :2].tolist())) for splits in all_splits]
+    beyond, n_bytes = np.empty(n_records, bool), -(-n_records // 8)
+    goes_right = {
+        (column, last_left): np.packbits(np.greater(codes[column], last_left, out=beyond))
+        for column, last_left in sorted(set().union(*trees) - {NO_SPLIT[:2]})
+    }
+    for nodes in trees:
+        leaf, level = np.zeros(n_records, np.uint8), {0: np.full(n_bytes, 255, np.uint8)}
         for _ in range(len(nodes).bit_length()):
-            below, turned_right = {}, 0
+            below, turned_right = {}, np.zeros(n_bytes, np.uint8)
             for node, here in level.items():
-                right = here & goes_right(*nodes[node])
-                below[2 * node + 1], below[2 * node + 2] = here ^ right, right
-                turned_right |= right
+                below[2 * node + 1] = here
+                if nodes[node] in goes_right:
+                    below[2 * node + 2] = right = here & goes_right[nodes[node]]
+                    here ^= right
+                    turned_right |= right
             leaf += leaf
             leaf += np.unpackbits(turned_right, count=n_records)
             level = below
@@ -78,9 +80,13 @@ def advance(block: Block, trees: Sequence[Tree]) -> Block:
     """The block with its expected counts corrected by further trees."""
     codes, observed, expected = block
     expected = np.full(codes.shape[1], expected, float)
-    for leaf, (_, factors) in zip(leaves((splits for splits, _ in trees), codes), trees):
-        for part in _stretches(len(leaf)):
-            expected[part] *= factors.take(leaf[part], mode="wrap")
+    for start in range(0, len(trees), _TREES_PER_STEP):
+        all_splits, all_factors = zip(*trees[start : start + _TREES_PER_STEP])
+        reached = list(leaves(all_splits, codes))
+        for part in _stretches(len(expected)):
+            counts = expected[part]
+            for leaf, factors in zip(reached, all_factors):
+                counts *= factors.take(leaf[part], mode="wrap")
     return codes, observed, expected
 
 

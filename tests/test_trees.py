@@ -118,3 +118,21 @@ def test_scoring_compares_each_distinct_split_once(monkeypatch, depth, n_trees):
     found = trees.overall_factors(values, edges, *trees.distinct_splits(fitted), factors)
     assert found.tolist() == [walk(fitted, record) for record in values.T]
     assert comparing.call_count == len({tuple(split) for splits, _ in fitted for split in splits})
+
+
+@pytest.mark.parametrize(("depth", "n_trees"), [(1, 0), (1, 30), (5, 50), (6, 25)])
+def test_advancing_equals_a_walk_and_leaves_the_block_alone(depth, n_trees):
+    (codes, observed, _), _ = random_case(depth, 101)
+    fitted, ones = random_trees(depth, n_trees), np.ones(101)
+    *_, found = advance((codes, observed, ones), fitted)
+    assert found.tolist() == [walk(fitted, record) for record in codes.T / 1]
+    assert (ones == 1).all()
+
+
+def test_training_compares_input_by_input_and_only_where_a_node_splits(monkeypatch):
+    block, fitted = random_case(depth=5)[0], random_trees(depth=5, n_trees=8)
+    real = {(c, last) for splits, _ in fitted for c, last, _ in splits} - {trees.NO_SPLIT[:2]}
+    packbits, compared = np.packbits, []
+    monkeypatch.setattr(np, "packbits", lambda bits: compared.append(bits.copy()) or packbits(bits))
+    advance(block, fitted)
+    assert np.array_equal(compared, [block[0][column] > last for column, last in sorted(real)])
